@@ -17,6 +17,7 @@ from playledger.sources.raw import RawTables
 CORE_SCORES = ("want_to_play_score", "played_score", "total_reviews_score")
 
 IS_RATED = "total_rating IS NOT NULL AND NOT isnan(total_rating)"
+RATING_OR_ZERO = f"if({IS_RATED}, total_rating, 0D)"
 HAS_VALUE = "metric_value IS NOT NULL AND NOT isnan(metric_value)"
 
 

@@ -28,7 +28,7 @@ def catalog_titles(games: DataFrame) -> DataFrame:
     return catalog.best_records(games.drop("total_rating_count")).select(
         F.col("name").alias("game_name"),
         epoch_to_date("first_release_date").alias("release_date"),
-        F.expr("coalesce(nanvl(total_rating, 0D), 0D) AS rating"),
+        F.expr(catalog.RATING_OR_ZERO).alias("rating"),
     )
 
 

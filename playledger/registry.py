@@ -27,15 +27,15 @@ def shared_sql(name: str) -> str:
     return resources.files("playledger").joinpath("sql", f"{name}.sql").read_text("utf-8")
 
 
-def expected_sql(job: Job) -> str | None:
+def expected_sql(job: Job, inputs: str | None = None) -> str | None:
     """DuckDB SQL over the raw tables that gives a job's result, if SQL can state it.
 
     It lies beside the job, in `sql/<job>.sql`, and may use the shared table expressions. Tests
-    compare the two; no job runs it.
+    compare the two; no job runs it. `inputs` replaces the expressions that feed the layers.
     """
     package = job.__module__.rpartition(".")[0]
     source = resources.files(package).joinpath("sql", f"{job.__name__}.sql")
     if not source.is_file():
         return None
-    shared = ",\n".join(map(shared_sql, ("deliveries", "inputs", "layers")))
+    shared = ",\n".join([shared_sql("deliveries"), inputs or shared_sql("inputs"), shared_sql("layers")])
     return f"WITH {shared}\nSELECT * FROM (\n{source.read_text('utf-8')})"

@@ -49,6 +49,10 @@ class VersionedFolders:
         """A table's newest committed version, if it has one."""
         return next(self.history(table), None)
 
+    def size(self, version: Version) -> int:
+        """The bytes that a version takes."""
+        return self._files.getContentSummary(self._path(version.path)).getLength()
+
     @contextmanager
     def transaction(self, label: str) -> Iterator["Transaction"]:
         """Commit everything written in the block, or nothing if the block raises."""
