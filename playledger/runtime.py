@@ -54,6 +54,12 @@ def staged(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def spread(stored: DataFrame, *keys: str) -> DataFrame:
+    """Give every core a share of stored rows that are small in bytes but costly to process."""
+    cores = stored.sparkSession.sparkContext.defaultParallelism
+    return stored.repartition(cores, *keys) if stored.rdd.getNumPartitions() < cores else stored
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep `rows` on the executors for the length of a block. Lost parts are recomputed."""
