@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from playledger.functions import ColumnOrName, as_column
 
+_ROMAN_NUMERALS = "i ii iii iv v vi vii viii ix x xi xii xiii xiv xv xvi xvii xviii xix xx".split()
+
 
 def classify(column: ColumnOrName, groups: Mapping[str, Sequence[str]], default: str) -> Column:
     """The label of the first group that lists the value; `default` for the rest and for null."""
@@ -31,6 +33,18 @@ def match_key(title: ColumnOrName) -> Column:
     return F.regexp_replace(F.lower(decomposed(title)), r"[^\p{L}\p{Nd}]+", "")
 
 
+def title_words(title: ColumnOrName) -> Column:
+    """A title's words without case or accents, with Roman sequel numbers written as digits."""
+    plain = F.regexp_replace(F.lower(decomposed(title)), r"\p{InCombiningDiacriticalMarks}+", "")
+    numerals = F.lit(_ROMAN_NUMERALS)
+
+    def as_digits(word: Column, at: Column) -> Column:
+        number = F.array_position(numerals, word)
+        return F.when((at > 0) & (number > 0), number.cast("string")).otherwise(word)
+
+    return F.transform(F.regexp_extract_all(plain, F.lit(r"[\p{L}\p{M}\p{Nd}]+"), 0), as_digits)
+
+
 def franchise_name(title: ColumnOrName) -> Column:
     """The series of a title: what precedes the subtitle, less one Arabic or Roman sequel number."""
     return F.regexp_replace(F.trim(F.substring_index(title, ":", 1)), r" (?:[0-9]+|[IVX]+)\z", "")

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from playledger.matching import publishers, titles
+from playledger.matching import identity, publishers, titles
 from playledger.plans.silver import clean_sales
 from playledger.sources.raw import RawTables
 
@@ -19,6 +19,12 @@ def title_match_fuzzy(spark: SparkSession, folder: str) -> DataFrame:
     return titles.fuzzy_matches(raw.sales, raw.games)
 
 
+def title_identity_resolution(spark: SparkSession, folder: str) -> DataFrame:
+    """Give all spellings of a game one identity, keeping sequels, remakes and namesakes apart."""
+    raw = RawTables(spark, folder)
+    return identity.resolve_titles(raw.sales, raw.games)
+
+
 def publisher_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Find the families of publishers that shared titles link, directly or through others."""
     return publishers.publisher_groups(RawTables(spark, folder).sales)

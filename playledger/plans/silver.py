@@ -26,6 +26,8 @@ SALES_RULES = {
     **{f"valid_{column}": f"{column} >= 0" for column in SALES_FIGURES},
 }
 
+VALID_YEAR_OR_NULL = f"if({SALES_RULES['valid_year']}, int(sales_year), NULL)"
+
 MEASURES = ("rating", "rating_count", *CORE_SCORES)
 
 # One metadata row that breaks one of these stops the update. They see gaps as zeros.
