@@ -1,9 +1,8 @@
 """Whether a title will sell a million on some platform, predicted without any sales figure."""
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import HashingTF, VectorAssembler
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playledger.functions.numbers import is_finite
@@ -11,15 +10,16 @@ from playledger.models.features import HELD_OUT, RELEASE_FEATURES, with_populari
 from playledger.plans import catalog, silver
 from playledger.runtime import checkpoint
 
-# Platforms, genres and publishers are hashed into this many features, which bounds a title's tags.
-TAG_BUCKETS = 4096
+# A title's platforms and genres are each hashed into this many yes-or-no features.
+TAG_BITS = {"platform": 60, "genre": 30}
 
 _TITLE_FEATURES = (
     *RELEASE_FEATURES,
     "if(total_rating BETWEEN 0 AND 100, (total_rating - 70) / 10, 0)",
     "if(total_rating BETWEEN 0 AND 100, 1, 0)",
-    "ln(1D + greatest(total_rating_count, 0)) / 2",
+    "ln(1D + greatest(total_rating_count, 0))",
     "ln(listings)",
+    *(f"getbit({tag}_bits, {bit})" for tag, bits in TAG_BITS.items() for bit in range(bits)),
 )
 
 
@@ -27,48 +27,48 @@ def classify_hits(chart: DataFrame, games: DataFrame, readings: DataFrame) -> Da
     """The `hit_probability` of each held-out title, beside whether it really `is_hit`.
 
     A logistic regression learns from the other titles that both sources know: from their ratings,
-    release date, popularity, platforms, genres and publishers.
+    release date, popularity, platforms and genres.
     """
+    titles = catalog.best_records(games).join(_chart_titles(chart), "name")
     examples = checkpoint(
-        with_popularity(catalog.best_records(games).join(_titles(chart), "name"), readings).selectExpr(
+        with_popularity(titles, readings).selectExpr(
             "name",
             "id AS game_id",
             "is_hit",
-            "double(is_hit) AS label",
             f"{HELD_OUT} AS held_out",
-            "tags",
-            f"popularity || array({', '.join(_TITLE_FEATURES)}) AS numbers",
+            f"popularity || array({', '.join(_TITLE_FEATURES)}) AS features",
         )
     )
-    hits, total = examples.where("NOT held_out").agg(F.count_if("is_hit"), F.count("*")).first()
-    if hits in (0, total):
-        # One outcome alone teaches nothing beyond how common it is.
-        scored, probability = examples, F.lit((hits + 1) / (total + 2))
-    else:
-        vectors = _with_features(examples)
-        model = LogisticRegression(regParam=5 / total, standardization=False, tol=1e-4)
-        scored = model.fit(vectors.where("NOT held_out")).transform(vectors)
-        probability = vector_to_array(F.col("probability"))[1]
-    return scored.where("held_out").select(
-        "name", "game_id", "is_hit", probability.alias("hit_probability")
-    )
+    probability = _fit(examples.where("NOT held_out")).alias("hit_probability")
+    return examples.where("held_out").select("name", "game_id", "is_hit", probability)
 
 
-def _titles(chart: DataFrame) -> DataFrame:
-    """Per chart name, its outcome, its number of listings and the buckets of its tags."""
+def _chart_titles(chart: DataFrame) -> DataFrame:
+    """Per chart name, its outcome, its number of listings and the bits of its tags."""
     sold_a_million = (F.col("global_sales") >= silver.MIN_SALES_MILLIONS) & is_finite("global_sales")
     tags = [
-        f"collect_set(pmod(xxhash64('{name}', {name}), {TAG_BUCKETS}))"
-        for name in ("platform", "genre", "publisher")
+        F.expr(f"bit_or(shiftleft(1L, pmod(hash({tag}), {bits}))) AS {tag}_bits")
+        for tag, bits in TAG_BITS.items()
     ]
     return chart.groupBy("name").agg(
-        (F.count_if(sold_a_million) > 0).alias("is_hit"),
-        F.count("*").alias("listings"),
-        F.expr(" || ".join(tags)).alias("tags"),
+        (F.count_if(sold_a_million) > 0).alias("is_hit"), F.count("*").alias("listings"), *tags
     )
 
 
-def _with_features(examples: DataFrame) -> DataFrame:
-    hashing = HashingTF(inputCol="tags", outputCol="tag_vector", numFeatures=TAG_BUCKETS, binary=True)
-    parts = hashing.transform(examples).withColumn("numbers", array_to_vector(F.col("numbers")))
-    return VectorAssembler(inputCols=["numbers", "tag_vector"], outputCol="features").transform(parts)
+def _fit(training: DataFrame) -> Column:
+    """The fitted probability as an expression over `features`.
+
+    The model itself is not sent to the executors: it refers to the session, which Spark can't
+    serialise once an `Observation` has been used in it.
+    """
+    hits, total = training.agg(F.count_if("is_hit"), F.count("*")).first()
+    if hits in (0, total):
+        # One outcome alone teaches nothing beyond how common it is.
+        return F.lit((hits + 1) / (total + 2))
+    labelled = training.select(
+        F.expr("double(is_hit) AS label"), array_to_vector(F.col("features")).alias("features")
+    )
+    model = LogisticRegression(regParam=0.01, tol=1e-4).fit(labelled)
+    terms = [f"{weight}D * features[{at}]" for at, weight in enumerate(model.coefficients) if weight]
+    margin = f"aggregate(array({', '.join(terms)}), {model.intercept}D, (total, term) -> total + term)"
+    return F.expr(f"1 / (1 + exp(-{margin}))")

@@ -34,3 +34,5 @@ STAR = (DIM_DATE, DIM_PLATFORM, DIM_GENRE, DIM_PUBLISHER, DIM_GAME, FACT)
 
 # The tables that every refresh rebuilds, in dependency order.
 CORE = (BRONZE_SALES, SILVER_SALES, BRONZE_METADATA, SILVER_METADATA, *STAR)
+
+ALL = tuple(table for table in globals().values() if isinstance(table, Table))
