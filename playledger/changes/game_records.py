@@ -9,24 +9,35 @@ from playledger.sources import api_pages
 from playledger.sources.schemas import GAMES
 from playledger.sources.warehouse import Warehouse
 
+_VERSION = ("fetched_at", *api_pages.ARRIVAL)
+
 
 def newest_fetched(pages: DataFrame) -> DataFrame:
     """The most recently fetched version of each game id on a good page."""
     records = api_pages.page_records(api_pages.endpoint_pages(pages, "games"), "fetched_at")
-    return last_per_key(records.where("id IS NOT NULL"), ["id"], ["fetched_at", *api_pages.ARRIVAL])
+    return last_per_key(records.where("id IS NOT NULL"), ["id"], _VERSION)
 
 
 def merge_pages(warehouse: Warehouse, pages: DataFrame) -> DataFrame:
     """Replace stored records, whole, by their newest fetched version, and insert unknown ones.
 
     `change_type` says what this merge did with each record: `inserted`, `updated`, fetched but
-    `unchanged`, or `kept` without being fetched. Nothing is deleted.
+    `unchanged`, or `kept`. Nothing is deleted. The column `version` remembers where a record came
+    from, so that a page which turns up late can't undo a newer one.
     """
     content = F.struct(*[name for name in GAMES if name != "id"])
-    stored = warehouse.read(tables.GAME_RECORDS).select("id", content.alias("stored"))
-    fetched = newest_fetched(pages).select("id", content.alias("fetched"))
+    fetched = newest_fetched(pages).select(
+        "id", content.alias("fetched"), F.struct(*_VERSION).alias("version")
+    )
+    # A catalog that has never been merged into has no versions yet.
+    stored = (
+        warehouse.read(tables.GAME_RECORDS)
+        .unionByName(fetched.select("version").limit(0), allowMissingColumns=True)
+        .select("id", content.alias("stored"), F.col("version").alias("stored_version"))
+    )
     merged = (
         stored.join(fetched, "id", "full")
+        .withColumn("fetched", F.expr("if(version < stored_version, NULL, fetched)"))
         .withColumn("final", F.coalesce("fetched", "stored"))
         .selectExpr(
             "id",
@@ -35,6 +46,7 @@ def merge_pages(warehouse: Warehouse, pages: DataFrame) -> DataFrame:
                     WHEN fetched IS NULL THEN 'kept'
                     WHEN stored = fetched THEN 'unchanged'
                     ELSE 'updated' END AS change_type""",
+            "greatest(version, stored_version) AS version",
         )
     )
     return warehouse.replace(tables.GAME_RECORDS, merged)

@@ -51,4 +51,4 @@ def game_records_upsert(
     """Store the catalog, then merge the newest fetched version of each record into it."""
     raw, target = RawTables(spark, folder), target or Warehouse.scratch(spark)
     target.replace(tables.GAME_RECORDS, raw.games.distinct())
-    return game_records.merge_pages(target, raw.api_pages)
+    return game_records.merge_pages(target, raw.api_pages).drop("version")

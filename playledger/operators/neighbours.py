@@ -17,16 +17,21 @@ from playledger.runtime import spread, staged
 
 _FAN_OUT = 16
 _CURVE_CHUNK = 4096
-_BROADCAST_NODES = 200_000
 
 
 def nearest_neighbours(
-    points: DataFrame, group: str, label: str, axes: Sequence[str], count: int
+    points: DataFrame,
+    group: str,
+    label: str,
+    axes: Sequence[str],
+    count: int,
+    broadcast_nodes: int = 200_000,
 ) -> DataFrame:
     """For each point, the `count` nearest other points of its group, by Euclidean distance.
 
     Labels are unique within a group, and there are one to five finite coordinates. The result has
-    the group, the label, `place` from 1, `neighbour` and `distance`.
+    the group, the label, `place` from 1, `neighbour` and `distance`. Levels of the tree with up to
+    `broadcast_nodes` nodes are broadcast, and larger ones are shuffled.
     """
     points = staged(points.select(group, label, *axes))
     place = [group, *axes]
@@ -48,7 +53,7 @@ def nearest_neighbours(
     to_box = _squared([f"greatest(low_{x} - {x}, {x} - high_{x}, 0D)" for x in axes])
     for span in _node_spans(total):
         nodes = _nodes(sites, group, axes, span)
-        few = total // span + groups <= _BROADCAST_NODES
+        few = total // span + groups <= broadcast_nodes
         reached = (
             reached.select(*place, "radius", "parent")
             .join(nodes.hint("broadcast" if few else "merge"), [group, "parent"])

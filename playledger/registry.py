@@ -22,20 +22,20 @@ def all_jobs() -> dict[str, Job]:
     }
 
 
-def shared_sql(name: str) -> str:
-    """A list of common table expressions from the package's `sql` folder."""
-    return resources.files("playledger").joinpath("sql", f"{name}.sql").read_text("utf-8")
-
-
 def expected_sql(job: Job, inputs: str | None = None) -> str | None:
     """DuckDB SQL over the raw tables that gives a job's result, if SQL can state it.
 
-    It lies beside the job, in `sql/<job>.sql`, and may use the shared table expressions. Tests
-    compare the two; no job runs it. `inputs` replaces the expressions that feed the layers.
+    It lies beside the job, in `sql/<job>.sql`. Tests compare the two; no job runs it.
     """
     package = job.__module__.rpartition(".")[0]
     source = resources.files(package).joinpath("sql", f"{job.__name__}.sql")
-    if not source.is_file():
-        return None
-    shared = ",\n".join([shared_sql("deliveries"), inputs or shared_sql("inputs"), shared_sql("layers")])
-    return f"WITH {shared}\nSELECT * FROM (\n{source.read_text('utf-8')})"
+    return with_shared_sql(source.read_text("utf-8"), inputs) if source.is_file() else None
+
+
+def with_shared_sql(query: str, inputs: str | None = None) -> str:
+    """Put the shared table expressions before a query; `inputs` replaces those that feed the layers."""
+    folder = resources.files("playledger") / "sql"
+    deliveries, raw_inputs, layers = (
+        (folder / name).read_text("utf-8") for name in ("deliveries.sql", "inputs.sql", "layers.sql")
+    )
+    return f"WITH {deliveries}, {inputs or raw_inputs}, {layers} SELECT * FROM (\n{query})"
