@@ -1,3 +1,3 @@
-"""A game market warehouse on Spark: sales charts and catalog data in, a star schema and reports out."""
+"""A game market warehouse on Spark: sales and catalog data in, a star schema and reports out."""
 
 __version__ = "0.1.0"

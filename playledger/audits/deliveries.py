@@ -11,14 +11,15 @@ from playledger.sources.csv_inference import profile_fields
 def csv_profile(archived_lines: DataFrame, count: int = len(schemas.SALES)) -> DataFrame:
     """Each field's name in the first header, its inferred type, and the kinds of value it holds."""
     first_header = archived_lines.where("line_no = 1").orderBy("line_id").limit(1)
-    names = csv_files.split_fields(first_header, count).select(F.array(*csv_files.field_names(count)))
+    header_fields = csv_files.split_fields(first_header, count)
+    names = header_fields.select(F.array(*csv_files.field_names(count)))
     column_name = F.lower(F.element_at(names.scalar(), F.col("field_no"))).alias("column_name")
     profile = profile_fields(csv_files.data_lines(archived_lines), count)
     return profile.select("field_no", column_name, *profile.columns[1:])
 
 
 def fetch_gaps(pages: DataFrame) -> DataFrame:
-    """Per lookup, whether it is `complete`, `capped` at the page size, or `incomplete` and from where.
+    """Whether each lookup is `complete`, `capped` at the page size, or `incomplete` from an offset.
 
     Popularity lookups are paged until a page is empty; all others have a single page. Of several
     good answers for one offset, the first counts.

@@ -6,7 +6,7 @@ from playledger.audits import deliveries, records, sales, star
 from playledger.operators.expectations import rule_metrics
 from playledger.plans import silver, tables
 from playledger.plans.catalog import Catalog
-from playledger.plans.facts import dated_facts
+from playledger.plans.facts import dated_facts, scored_facts
 from playledger.plans.refresh import refresh_gold_only
 from playledger.sources import api_pages, csv_files, schemas
 from playledger.sources.raw import RawTables
@@ -42,6 +42,11 @@ def regional_total_mismatch(spark: SparkSession, folder: str) -> DataFrame:
     return sales.regional_total_mismatch(silver.clean_sales(RawTables(spark, folder).sales))
 
 
+def unit_truncation_loss(spark: SparkSession, folder: str) -> DataFrame:
+    """Count the units that each sales column loses because millions are truncated, not rounded."""
+    return sales.truncation_loss(RawTables(spark, folder).sales)
+
+
 def release_year_mismatch(spark: SparkSession, folder: str) -> DataFrame:
     """Compare the chart's years with the catalog's, to expose late ports and wrong matches."""
     return sales.release_year_mismatch(dated_facts(RawTables(spark, folder)))
@@ -53,6 +58,18 @@ def rating_coverage(spark: SparkSession, folder: str) -> DataFrame:
     return records.rating_coverage(raw.games, silver.clean_sales(raw.sales))
 
 
+def sold_title_records(spark: SparkSession, folder: str) -> DataFrame:
+    """List every catalog record of a sold title, and why it was chosen or passed over."""
+    raw = RawTables(spark, folder)
+    return records.namesake_choices(raw.games, silver.clean_sales(raw.sales))
+
+
+def stale_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Find the sold titles whose score in the warehouse differs from their latest reading."""
+    raw = RawTables(spark, folder)
+    return records.stale_scores(Catalog.of(raw), silver.clean_sales(raw.sales))
+
+
 def metadata_rule_violations(spark: SparkSession, folder: str) -> DataFrame:
     """List the catalog records that would stop a refresh as soon as their title sold a million."""
     return records.rule_violations(Catalog.of(RawTables(spark, folder)))
@@ -86,6 +103,11 @@ def api_fetch_gaps(spark: SparkSession, folder: str) -> DataFrame:
     return deliveries.fetch_gaps(RawTables(spark, folder).api_pages)
 
 
+def scorecard_anchors(spark: SparkSession, folder: str) -> DataFrame:
+    """Show the values that stand for 0 and 100 on the scorecard, and the game at each top."""
+    return star.scorecard_anchors(scored_facts(RawTables(spark, folder)))
+
+
 def star_integrity_audit(
     spark: SparkSession, folder: str, target: Warehouse | None = None
 ) -> DataFrame:

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from playledger.functions.numbers import percentage
 from playledger.operators.expectations import breaks
+from playledger.operators.joins import lookup_join
 from playledger.plans import catalog, silver
 
 
@@ -25,6 +26,43 @@ def rating_coverage(games: DataFrame, sales: DataFrame) -> DataFrame:
     ).withColumn("rated_pct", F.round(percentage("rated_count", "record_count"), 1))
 
 
+def namesake_choices(games: DataFrame, sales: DataFrame) -> DataFrame:
+    """Every record of a sold title with the `chosen_id`, and the first test that it lost."""
+    records = games.distinct().withColumn("rated", F.expr(catalog.IS_RATED))
+    chosen = catalog.match_by_name(catalog.best_records(games), sales).selectExpr(
+        "name",
+        "id AS chosen_id",
+        "first_release_date AS chosen_date",
+        f"{catalog.IS_RATED} AS chosen_rated",
+    )
+    return lookup_join(records, chosen, ["name"]).selectExpr(
+        "name",
+        "id",
+        "chosen_id",
+        """CASE WHEN id = chosen_id THEN 'chosen'
+                WHEN rated <> chosen_rated THEN 'unrated'
+                WHEN first_release_date <=> chosen_date THEN 'higher_id'
+                WHEN first_release_date IS NULL THEN 'undated'
+                ELSE 'later_release' END AS outcome""",
+    )
+
+
+def stale_scores(source: catalog.Catalog, sales: DataFrame) -> DataFrame:
+    """The sold titles' scores whose first reading, which the warehouse uses, isn't the last."""
+    sold = catalog.match_by_name(catalog.best_records(source.games), sales)
+    return (
+        catalog.score_readings(source.readings, source.types)
+        .groupBy("game_id", "score_column")
+        .agg(
+            F.min_by("score", "reading_order").alias("first_value"),
+            F.max_by("score", "reading_order").alias("last_value"),
+        )
+        .where(F.col("first_value") != F.col("last_value"))
+        .join(sold.selectExpr("id AS game_id", "name"), "game_id")
+        .select("game_id", "name", "score_column", "first_value", "last_value")
+    )
+
+
 def rule_violations(source: catalog.Catalog) -> DataFrame:
     """Each title's best record once per metadata rule it would break, with the unscaled value."""
     checked = ["id", *silver.MEASURES]
@@ -32,7 +70,7 @@ def rule_violations(source: catalog.Catalog) -> DataFrame:
         F.struct(
             F.lit(f"valid_{name}").alias("rule_name"),
             F.col(name).cast("double").alias("bad_value"),
-            breaks(silver.METADATA_RULES[f"valid_{name}"]).alias("broken"),
+            F.expr(breaks(silver.METADATA_RULES[f"valid_{name}"])).alias("broken"),
         )
         for name in checked
     ]

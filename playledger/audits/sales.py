@@ -3,17 +3,16 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playledger.functions.numbers import is_finite
-from playledger.operators.joins import lookup_join
+from playledger.functions.numbers import is_finite, millions_to_units
 from playledger.plans import catalog, silver
-from playledger.sources.schemas import REGIONS
+from playledger.sources.schemas import REGIONS, SALES_FIGURES
 
 # Five figures, each rounded to 0.01 million, can disagree by at most this many units.
 ROUNDING_SLACK = 25_000
 
 
 def attrition(chart: DataFrame, games: DataFrame) -> DataFrame:
-    """Rows and millions of sales by the first stage that loses them, or `in_scorecard` if none does."""
+    """Rows and millions of sales by the first stage that loses them, if any does."""
     titles = catalog.best_records(games).selectExpr("name", "first_release_date IS NULL AS undated")
     incomplete = " OR ".join(f"{name} IS NULL" for name in silver.TEXT_COLUMNS)
     lost_early = F.expr(
@@ -82,6 +81,25 @@ def regional_total_mismatch(sales: DataFrame, slack: int = ROUNDING_SLACK) -> Da
     )
 
 
+def truncation_loss(chart: DataFrame) -> DataFrame:
+    """Per sales column, silver's units against those of an exact decimal conversion."""
+    figures = silver.judge_sales(chart).where("failed_rules = ''")
+    stored, exact = millions_to_units("millions"), millions_to_units("millions", exact=True)
+    return (
+        figures.unpivot([], list(SALES_FIGURES), "sales_column", "millions")
+        .groupBy("sales_column", "millions")
+        .count()
+        .withColumns({"stored": stored, "exact": exact})
+        .groupBy("sales_column")
+        .agg(
+            F.expr("sum(count) AS row_count"),
+            F.expr("sum(if(exact <> stored, count, 0)) AS affected_rows"),
+            F.expr("sum(stored * count) AS stored_units"),
+            F.expr("sum((exact - stored) * count) AS lost_units"),
+        )
+    )
+
+
 def release_year_mismatch(facts: DataFrame) -> DataFrame:
     """Per platform, how the chart's year compares with the catalog's release year.
 

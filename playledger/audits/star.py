@@ -1,15 +1,38 @@
-"""The referential integrity of the stored star."""
+"""Audits of the gold layer."""
 
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from playledger.functions.statistics import label_of_largest
 from playledger.plans import tables
-from playledger.plans.gold import LINKS
+from playledger.plans.gold import LINKS, MEMBER_NAMES
+from playledger.plans.scorecard import SCORES, min_max_scale
 from playledger.sources.warehouse import Warehouse
 
 
+def scorecard_anchors(facts: DataFrame) -> DataFrame:
+    """Per score, the raw values at 0 and 100, the game at 100, and the mean score.
+
+    A mean close to 0 shows that one outlier has squeezed all other games to the bottom.
+    """
+    measures = [F.expr(f"double({measure}) AS {score}") for score, measure in SCORES.items()]
+    return (
+        facts.where("release_date IS NOT NULL")
+        .groupBy(*MEMBER_NAMES.values())
+        .agg(*measures)
+        .unpivot("game_name", list(SCORES), "score_name", "value")
+        .groupBy("score_name")
+        .agg(
+            F.min("value").alias("low_value"),
+            F.max("value").alias("high_value"),
+            label_of_largest("game_name", "value").alias("top_game"),
+            F.expr(min_max_scale("avg(value)", "min(value)", "max(value)")).alias("mean_score"),
+        )
+    )
+
+
 def integrity(warehouse: Warehouse) -> DataFrame:
     """Per dimension, its null, unused and doubly keyed members, and how the facts' keys resolve.
 

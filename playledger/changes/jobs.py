@@ -1,4 +1,4 @@
-"""Jobs that store a table from a folder of raw tables and then apply that folder's changes to it."""
+"""Jobs that store a table from a folder of raw tables, then apply that folder's changes to it."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F

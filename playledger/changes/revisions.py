@@ -23,7 +23,7 @@ def winning_revisions(revisions: DataFrame) -> DataFrame:
 
 
 def apply_revisions(chart: DataFrame, winners: DataFrame) -> DataFrame:
-    """The chart with all rows of each corrected listing replaced by the correction, or withdrawn."""
+    """The chart with all rows of each corrected listing replaced by one row, or withdrawn."""
     untouched = lookup_join(chart, winners.select("sales_rank"), ["sales_rank"], "left_anti")
     corrected = winners.where(STILL_LISTED).select(*SALES, "revision_id")
     return without_nan(corrected.unionByName(untouched, allowMissingColumns=True))
@@ -69,8 +69,9 @@ def extend_dim_game(warehouse: Warehouse, revisions: DataFrame) -> DataFrame:
     """
     link = gold.LINKS[tables.DIM_GAME]
     dimension = warehouse.read(tables.DIM_GAME)
-    sellers = silver.clean_sales(revisions.where(STILL_LISTED)).withColumnsRenamed(gold.MEMBER_NAMES)
-    additions = new_members(dimension, sellers, link.member, link.key)
+    sellers = silver.clean_sales(revisions.where(STILL_LISTED))
+    titles = sellers.withColumnsRenamed(gold.MEMBER_NAMES)
+    additions = new_members(dimension, titles, link.member, link.key)
     return warehouse.replace(tables.DIM_GAME, dimension.unionByName(additions))
 
 
@@ -82,8 +83,9 @@ def publisher_history(revisions: DataFrame) -> DataFrame:
     state = F.expr(f"struct({STILL_LISTED} AS listed, if(withdrawn, NULL, publisher) AS publisher)")
     instant = ["sales_rank", "revised_at"]
     dated = revisions.dropna(subset=instant).select(*instant, "revision_id", state.alias("state"))
+    one_per_instant = last_per_key(dated, instant, ["revision_id"])
     return (
-        SplitWindow.over(last_per_key(dated, instant, ["revision_id"]), ["sales_rank"], ["revised_at"])
+        SplitWindow.over(one_per_instant, ["sales_rank"], ["revised_at"])
         .with_columns(previous=last_before("state"))
         .where("state IS DISTINCT FROM previous")
         .with_columns(

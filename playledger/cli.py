@@ -35,7 +35,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     if options.output:
         rows.write.parquet(options.output)
     else:
-        rows.show(options.rows, truncate=60)
+        rows.show(options.rows, truncate=False)
 
 
 def _refresh(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
@@ -55,6 +55,12 @@ def _audit(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return integrity(Warehouse(spark, options.warehouse, options.name))
 
 
+def _obsolete(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    warehouse = Warehouse(spark, options.warehouse, options.name)
+    folders = [(path,) for table in tables.ALL for path in warehouse.obsolete_folders(table)]
+    return spark.createDataFrame(folders, "folder string")
+
+
 def _sql(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     warehouse = Warehouse(spark, options.warehouse, options.name)
     for table in filter(warehouse.exists, tables.ALL):
@@ -98,13 +104,14 @@ def _parser() -> argparse.ArgumentParser:
     inputs = command.add_mutually_exclusive_group(required=True)
     inputs.add_argument("--tables", help="folder of raw Parquet tables")
     inputs.add_argument("--files", nargs=2, metavar=("CSV", "PAGES"), help="chart and landed pages")
-    inputs.add_argument("--responses", nargs=2, metavar=("CSV", "JSON"), help="chart and bare bodies")
+    inputs.add_argument("--responses", nargs=2, metavar=("CSV", "JSON"), help="chart and bodies")
     command.add_argument("--run-id", help="give the id of a stopped run to resume it")
 
     command = add_command("report", _report, "run a report on a warehouse's star")
     command.add_argument("report", choices=STAR_REPORTS)
 
     add_command("audit", _audit, "check the keys and references of a warehouse's star")
+    add_command("obsolete", _obsolete, "list the folders of replaced table versions")
 
     command = add_command("sql", _sql, "run Spark SQL on a warehouse")
     command.add_argument("query")

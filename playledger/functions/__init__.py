@@ -12,5 +12,22 @@ def as_column(column: ColumnOrName) -> Column:
 
 
 def quoted(name: str) -> str:
-    """A reference to a column whose name comes from data and may hold dots or backticks."""
+    """A column name that may hold dots or backticks, in the form that `select` takes.
+
+    Keep names that come from data out of SQL text, where Spark would expand `${...}` in them.
+    """
     return "`" + name.replace("`", "``") + "`"
+
+
+def sql_string(text: str) -> str:
+    """Text as a SQL string literal."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def computed_once(costly: Column) -> Column:
+    """The same value, for use in a projection of its own that later filters can't reach into.
+
+    Pushing a filter down copies the expression behind every column it mentions, which would parse
+    a line dozens of times. Filters are never pushed into a generator.
+    """
+    return F.explode(F.array(costly))

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from playledger.functions import ColumnOrName, as_column
 
 UNITS_PER_MILLION = 1_000_000
-_BIGINT_LIMIT = float(2**63)
 
 
 def is_finite(column: ColumnOrName) -> Column:
@@ -22,17 +21,17 @@ def nan_to_null(column: ColumnOrName) -> Column:
     return F.nanvl(column, F.lit(None))
 
 
-def millions_to_units(column: ColumnOrName, exact: bool = False) -> Column:
+def millions_to_units(column: str, exact: bool = False) -> Column:
     """Millions as whole 64-bit units; null if the figure is NaN, infinite or too large.
 
     The product is truncated, so 2.01 gives 2,009,999. With `exact` it is taken in decimals and
     gives 2,010,000.
     """
-    millions = as_column(column)
     if exact:
-        return (millions.try_cast("decimal(19,6)") * UNITS_PER_MILLION).try_cast("bigint")
-    units = millions * float(UNITS_PER_MILLION)
-    return F.when(F.abs(units) < _BIGINT_LIMIT, units.cast("bigint"))
+        units = f"try_cast({column} AS DECIMAL(19, 6)) * {UNITS_PER_MILLION}"
+        return F.expr(f"try_cast({units} AS BIGINT)")
+    units = f"{column} * {UNITS_PER_MILLION}D"
+    return F.expr(f"if(abs({units}) < {2**63}D, bigint({units}), NULL)")
 
 
 def percentage(part: ColumnOrName, whole: ColumnOrName) -> Column:

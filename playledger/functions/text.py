@@ -25,7 +25,10 @@ def score_label(type_name: ColumnOrName) -> Column:
 def decomposed(text: ColumnOrName) -> Column:
     """Unicode canonical decomposition (NFD), by the ICU library that Spark ships. Null gives ''."""
     normalizer, compatibility = F.lit("com.ibm.icu.text.Normalizer"), F.lit(False)
-    return F.java_method(normalizer, F.lit("decompose"), F.coalesce(text, F.lit("")), compatibility)
+    filled = F.coalesce(text, F.lit(""))
+    is_ascii = F.octet_length(filled) == F.length(filled)
+    by_icu = F.java_method(normalizer, F.lit("decompose"), filled, compatibility)
+    return F.when(is_ascii, filled).otherwise(by_icu)
 
 
 def match_key(title: ColumnOrName) -> Column:

@@ -64,7 +64,7 @@ def _with_key(rows: DataFrame) -> DataFrame:
 
 
 def _catalog_records(games: DataFrame) -> DataFrame:
-    """Distinct records with their `edition`: the release day, or the record's own id without one."""
+    """Distinct records with their `edition`: the release day, or without one the record's id."""
     released = epoch_to_date("first_release_date")
     edition = F.coalesce(released.cast("string"), F.expr("'#' || id"))
     records = _with_key(games.where("name IS NOT NULL").distinct())
@@ -94,7 +94,7 @@ def _correct_typos(mentions: DataFrame, editions: DataFrame) -> DataFrame:
     """Replace each mistyped key by the catalog's, and flag those rows as `mistyped`."""
     numbers = "regexp_replace(key, '[^0-9]+', '') AS scope"
     known = editions.select("key").distinct()
-    unknown = (
+    unknown = staged(
         mentions.where(F.length("key") >= MIN_LENGTH_FOR_TYPOS)
         .groupBy("key")
         .agg(F.min("year").alias("first_year"))
@@ -105,7 +105,8 @@ def _correct_typos(mentions: DataFrame, editions: DataFrame) -> DataFrame:
         known.selectExpr(numbers, "key AS text", "key AS label"),
     )
     # Two edits are one slip only if they merely move a letter.
-    slips = nearest.where("distance = 1 OR sort_array(split(text, '')) = sort_array(split(label, ''))")
+    same_letters = "sort_array(split(text, '')) = sort_array(split(label, ''))"
+    slips = nearest.where(f"distance = 1 OR {same_letters}")
     release_years = editions.selectExpr("key AS label", "release_year").distinct()
     corrections = (
         lookup_join(unknown.join(slips, F.expr("key = text")), release_years, ["label"])

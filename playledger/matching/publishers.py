@@ -8,10 +8,10 @@ from playledger.operators.joins import lookup_join
 
 
 def publisher_groups(chart: DataFrame) -> DataFrame:
-    """Every publisher with the first name and the size of the group that chains of titles link it to.
+    """Every publisher with the name and size of the group that chains of titles link it to.
 
-    A title links each of its publishers to the first of them only, which connects the same groups as
-    linking all pairs.
+    A group is named after its first publisher. A title links each of its publishers to the first
+    of them only, which connects the same groups as linking all pairs.
     """
     credits = chart.where("name IS NOT NULL AND publisher IS NOT NULL").select("name", "publisher")
     shared_titles = (

@@ -12,14 +12,20 @@ MIN_FACTS = 10
 # Predictors whose correlation matrix has a smaller determinant count as linearly dependent.
 _SINGULAR = 1e-12
 
-_VARIABLES = {"a": "rating", "b": "ln(want_to_play_score)", "c": "ln(played_score)", "y": "ln(global_sales)"}
+# The three predictors and the outcome. Two letters together name a correlation.
+_VARIABLES = {
+    "a": "rating",
+    "b": "ln(want_to_play_score)",
+    "c": "ln(played_score)",
+    "y": "ln(global_sales)",
+}
 
 
 def sales_drivers(facts: DataFrame) -> DataFrame:
     """Per genre, the least-squares fit of log units on rating, log hype and log engagement.
 
-    One aggregate gathers means, deviations and correlations for all genres, and Cramer's rule solves
-    each genre's three equations. A fit that isn't unique is null throughout.
+    One aggregate gathers means, deviations and correlations for all genres, and Cramer's rule
+    solves each genre's three equations. A fit that isn't unique is null throughout.
     """
     usable = " AND ".join(
         f"{name} > 0 AND {name} < double('inf')"
@@ -38,8 +44,9 @@ def sales_drivers(facts: DataFrame) -> DataFrame:
         .where(F.col("fact_count") >= MIN_FACTS)
     )
     determinant = F.expr("1 + 2 * ab * ac * bc - ab * ab - ac * ac - bc * bc")
+    solvable = moments.withColumn("det", F.when(determinant > _SINGULAR, determinant))
     # Constant sales have no correlations, and are fitted by slopes of zero.
-    standardised = moments.withColumn("det", F.when(determinant > _SINGULAR, determinant)).selectExpr(
+    standardised = solvable.selectExpr(
         "*",
         "nvl(ay * (1 - bc * bc) + `by` * (ac * bc - ab) + cy * (ab * bc - ac), 0) / det AS beta_a",
         "nvl(ay * (ac * bc - ab) + `by` * (1 - ac * ac) + cy * (ab * ac - bc), 0) / det AS beta_b",

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from playledger.functions.numbers import is_finite
 from playledger.operators.joins import lookup_join
-from playledger.runtime import staged
+from playledger.runtime import checkpoint, staged
 
 # No effect is further from its true value than the length of the residual vector.
 _TOLERANCE = 1e-5
@@ -42,10 +42,12 @@ def _solve_directly(cells: DataFrame, platforms: list[Row]) -> DataFrame:
     counts, logs = np.array([[row.n, row.logs] for row in platforms]).T
     mean = float(logs.sum() / counts.sum())
     number = F.array_position(F.lit(names), F.col("platform")).cast("int") - 1
-    titles = cells.groupBy("name").agg(
-        F.sum("n").alias("row_count"),
-        (F.sum("logs") - F.sum("n") * mean).alias("centred"),
-        F.sort_array(F.collect_list(F.struct(number.alias("at"), "n"))).alias("line_up"),
+    titles = checkpoint(
+        cells.groupBy("name").agg(
+            F.sum("n").alias("row_count"),
+            (F.sum("logs") - F.sum("n") * mean).alias("centred"),
+            F.sort_array(F.collect_list(F.struct(number.alias("at"), "n"))).alias("line_up"),
+        )
     )
     # Titles with the same line-up tie the platforms together alike, so they are expanded only once.
     ties = (
@@ -67,7 +69,9 @@ def _solve_directly(cells: DataFrame, platforms: list[Row]) -> DataFrame:
     solution = np.linalg.solve(matrix, targets).tolist()
 
     solved = F.lit(solution)
-    by_platforms = F.aggregate("line_up", F.lit(0.0), lambda total, on: total + on.n * solved[on.at])
+    by_platforms = F.aggregate(
+        "line_up", F.lit(0.0), lambda total, cell: total + cell.n * solved[cell.at]
+    )
     title_effects = titles.select(
         F.lit("title").alias("factor"),
         F.col("name").alias("member"),

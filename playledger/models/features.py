@@ -32,7 +32,7 @@ def with_popularity(records: DataFrame, readings: DataFrame) -> DataFrame:
     )
     frequent = (
         logs.groupBy("popularity_type")
-        .agg(F.avg("level").alias("mean"), F.stddev_pop("level").alias("sd"), F.count("*").alias("n"))
+        .agg(F.avg("level").alias("mean"), F.stddev_pop("level"), F.count("*").alias("n"))
         .orderBy(F.desc("n"), "popularity_type")
         .take(OWN_TYPES)
     )

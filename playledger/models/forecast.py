@@ -33,7 +33,7 @@ class DampedTrend:
     """Each further year adds this much of the previous year's step."""
 
     def weights(self, years_ahead: int) -> list[float]:
-        """The forecast as a weighted sum of past years, newest first; a missing year counts as 0."""
+        """The weight of each past year in the forecast, newest first. A missing year is a 0."""
         ages = np.arange(self.history)
         emphasis = np.sqrt(self.decay**ages)
         slope, level = np.polyfit(-ages, np.eye(self.history), 1, w=emphasis)
@@ -41,7 +41,9 @@ class DampedTrend:
         return (level + reach * slope).tolist()
 
 
-def forecast_sales(facts: DataFrame, horizon: int = 3, trend: DampedTrend = DampedTrend()) -> DataFrame:
+def forecast_sales(
+    facts: DataFrame, horizon: int = 3, trend: DampedTrend = DampedTrend()
+) -> DataFrame:
     """`forecast_sales` in units for each of the next chart years, beside those of the last one.
 
     Series without a listing in the recent years have ended and get no rows.

@@ -19,8 +19,11 @@ _TITLE_FEATURES = (
     "if(total_rating BETWEEN 0 AND 100, 1, 0)",
     "ln(1D + greatest(total_rating_count, 0))",
     "ln(listings)",
-    *(f"getbit({tag}_bits, {bit})" for tag, bits in TAG_BITS.items() for bit in range(bits)),
 )
+_TAG_FEATURES = [
+    f"transform(sequence(0, {bits - 1}), bit -> double(getbit({tag}_bits, bit)))"
+    for tag, bits in TAG_BITS.items()
+]
 
 
 def classify_hits(chart: DataFrame, games: DataFrame, readings: DataFrame) -> DataFrame:
@@ -30,13 +33,14 @@ def classify_hits(chart: DataFrame, games: DataFrame, readings: DataFrame) -> Da
     release date, popularity, platforms and genres.
     """
     titles = catalog.best_records(games).join(_chart_titles(chart), "name")
+    features = ["popularity", f"array({', '.join(_TITLE_FEATURES)})", *_TAG_FEATURES]
     examples = checkpoint(
         with_popularity(titles, readings).selectExpr(
             "name",
             "id AS game_id",
             "is_hit",
             f"{HELD_OUT} AS held_out",
-            f"popularity || array({', '.join(_TITLE_FEATURES)}) AS features",
+            f"concat({', '.join(features)}) AS features",
         )
     )
     probability = _fit(examples.where("NOT held_out")).alias("hit_probability")
@@ -45,7 +49,8 @@ def classify_hits(chart: DataFrame, games: DataFrame, readings: DataFrame) -> Da
 
 def _chart_titles(chart: DataFrame) -> DataFrame:
     """Per chart name, its outcome, its number of listings and the bits of its tags."""
-    sold_a_million = (F.col("global_sales") >= silver.MIN_SALES_MILLIONS) & is_finite("global_sales")
+    sold = F.col("global_sales")
+    sold_a_million = (sold >= silver.MIN_SALES_MILLIONS) & is_finite(sold)
     tags = [
         F.expr(f"bit_or(shiftleft(1L, pmod(hash({tag}), {bits}))) AS {tag}_bits")
         for tag, bits in TAG_BITS.items()
@@ -69,6 +74,7 @@ def _fit(training: DataFrame) -> Column:
         F.expr("double(is_hit) AS label"), array_to_vector(F.col("features")).alias("features")
     )
     model = LogisticRegression(regParam=0.01, tol=1e-4).fit(labelled)
-    terms = [f"{weight}D * features[{at}]" for at, weight in enumerate(model.coefficients) if weight]
-    margin = f"aggregate(array({', '.join(terms)}), {model.intercept}D, (total, term) -> total + term)"
+    weights = ", ".join(f"{weight}D" for weight in model.coefficients.toArray())
+    terms = f"zip_with(features, array({weights}), (feature, weight) -> feature * weight)"
+    margin = f"aggregate({terms}, {model.intercept}D, (total, term) -> total + term)"
     return F.expr(f"1 / (1 + exp(-{margin}))")

@@ -46,7 +46,7 @@ def next_platforms(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def port_recommendations(spark: SparkSession, folder: str) -> DataFrame:
-    """Recommend three platforms per title with one real port hidden, to show how often it is found."""
+    """Recommend three platforms per title with a real port hidden, and flag where it is found."""
     return ports.recommend_hidden_ports(RawTables(spark, folder).sales)
 
 

@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from playledger.functions.statistics import share_of_total
 from playledger.operators.joins import lookup_join
 from playledger.operators.ranking import top_per_key
-from playledger.operators.windows import number_rows
 from playledger.plans.silver import VALID_YEAR_OR_NULL
 from playledger.runtime import checkpoint, staged
 
@@ -50,11 +49,11 @@ def recommend_platforms(released: DataFrame, count: int = 3) -> DataFrame:
 
 
 def recommend_hidden_ports(chart: DataFrame, count: int = 3) -> DataFrame:
-    """Recommend after hiding each multi-platform title's worst-ranked release, flagging its recovery."""
+    """Hide each multi-platform title's worst-ranked release, and flag it if it is recommended."""
     title = Window.partitionBy("name")
     worst_first = title.orderBy(F.desc_nulls_last("sales_rank"), "platform")
     hidden = (F.row_number().over(worst_first) == 1) & (F.count("*").over(title) > 1)
-    marked = checkpoint(releases(chart).select("name", "platform", "year", hidden.alias("is_hidden")))
+    marked = checkpoint(releases(chart).withColumn("is_hidden", hidden).drop("sales_rank"))
     return (
         recommend_platforms(marked.where("NOT is_hidden"), count)
         .join(marked.where("is_hidden"), ["name", "platform"], "left")
@@ -78,21 +77,24 @@ def _by_similar_titles(line_ups: DataFrame) -> DataFrame:
         "year", "platform", (share_of_total("together", "year") / 100).alias("year_share")
     )
     weight = F.expr(f"nvl(together, 0) + {PRIOR_TITLES} * year_share")
+    score = share_of_total(weight, "year", "platforms", "own").alias("score")
     return (
         members.join(year_shares, "year")
         .where("own <> platform")
         .join(pairs, ["year", "own", "platform"], "left")
-        .select("year", "platforms", "platform", share_of_total(weight, "year", "platforms", "own").alias("score"))
+        .select("year", "platforms", "platform", score)
     )
 
 
 def _by_library_size(line_ups: DataFrame, count: int) -> DataFrame:
-    """The largest platforms, as many as it takes to fill the list for a year with little to go by."""
-    libraries = line_ups.select(F.explode("platforms").alias("platform"), "titles")
-    ranked, _ = number_rows(
-        libraries.groupBy("platform").agg(F.sum("titles").alias("library")),
-        [F.desc("library"), "platform"],
-        "size_rank",
+    """The largest other platforms, which fill the list for a year with little to go by."""
+    largest_first = (
+        line_ups.select(F.explode("platforms").alias("platform"), "titles")
+        .groupBy("platform")
+        .agg(F.sum("titles").alias("library"))
+        .selectExpr("sort_array(collect_list(struct(-library, platform))).platform")
+    )
+    others = F.slice(F.array_except("largest", "platforms"), 1, count)
+    return line_ups.withColumn("largest", largest_first.scalar()).select(
+        "year", "platforms", F.posexplode(others).alias("size_rank", "platform")
     )
-    wanted = F.expr(f"explode(sequence(1L, size(platforms) + {count})) AS size_rank")
-    return line_ups.select("year", "platforms", wanted).join(ranked.drop("library"), "size_rank")

@@ -15,8 +15,8 @@ LOWEST_RATING, HIGHEST_RATING = 0.0, 100.0
 def impute_ratings(games: DataFrame, readings: DataFrame) -> DataFrame:
     """A `predicted_rating` for every record, by ridge regression on popularity and release date.
 
-    `usage` is `impute` without a valid rating. Rated records are `train`, or `test` if they are held
-    out to measure the error. With nothing to learn from, the middle of the scale is predicted.
+    `usage` is `impute` without a valid rating. Rated records are `train`, or `test` if they are
+    held out to measure the error. With nothing to learn from, the scale's middle is predicted.
     """
     known = f"if(total_rating BETWEEN {LOWEST_RATING} AND {HIGHEST_RATING}, total_rating, NULL)"
     records = games.selectExpr("id", "first_release_date", f"{known} AS known_rating").distinct()

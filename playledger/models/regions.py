@@ -29,7 +29,10 @@ def taste_clusters(sales: DataFrame, clusters: int = 4, starts: int = 3) -> Data
     if titles.isEmpty():
         return titles.withColumn("cluster_id", F.lit(1))
     points = titles.withColumn("features", array_to_vector(F.array(*SHARES.values())))
-    runs = [KMeans(k=clusters, seed=seed, initSteps=clusters, maxIter=100, tol=1e-5) for seed in range(starts)]
+    runs = [
+        KMeans(k=clusters, seed=seed, initSteps=clusters, maxIter=100, tol=1e-5)
+        for seed in range(starts)
+    ]
     models = concurrently(sales.sparkSession, *[partial(run.fit, points) for run in runs])
     best = min(models, key=lambda model: model.summary.trainingCost)
     centres = [tuple(centre) for centre in best.clusterCenters()]

@@ -1,12 +1,15 @@
 """The nearest text within two edits, found exactly and without comparing all pairs.
 
-Cut a target into segments. Two edits damage at most two of them, so a probe within reach agrees with
-the target on everything outside some pair of segments. For each pair, that remainder is hashed into
-a block, and only the probes and targets of one block are compared.
+Cut a target into quarters. Two edits damage at most two of them, so a probe within reach agrees
+with the target on everything outside some pair of quarters. For each pair, that agreeing text is
+hashed into a block, and only the probes and targets of one block are compared.
 
-Titles share long phrases, so some blocks are crowded. Their members differ only in the two masked
-segments, and the same step is applied again to just those, until a block is small or has only two
-characters left. No block ever yields more than a fixed number of pairs per member.
+Titles share long phrases, so some blocks are crowded. Their members differ only in the pieces left
+open, and those are cut into quarters again, until a block is small or only two characters are open.
+No block ever yields more than a fixed number of pairs per member.
+
+A member's open pieces are `one` and `other`, which may hold one edit each. If `other` is null,
+`one` may hold both. `one_width` and `other_width` are their lengths in the block's targets.
 """
 
 from functools import reduce
@@ -18,93 +21,137 @@ from pyspark.sql import functions as F
 from playledger.operators.ranking import first_per_key
 from playledger.runtime import spread, staged
 
-MAX_EDITS = 2
-_SEGMENTS = 5
+_PARTS = 4
+_IDENTITY = ("scope", "text", "label", "is_probe")
 
 
-def nearest_text(probes: DataFrame, targets: DataFrame, crowd: int = 32) -> DataFrame:
+def nearest_text(probes: DataFrame, targets: DataFrame, crowd: int = 128) -> DataFrame:
     """For each probe, the target of its `scope` with the least edit distance, if that is 2 or less.
 
-    Probes have the columns `scope` and `text`, and are distinct. Targets have a `label` as well, and
-    ties go to the lowest. The result has `scope`, `text`, `label` and `distance`. A block with more
-    than `crowd` probes is split further; that affects only speed.
+    Probes have the columns `scope` and `text`, and are distinct. Targets have a `label` as well,
+    and ties go to the lowest. The result has `scope`, `text`, `label` and `distance`. A block with
+    more than `crowd` probes is split further, which affects only speed.
     """
-    # `width` is the length of the targets that a row can meet; a probe tries every length in reach.
-    lengths = f"sequence(greatest(length(text) - {MAX_EDITS}, 0), length(text) + {MAX_EDITS})"
-    rows = staged(
-        probes.selectExpr("scope", "text", "true AS is_probe", f"explode({lengths}) AS width")
-        .unionByName(
-            targets.selectExpr("scope", "text", "label", "false AS is_probe", "length(text) AS width"),
-            allowMissingColumns=True,
-        )
-    ).selectExpr("*", "xxhash64(scope) AS block", "text AS rest")
+    members = _place_two_edits(_whole_texts(probes, targets))
     pairs = []
     while True:
-        members = _mask_two_segments(spread(rows, "text"))
-        crowded = staged(
-            members.where("is_probe").groupBy("block", "width").count().where(F.col("count") > crowd)
-        )
-        narrowest, widest = crowded.agg(F.min("width"), F.max("width")).first()
-        if widest is None:
+        crowded = staged(_crowded_blocks(members, crowd))
+        steps = {row.step for row in crowded.select("step").distinct().collect()}
+        if not steps:
             pairs.append(_pairs(members))
             break
         pairs.append(_pairs(members.join(crowded, "block", "left_anti")))
-        remaining = staged(members.join(crowded, "block", "left_semi").distinct())
-        if narrowest <= MAX_EDITS:
-            pairs.append(_pairs_by_pattern(remaining.where(F.col("width") <= MAX_EDITS)))
-        if widest <= MAX_EDITS:
+        left = spread(staged(members.join(crowded, "block").distinct()), "text")
+        if "finish" in steps:
+            pairs.append(_pairs_by_pattern(left.where("step = 'finish'")))
+        if steps == {"finish"}:
             break
-        rows = remaining.where(F.col("width") > MAX_EDITS)
+        members = _place_two_edits(left.where("step = 'both'")).unionByName(
+            _place_one_edit(left.where("step IN ('one', 'other')"))
+        )
     measured = reduce(DataFrame.unionByName, pairs).selectExpr(
-        "scope", "text", "label", f"levenshtein(text, target_text, {MAX_EDITS}) AS distance"
+        "scope", "text", "label", "levenshtein(text, target_text, 2) AS distance"
     )
     return first_per_key(measured.where("distance >= 0"), ["scope", "text"], ["distance", "label"])
 
 
-def _masks() -> str:
-    """SQL rows for the ways to mask two segments: the cuts `a` to `b` and `c` to `d`, in segments.
+def _whole_texts(probes: DataFrame, targets: DataFrame) -> DataFrame:
+    """Both sides with their whole text open. A probe tries every target length within reach."""
+    lengths = "explode(sequence(greatest(length(text) - 2, 0), length(text) + 2))"
+    both = probes.selectExpr("*", "true AS is_probe", f"{lengths} AS one_width").unionByName(
+        targets.selectExpr("*", "false AS is_probe", "length(text) AS one_width"),
+        allowMissingColumns=True,
+    )
+    return spread(staged(both), "text").selectExpr("*", "xxhash64(scope) AS block", "text AS one")
+
+
+def _crowded_blocks(members: DataFrame, crowd: int) -> DataFrame:
+    """The blocks with too many probes, each with the `step` that comes next.
 
-    In a probe, what lies between the two may have moved by one place, which is `shift`. Neighbouring
-    segments have nothing between them and are masked as one.
+    Of two open pieces, the more varied is cut, since cutting a shared phrase separates nothing.
+    The signs of varied pieces' hashes cancel out, while those of a shared phrase add up.
     """
-    masks = []
-    for first, second in combinations(range(_SEGMENTS), 2):
+    step = """CASE WHEN other_width IS NULL THEN if(one_width > 2, 'both', 'finish')
+                   WHEN one_width > 1 AND (other_width <= 1 OR one_varies_more) THEN 'one'
+                   WHEN other_width > 1 THEN 'other'
+                   ELSE 'finish' END"""
+    return (
+        members.where("is_probe")
+        .groupBy("block", "one_width", "other_width")
+        .agg(
+            F.count("*").alias("probes"),
+            F.expr("abs(sum(sign(hash(one)))) < abs(sum(sign(hash(other)))) AS one_varies_more"),
+        )
+        .where(F.col("probes") > crowd)
+        .selectExpr("block", f"{step} AS step")
+    )
+
+
+def _place_two_edits(rows: DataFrame) -> DataFrame:
+    """Put each row in a finer block for every pair of quarters that could hold the two edits.
+
+    The open quarters run from `a` to `b` and from `c` to `d`. In a probe, the first edit may have
+    moved the text between them by `shift`. Neighbouring quarters stay one piece, from `c` to `d`.
+    """
+    choices = []
+    for first, second in combinations(range(_PARTS), 2):
         if second == first + 1:
-            masks.append((first, first, first, second + 1, 0))
+            choices.append((first, first, first, second + 1, 0))
         else:
-            masks.extend((first, first + 1, second, second + 1, shift) for shift in (-1, 0, 1))
-    return f"inline(array({', '.join(f'struct{mask}' for mask in masks)})) AS (a, b, c, d, shift)"
+            choices.extend((first, first + 1, second, second + 1, shift) for shift in (-1, 0, 1))
+    table = ", ".join(f"struct{choice}" for choice in choices)
+    cuts = {cut: F.expr(f"int(one_width * {cut} div {_PARTS})") for cut in "abcd"}
+    return (
+        rows.selectExpr("*", f"inline(array({table})) AS (a, b, c, d, shift)")
+        .withColumns({"apart": F.expr("a < b"), "extra": F.expr("length(one) - one_width"), **cuts})
+        .where("NOT apart OR if(is_probe, abs(extra - shift) <= 1, shift = 0)")
+        .where("b + shift >= a AND d + extra >= c + shift")
+        .selectExpr(
+            *_IDENTITY,
+            """xxhash64(block, one_width, apart, a, b, c, d, substr(one, 1, a),
+                        substr(one, b + shift + 1, c - b), substr(one, d + extra + 1)) AS block""",
+            "substr(one, c + shift + 1, d + extra - c - shift) AS one",
+            "d - c AS one_width",
+            "if(apart, substr(one, a + 1, b + shift - a), NULL) AS other",
+            "if(apart, b - a, NULL) AS other_width",
+        )
+    )
 
 
-def _mask_two_segments(rows: DataFrame) -> DataFrame:
-    """Move each row into one finer block per mask; its `rest` shrinks to the masked segments."""
-    cuts = {cut: F.expr(f"int(width * {cut} div {_SEGMENTS})") for cut in "abcd"}
+def _place_one_edit(rows: DataFrame) -> DataFrame:
+    """Put each row in a finer block for every quarter of the piece that its `step` names."""
+    counterparts = {"one": "other", "one_width": "other_width"}
+    counterparts |= {other: one for one, other in counterparts.items()}
+    chosen_first = {
+        name: F.expr(f"if(step = 'one', {name}, {counterpart})")
+        for name, counterpart in counterparts.items()
+    }
     return (
-        rows.selectExpr("*", "length(rest) - width AS extra", _masks())
-        .where("a = b OR if(is_probe, abs(extra - shift) <= 1, shift = 0)")
-        .withColumns(cuts)
-        .where("b + shift >= a AND d + extra >= c + shift")
+        rows.withColumns(chosen_first)
+        .withColumn("part", F.explode(F.lit(list(range(_PARTS)))))
         .selectExpr(
-            "scope",
-            "text",
-            "label",
-            "is_probe",
-            """xxhash64(block, width, a, b, c, d, substr(rest, 1, a),
-                        substr(rest, b + shift + 1, c - b), substr(rest, d + extra + 1)) AS block""",
-            """substr(rest, a + 1, b + shift - a)
-               || substr(rest, c + shift + 1, d + extra - c - shift) AS rest""",
-            "b - a + d - c AS width",
+            "*",
+            f"int(one_width * part div {_PARTS}) AS a",
+            f"int(one_width * (part + 1) div {_PARTS}) AS b",
+            "length(one) - one_width AS extra",
+        )
+        .where("b + extra >= a")
+        .selectExpr(
+            *_IDENTITY,
+            "xxhash64(block, a, b, substr(one, 1, a), substr(one, b + extra + 1)) AS block",
+            "substr(one, a + 1, b + extra - a) AS one",
+            "b - a AS one_width",
+            "other",
+            "other_width",
         )
     )
 
 
 def _pairs(members: DataFrame) -> DataFrame:
-    """The probes and targets that share a block and whose masked parts are within reach."""
-    probes = members.where("is_probe").select("block", "scope", "text", "rest")
-    targets = members.where("NOT is_probe").selectExpr(
-        "block", "label", "text AS target_text", "rest AS target_rest"
-    )
-    return _meet(probes, targets, f"levenshtein(rest, target_rest, {MAX_EDITS}) >= 0")
+    """The probes and targets that share a block."""
+    probes = members.where("is_probe").select("block", "scope", "text")
+    targets = members.where("NOT is_probe").selectExpr("block", "label", "text AS target_text")
+    return _meet(probes, targets)
 
 
 def _pairs_by_pattern(members: DataFrame) -> DataFrame:
@@ -116,20 +163,20 @@ def _pairs_by_pattern(members: DataFrame) -> DataFrame:
 
     def patterns(rows: DataFrame, firsts: str, seconds: str) -> DataFrame:
         return (
-            rows.withColumn("first", F.expr(f"explode(array_append({firsts}, ''))"))
+            rows.withColumn("open", F.concat_ws("", "one", "other"))
+            .withColumn("first", F.expr(f"explode(array_append({firsts}, ''))"))
             .withColumn("second", F.expr(f"explode(array_append({seconds}, ''))"))
             .withColumn("block", F.xxhash64("block", "first", F.length("first"), "second"))
         )
 
-    probes = patterns(members.where("is_probe"), "split(rest, '')", "split(rest, '')")
+    probes = patterns(members.where("is_probe"), "split(open, '')", "split(open, '')")
     targets = patterns(
-        members.where("NOT is_probe"), "array(substr(rest, 1, 1))", "array(substr(rest, 2, 1))"
+        members.where("NOT is_probe"), "array(substr(open, 1, 1))", "array(substr(open, 2, 1))"
     ).selectExpr("block", "label", "text AS target_text")
     lowest = first_per_key(targets, ["block"], ["label"])
-    return _meet(probes.select("block", "scope", "text"), lowest, "true")
+    return _meet(probes.select("block", "scope", "text"), lowest)
 
 
-def _meet(probes: DataFrame, targets: DataFrame, condition: str) -> DataFrame:
+def _meet(probes: DataFrame, targets: DataFrame) -> DataFrame:
     # Size estimates don't see that explode multiplies rows, so they must not decide on a broadcast.
-    joined = probes.join(targets.hint("merge"), "block")
-    return joined.where(condition).select("scope", "text", "label", "target_text")
+    return probes.join(targets.hint("merge"), "block").drop("block")

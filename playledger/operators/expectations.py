@@ -1,18 +1,16 @@
 """Named data-quality rules that drop rows, explain them or stop an update.
 
-A rule is a SQL predicate or a Column. A row passes only if it is true, so null breaks it.
+A rule is a SQL predicate. A row passes only if it is true, so null breaks it.
 """
 
 from collections.abc import Mapping
-from functools import reduce
-from operator import and_
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from playledger.functions import quoted
+from playledger.functions import quoted, sql_string
 
-Rules = Mapping[str, str | Column]
+Rules = Mapping[str, str]
 
 _CHECKED, _INVALID = "_checked_rows", "_invalid_rows"
 
@@ -38,14 +36,15 @@ def has_type(column: str, type_name: str) -> str:
     return f"typeof({column}) = '{type_name}'"
 
 
-def breaks(rule: str | Column) -> Column:
-    """True where the rule is false or null."""
-    return ~_condition(rule).eqNullSafe(True)
+def breaks(rule: str) -> str:
+    """Predicate: the rule is false or null."""
+    return f"({rule}) IS NOT TRUE"
 
 
 def failed_rules(rules: Rules) -> Column:
-    """The names of the rules a row breaks, in alphabetical order with commas; '' for a valid row."""
-    return F.concat_ws(",", *[F.when(breaks(rules[name]), name) for name in sorted(rules)])
+    """The rules that a row breaks, in alphabetical order with commas; '' for a valid row."""
+    names = [f"if({breaks(rules[name])}, {sql_string(name)}, NULL)" for name in sorted(rules)]
+    return F.concat_ws(",", *map(F.expr, names))
 
 
 def expect_all_or_drop(
@@ -56,7 +55,7 @@ def expect_all_or_drop(
     With an observation, the first action also counts failures, for `observed_metrics`.
     """
     if observation is not None:
-        rows = rows.observe(observation, *_counters(rules))
+        rows = rows.observe(observation, *map(F.expr, _counters(rules)))
     return rows.where(_all_of(rules))
 
 
@@ -65,8 +64,8 @@ def expect_all_or_fail(rows: DataFrame, rules: Rules) -> DataFrame:
 
     The check is a pass of its own, so that no later filter can hide a row from it.
     """
-    invalid = F.count_if(breaks(_all_of(rules))).alias(_INVALID)
-    counts = rows.agg(invalid, *_counters(rules)).first()
+    invalid = f"count_if({breaks(_all_of(rules))}) AS {_INVALID}"
+    counts = rows.selectExpr(invalid, *_counters(rules)).first()
     if counts[_INVALID]:
         failures = {name: counts[name] for name in rules if counts[name]}
         raise RuleViolation(failures, counts[_INVALID], counts[_CHECKED])
@@ -75,30 +74,25 @@ def expect_all_or_fail(rows: DataFrame, rules: Rules) -> DataFrame:
 
 def rule_metrics(rows: DataFrame, rules: Rules) -> DataFrame:
     """Passed and failed rows for every rule, from one scan."""
-    return _per_rule(rows.agg(*_counters(rules)), rules)
+    return _per_rule(rows.selectExpr(*_counters(rules)), rules)
 
 
 def observed_metrics(spark: SparkSession, observation: Observation, rules: Rules) -> DataFrame:
     """The table of `rule_metrics`, from the counts that `expect_all_or_drop` took in passing."""
     observed = observation.get
     counts = [f"{observed.get(name) or 0}L AS {quoted(name)}" for name in (_CHECKED, *rules)]
-    return _per_rule(spark.range(1, numPartitions=1).selectExpr(*counts), rules)
+    return _per_rule(spark.sql(f"SELECT {', '.join(counts)}"), rules)
 
 
-def _condition(rule: str | Column) -> Column:
-    return F.expr(rule) if isinstance(rule, str) else rule
+def _all_of(rules: Rules) -> str:
+    return " AND ".join(f"({rule})" for rule in rules.values()) or "true"
 
 
-def _all_of(rules: Rules) -> Column:
-    return reduce(and_, map(_condition, rules.values()), F.lit(True))
-
-
-def _counters(rules: Rules) -> list[Column]:
-    failures = [F.count_if(breaks(rule)).alias(name) for name, rule in rules.items()]
-    return [F.count("*").alias(_CHECKED), *failures]
+def _counters(rules: Rules) -> list[str]:
+    failures = [f"count_if({breaks(rule)}) AS {quoted(name)}" for name, rule in rules.items()]
+    return [f"count(*) AS {_CHECKED}", *failures]
 
 
 def _per_rule(counts: DataFrame, rules: Rules) -> DataFrame:
-    return counts.unpivot(_CHECKED, list(map(quoted, rules)), "rule_name", "failed_rows").selectExpr(
-        "rule_name", f"{_CHECKED} - failed_rows AS passed_rows", "failed_rows"
-    )
+    long = counts.unpivot(_CHECKED, list(map(quoted, rules)), "rule_name", "failed_rows")
+    return long.selectExpr("rule_name", f"{_CHECKED} - failed_rows AS passed_rows", "failed_rows")

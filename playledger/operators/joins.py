@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from playledger.functions import quoted
 from playledger.operators.windows import SplitWindow, last_before
 
 
@@ -31,6 +32,14 @@ def having_match(rows: DataFrame, others: DataFrame, *keys: str) -> DataFrame:
     return lookup_join(rows, others.select(*keys).distinct(), keys, "left_semi")
 
 
+def matching_groups(groups: DataFrame, others: DataFrame, key: str) -> DataFrame:
+    """As `having_match`, for rows already aggregated to a few per key; it reuses their shuffle.
+
+    It is an inner join because Spark may push a semi join below the aggregate, to the hot keys.
+    """
+    return groups.join(others.select(key).distinct(), key).select(*map(quoted, groups.columns))
+
+
 def as_of_join(
     rows: DataFrame, history: DataFrame, key: str, time: str, tie_breaker: str
 ) -> DataFrame:
@@ -39,8 +48,8 @@ def as_of_join(
     Among entries of one instant, the highest `tie_breaker` wins. Both sides are merged into one
     time line, so no row is ever paired with its key's whole history.
     """
-    details = [name for name in history.columns if name not in (key, time)]
-    entries = history.dropna(subset=[key, time]).select(key, time, F.struct(*details).alias("_entry"))
+    entry = F.struct(*[name for name in history.columns if name not in (key, time)])
+    entries = history.dropna(subset=[key, time]).select(key, time, entry.alias("_entry"))
     time_line = rows.unionByName(entries, allowMissingColumns=True)
     order = [time, F.isnull("_entry"), f"_entry.{tie_breaker}"]
     return (

@@ -1,7 +1,7 @@
 """Exact nearest neighbours in a few dimensions, by joins down a tree of bounding boxes.
 
 Equal points are merged into sites, and the sites are numbered along a Z-order curve. A site's
-neighbours on the curve give a radius that is sure to hold enough others. Runs of consecutive numbers
+neighbours on the curve give a radius that is sure to hold enough others. Runs of consecutive sites
 form the nodes of a balanced tree, and each site descends only into boxes that its radius reaches.
 """
 
@@ -34,44 +34,50 @@ def nearest_neighbours(
     `broadcast_nodes` nodes are broadcast, and larger ones are shuffled.
     """
     points = staged(points.select(group, label, *axes))
-    place = [group, *axes]
+    site = [group, *axes]
     # One more than asked for is carried throughout, since a point finds itself as well.
     wanted = count + 1
-    sites = (
-        top_per_key(points, place, [label], wanted)
-        .groupBy(*place)
-        .agg(F.collect_list(label).alias("labels"))
-    )
+    sites = top_per_key(points, site, [label], wanted).groupBy(*site)
     low, high, groups = points.agg(
-        F.min(F.array_min(F.array(*axes))), F.max(F.array_max(F.array(*axes))), F.count_distinct(group)
+        F.min(F.array_min(F.array(*axes))),
+        F.max(F.array_max(F.array(*axes))),
+        F.count_distinct(group),
     ).first()
     curve = _z_order(axes, low or 0.0, high or 0.0)
-    sites, total = number_rows(sites.withColumns(curve), [group, *curve, *axes], "site")
-    sites = sites.withColumn("site", F.col("site") - 1)
+    numbered, total = number_rows(
+        sites.agg(F.collect_list(label).alias("labels")).withColumns(curve),
+        [group, *curve, *axes],
+        "number",
+    )
 
-    reached = _with_radius(sites, group, axes, wanted).withColumn("parent", F.lit(0).cast("bigint"))
-    to_box = _squared([f"greatest(low_{x} - {x}, {x} - high_{x}, 0D)" for x in axes])
+    reached = _with_radius(numbered, group, axes, wanted).withColumn("node", F.expr("0L"))
     for span in _node_spans(total):
-        nodes = _nodes(sites, group, axes, span)
-        few = total // span + groups <= broadcast_nodes
-        reached = (
-            reached.select(*place, "radius", "parent")
-            .join(nodes.hint("broadcast" if few else "merge"), [group, "parent"])
-            .withColumn("squared", F.expr(to_box))
-            .where("squared <= radius")
-            .withColumn("parent", F.col("node"))
-        )
-    found = reached.select(*place, "squared", F.explode("labels").alias("neighbour"))
+        strategy = "broadcast" if total // span + groups <= broadcast_nodes else "merge"
+        reached = _descend(reached, _nodes(numbered, group, axes, span).hint(strategy), group, axes)
+
+    found = reached.select(*site, "squared", F.explode("labels").alias("neighbour"))
     nearest = (
-        top_per_key(found, place, ["squared", "neighbour"], wanted)
-        .groupBy(*place)
+        top_per_key(found, site, ["squared", "neighbour"], wanted)
+        .groupBy(*site)
         .agg(F.sort_array(F.collect_list(F.struct("squared", "neighbour"))).alias("nearest"))
     )
     others = f"slice(filter(nearest, other -> other.neighbour <> {label}), 1, {count})"
+    listed = lookup_join(points, nearest, site).selectExpr(
+        group, label, f"posexplode({others}) AS (at, other)"
+    )
+    return listed.selectExpr(
+        group, label, "at + 1 AS place", "other.neighbour", "sqrt(other.squared) AS distance"
+    )
+
+
+def _descend(reached: DataFrame, nodes: DataFrame, group: str, axes: Sequence[str]) -> DataFrame:
+    """From the nodes that each site has reached to those of their children within its radius."""
+    to_box = _squared([f"greatest(low_{x} - {x}, {x} - high_{x}, 0D)" for x in axes])
     return (
-        lookup_join(points, nearest, place)
-        .selectExpr(group, label, f"posexplode({others}) AS (at, other)")
-        .selectExpr(group, label, "at + 1 AS place", "other.neighbour", "sqrt(other.squared) AS distance")
+        reached.selectExpr(group, *axes, "radius", "node AS parent")
+        .join(nodes, [group, "parent"])
+        .withColumn("squared", F.expr(to_box))
+        .where("squared <= radius")
     )
 
 
@@ -95,13 +101,15 @@ def _squared(differences: Sequence[str]) -> str:
 
 def _with_radius(sites: DataFrame, group: str, axes: Sequence[str], wanted: int) -> DataFrame:
     """Add a squared `radius` that holds `wanted` sites, judging by those nearby on the curve."""
-    chunk = Window.partitionBy(group, "chunk").orderBy("site").rowsBetween(-2 * wanted, 2 * wanted)
+    reach = 2 * wanted
+    chunk = Window.partitionBy(group, "chunk").orderBy("number").rowsBetween(-reach, reach)
     distances = f"transform(nearby, other -> {_squared([f'other.{x} - {x}' for x in axes])})"
-    chunks = sites.selectExpr(group, *axes, "site", f"site div {_CURVE_CHUNK} AS chunk")
+    radius = f"coalesce(get(sort_array({distances}), {wanted - 1}), double('inf'))"
+    chunks = sites.selectExpr(group, *axes, "number", f"number div {_CURVE_CHUNK} AS chunk")
     return (
         spread(chunks, group, "chunk")
         .withColumn("nearby", F.collect_list(F.struct(*axes)).over(chunk))
-        .withColumn("radius", F.expr(f"coalesce(get(sort_array({distances}), {wanted - 1}), double('inf'))"))
+        .withColumn("radius", F.expr(radius))
     )
 
 
@@ -117,9 +125,10 @@ def _nodes(sites: DataFrame, group: str, axes: Sequence[str], span: int) -> Data
     """One level of the tree: each `node` with its `parent` and its bounds on every axis."""
     if span == 1:
         corners = [f"{x} AS {side}_{x}" for x in axes for side in ("low", "high")]
-        nodes = sites.selectExpr(group, "site AS node", "labels", *corners)
+        nodes = sites.selectExpr(group, "number - 1 AS node", "labels", *corners)
     else:
-        nodes = sites.groupBy(group, F.expr(f"site div {span} AS node")).agg(
-            *[F.min(x).alias(f"low_{x}") for x in axes], *[F.max(x).alias(f"high_{x}") for x in axes]
+        nodes = sites.groupBy(group, F.expr(f"(number - 1) div {span} AS node")).agg(
+            *[F.min(x).alias(f"low_{x}") for x in axes],
+            *[F.max(x).alias(f"high_{x}") for x in axes],
         )
     return nodes.withColumn("parent", F.expr(f"node div {_FAN_OUT}"))

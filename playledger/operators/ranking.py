@@ -62,7 +62,7 @@ def ranked_values(rows: DataFrame, keys: Sequence[str], column: str) -> DataFram
 
 
 def medians(rows: DataFrame, keys: Sequence[str], column: str, name: str) -> DataFrame:
-    """Each group's exact median of a filled column: the mean of the middle two if the size is even."""
+    """Each group's exact median of a column without nulls; of two middle values, their mean."""
     return (
         ranked_values(rows, keys, column)
         .where("2 * below <= group_size AND 2 * above <= group_size")

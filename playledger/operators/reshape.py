@@ -10,7 +10,8 @@ from playledger.functions.numbers import nan_to_null
 
 def lowercase_columns(rows: DataFrame) -> DataFrame:
     """Lower-case every column name."""
-    return rows.withColumnsRenamed({name: name.lower() for name in rows.columns if not name.islower()})
+    changes = {name: name.lower() for name in rows.columns if name != name.lower()}
+    return rows.withColumnsRenamed(changes) if changes else rows
 
 
 def without_nan(rows: DataFrame) -> DataFrame:

@@ -68,7 +68,7 @@ def last_before(value: ColumnOrName) -> Fold:
 
 
 def next_value(value: ColumnOrName) -> Fold:
-    """The value on the group's next row. It must never be null; wrap it in a struct if it can be."""
+    """The value on the group's next row. Wrap it in a struct if it can be null."""
     return Fold(
         as_column(value),
         F.min_by(value, _POSITION),
@@ -82,6 +82,8 @@ class SplitWindow:
     """Rows grouped and ordered as by `Window.partitionBy(keys).orderBy(order)`, held in ranges."""
 
     _ranges: DataFrame
+    _openers: DataFrame
+    """The group that opens each range after the first. No other group can span ranges."""
 
     @classmethod
     def over(
@@ -89,7 +91,8 @@ class SplitWindow:
     ) -> SplitWindow:
         """Sort the rows now. Without keys they form one group; null keys form a group too."""
         group = F.struct(*keys) if keys else F.lit(0)
-        return cls(checkpoint(_sorted_ranges(rows, [*keys, *order]).withColumn(_GROUP, group)))
+        ranges = checkpoint(_sorted_ranges(rows, [*keys, *order]).withColumn(_GROUP, group))
+        return cls(ranges, ranges.where(f"{_RANGE} > 0 AND {_POSITION} = 0").select(_GROUP))
 
     @property
     def rows(self) -> DataFrame:
@@ -98,7 +101,7 @@ class SplitWindow:
 
     def where(self, condition: Column | str) -> SplitWindow:
         """Keep some rows for later functions, without sorting again."""
-        return SplitWindow(self._ranges.where(condition))
+        return SplitWindow(self._ranges.where(condition), self._openers)
 
     def with_columns(self, **folds: Fold) -> SplitWindow:
         """Add one column per window function."""
@@ -109,21 +112,17 @@ class SplitWindow:
         }
         # Only a range's first and last group can reach beyond it: at most two rows per range.
         joined = self._ranges.join(F.broadcast(self._carried(folds)), [_RANGE, _GROUP], "left")
-        return SplitWindow(joined.withColumns(columns).drop("_carried"))
+        return SplitWindow(joined.withColumns(columns).drop("_carried"), self._openers)
 
     def _carried(self, folds: dict[str, Fold]) -> DataFrame:
-        """For each group that spans ranges, what its other ranges contribute to each."""
-        group = Window.partitionBy(_GROUP)
-        carried = [
-            fold.across(F.col(name), group.orderBy(_RANGE)).alias(name)
-            for name, fold in folds.items()
-        ]
+        """For each group that may span ranges, what its other ranges contribute to each."""
+        in_order = Window.partitionBy(_GROUP).orderBy(_RANGE)
+        carried = [fold.across(F.col(name), in_order).alias(name) for name, fold in folds.items()]
         return (
-            self._ranges.groupBy(_RANGE, _GROUP)
+            self._ranges.join(F.broadcast(self._openers), _GROUP, "left_semi")
+            .groupBy(_RANGE, _GROUP)
             .agg(*[fold.summary.alias(name) for name, fold in folds.items()])
-            .withColumns({"_carried": F.struct(*carried), "_spanned": F.count("*").over(group)})
-            .where("_spanned > 1")
-            .select(_RANGE, _GROUP, "_carried")
+            .select(_RANGE, _GROUP, F.struct(*carried).alias("_carried"))
         )
 
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from playledger.plans import catalog, tables
-from playledger.runtime import cached, concurrently, staged
+from playledger.runtime import cached, staged
 from playledger.sources import api_pages, csv_files, schemas
 from playledger.sources.warehouse import Warehouse
 
@@ -13,6 +13,11 @@ _ENDPOINT_TABLES = {
 }
 
 
+def store_sales(warehouse: Warehouse, chart: DataFrame) -> DataFrame:
+    """Replace bronze sales by a chart that is already typed."""
+    return warehouse.replace(tables.BRONZE_SALES, chart)
+
+
 def load_sales(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
     """Replace bronze sales by the chart's readable CSV lines, and set the others aside."""
     with cached(csv_files.parse_lines(lines, schemas.SALES)) as parsed:
@@ -32,15 +37,9 @@ def load_endpoint(warehouse: Warehouse, pages: DataFrame, endpoint: str) -> Data
     return warehouse.read(records)
 
 
-def load_catalog(warehouse: Warehouse, pages: DataFrame) -> catalog.Catalog:
-    """Load all three endpoints from landed pages."""
-    loaded = concurrently(
-        warehouse.spark,
-        lambda: load_endpoint(warehouse, pages, "games"),
-        lambda: load_endpoint(warehouse, pages, "popularity"),
-        lambda: staged(api_pages.current_types(pages)),
-    )
-    return catalog.Catalog(*loaded)
+def load_types(warehouse: Warehouse, pages: DataFrame) -> DataFrame:
+    """Replace the lookup of popularity types by the one that the service sent last."""
+    return warehouse.replace(tables.FETCHED_TYPES, api_pages.current_types(pages))
 
 
 def publish_metadata(warehouse: Warehouse, source: catalog.Catalog) -> DataFrame:

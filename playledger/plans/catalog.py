@@ -1,4 +1,4 @@
-"""From the catalog's many records and readings to one record and one score of each type per title."""
+"""From the catalog's many records and readings to one record and one set of scores per title."""
 
 from collections.abc import Sequence
 from typing import NamedTuple
@@ -6,8 +6,9 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playledger.functions import ColumnOrName, quoted
+from playledger.functions import ColumnOrName
 from playledger.functions.text import score_label
+from playledger.operators.joins import matching_groups
 from playledger.operators.ranking import first_per_key
 from playledger.operators.reshape import pivot_first, pivot_labels
 from playledger.sources.api_pages import ARRIVAL
@@ -48,30 +49,30 @@ def best_records(games: DataFrame, *aggregates: Column) -> DataFrame:
 
 def match_by_name(records: DataFrame, sales: DataFrame) -> DataFrame:
     """Of one record per name, those whose name is spelled exactly as in `sales`."""
-    sold = sales.select("name").distinct()
-    return records.join(sold, "name", "left_semi").selectExpr(*map(quoted, records.columns))
+    return matching_groups(records, sales, "name")
 
 
 def match_by_id(scores: DataFrame, records: DataFrame) -> DataFrame:
     """Of one score per game and type, those that belong to one of the records."""
-    return scores.join(records.selectExpr("id AS game_id").distinct(), "game_id", "left_semi")
+    return matching_groups(scores, records.selectExpr("id AS game_id"), "game_id")
 
 
 def label_types(rows: DataFrame, types: DataFrame) -> DataFrame:
     """Add the `score_column` of each row's popularity type. An unknown type is named by its id."""
     known = types.select(F.col("id").alias("popularity_type"), score_label("name").alias("_known"))
     label = F.expr("coalesce(_known, popularity_type || '_score')")
-    return rows.join(known, "popularity_type", "left").withColumn("score_column", label).drop("_known")
+    joined = rows.join(known, "popularity_type", "left")
+    return joined.withColumn("score_column", label).drop("_known")
 
 
 def readings_of_type(readings: DataFrame, types: DataFrame, *names: str) -> DataFrame:
     """The readings whose type has exactly one of these names, which is added as `type_name`."""
-    wanted = types.where(F.col("name").isin(*names))
-    return readings.join(wanted.selectExpr("id AS popularity_type", "name AS type_name"), "popularity_type")
+    named = types.selectExpr("id AS popularity_type", "name AS type_name")
+    return readings.join(named.where(F.col("type_name").isin(*names)), "popularity_type")
 
 
 def score_readings(readings: DataFrame, types: DataFrame) -> DataFrame:
-    """Usable readings as `game_id`, `score_column`, `score` and the `reading_order` they came in."""
+    """The usable readings, as `game_id`, `score_column`, `score` and `reading_order`."""
     usable = readings.where(f"game_id IS NOT NULL AND popularity_type IS NOT NULL AND {HAS_VALUE}")
     return label_types(usable, types).select(
         "game_id",

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from playledger.functions import quoted
 from playledger.operators.expectations import RuleViolation
-from playledger.plans import bronze, catalog, facts, gold, refresh, silver, tables
+from playledger.plans import bronze, catalog, facts, gold, lookups, refresh, silver, tables
 from playledger.plans.scorecard import publish_scorecard
 from playledger.runtime import staged
 from playledger.sources import api_pages
@@ -60,14 +60,19 @@ def silver_sales(spark: SparkSession, folder: str, target: Warehouse | None = No
     return silver.publish_sales(target, RawTables(spark, folder).sales).orderBy("id")
 
 
+def catalog_lookup_batches(spark: SparkSession, folder: str) -> DataFrame:
+    """Deal the million-selling titles into catalog requests of ten names, best sellers first."""
+    return lookups.lookup_batches(silver.clean_sales(RawTables(spark, folder).sales))
+
+
 def bronze_metadata(spark: SparkSession, folder: str, target: Warehouse | None = None) -> DataFrame:
-    """Store each sold title's best record and scores; returns the core scores and a count of all."""
+    """Store each sold title's best record and scores; shows the core scores and counts all."""
     stored = _publish_bronze_metadata(RawTables(spark, folder), target or Warehouse.scratch(spark))
     scores = [quoted(name) for name in stored.columns if name.endswith("_score")]
-    return stored.selectExpr(
-        f"* EXCEPT ({', '.join(scores)})",
+    return stored.select(
+        *[name for name in stored.columns if not name.endswith("_score")],
         *catalog.CORE_SCORES,
-        f"size(array_compact(array({', '.join(scores)}))) AS score_count",
+        F.size(F.array_compact(F.array(*scores))).alias("score_count"),
     )
 
 
@@ -163,7 +168,7 @@ def refresh_after_stop(
 ) -> DataFrame:
     """Refresh up to silver, then resume from the stored files alone; returns each table's size."""
     raw, target = RawTables(spark, folder), target or Warehouse.scratch(spark)
-    refresh.refresh_from_tables(target, raw, stop_after=tables.SILVER_METADATA)
+    refresh.refresh_up_to_silver(target, raw)
     reopened = Warehouse(spark, target.root, target.name, target.run_id)
     refresh.refresh_from_tables(reopened, raw)
     return refresh.inventory(reopened)

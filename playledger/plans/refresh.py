@@ -6,7 +6,7 @@ are already published; a new run id rebuilds everything. Either way the result i
 
 import logging
 from collections.abc import Callable
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 
@@ -28,39 +28,45 @@ def refresh_from_files(warehouse: Warehouse, sales_folder: str, pages_folder: st
     Unreadable lines and failed pages add nothing, and are listed in bronze tables of their own.
     """
     spark = warehouse.spark
-    return _refresh(
-        warehouse,
-        lambda: bronze.load_sales(warehouse, csv_files.read_lines(spark, sales_folder)),
-        lambda: bronze.load_catalog(warehouse, api_pages.read_pages(spark, pages_folder)),
+    lines = csv_files.read_lines(spark, sales_folder)
+    pages = api_pages.read_pages(spark, pages_folder)
+    step = partial(_once, warehouse)
+    sales, *fetched = concurrently(
+        spark,
+        lambda: step(tables.BRONZE_SALES, bronze.load_sales, lines),
+        lambda: step(tables.FETCHED_GAMES, bronze.load_endpoint, pages, "games"),
+        lambda: step(tables.FETCHED_READINGS, bronze.load_endpoint, pages, "popularity"),
+        lambda: step(tables.FETCHED_TYPES, bronze.load_types, pages),
     )
+    _build_silver(warehouse, sales, Catalog(*fetched))
+    return _build_gold(warehouse)
 
 
 def refresh_from_responses(warehouse: Warehouse, sales_folder: str, json_folder: str) -> DataFrame:
     """Refresh from CSV files and bare JSON bodies in the subfolders games, popularity and types."""
-    spark = warehouse.spark
 
     def records(endpoint: str) -> DataFrame:
         schema = api_pages.RECORD_SCHEMAS[endpoint]
-        rows = api_pages.read_json_records(spark, f"{json_folder}/{endpoint}", schema)
+        rows = api_pages.read_json_records(warehouse.spark, f"{json_folder}/{endpoint}", schema)
         return rows.withColumnRenamed("value", "metric_value")
 
-    return _refresh(
-        warehouse,
-        lambda: bronze.load_sales(warehouse, csv_files.read_lines(spark, sales_folder)),
-        lambda: Catalog(records("games"), records("popularity"), records("types")),
-    )
+    source = Catalog(records("games"), records("popularity"), records("types").distinct())
+    lines = csv_files.read_lines(warehouse.spark, sales_folder)
+    sales = _once(warehouse, tables.BRONZE_SALES, bronze.load_sales, lines)
+    _build_silver(warehouse, sales, source)
+    return _build_gold(warehouse)
 
 
-def refresh_from_tables(
-    warehouse: Warehouse, raw: RawTables, stop_after: Table | None = None
-) -> DataFrame | None:
-    """Refresh from typed raw tables; returns the scorecard, or None if told to stop after a table."""
-    return _refresh(
-        warehouse,
-        lambda: warehouse.replace(tables.BRONZE_SALES, raw.sales),
-        lambda: Catalog.of(raw),
-        stop_after,
-    )
+def refresh_from_tables(warehouse: Warehouse, raw: RawTables) -> DataFrame:
+    """Refresh from typed raw tables; returns the scorecard."""
+    refresh_up_to_silver(warehouse, raw)
+    return _build_gold(warehouse)
+
+
+def refresh_up_to_silver(warehouse: Warehouse, raw: RawTables) -> None:
+    """Start a refresh from typed raw tables, and stop before gold changes."""
+    sales = _once(warehouse, tables.BRONZE_SALES, bronze.store_sales, raw.sales)
+    _build_silver(warehouse, sales, Catalog.of(raw))
 
 
 def refresh_gold_only(warehouse: Warehouse, raw: RawTables) -> None:
@@ -77,7 +83,7 @@ def refresh_gold_only(warehouse: Warehouse, raw: RawTables) -> None:
 
 
 def inventory(warehouse: Warehouse) -> DataFrame:
-    """The stored row count of each core table and the view, and the units in silver and the fact."""
+    """The row count of each core table and the view, and the units in silver and the fact."""
     for table in tables.CORE:
         warehouse.attach(table)
 
@@ -94,33 +100,24 @@ def inventory(warehouse: Warehouse) -> DataFrame:
     return reduce(DataFrame.union, map(summary, (*tables.CORE, tables.SCORECARD)))
 
 
-def _refresh(
-    warehouse: Warehouse,
-    land_sales: Callable[[], DataFrame],
-    load_catalog: Callable[[], Catalog],
-    stop_after: Table | None = None,
-) -> DataFrame | None:
+def _build_silver(warehouse: Warehouse, sales: DataFrame, source: Catalog) -> None:
     """Silver sales come before bronze metadata, because they decide which titles are looked up."""
-    read = warehouse.read
-    steps = {
-        tables.BRONZE_SALES: land_sales,
-        tables.SILVER_SALES: lambda: silver.publish_sales(warehouse, read(tables.BRONZE_SALES)),
-        tables.BRONZE_METADATA: lambda: bronze.publish_metadata(warehouse, load_catalog()),
-        tables.SILVER_METADATA: lambda: silver.publish_metadata(
-            warehouse, read(tables.BRONZE_METADATA)
-        ),
-        tables.FACT: lambda: gold.publish_star(
-            warehouse, read(tables.SILVER_SALES), read(tables.SILVER_METADATA)
-        ),
-    }
-    if stop_after is not None and stop_after not in steps:
-        raise ValueError(f"No step of the refresh ends with {stop_after.folder}")
-    for table, publish in steps.items():
-        if warehouse.written_by_this_run(table):
-            log.info("Run %s has already published %s", warehouse.run_id, table.folder)
-        else:
-            publish()
-            log.info("Run %s published %s", warehouse.run_id, table.folder)
-        if table == stop_after:
-            return None
+    _once(warehouse, tables.SILVER_SALES, silver.publish_sales, sales)
+    metadata = _once(warehouse, tables.BRONZE_METADATA, bronze.publish_metadata, source)
+    _once(warehouse, tables.SILVER_METADATA, silver.publish_metadata, metadata)
+
+
+def _build_gold(warehouse: Warehouse) -> DataFrame:
+    sales, metadata = map(warehouse.read, (tables.SILVER_SALES, tables.SILVER_METADATA))
+    _once(warehouse, tables.FACT, gold.publish_star, sales, metadata)
     return publish_scorecard(warehouse)
+
+
+def _once(warehouse: Warehouse, table: Table, publish: Callable, *inputs: object) -> DataFrame:
+    """The table, after running the step that publishes it unless this run already has."""
+    if warehouse.written_by_this_run(table):
+        log.info("Run %s has already published %s", warehouse.run_id, table.folder)
+    else:
+        log.info("Run %s is publishing %s", warehouse.run_id, table.folder)
+        publish(warehouse, *inputs)
+    return warehouse.read(table)

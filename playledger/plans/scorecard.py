@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 
 from playledger.functions.numbers import UNITS_PER_MILLION
 from playledger.plans import tables
+from playledger.plans.gold import LINKS
 from playledger.sources.warehouse import Warehouse
 
 # Each score and what it scales. Repeated listings add their sales but share their other measures.
@@ -26,7 +27,8 @@ def publish_scorecard(warehouse: Warehouse) -> DataFrame:
     A large gap marks a game that was rated far better than it sold. Undated games are left out.
 
     The fact is grouped on its integer keys before any name is looked up. The bounds come from a
-    one-row subquery, where a window over all rows would pull them through a single task.
+    one-row subquery, where a window over all rows would pull them through a single task. Stating
+    every null test that the joins imply lets the subquery reuse the main query's shuffle.
     """
     name = warehouse.identifier
     measures = ", ".join(f"{measure} AS raw_{score}" for score, measure in SCORES.items())
@@ -37,7 +39,7 @@ def publish_scorecard(warehouse: Warehouse) -> DataFrame:
             SELECT game_key, genre_key, publisher_key, platform_key, release_date_key AS date_key,
                    {measures}
             FROM {name(tables.FACT)}
-            WHERE release_date_key IS NOT NULL
+            WHERE {" AND ".join(f"{link.fact_key} IS NOT NULL" for link in LINKS.values())}
             GROUP BY ALL
         )
         SELECT game_name, genre_name, publisher_name, platform_name, year AS release_year,

@@ -69,7 +69,7 @@ def clean_sales(
 
 
 def judge_sales(chart: DataFrame) -> DataFrame:
-    """Every chart row as it is, plus `failed_rules`: '' if it reaches silver, null if it sold too little."""
+    """Add `failed_rules` to the chart: '' if a row reaches silver, null if it sold too little."""
     named = _standard_names(chart)
     judged = _in_units(named.withColumn("_input", F.struct("*")), exact=False)
     sold_enough = _sold_at_least("_input.global_sales", MIN_SALES_MILLIONS)

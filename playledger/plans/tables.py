@@ -9,13 +9,14 @@ FETCHED_GAMES = Table("bronze", "fetched_games", "Game records of all good catal
 FAILED_GAME_PAGES = Table("bronze", "failed_game_pages", "Game requests that gave no records")
 FETCHED_READINGS = Table("bronze", "fetched_readings", "Readings of all good popularity responses")
 FAILED_READING_PAGES = Table("bronze", "failed_reading_pages", "Popularity requests that failed")
+FETCHED_TYPES = Table("bronze", "fetched_types", "The popularity types as last fetched")
 GAME_RECORDS = Table("bronze", "game_records", "The newest version of every catalog record")
 POPULARITY_SCORES = Table("bronze", "popularity_scores", "Each game's first score of every type")
 BRONZE_METADATA = Table("bronze", "metadata", "Best catalog record and scores of each sold title")
 
 SILVER_SALES = Table("silver", "sales", "Valid million sellers, in whole units")
 SALES_RULE_METRICS = Table("silver", "sales_rule_metrics", "Rows passed and failed per sales rule")
-SALES_QUARANTINE = Table("silver", "sales_quarantine", "Dropped sales rows and the rules they break")
+SALES_QUARANTINE = Table("silver", "sales_quarantine", "Dropped sales rows, with their reasons")
 SILVER_METADATA = Table("silver", "metadata", "Checked release date, rating and scores per title")
 PUBLISHER_HISTORY = Table("silver", "publisher_history", "Who published each listing, and when")
 

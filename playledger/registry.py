@@ -33,9 +33,9 @@ def expected_sql(job: Job, inputs: str | None = None) -> str | None:
 
 
 def with_shared_sql(query: str, inputs: str | None = None) -> str:
-    """Put the shared table expressions before a query; `inputs` replaces those that feed the layers."""
+    """Put the shared table expressions before a query; `inputs` replaces the layers' inputs."""
     folder = resources.files("playledger") / "sql"
     deliveries, raw_inputs, layers = (
-        (folder / name).read_text("utf-8") for name in ("deliveries.sql", "inputs.sql", "layers.sql")
+        (folder / f"{name}.sql").read_text("utf-8") for name in ("deliveries", "inputs", "layers")
     )
     return f"WITH {deliveries}, {inputs or raw_inputs}, {layers} SELECT * FROM (\n{query})"

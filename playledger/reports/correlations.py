@@ -37,7 +37,10 @@ def sales_rank_correlation(facts: DataFrame) -> DataFrame:
     results = (
         with_mean_ranks(observed, ["measure_name"], ["value", "units"])
         .groupBy("measure_name")
-        .agg(F.count("*").alias("game_count"), pearson("value_rank", "units_rank").alias("spearman"))
+        .agg(
+            F.count("*").alias("game_count"),
+            pearson("value_rank", "units_rank").alias("spearman"),
+        )
     )
     names = facts.sparkSession.tvf.explode(F.lit(measures)).toDF("measure_name")
     return names.join(results, "measure_name", "left").fillna(0, "game_count")

@@ -67,8 +67,9 @@ def engagement_summary(facts: DataFrame) -> DataFrame:
 
     Scores are averaged over titles, so that a title doesn't count once per platform.
     """
+    band = F.expr("if(rating = 0, NULL, int(floor(least(rating, 90) / 10)) * 10)")
     return (
-        facts.withColumn("rating_band", F.expr("if(rating = 0, NULL, int(floor(least(rating, 90) / 10)) * 10)"))
+        facts.withColumn("rating_band", band)
         .groupBy("genre_name", "rating_band", "game_name")
         .agg(
             F.max("want_to_play_score").alias("hype"),

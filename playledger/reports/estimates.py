@@ -27,7 +27,7 @@ def monthly_game_sketches(readings: DataFrame) -> DataFrame:
 
 
 def tracked_games(sketches: DataFrame) -> DataFrame:
-    """Estimated distinct games per type and month, and over `All` months, from the sketches alone."""
+    """From the sketches alone, the distinct games per type and month, and over `All` months."""
     periods = F.explode(F.array(dates.year_month("month"), F.lit("All")))
     return (
         sketches.withColumn("period", periods)

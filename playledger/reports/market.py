@@ -39,7 +39,7 @@ def region_share(facts: DataFrame) -> DataFrame:
 
 
 def genre_region_share(facts: DataFrame) -> DataFrame:
-    """Each region's share of each genre; a `market_index` above 1 means more than its usual share."""
+    """Each region's share of each genre; a `market_index` above 1 is more than its usual share."""
     genres = by_region(facts, "genre_name").withColumns(
         {
             "genre_sales": F.sum("region_sales").over(Window.partitionBy("genre_name")),
@@ -56,8 +56,9 @@ def genre_region_share(facts: DataFrame) -> DataFrame:
 def top_games_by_region(facts: DataFrame, count: int = 10) -> DataFrame:
     """Each genre's best-selling games in each region, summed over platforms."""
     games = by_region(facts, "genre_name", "game_name").where("region_sales > 0")
-    best = top_per_key(games, ["genre_name", "region"], [F.desc("region_sales"), "game_name"], count)
-    return best.select("genre_name", "region", "place", "game_name", "region_sales")
+    market = ["genre_name", "region"]
+    best = top_per_key(games, market, [F.desc("region_sales"), "game_name"], count)
+    return best.select(*market, "place", "game_name", "region_sales")
 
 
 def sales_tiers(facts: DataFrame, low: int = 1_700_000, high: int = 5_000_000) -> DataFrame:
@@ -92,14 +93,14 @@ def top_decile_share(facts: DataFrame, n: int = 10) -> DataFrame:
 
 
 def sales_deciles(facts: DataFrame) -> DataFrame:
-    """Every listing with its tenth of the market, 1 being the best sellers. Needs the chart's `id`."""
+    """Every listing with its tenth of the market, 1 being the top. Needs the chart's `id`."""
     listing = ["id", "game_name", "platform_name"]
     rows = facts.select(*listing, "global_sales")
     return ntile_buckets(rows, [F.desc("global_sales"), *listing], 10, "decile")
 
 
 def market_concentration(facts: DataFrame) -> DataFrame:
-    """Per genre, the Gini coefficient of its listings and the Herfindahl index of its publishers."""
+    """Per genre, the Gini coefficient of listings and the Herfindahl index of publishers."""
     inequality = (
         ranked_values(facts, ["genre_name"], "global_sales")
         .withColumn("units", F.expr("double(global_sales) * tied"))

@@ -21,7 +21,7 @@ def platform_averages(facts: DataFrame) -> DataFrame:
 
 
 def platform_reach(facts: DataFrame) -> DataFrame:
-    """What titles sell by their number of platforms, and how much of it their best platform brings."""
+    """What titles sell by their number of platforms, and the share of their best platform."""
     return (
         facts.groupBy("game_name", "platform_name")
         .agg(F.sum("global_sales").alias("units"))
@@ -85,8 +85,9 @@ def platform_overlap(chart: DataFrame) -> DataFrame:
     )
     members = line_ups.select("*", F.posexplode("platforms").alias("at", "platform_a"))
     libraries = members.groupBy("platform_a").agg(F.sum("titles").alias("titles_a"))
+    later_platforms = F.expr("slice(platforms, at + 2, size(platforms))")
     return (
-        members.withColumn("platform_b", F.expr("explode(slice(platforms, at + 2, size(platforms)))"))
+        members.withColumn("platform_b", F.explode(later_platforms))
         .groupBy("platform_a", "platform_b")
         .agg(F.sum("titles").alias("shared_titles"))
         .join(libraries, "platform_a")

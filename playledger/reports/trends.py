@@ -60,7 +60,7 @@ def release_timing(facts: DataFrame) -> DataFrame:
 
 
 def franchise_sales(sales: DataFrame) -> DataFrame:
-    """From silver sales, each series of two or more titles, and its latest entry against its first."""
+    """From silver sales, each series of several titles, with its latest against its first."""
     entry = F.struct("first_year", "name", "units")
     return (
         sales.where("name IS NOT NULL")

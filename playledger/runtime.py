@@ -10,6 +10,8 @@ from typing import TypeVar
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from playledger.sources.files import Files
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 Result = TypeVar("Result")
@@ -46,25 +48,37 @@ def staged(rows: DataFrame) -> DataFrame:
     """Compute `rows` once into Parquet files in the shared folder.
 
     Unlike a checkpoint, the files let readers skip columns and show the planner their true size,
-    so it broadcasts them only if they really are small.
+    so it broadcasts them only if they really are small. The new folder goes when Spark exits.
     """
     spark = rows.sparkSession
     path = scratch_folder(spark, "stage")
     rows.write.parquet(path)
+    Files(spark, path).delete_on_exit(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
 def spread(stored: DataFrame, *keys: str) -> DataFrame:
-    """Give every core a share of stored rows that are small in bytes but costly to process."""
+    """Deal stored rows over all cores, for work that is costly out of proportion to its bytes."""
     cores = stored.sparkSession.sparkContext.defaultParallelism
-    return stored.repartition(cores, *keys) if stored.rdd.getNumPartitions() < cores else stored
+    return stored.repartition(max(cores, stored.rdd.getNumPartitions()), *keys)
+
+
+def consume(rows: DataFrame) -> None:
+    """Compute every row and column, and discard them."""
+    rows.write.format("noop").mode("append").save()
 
 
 @contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep `rows` on the executors for the length of a block. Lost parts are recomputed."""
+def cached(rows: DataFrame, measured: bool = False) -> Iterator[DataFrame]:
+    """Keep `rows` on the executors for the length of a block. Lost parts are recomputed.
+
+    If `measured`, they are computed at once. A join then knows their size in time to broadcast
+    them, if they are few, before it starts to shuffle its other side.
+    """
     rows.persist()
     try:
+        if measured:
+            consume(rows)
         yield rows
     finally:
         rows.unpersist()

@@ -7,13 +7,18 @@ is a JSON array of objects; any other page gives no records and never stops a lo
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from playledger.functions import computed_once
 from playledger.operators.ranking import first_per_key
 from playledger.sources import schemas
 
 # The service returns at most this many records per request.
 PAGE_SIZE = 500
 
-RECORD_SCHEMAS = {"games": schemas.GAMES, "popularity": schemas.API_READINGS, "types": schemas.TYPES}
+RECORD_SCHEMAS = {
+    "games": schemas.GAMES,
+    "popularity": schemas.API_READINGS,
+    "types": schemas.TYPES,
+}
 
 # The columns that say where a record was found, in the order in which records arrived.
 ARRIVAL = ("page_id", "record_no")
@@ -38,10 +43,12 @@ def parse_pages(pages: DataFrame, schema: schemas.Schema) -> DataFrame:
     becomes the first of two items in an outer array, and the second holds the body's checksum.
     """
     checksum = F.crc32(F.col("body").cast("binary"))
-    framed = F.concat(F.lit("["), "body", F.lit(',[{"_end":'), checksum.cast("string"), F.lit("}]]"))
+    ending = F.concat(F.lit(',[{"_end":'), checksum.cast("string"), F.lit("}]]"))
+    framed = F.concat(F.lit("["), "body", ending)
     layout = f"array<array<struct<{schemas.ddl(schema)}, _end bigint>>>"
     items = F.from_json(F.when(F.col("http_status") == 200, framed), layout, _STRICT_JSON)
-    return pages.withColumns({"_items": items, "_checksum": checksum}).selectExpr(
+    parsed = pages.withColumn("_checksum", checksum).withColumn("_items", computed_once(items))
+    return parsed.selectExpr(
         "* EXCEPT (body, _items, _checksum)",
         """if(get(get(_items, 1), 0)._end = _checksum
               AND NOT exists(get(_items, 0), record -> record IS NULL),
@@ -56,10 +63,8 @@ def endpoint_pages(pages: DataFrame, endpoint: str) -> DataFrame:
 
 def page_records(parsed: DataFrame, *page_columns: str) -> DataFrame:
     """One row per record of a good page, with its `page_id` and its `record_no` from 1."""
-    # A plain explode would make the optimizer add a filter that parses every body again.
     return (
-        parsed.select("page_id", *page_columns, F.posexplode_outer("records").alias("at", "record"))
-        .where("at IS NOT NULL")
+        parsed.select("page_id", *page_columns, F.posexplode("records").alias("at", "record"))
         .selectExpr("page_id", *page_columns, "at + 1 AS record_no", "record.*")
         .drop("_end")
         .withColumnRenamed("value", "metric_value")

@@ -4,10 +4,10 @@ Spark's reader accepts a line that is cut off inside quotes and knows only one m
 So files are read as whole lines, which keeps them splittable, and each line is checked and typed.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playledger.functions import quoted
+from playledger.functions import computed_once, quoted
 from playledger.sources.schemas import Schema
 
 # Field contents that mean "no value", besides the empty field.
@@ -26,6 +26,7 @@ _FIELD = r'(?:"(?:[^"]++|"")*+"|(?!")[^,]*+)'
 # With no quoting and a separator made of noncharacters, Spark's reader returns each line whole,
 # and still skips empty lines and the header of every file.
 _WHOLE_LINES = {"header": "true", "quote": "", "sep": "\ufdd0\ufdd1"}
+_QUOTING = {"escape": '"'}
 _LINE_SCHEMA = "line_text string"
 
 
@@ -54,12 +55,8 @@ def split_fields(lines: DataFrame, count: int) -> DataFrame:
     layout = ", ".join(f"{name} string" for name in names)
     tokens = ", ".join(f"'{token}'" for token in ("", *MISSING_TOKENS))
     shape = rf"\A{_FIELD}(?:,{_FIELD}){{0,{count - 1}}}+\z"
-    split = lines.withColumns(
-        {
-            "well_formed": F.regexp_like("line_text", F.lit(shape)),
-            "_fields": F.from_csv("line_text", layout, {"escape": '"'}),
-        }
-    )
+    checked = lines.withColumn("well_formed", F.regexp_like("line_text", F.lit(shape)))
+    split = checked.withColumn("_fields", computed_once(F.from_csv("line_text", layout, _QUOTING)))
     fields = [f"if(_fields.{name} IN ({tokens}), NULL, _fields.{name}) AS {name}" for name in names]
     return split.selectExpr("* EXCEPT (_fields)", *fields)
 
@@ -70,33 +67,32 @@ def field_names(count: int) -> list[str]:
 
 
 def parse_lines(lines: DataFrame, schema: Schema) -> DataFrame:
-    """Add the schema's columns, taken by position, and a `reject_reason` that is null if all is well."""
-    fields = field_names(len(schema))
+    """Add the schema's columns, taken by position, and a `reject_reason` for unreadable lines."""
     values, checks = [], ["WHEN NOT well_formed THEN 'unclosed quote or too many fields'"]
-    for number, (field, (name, type_name)) in enumerate(zip(fields, schema.items()), start=1):
-        values.append(f"{_typed(field, type_name)} AS {quoted(name)}")
+    for number, type_name in enumerate(schema.values(), start=1):
+        field = f"field_{number}"
+        values.append(f"{_typed(field, type_name)} AS {field}")
         checks.append(
-            f"WHEN {field} IS NOT NULL AND {quoted(name)} IS NULL"
+            f"WHEN {field} IS NOT NULL AND _row.{field} IS NULL"
             f" THEN 'field {number} is not a {type_name}'"
         )
     return (
         split_fields(lines, len(schema))
-        .selectExpr("*", *values)
-        .selectExpr(
-            f"* EXCEPT (well_formed, {', '.join(fields)})",
-            f"CASE {' '.join(checks)} END AS reject_reason",
-        )
+        .withColumn("_row", computed_once(F.expr(f"struct({', '.join(values)})")))
+        .selectExpr(*lines.columns, "_row.*", f"CASE {' '.join(checks)} END")
+        .toDF(*lines.columns, *schema, "reject_reason")
     )
 
 
 def accepted_rows(parsed: DataFrame, schema: Schema) -> DataFrame:
     """The typed rows among the output of `parse_lines`."""
-    return parsed.where("reject_reason IS NULL").selectExpr(*map(quoted, schema))
+    return parsed.where("reject_reason IS NULL").select(*map(quoted, schema))
 
 
 def rejected_lines(parsed: DataFrame) -> DataFrame:
     """The unreadable lines among the output of `parse_lines`, each with its file and reason."""
-    return parsed.where("reject_reason IS NOT NULL").select("file_name", "line_text", "reject_reason")
+    rejected = parsed.where("reject_reason IS NOT NULL")
+    return rejected.select("file_name", "line_text", "reject_reason")
 
 
 def _typed(field: str, type_name: str) -> str:

@@ -16,6 +16,8 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from playledger.sources.files import Files
+
 _FOLDER_NAME = re.compile(r"(?P<number>\d{10})-(?P<label>[\w.-]+)-(?P<token>[0-9a-f]{32})")
 
 
@@ -32,33 +34,42 @@ class VersionedFolders:
     """The versions of all tables under one root, on any file system that Spark can write to."""
 
     def __init__(self, spark: SparkSession, root: str):
-        self._path = spark._jvm.org.apache.hadoop.fs.Path
-        self._files = self._path(root).getFileSystem(spark._jsc.hadoopConfiguration())
-        self.root = self._files.makeQualified(self._path(root)).toString()
+        self._files = Files(spark, root)
+        self.root = self._files.absolute(root)
 
     def history(self, table: str) -> Iterator[Version]:
         """A table's committed versions, newest first."""
-        folder = self._path(f"{self.root}/{table}")
-        entries = self._files.listStatus(folder) if self._files.exists(folder) else []
-        for name in sorted((entry.getPath().getName() for entry in entries), reverse=True):
-            parts = _FOLDER_NAME.fullmatch(name)
-            if parts and self._files.exists(self._path(self._marker(parts["token"]))):
-                yield Version(int(parts["number"]), parts["label"], f"{self.root}/{table}/{name}")
+        for version, token in self._writes(table):
+            if self._files.exists(self._marker(token)):
+                yield version
 
     def latest(self, table: str) -> Version | None:
         """A table's newest committed version, if it has one."""
         return next(self.history(table), None)
 
+    def folders_before(self, table: str, kept: Version) -> list[str]:
+        """The folders, committed or not, that were started before a version was committed."""
+        writes = (version for version, _ in self._writes(table) if version != kept)
+        return [version.path for version in writes if version.number <= kept.number]
+
     def size(self, version: Version) -> int:
         """The bytes that a version takes."""
-        return self._files.getContentSummary(self._path(version.path)).getLength()
+        return self._files.size(version.path)
 
     @contextmanager
     def transaction(self, label: str) -> Iterator["Transaction"]:
         """Commit everything written in the block, or nothing if the block raises."""
         token = uuid.uuid4().hex
         yield Transaction(self, label, token)
-        self._files.create(self._path(self._marker(token)), False).close()
+        self._files.create_empty(self._marker(token))
+
+    def _writes(self, table: str) -> Iterator[tuple[Version, str]]:
+        """Every folder of a table with its token, newest first."""
+        folder = f"{self.root}/{table}"
+        for name in sorted(self._files.names(folder), reverse=True):
+            if parts := _FOLDER_NAME.fullmatch(name):
+                number, label, token = parts.groups()
+                yield Version(int(number), label, f"{folder}/{name}"), token
 
     def _marker(self, token: str) -> str:
         return f"{self.root}/commits/{token}"

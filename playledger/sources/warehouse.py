@@ -11,7 +11,7 @@ from threading import Lock
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from playledger.functions import quoted
+from playledger.functions import quoted, sql_string
 from playledger.runtime import scratch_folder
 from playledger.sources.versions import Version, VersionedFolders
 
@@ -75,7 +75,7 @@ class Warehouse:
             self._register(table, latest, self.spark.read.parquet(latest.path).schema)
 
     def read(self, table: Table) -> DataFrame:
-        """The table's current rows. The DataFrame keeps reading this version after a replacement."""
+        """The table's current rows. The DataFrame keeps them even after a replacement."""
         self.attach(table)
         return self.spark.table(self.identifier(table))
 
@@ -105,34 +105,38 @@ class Warehouse:
         for draft in drafts:
             self._register(*draft)
 
+    def obsolete_folders(self, table: Table) -> list[str]:
+        """The table's replaced versions and failed drafts, which no new reader will open."""
+        latest = self._folders.latest(table.folder)
+        return self._folders.folders_before(table.folder, latest) if latest else []
+
     def create_view(self, view: Table, query: str, reads: Iterable[Table]) -> DataFrame:
         """Create or replace a stored view over the published tables it `reads`; return its rows."""
         for table in reads:
             self.attach(table)
         self._create_database(view)
         self.spark.sql(
-            f"CREATE OR REPLACE VIEW {self.identifier(view)} {_description(view)} AS {query}"
+            f"CREATE OR REPLACE VIEW {self.identifier(view)}"
+            f" COMMENT {sql_string(view.comment)} {_properties(view)} AS {query}"
         )
         return self.spark.table(self.identifier(view))
 
     def _register(self, table: Table, version: Version, schema: StructType) -> None:
         """Point the catalog at a version: in one step, unless the columns have changed."""
-        name, location = self.identifier(table), f"LOCATION {_literal(version.path)}"
+        name, catalog = self.identifier(table), self.spark.catalog
         with self._catalog_lock:
             self._create_database(table)
-            known = self.spark.catalog.tableExists(name)
-            if known and self.spark.catalog.getTable(name).tableType != "EXTERNAL":
+            known = catalog.tableExists(name)
+            if known and catalog.getTable(name).tableType != "EXTERNAL":
                 raise ValueError(f"{name} exists and is not a table of this warehouse")
             if known and self.spark.table(name).schema == schema:
-                self.spark.sql(f"ALTER TABLE {name} SET {location}")
+                self.spark.sql(f"ALTER TABLE {name} SET LOCATION {sql_string(version.path)}")
             else:
                 if known:
                     # Dropping an external table forgets its name and leaves its files.
                     self.spark.sql(f"DROP TABLE {name}")
-                self.spark.sql(
-                    f"CREATE TABLE {name} ({schema.toDDL()}) USING parquet"
-                    f" {location} {_description(table)}"
-                )
+                catalog.createTable(name, version.path, "parquet", schema, table.comment)
+                self.spark.sql(f"ALTER TABLE {name} SET {_properties(table)}")
             self._registered[table] = version
 
     def _database(self, table: Table) -> str:
@@ -140,13 +144,9 @@ class Warehouse:
 
     def _create_database(self, table: Table) -> None:
         if not any(known.layer == table.layer for known in self._registered):
-            folder = _literal(f"{self._folders.root}/{table.layer}")
-            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self._database(table)} LOCATION {folder}")
-
-
-def _description(table: Table) -> str:
-    return f"COMMENT {_literal(table.comment)} TBLPROPERTIES ('quality' = {_literal(table.layer)})"
+            name, folder = self._database(table), f"{self._folders.root}/{table.layer}"
+            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {name} LOCATION {sql_string(folder)}")
 
 
-def _literal(text: str) -> str:
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+def _properties(table: Table) -> str:
+    return f"TBLPROPERTIES ('quality' = {sql_string(table.layer)})"

@@ -1,5 +1,5 @@
 """Continuous versions of the loads and totals, exact whatever the arrival order or restarts.
 
-None of them uses a watermark, because a row may be late by any delay and must still count. What they
-remember lies on disk, in RocksDB state stores or in the stored tables themselves.
+None of them uses a watermark, because a row may be late by any delay and must still count. What
+they remember lies on disk, in RocksDB state stores or in the stored tables themselves.
 """

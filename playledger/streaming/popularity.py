@@ -15,8 +15,8 @@ from playledger.streaming.sinks import AppendTable, UpsertTable
 def first_arrivals(stream: DataFrame) -> DataFrame:
     """Each distinct row of a stream once, in the batch that first holds it.
 
-    `dropDuplicates` would shuffle all copies of a row to one task. An aggregate combines them before
-    the shuffle; a row is new as long as it has been seen under a single batch's timestamp.
+    `dropDuplicates` would shuffle all copies of a row to one task. An aggregate combines them
+    before the shuffle; a row is new as long as it has been seen under a single batch's timestamp.
     """
     return (
         stream.withColumn("_batch_time", F.current_timestamp())
@@ -36,7 +36,7 @@ def ingest(pages: DataFrame, folder: str) -> StreamJob:
 
 
 def daily_figures(readings: DataFrame, folder: str) -> StreamJob:
-    """Keep the count, mean and maximum per type and UTC day. A late reading corrects its own day."""
+    """Keep the count, mean and maximum per type and UTC day. A late reading corrects its day."""
     distinct = first_arrivals(
         measured_readings(readings).select(
             "id", "popularity_type", utc_day("calculated_at").alias("reading_day"), "metric_value"
@@ -66,7 +66,7 @@ def daily_figures(readings: DataFrame, folder: str) -> StreamJob:
 
 
 def latest_scores(readings: DataFrame, folder: str) -> StreamJob:
-    """Keep each game's most recently measured value per type. A late reading never overwrites it."""
+    """Keep each game's last measured value per type. A late reading never overwrites it."""
     keys = ["game_id", "popularity_type"]
     usable = (
         readings.dropna(subset=[*keys, "calculated_at"])

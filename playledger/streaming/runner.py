@@ -43,7 +43,7 @@ class StreamJob:
     folder: str
 
     def start(self, every: str | None = None) -> StreamingQuery:
-        """Run at an interval such as '1 minute', or without one until all arrived files are done."""
+        """Run at an interval such as '1 minute', or else until all arrived files are done."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
         with _unless_configured(self.changes.sparkSession, STATE_SETTINGS):
             return (

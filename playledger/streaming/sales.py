@@ -1,5 +1,8 @@
 """Streams of listings and their corrections."""
 
+from collections.abc import Sequence
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -7,7 +10,8 @@ from pyspark.sql.types import StructType
 from playledger.changes.revisions import STILL_LISTED, winning_revisions
 from playledger.functions.dates import epoch_to_date
 from playledger.functions.numbers import millions_to_units
-from playledger.plans import catalog, facts, gold, silver
+from playledger.operators.joins import lookup_join
+from playledger.plans import catalog, gold, silver
 from playledger.runtime import cached
 from playledger.sources import csv_files, schemas
 from playledger.streaming.runner import StreamJob
@@ -40,20 +44,21 @@ def set_aside_lines(spark: SparkSession, folder: str) -> DataFrame:
 def sales_by_genre(chart: DataFrame, games: DataFrame, folder: str) -> StreamJob:
     """Keep each genre's count of facts and total units current as listings arrive.
 
-    The catalog is joined inside each batch, where adaptive execution can split a hot title.
+    Each batch is reduced to its titles, and those pick their names out of the catalog. A small
+    batch is broadcast for that, so the catalog is scanned but not shuffled.
     """
+    measures = ["fact_count", "total_sales"]
     listings = gold.listings(silver.clean_sales(chart)).selectExpr(
-        "game_name", "genre_name", "1L AS fact_count", "global_sales AS total_sales"
+        "game_name AS name", "genre_name", "1L AS fact_count", "global_sales AS total_sales"
     )
-
-    def add_up(rows: DataFrame) -> DataFrame:
-        return _sums(rows, "genre_name", "fact_count", "total_sales")
-
+    add_up = partial(_sums, keys=["genre_name"], measures=measures)
     schema = add_up(listings).schema
     totals = UpsertTable(chart.sparkSession, folder, "genre_totals", schema, ["genre_name"])
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        totals.merge(add_up(facts.in_catalog(batch, games)), batch_id, add_up)
+        with cached(_sums(batch, ["name", "genre_name"], measures), measured=True) as titles:
+            known = lookup_join(games.select("name"), titles.select("name"), ["name"], "left_semi")
+            totals.merge(add_up(catalog.match_by_name(titles, known)), batch_id, add_up)
 
     return StreamJob(listings, store, totals.read, folder)
 
@@ -92,8 +97,8 @@ def late_metadata(chart: DataFrame, games: DataFrame, folder: str) -> StreamJob:
 def revised_publisher_totals(revisions: DataFrame, folder: str) -> StreamJob:
     """Keep each publisher's live million sellers and their units right as corrections arrive.
 
-    A table holds the correction in force for every listing. For the listings in a batch, what was in
-    force is taken off its publisher's totals and what is now in force is added.
+    A table holds the correction in force for every listing. For the listings in a batch, what was
+    in force is taken off its publisher's totals and what is now in force is added.
     """
     spark = revisions.sparkSession
     counts = F.expr(f"{STILL_LISTED} AND global_sales >= {silver.MIN_SALES_MILLIONS}")
@@ -110,14 +115,15 @@ def revised_publisher_totals(revisions: DataFrame, folder: str) -> StreamJob:
             "publisher", f"{sign}L AS listing_count", f"{sign} * units AS total_sales"
         )
 
-    def add_up(rows: DataFrame) -> DataFrame:
-        return _sums(rows, "publisher", "listing_count", "total_sales")
-
+    add_up = partial(_sums, keys=["publisher"], measures=["listing_count", "total_sales"])
     in_force = UpsertTable(spark, folder, "in_force", corrections.schema, ["sales_rank"])
     totals = UpsertTable(spark, folder, "totals", effect(corrections, 1).schema, ["publisher"])
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        with cached(winning_revisions(batch)) as arrived, cached(in_force.lookup(arrived)) as before:
+        with (
+            cached(winning_revisions(batch), measured=True) as arrived,
+            cached(in_force.lookup(arrived)) as before,
+        ):
             after = winning_revisions(arrived.unionByName(before))
             # Totals go first: if the job dies in between, the replay still finds the old winners.
             totals.merge(add_up(effect(after, 1).union(effect(before, -1))), batch_id, add_up)
@@ -143,5 +149,5 @@ def _set_aside_table(spark: SparkSession, folder: str) -> AppendTable:
     return AppendTable(spark, folder, "set_aside", schema)
 
 
-def _sums(rows: DataFrame, key: str, *columns: str) -> DataFrame:
-    return rows.groupBy(key).agg(*[F.sum(name).alias(name) for name in columns])
+def _sums(rows: DataFrame, keys: Sequence[str], measures: Sequence[str]) -> DataFrame:
+    return rows.groupBy(*keys).agg(*[F.sum(name).alias(name) for name in measures])

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from playledger.operators.ranking import last_per_key
-from playledger.runtime import cached
+from playledger.runtime import cached, consume
 from playledger.sources.versions import Version, VersionedFolders
 
 _BATCH = "_batch_id"
@@ -33,7 +33,7 @@ class AppendTable:
             self._commit(rows, "batch", batch_id)
         else:
             # A stateful stream saves its state only when its batch is read to the end.
-            rows.write.format("noop").mode("append").save()
+            consume(rows)
 
     def _commit(self, rows: DataFrame, kind: str, batch_id: int) -> None:
         with self._folders.transaction(f"{kind}.{batch_id}") as transaction:
@@ -93,7 +93,7 @@ class UpsertTable(AppendTable):
         self, rows: DataFrame, batch_id: int, combine: Callable[[DataFrame], DataFrame]
     ) -> None:
         """Upsert what `combine` makes of the rows together with the stored rows of their keys."""
-        with cached(rows):
+        with cached(rows, measured=True):
             self.write(combine(rows.unionByName(self.lookup(rows))), batch_id)
 
     def compact(self) -> None:
@@ -102,6 +102,11 @@ class UpsertTable(AppendTable):
         if latest is not None:
             self._commit(self.read(), "compacted", _batch_of(latest))
 
+    def obsolete_folders(self) -> list[str]:
+        """The folders that compaction has replaced, which no new reader will open."""
+        live = self._live_versions()
+        return self._folders.folders_before(self.name, live[-1]) if live else []
+
     def _current(self, versions: DataFrame) -> DataFrame:
         return last_per_key(versions, self.keys, [_BATCH]).drop(_BATCH)
 

@@ -1,7 +1,7 @@
 """Made-up raw tables that are as dirty as the sources allow.
 
 Values come from small pools, so that ties, copies and hot keys are the rule, and every column has
-its share of nulls, NaN, infinities and boundary values. The CSV and JSON text is damaged on purpose.
+its share of nulls, NaN, infinities and boundary values. CSV and JSON text is damaged on purpose.
 """
 
 import json
@@ -14,6 +14,7 @@ from tests.support import CSV_HEADER, write_raw_tables
 NAN, INF = float("nan"), float("inf")
 LAUNCH = datetime(2024, 3, 1, tzinfo=UTC)
 
+DECOMPOSED_NAME = "Cafe\N{COMBINING ACUTE ACCENT} Rush"
 SOLD_NAMES = [
     *["Hot Title"] * 12,
     *(f"Saga {number}" for number in ("2", "3", "II", "IV", "X: Reborn", "2 3", " 4")),
@@ -23,7 +24,7 @@ SOLD_NAMES = [
     " Saga",
     "Saga: Origins",
     "Caf\N{LATIN SMALL LETTER E WITH ACUTE} Rush",
-    "Cafe\N{COMBINING ACUTE ACCENT} Rush",
+    DECOMPOSED_NAME,
     'Beta, "II"',
     "\N{KATAKANA LETTER SO}\N{KATAKANA LETTER TU} 7",
     "\N{VIDEO GAME} Party",
@@ -33,15 +34,15 @@ SOLD_NAMES = [
     "Long " + "very long " * 250,
 ]
 UNSOLD_NAMES = ["Shelved", "Cancelled", "QUEST OF-CEDAR", "Quest of Brich", "???", None]
-UNCATALOGUED = {"saga", "Quest of Cedar", "Quest of Birch", "Cafe\N{COMBINING ACUTE ACCENT} Rush", "!!!"}
+UNCATALOGUED = {"saga", "Quest of Cedar", "Quest of Birch", DECOMPOSED_NAME, "!!!"}
 
 TYPES = [
     (1, "Visits", 1),
     (2, "Want to Play", 1),
     (3, "Played", 1),
     (4, "Total Reviews", None),
-    (5, "Avg. `Hours` (Co-op)", 2),
-    (6, "avg. `hours`_(co-op)", 2),
+    (5, "Avg. `Hours` (Co-op) ${x}", 2),
+    (6, "avg. `hours`_(co-op) ${x}", 2),
     (7, None, 3),
     (8, "Never Read", 3),
 ]
@@ -109,13 +110,14 @@ class _Maker:
         return self.pick([moment])
 
     def listing(self):
+        odd_years = [None, NAN, INF, 2000.5, 99.0, 1000.0, 9999.0]
         odd_figures = [None, NAN, INF, -INF, -0.5, -1e-9, 1e300, 2148.0]
         regions = [self.pick([0.0, 0.25, 0.5, 0.51, 2.01], odd_figures, 0.03) for _ in range(4)]
         values = (
             self.pick([7] * 30 + list(range(1, 60)), [None, 0, -3, 2**40]),
             self.pick(SOLD_NAMES),
             self.pick(["Wii", "Wii", "PSV", "GB", "PC", "X360", "GEN", "2600", "wii", "PS2 "]),
-            self.pick([1999.0, 2000.0, 2001.0, 2024.0], [None, NAN, INF, 2000.5, 99.0, 1000.0, 9999.0]),
+            self.pick([1999.0, 2000.0, 2001.0, 2024.0], odd_years),
             self.pick(["Action", "Action", "Sports", "Puzzle"], [None, "action", ""]),
             self.pick(["Acme"] * 5 + [f"Studio {number}" for number in range(10)]),
             *regions,
@@ -160,7 +162,8 @@ class _Maker:
             values = [1e-6, 2e-6, 3.5e-5, 0.25] + [-1.0] * (game["name"] in UNSOLD_NAMES)
             game_id = self.pick([game["id"]], [None, 99_999])
             kind = self.pick([1, 2, 2, 3, 3, 4, 5, 6, 7, 34])
-            rows.append((number, game_id, kind, self.pick(values, [None, NAN, 0.0], 0.2), self.instant()))
+            value = self.pick(values, [None, NAN, 0.0], 0.2)
+            rows.append((number, game_id, kind, value, self.instant()))
         rows.append((1500, 99_999, 3, INF, LAUNCH))
         return [dict(zip(schemas.READINGS, row)) for row in rows]
 
@@ -199,11 +202,12 @@ class _Maker:
             size, batch = self.random.choice([0, 3, 12]), self.random.randrange(25)
             offset = self.pick([0, 0, 500, 1000], [250, -500, 2000])
             requests.append(("popularity", batch, offset, self.random.sample(sent_readings, size)))
-            requests.append(("games", batch, self.pick([0], [500]), self.random.choices(sent_games, k=size)))
-        pages = [
-            (*request, self.pick([200], [429, None]), self.pick([self.body(records)], BROKEN_BODIES, 0.2))
-            for *request, records in requests
-        ]
+            offset = self.pick([0], [500])
+            requests.append(("games", batch, offset, self.random.choices(sent_games, k=size)))
+        pages = []
+        for *request, records in requests:
+            status = self.pick([200], [429, None])
+            pages.append((*request, status, self.pick([self.body(records)], BROKEN_BODIES, 0.2)))
         pages += [("types", 2, 0, 200, self.body(types + types[1:2])), ("types", 3, 0, 200, "[{")]
         return [
             (page_id, endpoint, batch, offset, self.instant() or LAUNCH, status, body)

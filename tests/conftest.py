@@ -29,7 +29,7 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def wide_spark(spark):
-    """A session that plans as for large data: many partitions stay many, and nothing is broadcast."""
+    """A session that plans as for large data: partitions aren't merged, nor tables broadcast."""
     session = spark.newSession()
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")

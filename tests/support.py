@@ -35,7 +35,7 @@ _ARROW_TYPES = {
 
 
 def arrow_table(schema, rows):
-    """Tuples or dicts as an Arrow table. The schema is a mapping, or text like 'a int, b string'."""
+    """Tuples or dicts as an Arrow table. The schema is a mapping, or like 'a int, b string'."""
     if isinstance(schema, str):
         schema = dict(column.split() for column in schema.split(","))
     records = [row if isinstance(row, dict) else dict(zip(schema, row)) for row in rows]

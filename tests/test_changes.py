@@ -34,7 +34,11 @@ def merge(spark, warehouse):
 
 
 def test_old_corrections_in_a_later_merge_change_nothing(merge):
-    newer = [revision(5, 1, name="New"), revision(6, 2, withdrawn=True), revision(7, 4, name="Added")]
+    newer = [
+        revision(5, 1, name="New"),
+        revision(6, 2, withdrawn=True),
+        revision(7, 4, name="Added"),
+    ]
     expected = [(1, "New", 5), (3, "Alpha", None), (4, "Added", 7), (None, "Alpha", None)]
     assert merge(*newer) == expected
     assert merge(revision(1, 1, name="Old"), revision(2, 2, name="Old")) == expected
@@ -96,6 +100,10 @@ def test_repeated_and_stale_pages_leave_the_catalog_as_it_is(spark, warehouse):
         merged = game_records.merge_pages(warehouse, frame(spark, schemas.API_PAGES, [page]))
         return sorted_tuples(merged.select("id", "name", "total_rating", "change_type"))
 
-    assert merge(newer) == [(1, "Kept", 50, "kept"), (2, None, 60, "updated"), (3, None, None, "inserted")]
+    assert merge(newer) == [
+        (1, "Kept", 50, "kept"),
+        (2, None, 60, "updated"),
+        (3, None, None, "inserted"),
+    ]
     assert merge(newer)[1:] == [(2, None, 60, "unchanged"), (3, None, None, "unchanged")]
     assert merge(older)[1] == (2, None, 60, "kept")

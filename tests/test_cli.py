@@ -17,7 +17,8 @@ def test_a_refreshed_warehouse_can_be_queried_under_another_name(spark, tmp_path
     main(["refresh", "--tables", raw, *warehouse])
     assert "Alpha" in capsys.readouterr().out
 
-    main(["sql", "SELECT release_year FROM later_gold.game_performance", *warehouse, "--name", "later"])
+    query = "SELECT release_year FROM later_gold.game_performance"
+    main(["sql", query, *warehouse, "--name", "later"])
     assert "1970" in capsys.readouterr().out
     main(["audit", *warehouse])
     assert "dim_publisher" in capsys.readouterr().out
@@ -33,6 +34,7 @@ def test_a_broken_rule_ends_the_command_with_its_name(spark, tmp_path):
 
 def test_a_stream_processes_what_has_arrived_and_stops(spark, tmp_path, capsys):
     (tmp_path / "chart").mkdir()
-    (tmp_path / "chart" / "new.csv").write_text(f"{CSV_HEADER}\n1,Alpha,Wii,2006,Sports,Acme,1,1,0,0,2")
+    line = "1,Alpha,Wii,2006,Sports,Acme,1,1,0,0,2"
+    (tmp_path / "chart" / "new.csv").write_text(f"{CSV_HEADER}\n{line}")
     main(["stream", "silver_sales", "--inbox", str(tmp_path), "--target", str(tmp_path / "target")])
     assert "2000000" in capsys.readouterr().out

@@ -20,14 +20,15 @@ def readings(spark):
 
 
 def test_distinct_games_are_within_five_percent(readings):
-    rows = readings.toArrow().to_pandas().dropna(subset=["game_id", "popularity_type", "calculated_at"])
+    rows = readings.drop("metric_value").toArrow().to_pandas().dropna()
     months = rows.calculated_at.dt.tz_convert("UTC").dt.strftime("%Y-%m")
     exact = {}
     for period in (months, "All"):
-        exact |= rows.assign(period=period).groupby(["popularity_type", "period"]).game_id.nunique().to_dict()
+        groups = rows.assign(period=period).groupby(["popularity_type", "period"])
+        exact |= groups.game_id.nunique().to_dict()
 
     found = estimates.tracked_games(estimates.monthly_game_sketches(readings)).collect()
-    assert {(kind, period): games for kind, period, games in found} == pytest.approx(exact, rel=0.05)
+    assert {row[:2]: row.approx_games for row in found} == pytest.approx(exact, rel=0.05)
 
 
 def test_quantiles_are_real_values_within_a_thousandth_of_their_rank(readings):
@@ -57,5 +58,5 @@ def test_the_top_tenth_is_right_to_half_a_percent_of_the_listings(spark):
         sold = rows.global_sales[rows.platform == platform].to_numpy()
         sold = np.sort(sold[np.isfinite(sold) & (sold > 0)])[::-1]
         tenth, slack = math.ceil(count / 10), count // 200
-        low, high = (100 * sold[:size].sum() / sold.sum() for size in (tenth - slack, tenth + slack))
+        low, high = (100 * sold[:top].sum() / sold.sum() for top in (tenth - slack, tenth + slack))
         assert count == len(sold) and low - 1e-9 <= share <= high + 1e-9

@@ -4,7 +4,6 @@ from datetime import date
 
 import pytest
 from pyspark.sql import Observation
-from pyspark.sql import functions as F
 
 from playledger.operators import expectations, reshape
 from tests.support import frame, sorted_tuples, tuples
@@ -17,10 +16,10 @@ def rows(spark):
 
 
 @pytest.fixture
-def rules(spark):
+def rules():
     return {
         "whole": expectations.is_whole_number("x"),
-        "positive": F.col("x") > 0,
+        "positive": "x > 0",
         "text": expectations.has_type("label", "string"),
     }
 
@@ -31,7 +30,8 @@ def test_a_row_stays_only_if_every_rule_is_true(rows, rules):
 
 
 def test_a_type_rule_judges_the_column_and_not_its_values(rows):
-    assert expectations.expect_all_or_drop(rows, {"text": expectations.has_type("x", "string")}).isEmpty()
+    rules = {"text": expectations.has_type("x", "string")}
+    assert expectations.expect_all_or_drop(rows, rules).isEmpty()
 
 
 def test_failed_rules_are_named_in_alphabetical_order(rows, rules):
@@ -54,10 +54,11 @@ def test_a_failure_names_its_rules_and_counts_each_row_once(rows, rules):
 
 
 def test_pivot_keeps_the_first_value_under_any_label(spark):
-    cells = [(1, "a.b", 0.2, 9), (1, "a.b", 0.1, 3), (2, "3 `d`", 0.0, 1)]
+    cells = [(1, "a.b", 0.2, 9), (1, "a.b", 0.1, 3), (2, "3 `d`'s \\ ${x}", 0.0, 1)]
     long = frame(spark, "key int, label string, value double, at int", cells)
-    wide = reshape.pivot_first(long, "key", "label", "value", "at", reshape.pivot_labels(long, "label"))
-    assert wide.columns == ["key", "3 `d`", "a.b"]
+    labels = reshape.pivot_labels(long, "label")
+    wide = reshape.pivot_first(long, "key", "label", "value", "at", labels)
+    assert wide.columns == ["key", "3 `d`'s \\ ${x}", "a.b"]
     assert sorted_tuples(wide) == [(1, None, 0.1), (2, 0.0, None)]
 
 
@@ -70,5 +71,6 @@ def test_too_many_labels_are_an_error_and_not_a_partial_table(spark):
 
 def test_the_date_spine_has_no_gaps_and_may_be_empty(spark):
     days = frame(spark, "day date", [(date(2024, 3, 1),), (None,), (date(2024, 2, 28),)])
-    assert [row.full.day for row in reshape.date_spine(days, "day", "full").collect()] == [28, 29, 1]
+    spine = reshape.date_spine(days, "day", "full")
+    assert [row.full.day for row in spine.collect()] == [28, 29, 1]
     assert reshape.date_spine(days.where("day IS NULL"), "day", "full").isEmpty()

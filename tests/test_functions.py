@@ -75,12 +75,14 @@ def test_timestamps_fall_on_their_utc_day(spark):
     ],
 )
 def test_calendar_labels(spark, function, of_saturday, of_null):
-    assert evaluate(spark, function("x"), "date", [date(1987, 9, 5), None]) == [of_saturday, of_null]
+    labels = evaluate(spark, function("x"), "date", [date(1987, 9, 5), None])
+    assert labels == [of_saturday, of_null]
 
 
 def test_the_first_matching_group_gives_the_label(spark):
     label = text.classify("x", {"first": ["a"], "second": ["a", "b"]}, "rest")
-    assert evaluate(spark, label, "string", ["a", "b", "B", None]) == ["first", "second", "rest", "rest"]
+    labels = evaluate(spark, label, "string", ["a", "b", "B", None])
+    assert labels == ["first", "second", "rest", "rest"]
 
 
 def test_score_labels_keep_punctuation_and_accents(spark):

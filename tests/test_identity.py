@@ -57,7 +57,8 @@ def resolved(spark):
         for record_id, name, year, rating in CATALOG
     ]
     chart = [listing(name=name, sales_year=year) for name, year in [*CHART, (None, 2000)]]
-    return resolve_titles(frame(spark, schemas.SALES, chart * 2), frame(spark, schemas.GAMES, games * 2)).collect()
+    doubled = frame(spark, schemas.SALES, chart * 2), frame(spark, schemas.GAMES, games * 2)
+    return resolve_titles(*doubled).collect()
 
 
 def test_chart_titles_find_their_game(resolved):
@@ -76,7 +77,7 @@ def test_only_records_of_one_title_and_day_are_merged(resolved):
 
 
 def test_games_outside_the_catalog_are_clustered_too(resolved):
-    identities = {row.name: row.identity_id for row in resolved if row.identity_id.startswith("chart")}
+    identities = {row.name: row.identity_id for row in resolved if "chart:" in row.identity_id}
     assert identities.pop("rook") == identities["Rook"]
     assert len(set(identities.values())) == len(identities)
 

@@ -45,7 +45,8 @@ def test_as_of_join_finds_the_latest_entry(wide_spark):
     history = [(*moment(), number) for number in range(40)]
 
     def latest(key, at):
-        known = [(t, entry) for k, t, entry in history if None not in (k, t, at) and k == key and t <= at]
+        own = [(t, entry) for k, t, entry in history if k == key and None not in (k, t, at)]
+        known = [(t, entry) for t, entry in own if t <= at]
         return max(known)[1] if known else None
 
     joined = as_of_join(
@@ -55,7 +56,8 @@ def test_as_of_join_finds_the_latest_entry(wide_spark):
         "at",
         "entry",
     )
-    assert sorted_tuples(joined.select("number", "entry")) == [(n, latest(k, t)) for k, t, n in rows]
+    expected = [(number, latest(key, at)) for key, at, number in rows]
+    assert sorted_tuples(joined.select("number", "entry")) == expected
 
 
 def test_components_follow_long_chains_and_hubs(spark):
@@ -103,7 +105,8 @@ def test_nearest_text_is_exact_however_far_blocks_are_split(spark, crowd):
     probes = {(scope, mistyped(text)) for scope, text, _ in targets * 2}
     expected = []
     for scope, text in probes:
-        distance, label = min((edit_distance(text, t), label) for s, t, label in targets if s == scope)
+        rivals = [target for target in targets if target[0] == scope]
+        distance, label = min((edit_distance(text, rival), label) for _, rival, label in rivals)
         if distance <= 2:
             expected.append((scope, text, label, distance))
 
@@ -118,14 +121,15 @@ def test_nearest_text_is_exact_however_far_blocks_are_split(spark, crowd):
 @pytest.mark.parametrize("broadcast_nodes", [0, 200_000])
 def test_nearest_neighbours_are_exact(wide_spark, broadcast_nodes):
     chance = random.Random(5)
+    cloud = [[chance.expovariate(1) ** 2 for _ in range(3)] for _ in range(500)]
     places = {
-        "cloud": [[chance.expovariate(1) ** 2 for _ in range(3)] for _ in range(500)] + [[90.0, 0, 0]],
+        "cloud": [*cloud, [90.0, 0, 0]],
         "lattice": [[float(chance.randrange(-3, 3)) for _ in range(3)] for _ in range(300)],
         "copies": [[1.0, 1.0, 1.0]] * 40 + [[2.0, 1.0, 1.0]],
         "few": [[0.0, 0.0, float(z)] for z in range(3)],
         "alone": [[0.0, 0.0, 0.0]],
     }
-    rows = [(group, at, *point) for group, points in places.items() for at, point in enumerate(points)]
+    rows = [(group, at, *point) for group in places for at, point in enumerate(places[group])]
     points = frame(wide_spark, "kind string, id int, x double, y double, z double", rows)
 
     found = {}

@@ -1,7 +1,8 @@
-"""Models against a direct solution where there is one, and by held-out accuracy where there isn't."""
+"""Models against a direct solution where there is one, and otherwise by held-out accuracy."""
 
 import math
 import random
+from itertools import product
 
 import numpy as np
 import pytest
@@ -29,9 +30,11 @@ def test_sales_drivers_equal_least_squares(raw):
     for genre, rows in usable.groupby("genre_name"):
         if len(rows) >= 10:
             scores = np.log(rows[["want_to_play_score", "played_score"]])
-            inputs, sales = np.column_stack([np.ones(len(rows)), rows.rating, scores]), np.log(rows.global_sales)
+            inputs = np.column_stack([np.ones(len(rows)), rows.rating, scores])
+            sales = np.log(rows.global_sales)
             fit, (residual,), *_ = np.linalg.lstsq(inputs, sales)
-            expected[genre] = pytest.approx((len(rows), *fit, 1 - residual / np.var(sales) / len(rows)))
+            explained = 1 - residual / np.var(sales) / len(rows)
+            expected[genre] = pytest.approx((len(rows), *fit, explained))
     assert {row[0]: row[1:] for row in tuples(drivers.sales_drivers(facts))} == expected
 
 
@@ -41,9 +44,14 @@ def test_degenerate_regressions(spark):
     for _ in range(12):
         a, b, c = (chance.uniform(1, 90) for _ in range(3))
         units = chance.randrange(10**6, 10**7)
-        rows += [("same rating", 70.1, b, c, units), ("dependent", a, b, 3 * b, units)]
-        rows += [("same sales", a, b, c, 10**6), ("unusable", a, chance.choice([0.0, INF]), c, units)]
-    schema = "genre_name string, rating double, want_to_play_score double, played_score double, global_sales bigint"
+        rows += [
+            ("same rating", 70.1, b, c, units),
+            ("dependent", a, b, 3 * b, units),
+            ("same sales", a, b, c, 10**6),
+            ("unusable", a, chance.choice([0.0, INF]), c, units),
+        ]
+    schema = """genre_name string, rating double, want_to_play_score double, played_score double,
+                global_sales bigint"""
     fits = {row[0]: row[2:] for row in tuples(drivers.sales_drivers(frame(spark, schema, rows)))}
     assert fits == {
         "same rating": (None,) * 5,
@@ -56,12 +64,18 @@ def test_degenerate_regressions(spark):
 def test_effects_equal_the_ridge_solution(spark, max_direct_platforms):
     chance = random.Random(8)
     names = ["Hot"] * 10 + [f"Title {number}" for number in range(20)] + ["PC"]
-    sold = [(chance.choice(names), chance.choice(["PC", "Wii", "DS"]), chance.lognormvariate(0, 2)) for _ in range(80)]
-    unusable = [("Hot", "PC", value) for value in (None, NAN, INF, 0.0, -1.0)] + [(None, "PC", 1.0), ("Hot", None, 1.0)]
-    members = sorted({("title", row[0]) for row in sold} | {("platform", row[1]) for row in sold})
-    design = np.array([[member in (("title", n), ("platform", p)) for member in members] for n, p, _ in sold], float)
+    sold = [
+        (chance.choice(names), chance.choice(["PC", "Wii", "DS"]), chance.lognormvariate(0, 2))
+        for _ in range(80)
+    ]
+    unusable = [("Hot", "PC", value) for value in (None, NAN, INF, 0.0, -1.0)]
+    unusable += [(None, "PC", 1.0), ("Hot", None, 1.0)]
+    involved = [{("title", name), ("platform", platform)} for name, platform, _ in sold]
+    members = sorted(set.union(*involved))
+    design = np.array([[member in pair for member in members] for pair in involved], float)
     logs = np.log([row[2] for row in sold])
-    solution = np.linalg.solve(design.T @ design + np.eye(len(members)), design.T @ (logs - logs.mean()))
+    penalised = design.T @ design + np.eye(len(members))
+    solution = np.linalg.solve(penalised, design.T @ (logs - logs.mean()))
 
     chart = frame(spark, "name string, platform string, global_sales double", sold + unusable)
     found = sorted_tuples(effects.title_platform_effects(chart, max_direct_platforms))
@@ -73,11 +87,13 @@ def test_hits_are_told_from_the_rest_without_seeing_held_out_sales(raw):
     scored = hits.classify_hits(raw.sales, raw.games, raw.readings).toPandas().set_index("name")
     assert len(scored) > 500 and scored.index.is_unique and (scored.game_id % 5 == 0).all()
     assert scored.hit_probability.between(0, 1).all()
-    hit, miss = (scored.hit_probability[scored.is_hit == outcome].to_numpy() for outcome in (True, False))
-    assert (hit[:, None] > miss).mean() > 0.82
+    chances = scored.hit_probability.to_numpy()
+    area_under_curve = (chances[scored.is_hit][:, None] > chances[~scored.is_hit]).mean()
+    assert area_under_curve > 0.82
 
     flopped = F.when(F.col("name").isin(list(scored.index)), 0.0).otherwise(F.col("global_sales"))
-    again = hits.classify_hits(raw.sales.withColumn("global_sales", flopped), raw.games, raw.readings)
+    spoiled = raw.sales.withColumn("global_sales", flopped)
+    again = hits.classify_hits(spoiled, raw.games, raw.readings)
     probabilities = dict(tuples(again.select("name", "hit_probability")))
     assert probabilities == pytest.approx(scored.hit_probability.to_dict(), abs=1e-6)
 
@@ -110,12 +126,14 @@ def test_four_different_points_fill_four_clusters(spark):
     rows += [listing(name=f"Near {number}", jp_sales=0.25 + number / 100) for number in (1, 2, 3)]
     rows += [listing(name="Nowhere", **dict.fromkeys(schemas.REGIONS, 0.0)), listing(name=None)]
     clustered = regions.taste_clusters(silver.clean_sales(frame(spark, schemas.SALES, rows)))
-    assert sorted_tuples(clustered.groupBy("cluster_id").count()) == [(1, 300), (2, 1), (3, 1), (4, 1)]
+    sizes = clustered.groupBy("cluster_id").count()
+    assert sorted_tuples(sizes) == [(1, 300), (2, 1), (3, 1), (4, 1)]
 
 
 def test_comparable_games_equal_brute_force(raw):
     sales = silver.clean_sales(raw.sales)
-    points = np.log1p(sales.toPandas().groupby(["genre", "name"])[list(schemas.REGIONS)].sum() / 1e6)
+    units = sales.toPandas().groupby(["genre", "name"])[list(schemas.REGIONS)].sum()
+    points = np.log1p(units / 1e6)
     expected = {}
     for genre, titles in points.groupby("genre"):
         distances = np.linalg.norm(titles.to_numpy()[:, None] - titles.to_numpy(), axis=2)
@@ -131,11 +149,15 @@ def test_recommendations_find_more_hidden_ports_than_the_largest_platforms_do(ra
     pairs = pairs.sort_values(["sales_rank", "platform"], ascending=[False, True])
     is_hidden = ~pairs.name.duplicated() & pairs.name.duplicated(keep=False)
     hidden, visible = dict(pairs[is_hidden][["name", "platform"]].to_numpy()), pairs[~is_hidden]
-    owned, largest = visible.groupby("name").platform.agg(set), visible.platform.value_counts().index
-    by_size = sum(port in [p for p in largest if p not in owned[name]][:3] for name, port in hidden.items())
+    owned = visible.groupby("name").platform.agg(set)
+    largest = visible.platform.value_counts().index
+    by_size = sum(
+        port in [platform for platform in largest if platform not in owned[name]][:3]
+        for name, port in hidden.items()
+    )
 
     advice = ports.recommend_hidden_ports(raw.sales).collect()
-    assert sorted(row[:2] for row in advice) == [(name, n) for name in sorted(owned.index) for n in (1, 2, 3)]
+    assert sorted(row[:2] for row in advice) == sorted(product(owned.index, (1, 2, 3)))
     assert len({(row.name, row.platform) for row in advice}) == len(advice)
     for row in advice:
         assert row.platform not in owned[row.name]
@@ -145,8 +167,14 @@ def test_recommendations_find_more_hidden_ports_than_the_largest_platforms_do(ra
 
 def test_recommendations_fill_up_from_other_years_and_stop_when_platforms_run_out(spark):
     released = [("A", "PC", 1990), ("B", "PC", 2020), ("B", "Wii", 2020), ("C", "DS", None)]
-    advice = ports.recommend_platforms(frame(spark, "name string, platform string, year int", released))
-    assert sorted_tuples(advice) == [("A", 1, "DS"), ("A", 2, "Wii"), ("B", 1, "DS"), ("C", 1, "PC"), ("C", 2, "Wii")]
+    schema = "name string, platform string, year int"
+    assert sorted_tuples(ports.recommend_platforms(frame(spark, schema, released))) == [
+        ("A", 1, "DS"),
+        ("A", 2, "Wii"),
+        ("B", 1, "DS"),
+        ("C", 1, "PC"),
+        ("C", 2, "Wii"),
+    ]
 
 
 def test_the_forecast_follows_each_platforms_trend_and_ignores_a_stray_year(spark):

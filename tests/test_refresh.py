@@ -122,10 +122,13 @@ def test_every_table_has_its_size(built):
 
 
 def test_what_was_lost_is_on_record(built):
-    assert [row.line_text[:13] for row in built.read(tables.REJECTED_LINES).collect()] == ["12,Unreadable"]
+    rejected = built.read(tables.REJECTED_LINES).select("line_text")
+    assert tuples(rejected) == [(CHART.splitlines()[-1],)]
     assert tuples(built.read(tables.FAILED_GAME_PAGES).select("page_id", "batch_id")) == [(9, 4)]
     broken = built.read(tables.SALES_RULE_METRICS).where("failed_rows > 0")
-    assert sorted_tuples(broken) == [("valid_id", 9, 1), ("valid_other_sales", 9, 1), ("valid_year", 9, 1)]
+    assert sorted_tuples(broken) == [
+        (rule, 9, 1) for rule in ("valid_id", "valid_other_sales", "valid_year")
+    ]
 
 
 def test_bronze_has_the_winners_scores_and_silver_drops_the_listed_ones(built):
@@ -155,16 +158,19 @@ def test_reports_on_the_stored_star(built):
         ("PSV", 4_000_000, 1),
         ("GB", 2_009_999, 1),
     ]
-    assert tuples(star_report(built, "region_share"))[1] == ("Europe", 4_750_000, pytest.approx(475 / 18.5))
+    regions = tuples(star_report(built, "region_share"))
+    assert regions[1] == ("Europe", 4_750_000, pytest.approx(475 / 18.5))
     assert star_report(built, "publisher_averages").isEmpty()
-    assert tuples(publishers.publisher_averages(gold.star_join(built), 3)) == [("Bolt", 3, 1_503_333)]
+    with_three = publishers.publisher_averages(gold.star_join(built), min_titles=3)
+    assert tuples(with_three) == [("Bolt", 3, 1_503_333)]
 
 
 def test_the_audit_finds_a_damaged_dimension(spark, built, warehouse):
     for table in tables.STAR:
         warehouse.replace(table, built.read(table))
-    damaged = [(1, "Action"), (1, "Puzzle"), (9, None)]
-    warehouse.replace(tables.DIM_GENRE, frame(spark, "genre_key bigint, genre_name string", damaged))
+    members = [(1, "Action"), (1, "Puzzle"), (9, None)]
+    damaged = frame(spark, "genre_key bigint, genre_name string", members)
+    warehouse.replace(tables.DIM_GENRE, damaged)
     findings = {row[0]: row[1:] for row in tuples(integrity(warehouse))}
     assert findings["dim_genre"] == (3, 1, 1, 1, 2, 0, 3)
     assert findings["dim_date"] == (4, 0, 1, 0, 4, 1, 0)
@@ -180,6 +186,9 @@ def test_a_crash_before_the_fact_keeps_the_old_star_and_a_restart_resumes(
     def crash(*arguments):
         raise KeyboardInterrupt
 
+    def second_run():
+        return Warehouse(spark, warehouse.root, warehouse.name, run_id="second")
+
     def sold():
         return sorted_tuples(gold.star_join(warehouse, [tables.DIM_GAME]).select("game_name"))
 
@@ -188,12 +197,11 @@ def test_a_crash_before_the_fact_keeps_the_old_star_and_a_restart_resumes(
     larger = delivery(listing(name="Edge"), listing(name="Alpha"))
     with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
         patch.setattr(gold, "fact_game_stats", crash)
-        refresh.refresh_from_tables(Warehouse(spark, warehouse.root, warehouse.name, "second"), larger)
+        refresh.refresh_from_tables(second_run(), larger)
     assert sold() == [("Edge",)]
 
     monkeypatch.setattr(bronze, "publish_metadata", crash)
-    resumed = Warehouse(spark, warehouse.root, warehouse.name, "second")
-    assert refresh.refresh_from_tables(resumed, larger).count() == 2
+    assert refresh.refresh_from_tables(second_run(), larger).count() == 2
     assert sold() == [("Alpha",), ("Edge",)]
 
 
@@ -209,7 +217,8 @@ def test_each_sales_rule_drops_its_own_row(spark):
     flaws |= {f"valid_{name}": {name: -0.01} for name in schemas.REGIONS}
     flaws["valid_global_sales"] = {"global_sales": float("inf")}
     nameless = listing(name=None, platform=None, genre=None, publisher=None)
-    chart = frame(spark, schemas.SALES, [nameless, *(listing(name=r, **f) for r, f in flaws.items())])
+    flawed = [listing(name=rule, **flaw) for rule, flaw in flaws.items()]
+    chart = frame(spark, schemas.SALES, [nameless, *flawed])
     assert tuples(silver.clean_sales(chart).select("name")) == [(None,)]
     dropped = silver.quarantined_sales(chart).select("name", "failed_rules")
     assert sorted_tuples(dropped) == sorted((rule, rule) for rule in flaws)

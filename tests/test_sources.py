@@ -1,4 +1,4 @@
-"""Reading CSV files and catalog responses. All text here is made up, and much is damaged on purpose."""
+"""Reading CSV files and catalog responses. The text is made up, and much is damaged on purpose."""
 
 import csv
 import json
@@ -44,13 +44,16 @@ def test_lines_are_typed_or_rejected_with_a_reason(spark):
 
 def test_files_from_a_csv_writer_come_back_exactly_even_when_split(spark, tmp_path):
     chance = random.Random(6)
+    letters = 'ab,"\\ \t#é\N{VIDEO GAME}'
     rows = [
-        (at, "".join(chance.choices('ab,"\\ \t#é\N{VIDEO GAME}', k=chance.choice([1, 2, 9]))), at / 7)
+        (at, "".join(chance.choices(letters, k=chance.choice([1, 2, 9]))), at / 7)
         for at in range(900)
     ] + [(900, '"",' * 20_000, 0.0)]
-    for number, (ending, quoting) in enumerate([("\n", csv.QUOTE_MINIMAL), ("\r\n", csv.QUOTE_ALL)]):
+    dialects = [("\n", csv.QUOTE_MINIMAL), ("\r\n", csv.QUOTE_ALL)]
+    for number, (ending, quoting) in enumerate(dialects):
         with open(tmp_path / f"{number}.csv", "w", newline="", encoding="utf-8") as file:
-            csv.writer(file, lineterminator=ending, quoting=quoting).writerows([SCHEMA, *rows[number::2]])
+            writer = csv.writer(file, lineterminator=ending, quoting=quoting)
+            writer.writerows([SCHEMA, *rows[number::2]])
     session = spark.newSession()
     session.conf.set("spark.sql.files.maxPartitionBytes", "8k")
     assert sorted_tuples(csv_inference.read_csv(session, str(tmp_path), SCHEMA)) == rows
@@ -60,18 +63,21 @@ def test_a_cut_off_line_does_not_swallow_the_next(spark, tmp_path):
     (tmp_path / "chart.csv").write_text('id,name,sold\n1,"Cut\n\n2,Whole,3\n')
     parsed = csv_files.parse_lines(csv_files.read_lines(spark, str(tmp_path)), SCHEMA)
     assert tuples(csv_files.accepted_rows(parsed, SCHEMA)) == [(2, "Whole", 3.0)]
-    assert [row[:2] for row in tuples(csv_files.rejected_lines(parsed))] == [("chart.csv", '1,"Cut')]
+    rejected = csv_files.rejected_lines(parsed).drop("reject_reason")
+    assert tuples(rejected) == [("chart.csv", '1,"Cut')]
 
 
 def test_types_are_inferred_from_every_line(spark, tmp_path):
-    (tmp_path / "chart.csv").write_text("Rank,Year,Sales (m.),Code\n" + "1,1999,2,7\n" * 50 + "2,N/A,2.5,PC\n")
+    lines = ["Rank,Year,Sales (m.),Code", *["1,1999,2,7"] * 50, "2,N/A,2.5,PC"]
+    (tmp_path / "chart.csv").write_text("\n".join(lines))
     rows = csv_inference.read_csv(spark, str(tmp_path))
-    assert rows.dtypes == [("Rank", "bigint"), ("Year", "double"), ("Sales (m.)", "double"), ("Code", "string")]
+    assert rows.dtypes == list(zip(lines[0].split(","), ["bigint", "double", "double", "string"]))
     assert sorted_tuples(rows.distinct()) == [(1, 1999.0, 2.0, "7"), (2, None, 2.5, "PC")]
 
 
 def test_records_are_numbered_and_sparse(spark):
-    body = '[\n{"id": 1, "name": "Caf\\u00e9", "total_rating": 7E1},\n{"links": {"id": 9}, "name": null}]'
+    body = """[{"id": 1, "name": "Caf\\u00e9", "total_rating": 7E1},
+               {"links": {"id": 9}, "name": null}]"""
     parsed = api_pages.endpoint_pages(pages(spark, (200, body), (200, " [ ] ")), "games")
     assert tuples(api_pages.page_records(parsed)) == [
         (0, 1, 1, "Café", None, 70.0, None),
@@ -81,7 +87,8 @@ def test_records_are_numbered_and_sparse(spark):
 
 
 def test_a_failed_page_gives_no_records_and_is_reported(spark):
-    bodies = [*BROKEN_BODIES, '[{"id": 1}],[{"_end": 0}]', '[[{"id": 1}]]', '[{"total_rating": NaN}]']
+    bodies = ['[{"id": 1}],[{"_end": 0}]', '[[{"id": 1}]]', '[{"total_rating": NaN}]']
+    bodies += BROKEN_BODIES
     responses = [(None, None), (503, '[{"id": 1}]'), *[(200, body) for body in bodies]]
     parsed = api_pages.endpoint_pages(pages(spark, *responses), "games")
     assert api_pages.page_records(parsed).isEmpty()
@@ -96,9 +103,13 @@ def test_a_wrongly_typed_value_does_not_cost_the_page(spark):
 
 
 def test_the_newest_good_types_page_counts_even_if_empty(spark):
-    responses = [(200, '[{"id": 1, "name": "Old"}]'), (200, '[{"id": 1, "name": "New"}, {"id": 1}]'), (200, "[")]
-    assert tuples(api_pages.current_types(pages(spark, *responses, endpoint="types"))) == [(1, "New", None)]
-    assert api_pages.current_types(pages(spark, *responses, (200, "[]"), endpoint="types")).isEmpty()
+    def types_after(*bodies):
+        responses = [(200, body) for body in bodies]
+        return tuples(api_pages.current_types(pages(spark, *responses, endpoint="types")))
+
+    bodies = ['[{"id": 1, "name": "Old"}]', '[{"id": 1, "name": "New"}, {"id": 1}]', "["]
+    assert types_after(*bodies) == [(1, "New", None)]
+    assert types_after(*bodies, "[]") == []
 
 
 def test_bare_response_files_are_joined_and_a_damaged_one_is_an_error(spark, tmp_path):

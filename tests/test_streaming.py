@@ -7,58 +7,89 @@ from dataclasses import replace
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
-
-from playledger.registry import with_shared_sql
+from pyspark.sql import Window
+from pyspark.sql import functions as F
+
+from playledger.functions.dates import epoch_to_date, utc_day
+from playledger.functions.numbers import is_finite
+from playledger.plans import catalog, facts, silver
+from playledger.sources import api_pages
+from playledger.sources.raw import RawTables
 from playledger.streaming import sales
 from playledger.streaming.inbox import STREAMS, Inbox
 from playledger.streaming.sinks import UpsertTable
 from tests.awkward import write_awkward_tables
-from tests.support import CSV_HEADER, assert_same_table, frame, run_sql, sorted_tuples
+from tests.support import CSV_HEADER, assert_same_table, frame, sorted_tuples
+
+
+def newest(rows, keys, *order):
+    number = F.row_number().over(Window.partitionBy(*keys).orderBy(*map(F.desc, order)))
+    return rows.dropna(subset=keys).withColumn("number", number).where("number = 1")
+
+
+def genre_totals(raw):
+    genres = facts.sales_facts(raw).groupBy("genre_name")
+    return genres.agg(F.count("*").alias("fact_count"), F.sum("global_sales").alias("total_sales"))
+
+
+def titles_with_records(raw):
+    names = silver.clean_sales(raw.sales).where("name IS NOT NULL").groupBy("name")
+    records = catalog.best_records(raw.games).select(
+        "name",
+        F.col("id").alias("game_id"),
+        epoch_to_date("first_release_date").alias("release_date"),
+        F.col("total_rating").alias("rating"),
+    )
+    return names.agg(
+        F.count("*").alias("listing_count"), F.sum("global_sales").alias("total_sales")
+    ).join(records.fillna(0), "name", "left")
+
+
+def publisher_totals(raw):
+    units = F.expr("bigint(global_sales * 1e6)")
+    return (
+        newest(raw.revisions, ["sales_rank"], "revised_at", "revision_id")
+        .where("withdrawn IS NOT TRUE AND publisher IS NOT NULL")
+        .where("global_sales BETWEEN 1 AND 9e12")
+        .groupBy("publisher")
+        .agg(F.count("*").alias("listing_count"), F.sum(units).alias("total_sales"))
+    )
+
+
+def distinct_readings(raw):
+    records = api_pages.page_records(api_pages.endpoint_pages(raw.api_pages, "popularity"))
+    return records.drop("page_id", "record_no").distinct()
+
+
+def days(raw):
+    return (
+        raw.readings.distinct()
+        .where(is_finite("metric_value") & (F.col("metric_value") >= 0))
+        .groupBy("popularity_type", utc_day("calculated_at").alias("reading_day"))
+        .agg(
+            F.count("*").alias("reading_count"),
+            F.avg("metric_value").alias("mean_value"),
+            F.max("metric_value").alias("max_value"),
+        )
+        .dropna()
+    )
+
+
+def latest_readings(raw):
+    keys = ["game_id", "popularity_type"]
+    usable = raw.readings.dropna().where(is_finite("metric_value"))
+    latest = newest(usable, keys, "calculated_at", "id")
+    return latest.selectExpr(*keys, "id AS reading_id", "calculated_at", "metric_value")
+
 
-# Each stream's sources, and SQL for what it must hold once they have all arrived.
+# Each stream's sources, and what it must hold once they have all arrived.
 CASES = {
-    "sales_by_genre": (
-        ["game_sales"],
-        """SELECT genre_name, count(*) AS fact_count, sum(global_sales)::BIGINT AS total_sales
-           FROM facts GROUP BY ALL""",
-    ),
-    "late_metadata": (
-        ["game_sales", "game_records"],
-        """SELECT name, count(*) AS listing_count, sum(global_sales)::BIGINT AS total_sales,
-               b.id AS game_id, release_date, if(b.id IS NULL, NULL, coalesce(b.rating, 0)) AS rating
-           FROM silver_sales LEFT JOIN best_records b USING (name)
-           WHERE name IS NOT NULL GROUP BY ALL""",
-    ),
-    "revised_publisher_totals": (
-        ["sales_revisions"],
-        """SELECT publisher, count(*) AS listing_count,
-               sum(trunc(global_sales * 1e6))::BIGINT AS total_sales
-           FROM winning_revisions
-           WHERE withdrawn IS NOT TRUE AND publisher IS NOT NULL AND global_sales BETWEEN 1 AND 9e12
-           GROUP BY ALL""",
-    ),
-    "popularity_ingest": (
-        ["api_pages"],
-        "SELECT DISTINCT id, game_id, popularity_type, metric_value FROM fetched_readings",
-    ),
-    "popularity_daily": (
-        ["popularity_records"],
-        """SELECT popularity_type, make_timestamp(epoch_us(calculated_at))::DATE AS reading_day,
-               count(*) AS reading_count, avg(metric_value) AS mean_value,
-               max(metric_value) AS max_value
-           FROM (SELECT DISTINCT * FROM popularity_records)
-           WHERE popularity_type IS NOT NULL AND reading_day IS NOT NULL
-               AND metric_value >= 0 AND isfinite(metric_value)
-           GROUP BY ALL""",
-    ),
-    "latest_popularity": (
-        ["popularity_records"],
-        """SELECT DISTINCT ON (game_id, popularity_type)
-               game_id, popularity_type, id AS reading_id, calculated_at, metric_value
-           FROM popularity_records
-           WHERE COLUMNS(*) IS NOT NULL AND isfinite(metric_value)
-           ORDER BY calculated_at DESC, id DESC""",
-    ),
+    "sales_by_genre": (["game_sales"], genre_totals),
+    "late_metadata": (["game_sales", "game_records"], titles_with_records),
+    "revised_publisher_totals": (["sales_revisions"], publisher_totals),
+    "popularity_ingest": (["api_pages"], distinct_readings),
+    "popularity_daily": (["popularity_records"], days),
+    "latest_popularity": (["popularity_records"], latest_readings),
 }
 
 
@@ -97,8 +128,8 @@ def run_until_crash(job):
 
 
 @pytest.mark.parametrize("name", CASES)
-def test_a_stream_survives_a_crash_and_ends_with_the_batch_result(inbox, tables_folder, tmp_path, name):
-    sources, sql = CASES[name]
+def test_a_crashed_stream_ends_with_the_batch_result(inbox, tables_folder, tmp_path, name):
+    sources, in_one_batch = CASES[name]
     target = str(tmp_path / "target")
     if name == "sales_by_genre":
         deliver(inbox, tables_folder, "game_records", [0, 1, 2])
@@ -110,7 +141,7 @@ def test_a_stream_survives_a_crash_and_ends_with_the_batch_result(inbox, tables_
 
     result = STREAMS[name](inbox, target).catch_up().toArrow()
     assert result.num_rows > 0
-    assert_same_table(result, run_sql(tables_folder, with_shared_sql(sql)))
+    assert_same_table(result, in_one_batch(RawTables(inbox.spark, tables_folder)).toArrow())
 
 
 def test_a_crash_between_totals_and_winners_retracts_nothing_twice(
@@ -128,14 +159,15 @@ def test_a_crash_between_totals_and_winners_retracts_nothing_twice(
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
         patch.setattr(UpsertTable, "write", write_only_totals)
         job().catch_up()
-    expected = run_sql(tables_folder, with_shared_sql(CASES["revised_publisher_totals"][1]))
+    expected = publisher_totals(RawTables(inbox.spark, tables_folder)).toArrow()
     assert_same_table(job().catch_up().toArrow(), expected)
 
 
 def test_equal_lines_all_stay_and_bad_ones_are_set_aside_once(inbox, tmp_path):
     # Made-up lines: two equal ones, one below the threshold, one invalid and one cut off.
     good = "1,Alpha,Wii,2006,Sports,Acme,1,1,0,0,2.01"
-    lines = [CSV_HEADER, good, good, good.replace("2.01", "0.5"), good.replace("2006", "6"), '2,"Cut']
+    small, invalid = good.replace("2.01", "0.5"), good.replace("2006", "6")
+    lines = [CSV_HEADER, good, good, small, invalid, '2,"Cut']
     folder, target = tmp_path / "inbox" / "chart", str(tmp_path / "target")
     folder.mkdir(parents=True)
     (folder / "first.csv").write_text("\n".join(lines))
@@ -156,7 +188,7 @@ def test_compaction_keeps_the_rows_and_shortens_the_read(spark, tmp_path):
     assert table.read().isEmpty()
     for batch_id in range(3):
         table.write(batch((0, batch_id), (batch_id + 1, 9)), batch_id)
-    assert len(table.read().inputFiles()) == 1
+    assert len(table.read().inputFiles()) == 1 and len(table.obsolete_folders()) == 3
     table.write(batch((0, -1)), 2)
     table.write(batch((1, None)), 3)
     assert sorted_tuples(table.read()) == [(0, 2), (1, None), (2, 9), (3, 9)]

@@ -56,6 +56,15 @@ def test_the_files_alone_are_enough_to_reopen_a_warehouse(spark, tmp_path):
         reopened.read(SQUARES)
 
 
+def test_a_version_is_obsolete_only_once_it_is_replaced(spark, warehouse):
+    first = warehouse.replace(NUMBERS, spark.range(2))
+    with warehouse.publishing() as stage:
+        stage(NUMBERS, spark.range(3))
+        assert warehouse.obsolete_folders(NUMBERS) == []
+    (obsolete,) = warehouse.obsolete_folders(NUMBERS)
+    assert obsolete.rpartition("/")[2] in first.inputFiles()[0]
+
+
 def test_a_foreign_table_of_the_same_name_is_left_alone(spark, warehouse):
     spark.sql(f"CREATE DATABASE {warehouse.name}_silver")
     spark.range(7).write.saveAsTable(warehouse.identifier(NUMBERS))

@@ -13,7 +13,7 @@ from tests.support import final_plan, frame, sorted_tuples, tuples
 
 @pytest.fixture(scope="module")
 def skewed(wide_spark):
-    """Rows whose key `hot` spans most ranges, with a null key and long runs without a `rare` value."""
+    """The key `hot` spans most ranges, one key is null, and long runs have no `rare` value."""
     chance = random.Random(1)
     names = ["hot"] * 12 + ["a", "b", "z", None]
     rows = [
@@ -103,4 +103,5 @@ def test_keys_do_not_depend_on_partitioning(spark, wide_spark):
 def test_new_members_continue_after_the_highest_key(spark):
     dimension = frame(spark, "key bigint, name string", [(1, "m"), (7, None)])
     offered = frame(spark, "name string", [("z",), ("m",), (None,), ("a",), ("z",)])
-    assert sorted_tuples(keys.new_members(dimension, offered, "name", "key")) == [(8, "a"), (9, "z")]
+    additions = keys.new_members(dimension, offered, "name", "key")
+    assert sorted_tuples(additions) == [(8, "a"), (9, "z")]
