@@ -81,7 +81,7 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 def _stream(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     job = STREAMS[options.stream](Inbox(spark, options.inbox, options.batch_size), options.target)
-    job.start(options.every).awaitTermination()
+    job.start(options.every, options.partitions).awaitTermination()
     return job.read()
 
 
@@ -126,4 +126,5 @@ def _parser() -> argparse.ArgumentParser:
     command.add_argument("--target", required=True, help="folder for the tables and saved progress")
     command.add_argument("--every", help="keep running at an interval, such as '1 minute'")
     command.add_argument("--batch-size", type=int, help="most bytes of files in one micro-batch")
+    command.add_argument("--partitions", type=int, help="of the state; fixed at the first start")
     return parser

@@ -3,6 +3,7 @@
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -10,6 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from playledger.sources import schemas
 
 # State grows with the number of keys, so it is kept on disk and only its changes are checkpointed.
+# A session's own choice of these settings wins.
 STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -18,6 +20,8 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+_SETTINGS_LOCK = Lock()
+
 
 def stream_files(
     spark: SparkSession,
@@ -42,10 +46,18 @@ class StreamJob:
     read: Callable[[], DataFrame]
     folder: str
 
-    def start(self, every: str | None = None) -> StreamingQuery:
-        """Run at an interval such as '1 minute', or else until all arrived files are done."""
+    def start(self, every: str | None = None, partitions: int | None = None) -> StreamingQuery:
+        """Run at an interval such as '1 minute', or else until all arrived files are done.
+
+        `partitions` replaces the session's number of shuffle partitions. State keeps the number
+        that it was first started with, so choose it for the size that the state will reach.
+        """
+        spark = self.changes.sparkSession
+        settings = {name: spark.conf.get(name, usual) for name, usual in STATE_SETTINGS.items()}
+        if partitions:
+            settings["spark.sql.shuffle.partitions"] = str(partitions)
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        with _unless_configured(self.changes.sparkSession, STATE_SETTINGS):
+        with _temporarily(spark, settings):
             return (
                 self.changes.writeStream.outputMode("update")
                 .foreachBatch(self.store)
@@ -53,20 +65,24 @@ class StreamJob:
                 .start(checkpointLocation=f"{self.folder}/progress")
             )
 
-    def catch_up(self) -> DataFrame:
+    def catch_up(self, partitions: int | None = None) -> DataFrame:
         """Process everything that has arrived, stop, and return the stored result."""
-        self.start().awaitTermination()
+        self.start(partitions=partitions).awaitTermination()
         return self.read()
 
 
 @contextmanager
-def _unless_configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply the settings that the session lacks. A query copies them when it starts."""
-    missing = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in missing:
-        spark.conf.set(name, settings[name])
-    try:
-        yield
-    finally:
-        for name in missing:
-            spark.conf.unset(name)
+def _temporarily(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply settings just long enough for a starting query to copy them."""
+    with _SETTINGS_LOCK:
+        before = {name: spark.conf.get(name, None) for name in settings}
+        try:
+            for name, value in settings.items():
+                spark.conf.set(name, value)
+            yield
+        finally:
+            for name, value in before.items():
+                if value is None:
+                    spark.conf.unset(name)
+                else:
+                    spark.conf.set(name, value)
