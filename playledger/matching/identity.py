@@ -26,13 +26,16 @@ MIN_LENGTH_FOR_TYPOS = 6
 # A listing at most this many years after another of the same key is a port of the same game.
 PORT_YEARS = 2
 
+# In the vote on a game's name a listing outweighs a record, as the catalog has more typing errors.
+LISTING_VOTES = 2
+
 
 def resolve_titles(chart: DataFrame, games: DataFrame) -> DataFrame:
     """Every catalog record, and every chart title in each of its years, with its game's identity.
 
-    `identity_id` and `canonical_name` come from the game's best record, or from its most frequent
-    spelling if only the chart knows it. `evidence` says how the row's name relates to the canonical
-    one: `exact`, `spelling` or `typo`.
+    `identity_id` comes from the game's best record, or from its key if only the chart knows it.
+    `match` says how the row's name relates to that record's: `exact`, `spelling`, `typo` or, with
+    no record, `none`. `canonical_name` is the game's most used spelling.
     """
     records, mentions = concurrently(
         chart.sparkSession,
@@ -46,14 +49,27 @@ def resolve_titles(chart: DataFrame, games: DataFrame) -> DataFrame:
         "id AS record_id",
         "year",
         "identity_id",
-        "canonical_name",
+        "record_name",
         "false AS mistyped",
+        "1L AS votes",
     )
     from_chart = _identify(staged(_correct_typos(mentions, editions)), editions)
-    return from_catalog.unionByName(from_chart, allowMissingColumns=True).selectExpr(
-        "* EXCEPT (mistyped)",
-        """CASE WHEN name = canonical_name THEN 'exact' WHEN mistyped THEN 'typo'
-                ELSE 'spelling' END AS evidence""",
+    rows = staged(from_catalog.unionByName(from_chart, allowMissingColumns=True))
+    names = (
+        rows.groupBy("identity_id", "name")
+        .agg(F.sum("votes").alias("votes"))
+        .groupBy("identity_id")
+        .agg(label_of_largest("name", "votes").alias("canonical_name"))
+    )
+    return lookup_join(rows, names, ["identity_id"]).selectExpr(
+        "source",
+        "name",
+        "record_id",
+        "year",
+        "identity_id",
+        "canonical_name",
+        """CASE WHEN record_name IS NULL THEN 'none' WHEN name = record_name THEN 'exact'
+                WHEN mistyped THEN 'typo' ELSE 'spelling' END AS match""",
     )
 
 
@@ -86,7 +102,7 @@ def _editions(records: DataFrame) -> DataFrame:
         "preference",
         "year AS release_year",
         "'catalog:' || id AS identity_id",
-        "name AS canonical_name",
+        "name AS record_name",
     )
 
 
@@ -121,17 +137,16 @@ def _correct_typos(mentions: DataFrame, editions: DataFrame) -> DataFrame:
 
 def _identify(mentions: DataFrame, editions: DataFrame) -> DataFrame:
     """Give each chart mention its catalog game, or else an identity of the chart's own."""
-    spellings = mentions.groupBy("key", "name").agg(F.sum("listings").alias("listings"))
-    usual = spellings.groupBy("key").agg(label_of_largest("name", "listings").alias("usual_name"))
     dated = mentions.withColumn("slot", F.expr("coalesce(year, 0)"))
-    choices = _choose_editions(dated.select("key", "slot").distinct(), editions).join(usual, "key")
+    choices = _choose_editions(dated.select("key", "slot").distinct(), editions)
     return lookup_join(dated, choices, ["key", "slot"]).selectExpr(
         "'chart' AS source",
         "name",
         "year",
         "coalesce(game.identity_id, 'chart:' || md5(key)) AS identity_id",
-        "coalesce(game.canonical_name, usual_name) AS canonical_name",
+        "game.record_name",
         "mistyped",
+        f"listings * {LISTING_VOTES} AS votes",
     )
 
 
@@ -146,7 +161,7 @@ def _choose_editions(slots: DataFrame, editions: DataFrame) -> DataFrame:
     runs = slots.withColumn("opens", F.when(continues, None).otherwise(F.col("slot"))).withColumn(
         "start", F.max("opens").over(years)
     )
-    game = F.struct("release_year", "identity_id", "canonical_name")
+    game = F.struct("release_year", "identity_id", "record_name")
     options = (
         first_per_key(editions, ["key", "release_year"], ["preference"])
         .groupBy("key")

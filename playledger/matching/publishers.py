@@ -19,7 +19,7 @@ def publisher_groups(chart: DataFrame) -> DataFrame:
         .agg(F.min("publisher").alias("first"), F.max("publisher").alias("last"))
         .where("first < last")
     )
-    links = lookup_join(credits.distinct(), shared_titles, ["name"])
+    links = lookup_join(credits, shared_titles, ["name"])
     roots = connected_components(links, "publisher", "first").toDF("publisher", "root")
     sizes = roots.groupBy(F.expr("root AS group_name")).agg(F.expr("count(*) + 1 AS group_size"))
     members = (

@@ -21,9 +21,9 @@ RELEASE_FEATURES = (
 def with_popularity(records: DataFrame, readings: DataFrame) -> DataFrame:
     """Add the array `popularity` to records with a unique `id`; all zeros without readings.
 
-    Per type it holds the game's mean log value in standard deviations from the type's mean, whether
-    there is one, and its part in the game's average over types. The last lets a linear model trust
-    each type less when there are many.
+    Per type it holds how far the game's mean log value is from the type's, whether there is one,
+    and its part in the game's average over types. The last lets a linear model trust each type
+    less when there are many.
     """
     logs = (
         readings.where("game_id IS NOT NULL AND popularity_type IS NOT NULL AND metric_value > 0")
@@ -32,13 +32,13 @@ def with_popularity(records: DataFrame, readings: DataFrame) -> DataFrame:
     )
     frequent = (
         logs.groupBy("popularity_type")
-        .agg(F.avg("level").alias("mean"), F.stddev_pop("level"), F.count("*").alias("n"))
+        .agg(F.avg("level").alias("mean"), F.count("*").alias("n"))
         .orderBy(F.desc("n"), "popularity_type")
         .take(OWN_TYPES)
     )
     levels = [
-        f"(avg(level) FILTER (WHERE popularity_type = {type_id}) - {mean}D) / {max(sd, 1e-6)}D"
-        for type_id, mean, sd, _ in frequent
+        f"avg(level) FILTER (WHERE popularity_type = {type_id}) - {mean}D"
+        for type_id, mean, _ in frequent
     ]
     is_rare = " AND ".join(["true", *[f"popularity_type <> {row[0]}" for row in frequent]])
     usual = frequent[-1].mean if frequent else 0.0

@@ -11,6 +11,9 @@ from playledger.runtime import checkpoint
 
 LOWEST_RATING, HIGHEST_RATING = 0.0, 100.0
 
+# Shared among all records, so it tames rarely seen types and fades as the catalog grows.
+_PENALTY = 20.0
+
 
 def impute_ratings(games: DataFrame, readings: DataFrame) -> DataFrame:
     """A `predicted_rating` for every record, by ridge regression on popularity and release date.
@@ -30,10 +33,13 @@ def impute_ratings(games: DataFrame, readings: DataFrame) -> DataFrame:
         )
     ).withColumn("features", array_to_vector(F.col("features")))
     training = examples.where("usage = 'train'")
-    if training.isEmpty():
+    size = training.count()
+    if size == 0:
         scored = examples.withColumn("prediction", F.lit((LOWEST_RATING + HIGHEST_RATING) / 2))
     else:
-        model = LinearRegression(labelCol="known_rating", regParam=0.01, solver="normal")
+        model = LinearRegression(
+            labelCol="known_rating", regParam=_PENALTY / size, standardization=False
+        )
         scored = model.fit(training).transform(examples)
     predicted = clamp("prediction", LOWEST_RATING, HIGHEST_RATING).alias("predicted_rating")
     return scored.select("id", "known_rating", "usage", predicted)

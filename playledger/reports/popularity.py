@@ -43,9 +43,13 @@ def monthly_movers(readings: DataFrame, count: int = 10) -> DataFrame:
 def launch_window_hype(source: catalog.Catalog, hours: int = 720) -> DataFrame:
     """Each game's mean hype in the hours before its release, and its mean play in those after."""
     span = hours * 3600
-    releases = source.games.where("first_release_date IS NOT NULL").selectExpr(
-        "id AS game_id", "name", "first_release_date AS released"
-    )
+    # Readings cover a far shorter time than the catalog, so most games can be left unread.
+    first, last = source.readings.selectExpr(
+        "coalesce(unix_seconds(min(calculated_at)), 0)",
+        "coalesce(unix_seconds(max(calculated_at)), 0)",
+    ).first()
+    games = source.games.selectExpr("id AS game_id", "name", "first_release_date AS released")
+    releases = games.where(F.col("released").between(first - span, last + span))
     readings = catalog.readings_of_type(
         measured_readings(source.readings), source.types, HYPE_TYPE, PLAY_TYPE
     ).select(

@@ -26,7 +26,7 @@ CATALOG = [
     (14, None, 2000, 50.0),
 ]
 
-# Each chart title and year, with its catalog record (None for a game of its own) and the evidence.
+# Each chart title and year, with its catalog record (None for a game of its own) and the match.
 CHART = {
     ("Café Racer: Midnight", 2001): (1, "exact"),
     ("cafe  racer midnight", 2002): (1, "spelling"),
@@ -36,17 +36,17 @@ CHART = {
     ("Harbor Heist", None): (3, "exact"),
     ("Harbor Heist 2", 1996): (4, "spelling"),
     ("Harbour Heist II", 1996): (4, "typo"),
-    ("Harbor Heist III", 1996): (None, "exact"),
+    ("Harbor Heist III", 1996): (None, "none"),
     ("Silent Orchard", 2010): (6, "typo"),
-    ("Caper Lantern", 2020): (None, "exact"),
-    ("Paper Lantern", 1980): (None, "exact"),
+    ("Caper Lantern", 2020): (None, "none"),
+    ("Paper Lantern", 1980): (None, "none"),
     ("Undated Voyage", 2008): (8, "exact"),
     ("Twin Peak Rally", 2003): (9, "exact"),
     ("Twin Peak Rally", 2004): (9, "exact"),
-    ("Rook", 2000): (None, "exact"),
-    ("rook", 2000): (None, "spelling"),
-    ("カラス", 2000): (None, "exact"),
-    ("???", 2000): (None, "exact"),
+    ("Rook", 2000): (None, "none"),
+    ("rook", 2000): (None, "none"),
+    ("カラス", 2000): (None, "none"),
+    ("???", 2000): (None, "none"),
 }
 
 
@@ -68,7 +68,7 @@ def test_chart_titles_find_their_game(resolved):
 
     rows = [row for row in resolved if row.source == "chart"]
     assert len(rows) == len(CHART)
-    assert {(row.name, row.year): (record_of(row), row.evidence) for row in rows} == CHART
+    assert {(row.name, row.year): (record_of(row), row.match) for row in rows} == CHART
 
 
 def test_only_records_of_one_title_and_day_are_merged(resolved):
@@ -76,6 +76,12 @@ def test_only_records_of_one_title_and_day_are_merged(resolved):
     assert found == [(number, f"catalog:{1 if number == 2 else number}") for number in range(1, 14)]
 
 
+def test_a_game_is_named_by_its_most_used_spelling(resolved):
+    names = {row.name: row.canonical_name for row in resolved}
+    assert names["Silnet Orchard"] == "Silent Orchard"
+    assert names["cafe  racer midnight"] == "Café Racer: Midnight"
+
+
 def test_games_outside_the_catalog_are_clustered_too(resolved):
     identities = {row.name: row.identity_id for row in resolved if "chart:" in row.identity_id}
     assert identities.pop("rook") == identities["Rook"]

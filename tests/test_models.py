@@ -111,6 +111,13 @@ def test_imputed_ratings_beat_the_mean_without_seeing_held_out_ratings(raw):
     assert dict(tuples(again)) == pytest.approx(rows.predicted_rating.to_dict())
 
 
+def test_a_small_catalog_is_not_overfitted(spark, small_data):
+    rows = jobs.rating_imputation(spark, small_data).toPandas()
+    test, mean = rows[rows.usage == "test"], rows.known_rating[rows.usage == "train"].mean()
+    error = np.linalg.norm(test.predicted_rating - test.known_rating)
+    assert error < np.linalg.norm(mean - test.known_rating)
+
+
 def test_taste_clusters_are_tight_and_settled(spark, sample_data):
     rows = jobs.regional_taste_clusters(spark, sample_data).toPandas()
     shares = rows.filter(like="_share")
