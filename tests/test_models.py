@@ -112,10 +112,17 @@ def test_imputed_ratings_beat_the_mean_without_seeing_held_out_ratings(raw):
 
 
 def test_a_small_catalog_is_not_overfitted(spark, small_data):
-    rows = jobs.rating_imputation(spark, small_data).toPandas()
-    test, mean = rows[rows.usage == "test"], rows.known_rating[rows.usage == "train"].mean()
-    error = np.linalg.norm(test.predicted_rating - test.known_rating)
-    assert error < np.linalg.norm(mean - test.known_rating)
+    """One fifth of a small catalog is too noisy to judge by, so each fifth is held out in turn."""
+    small = RawTables(spark, small_data)
+    errors, plain_errors = [], []
+    for shift in range(5):
+        games = small.games.withColumn("id", F.col("id") + shift)
+        readings = small.readings.withColumn("game_id", F.col("game_id") + shift)
+        rows = ratings.impute_ratings(games, readings).toPandas()
+        test, mean = rows[rows.usage == "test"], rows.known_rating[rows.usage == "train"].mean()
+        errors.extend(test.predicted_rating - test.known_rating)
+        plain_errors.extend(mean - test.known_rating)
+    assert np.linalg.norm(errors) < 0.92 * np.linalg.norm(plain_errors)
 
 
 def test_taste_clusters_are_tight_and_settled(spark, sample_data):
