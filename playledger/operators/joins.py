@@ -17,12 +17,13 @@ def lookup_join(
     Adaptive execution broadcasts a lookup that proves small, and otherwise splits oversized
     partitions. It can only split when both sides come straight from a shuffle and the next step
     doesn't reuse it, which fails as soon as either neighbour aggregates on the same keys. The
-    hash of the keys is added as a further key to give the join a shuffle of its own.
+    hash of the keys is added as a further key to give the join a shuffle of its own. It comes
+    first because it also sorts faster than text.
     """
     key_hash = F.xxhash64(*keys)
     return (
         rows.withColumn("_key_hash", key_hash)
-        .join(lookup.withColumn("_key_hash", key_hash), [*keys, "_key_hash"], how)
+        .join(lookup.withColumn("_key_hash", key_hash), ["_key_hash", *keys], how)
         .drop("_key_hash")
     )
 

@@ -15,8 +15,8 @@ from playledger.operators.ranking import top_per_key
 from playledger.operators.windows import number_rows
 from playledger.runtime import spread, staged
 
-_FAN_OUT = 16
-_CURVE_CHUNK = 4096
+_FAN_OUT = 64
+_CURVE_CHUNK = 1024
 
 
 def nearest_neighbours(
@@ -55,11 +55,16 @@ def nearest_neighbours(
         strategy = "broadcast" if total // span + groups <= broadcast_nodes else "merge"
         reached = _descend(reached, _nodes(numbered, group, axes, span).hint(strategy), group, axes)
 
-    found = reached.select(*site, "squared", F.explode("labels").alias("neighbour"))
+    found = (
+        reached.withColumn("squared", F.expr(_squared("low_", axes)))
+        .where("sqrt(squared) <= radius")
+        .select("number", "squared", F.explode("labels").alias("neighbour"))
+    )
     nearest = (
-        top_per_key(found, site, ["squared", "neighbour"], wanted)
-        .groupBy(*site)
+        top_per_key(found, ["number"], ["squared", "neighbour"], wanted)
+        .groupBy("number")
         .agg(F.sort_array(F.collect_list(F.struct("squared", "neighbour"))).alias("nearest"))
+        .join(numbered.select("number", *site), "number")
     )
     others = f"slice(filter(nearest, other -> other.neighbour <> {label}), 1, {count})"
     listed = lookup_join(points, nearest, site).selectExpr(
@@ -71,13 +76,15 @@ def nearest_neighbours(
 
 
 def _descend(reached: DataFrame, nodes: DataFrame, group: str, axes: Sequence[str]) -> DataFrame:
-    """From the nodes that each site has reached to those of their children within its radius."""
-    to_box = _squared([f"greatest(low_{x} - {x}, {x} - high_{x}, 0D)" for x in axes])
+    """From the nodes that each site has reached to their children within its radius on each axis.
+
+    Spark fuses broadcast levels into one method, which true distances would make too long to JIT.
+    """
+    near = " AND ".join(f"low_{x} - {x} <= radius AND {x} - high_{x} <= radius" for x in axes)
     return (
-        reached.selectExpr(group, *axes, "radius", "node AS parent")
-        .join(nodes, [group, "parent"])
-        .withColumn("squared", F.expr(to_box))
-        .where("squared <= radius")
+        reached.selectExpr("number", group, *axes, "radius", "node AS parent")
+        .join(nodes, ["parent", group])
+        .where(near)
     )
 
 
@@ -95,19 +102,20 @@ def _z_order(axes: Sequence[str], low: float, high: float) -> dict[str, Column]:
     return {"coarse": interleaved("div"), "fine": interleaved("%")}
 
 
-def _squared(differences: Sequence[str]) -> str:
-    return " + ".join(f"({difference}) * ({difference})" for difference in differences)
+def _squared(prefix: str, axes: Sequence[str]) -> str:
+    """SQL for the squared distance to the point whose columns carry the prefix."""
+    return " + ".join(f"({prefix}{x} - {x}) * ({prefix}{x} - {x})" for x in axes)
 
 
 def _with_radius(sites: DataFrame, group: str, axes: Sequence[str], wanted: int) -> DataFrame:
-    """Add a squared `radius` that holds `wanted` sites, judging by those nearby on the curve."""
+    """Add a `radius` that holds `wanted` sites, judging by those nearby on the curve."""
     reach = 2 * wanted
-    chunk = Window.partitionBy(group, "chunk").orderBy("number").rowsBetween(-reach, reach)
-    distances = f"transform(nearby, other -> {_squared([f'other.{x} - {x}' for x in axes])})"
-    radius = f"coalesce(get(sort_array({distances}), {wanted - 1}), double('inf'))"
+    chunk = Window.partitionBy("chunk", group).orderBy("number").rowsBetween(-reach, reach)
+    distances = f"transform(nearby, other -> {_squared('other.', axes)})"
+    radius = f"coalesce(sqrt(get(sort_array({distances}), {wanted - 1})), double('inf'))"
     chunks = sites.selectExpr(group, *axes, "number", f"number div {_CURVE_CHUNK} AS chunk")
     return (
-        spread(chunks, group, "chunk")
+        spread(chunks, "chunk", group)
         .withColumn("nearby", F.collect_list(F.struct(*axes)).over(chunk))
         .withColumn("radius", F.expr(radius))
     )

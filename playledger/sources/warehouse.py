@@ -71,7 +71,14 @@ class Warehouse:
         latest = self._folders.latest(table.folder)
         if latest is None:
             raise LookupError(f"{table.layer}.{table.name} has not been published in {self.root}")
-        if self._registered.get(table) != latest:
+        if self._registered.get(table) == latest:
+            return
+        folder_name = latest.path.rpartition("/")[2]
+        if self._describe(table).get("Location", "").endswith(folder_name):
+            # Another session has registered it, so reading needs no right to change the catalog.
+            self.spark.catalog.refreshTable(self.identifier(table))
+            self._registered[table] = latest
+        else:
             self._register(table, latest, self.spark.read.parquet(latest.path).schema)
 
     def read(self, table: Table) -> DataFrame:
@@ -126,8 +133,8 @@ class Warehouse:
         name, catalog = self.identifier(table), self.spark.catalog
         with self._catalog_lock:
             self._create_database(table)
-            known = catalog.tableExists(name)
-            if known and catalog.getTable(name).tableType != "EXTERNAL":
+            known = self._describe(table)
+            if known and known.get("Type") != "EXTERNAL":
                 raise ValueError(f"{name} exists and is not a table of this warehouse")
             if known and self.spark.table(name).schema == schema:
                 self.spark.sql(f"ALTER TABLE {name} SET LOCATION {sql_string(version.path)}")
@@ -139,11 +146,18 @@ class Warehouse:
                 self.spark.sql(f"ALTER TABLE {name} SET {_properties(table)}")
             self._registered[table] = version
 
+    def _describe(self, table: Table) -> dict[str, str]:
+        """What the catalog says about a table; nothing if it doesn't know the name."""
+        name = self.identifier(table)
+        if not self.spark.catalog.tableExists(name):
+            return {}
+        return dict(row[:2] for row in self.spark.sql(f"DESCRIBE TABLE EXTENDED {name}").collect())
+
     def _database(self, table: Table) -> str:
         return quoted(f"{self.name}_{table.layer}")
 
     def _create_database(self, table: Table) -> None:
-        if not any(known.layer == table.layer for known in self._registered):
+        if not any(known.layer == table.layer for known in list(self._registered)):
             name, folder = self._database(table), f"{self._folders.root}/{table.layer}"
             self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {name} LOCATION {sql_string(folder)}")
 

@@ -86,10 +86,15 @@ def assert_same_table(actual, expected):
         assert all(map(_same_value, got, wanted)), f"{got} != {wanted}"
 
 
+def explained(rows, mode):
+    """What `rows.explain(mode)` would print."""
+    return rows.sparkSession._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), mode)
+
+
 def final_plan(rows):
     """Run a DataFrame and return the physical plan that adaptive execution ended with."""
     rows.collect()
-    return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    return explained(rows, "simple").split("== Initial Plan ==")[0]
 
 
 def _columns(table):

@@ -3,16 +3,20 @@
 Jobs without SQL must still run on all three; their results have tests of their own.
 """
 
+import re
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from playledger.registry import all_jobs, expected_sql
 from tests.awkward import write_awkward_tables
-from tests.support import assert_same_table, run_sql, write_raw_tables
+from tests.support import assert_same_table, explained, run_sql, write_raw_tables
 
 JOBS = all_jobs()
 
+# The JVM only interprets methods with more bytes than this, which is several times slower.
+JIT_LIMIT = 8000
+
 # The jobs that promise an order: the column, and whether the highest value comes first.
 ORDERS = {
     "api_types_lookup": ("id", False),
@@ -42,7 +46,7 @@ def runs(request, inputs):
 
     def run(data, name):
         rows = JOBS[name](*inputs[data])
-        return rows.toArrow(), rows._jdf.queryExecution().executedPlan().toString()
+        return rows.toArrow(), explained(rows, "simple"), explained(rows, "codegen")
 
     selected = [item for item in request.session.items if item.module is request.module]
     cases = [item.callspec.params for item in selected]
@@ -54,7 +58,7 @@ def runs(request, inputs):
 @pytest.mark.parametrize("name", JOBS)
 @pytest.mark.parametrize("data", ["sample", "awkward", "empty"])
 def test_job(runs, inputs, data, name):
-    result, plan = runs[data, name].result()
+    result, plan, code = runs[data, name].result()
 
     assert result.num_rows > 0 or data != "sample"
     if sql := expected_sql(JOBS[name]):
@@ -66,3 +70,4 @@ def test_job(runs, inputs, data, name):
         assert values[: len(known)] == known
     for operator in ("CartesianProduct", "NestedLoopJoin", "EvalPython"):
         assert operator not in plan
+    assert all(int(size) <= JIT_LIMIT for size in re.findall(r"maxMethodCodeSize:(\d+)", code))

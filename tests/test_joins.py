@@ -118,8 +118,9 @@ def test_nearest_text_is_exact_however_far_blocks_are_split(spark, crowd):
     assert sorted_tuples(found) == sorted(expected)
 
 
-@pytest.mark.parametrize("broadcast_nodes", [0, 200_000])
-def test_nearest_neighbours_are_exact(wide_spark, broadcast_nodes):
+@pytest.mark.parametrize(("fan_out", "broadcast_nodes"), [(5, 30), (64, 200_000)])
+def test_nearest_neighbours_are_exact(wide_spark, monkeypatch, fan_out, broadcast_nodes):
+    monkeypatch.setattr("playledger.operators.neighbours._FAN_OUT", fan_out)
     chance = random.Random(5)
     cloud = [[chance.expovariate(1) ** 2 for _ in range(3)] for _ in range(500)]
     places = {

@@ -1,10 +1,13 @@
 """Publishing tables: all or nothing, described in the catalog, and readable by a later session."""
 
+from unittest.mock import Mock
+
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from playledger import runtime
+from playledger.operators.windows import number_rows
 from playledger.sources.warehouse import Table, Warehouse
 from tests.support import sorted_tuples, tuples
 
@@ -56,6 +59,13 @@ def test_the_files_alone_are_enough_to_reopen_a_warehouse(spark, tmp_path):
         reopened.read(SQUARES)
 
 
+def test_a_reader_in_another_session_follows_replacements(spark, warehouse):
+    reader = Warehouse(spark.newSession(), warehouse.root, warehouse.name)
+    for size in (2, 3):
+        warehouse.replace(NUMBERS, spark.range(size))
+        assert reader.read(NUMBERS).count() == size
+
+
 def test_a_version_is_obsolete_only_once_it_is_replaced(spark, warehouse):
     first = warehouse.replace(NUMBERS, spark.range(2))
     with warehouse.publishing() as stage:
@@ -78,6 +88,25 @@ def test_a_run_id_cannot_escape_its_folder(spark, tmp_path):
         Warehouse(spark, str(tmp_path), run_id="../up").replace(NUMBERS, spark.range(1))
 
 
+def test_results_survive_the_loss_of_all_shuffle_files(wide_spark):
+    rows = wide_spark.range(5000, numPartitions=7).selectExpr("id % 50 AS value")
+    numbered, _ = number_rows(rows, ["value"], "number")
+    result = numbered.groupBy("value").agg(F.min("number"), F.max("number"))
+    expected = [(value, 100 * value + 1, 100 * value + 100) for value in range(50)]
+    assert sorted_tuples(result) == expected
+
+    environment = wide_spark.sparkContext._jsc.sc().env()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    assert sorted_tuples(result) == expected
+
+
+def test_a_cluster_must_name_its_shared_folder():
+    cluster = Mock(**{"conf.get.return_value": None})
+    cluster.sparkContext = Mock(master="yarn", **{"getCheckpointDir.return_value": None})
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        runtime.shared_folder(cluster)
+
+
 def test_intermediate_results_go_to_the_shared_folder(spark):
     shared = runtime.shared_folder(spark).removeprefix("file:")
     assert all(shared in path for path in runtime.staged(spark.range(3)).inputFiles())
