@@ -8,8 +8,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from playledger.audits.star import integrity
+from playledger.changes.revisions import merge_revisions
 from playledger.operators.expectations import RuleViolation
 from playledger.plans import refresh, tables
+from playledger.plans.catalog import Catalog
 from playledger.plans.scorecard import publish_scorecard
 from playledger.registry import all_jobs
 from playledger.reports.stored import STAR_REPORTS, star_report
@@ -47,6 +49,13 @@ def _refresh(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return refresh.refresh_from_responses(warehouse, *options.responses)
 
 
+def _merge(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    warehouse = Warehouse(spark, options.warehouse, options.name)
+    raw = RawTables(spark, options.tables)
+    merge_revisions(warehouse, raw.revisions)
+    return refresh.refresh_from_bronze(warehouse, Catalog.of(raw))
+
+
 def _report(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return star_report(Warehouse(spark, options.warehouse, options.name), options.report)
 
@@ -107,6 +116,9 @@ def _parser() -> argparse.ArgumentParser:
     inputs.add_argument("--responses", nargs=2, metavar=("CSV", "JSON"), help="chart and bodies")
     command.add_argument("--run-id", help="give the id of a stopped run to resume it")
 
+    command = add_command("merge", _merge, "merge sales corrections and rebuild what follows")
+    command.add_argument("--tables", required=True, help="folder of corrections and the catalog")
+
     command = add_command("report", _report, "run a report on a warehouse's star")
     command.add_argument("report", choices=STAR_REPORTS)
 

@@ -28,18 +28,17 @@ def refresh_from_files(warehouse: Warehouse, sales_folder: str, pages_folder: st
     Unreadable lines and failed pages add nothing, and are listed in bronze tables of their own.
     """
     spark = warehouse.spark
-    lines = csv_files.read_lines(spark, sales_folder)
+    lines = csv_files.read_lines(spark.read, sales_folder)
     pages = api_pages.read_pages(spark, pages_folder)
     step = partial(_once, warehouse)
-    sales, *fetched = concurrently(
+    _, *fetched = concurrently(
         spark,
         lambda: step(tables.BRONZE_SALES, bronze.load_sales, lines),
         lambda: step(tables.FETCHED_GAMES, bronze.load_endpoint, pages, "games"),
         lambda: step(tables.FETCHED_READINGS, bronze.load_endpoint, pages, "popularity"),
         lambda: step(tables.FETCHED_TYPES, bronze.load_types, pages),
     )
-    _build_silver(warehouse, sales, Catalog(*fetched))
-    return _build_gold(warehouse)
+    return refresh_from_bronze(warehouse, Catalog(*fetched))
 
 
 def refresh_from_responses(warehouse: Warehouse, sales_folder: str, json_folder: str) -> DataFrame:
@@ -51,10 +50,9 @@ def refresh_from_responses(warehouse: Warehouse, sales_folder: str, json_folder:
         return rows.withColumnRenamed("value", "metric_value")
 
     source = Catalog(records("games"), records("popularity"), records("types").distinct())
-    lines = csv_files.read_lines(warehouse.spark, sales_folder)
-    sales = _once(warehouse, tables.BRONZE_SALES, bronze.load_sales, lines)
-    _build_silver(warehouse, sales, source)
-    return _build_gold(warehouse)
+    lines = csv_files.read_lines(warehouse.spark.read, sales_folder)
+    _once(warehouse, tables.BRONZE_SALES, bronze.load_sales, lines)
+    return refresh_from_bronze(warehouse, source)
 
 
 def refresh_from_tables(warehouse: Warehouse, raw: RawTables) -> DataFrame:
@@ -63,10 +61,16 @@ def refresh_from_tables(warehouse: Warehouse, raw: RawTables) -> DataFrame:
     return _build_gold(warehouse)
 
 
+def refresh_from_bronze(warehouse: Warehouse, source: Catalog) -> DataFrame:
+    """Refresh from bronze sales as stored, such as after a merge; returns the scorecard."""
+    _build_silver(warehouse, source)
+    return _build_gold(warehouse)
+
+
 def refresh_up_to_silver(warehouse: Warehouse, raw: RawTables) -> None:
     """Start a refresh from typed raw tables, and stop before gold changes."""
-    sales = _once(warehouse, tables.BRONZE_SALES, bronze.store_sales, raw.sales)
-    _build_silver(warehouse, sales, Catalog.of(raw))
+    _once(warehouse, tables.BRONZE_SALES, bronze.store_sales, raw.sales)
+    _build_silver(warehouse, Catalog.of(raw))
 
 
 def refresh_gold_only(warehouse: Warehouse, raw: RawTables) -> None:
@@ -100,9 +104,9 @@ def inventory(warehouse: Warehouse) -> DataFrame:
     return reduce(DataFrame.union, map(summary, (*tables.CORE, tables.SCORECARD)))
 
 
-def _build_silver(warehouse: Warehouse, sales: DataFrame, source: Catalog) -> None:
+def _build_silver(warehouse: Warehouse, source: Catalog) -> None:
     """Silver sales come before bronze metadata, because they decide which titles are looked up."""
-    _once(warehouse, tables.SILVER_SALES, silver.publish_sales, sales)
+    _once(warehouse, tables.SILVER_SALES, silver.publish_sales, warehouse.read(tables.BRONZE_SALES))
     metadata = _once(warehouse, tables.BRONZE_METADATA, bronze.publish_metadata, source)
     _once(warehouse, tables.SILVER_METADATA, silver.publish_metadata, metadata)
 

@@ -4,11 +4,13 @@ Spark's reader accepts a line that is cut off inside quotes and knows only one m
 So files are read as whole lines, which keeps them splittable, and each line is checked and typed.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
+from pyspark.sql.types import StructType
 
 from playledger.functions import computed_once, quoted
-from playledger.sources.schemas import Schema
+from playledger.sources.schemas import CSV_HEADER, Schema
 
 # Field contents that mean "no value", besides the empty field.
 MISSING_TOKENS = (
@@ -27,18 +29,17 @@ _FIELD = r'(?:"(?:[^"]++|"")*+"|(?!")[^,]*+)'
 # and still skips empty lines and the header of every file.
 _WHOLE_LINES = {"header": "true", "quote": "", "sep": "\ufdd0\ufdd1"}
 _QUOTING = {"escape": '"'}
-_LINE_SCHEMA = "line_text string"
 
 
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """The data lines of CSV files with a header, as `file_name` and `line_text`."""
-    return _with_file_name(spark.read.options(**_WHOLE_LINES).csv(path, _LINE_SCHEMA))
+def read_lines(
+    reader: DataFrameReader | DataStreamReader, path: str, header: str = CSV_HEADER
+) -> DataFrame:
+    """The data lines of CSV files, as `file_name` and `line_text`, by a batch or stream reader.
 
-
-def stream_lines(spark: SparkSession, folder: str, **options: str) -> DataFrame:
-    """As `read_lines`, for files as they arrive. `options` go to Spark's file source."""
-    reader = spark.readStream.options(**_WHOLE_LINES, **options)
-    return _with_file_name(reader.csv(folder, _LINE_SCHEMA))
+    Spark logs a warning for each file that starts with another header than the expected one.
+    """
+    lines = reader.options(**_WHOLE_LINES).csv(path, StructType().add(header, "string"))
+    return lines.select("_metadata.file_name", F.col(quoted(header)).alias("line_text"))
 
 
 def data_lines(archived_lines: DataFrame) -> DataFrame:
@@ -100,7 +101,3 @@ def _typed(field: str, type_name: str) -> str:
     value = f"try_cast({field} AS {type_name})"
     pattern = _PATTERNS.get(type_name)
     return f"if({field} RLIKE r'{pattern}', {value}, NULL)" if pattern else value
-
-
-def _with_file_name(lines: DataFrame) -> DataFrame:
-    return lines.selectExpr("_metadata.file_name", "line_text")

@@ -42,7 +42,7 @@ def profile_fields(lines: DataFrame, count: int) -> DataFrame:
 def infer_schema(spark: SparkSession, path: str) -> Schema:
     """The names in the files' header, each with the type that fits all of its values."""
     names = spark.read.csv(path, header=True, escape='"').columns
-    profile = profile_fields(csv_files.read_lines(spark, path), len(names))
+    profile = profile_fields(csv_files.read_lines(spark.read, path, ",".join(names)), len(names))
     types = dict(profile.select("field_no", "inferred_type").collect())
     return {name: types[number] for number, name in enumerate(names, start=1)}
 
@@ -50,5 +50,5 @@ def infer_schema(spark: SparkSession, path: str) -> Schema:
 def read_csv(spark: SparkSession, path: str, schema: Schema | None = None) -> DataFrame:
     """The readable rows of CSV files with a header. Without a schema, a first pass infers one."""
     schema = schema or infer_schema(spark, path)
-    parsed = csv_files.parse_lines(csv_files.read_lines(spark, path), schema)
+    parsed = csv_files.parse_lines(csv_files.read_lines(spark.read, path, ",".join(schema)), schema)
     return csv_files.accepted_rows(parsed, schema)

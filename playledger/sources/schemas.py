@@ -20,6 +20,11 @@ SALES = {
     "global_sales": "double",
 }
 
+# The first line of the chart's CSV files. Fields are taken by position, in the order of SALES.
+CSV_HEADER = (
+    "Rank,Name,Platform,Year,Genre,Publisher,NA_Sales,EU_Sales,JP_Sales,Other_Sales,Global_Sales"
+)
+
 REVISIONS = {"revision_id": "bigint", "revised_at": "timestamp", "withdrawn": "boolean", **SALES}
 
 GAMES = {

@@ -2,11 +2,12 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 from playledger.sources import csv_files, schemas
 from playledger.streaming import popularity, sales
-from playledger.streaming.runner import stream_files
+from playledger.streaming.runner import arriving_files
 
 # The subfolder of each source, with the schema and format of its files. CSV files go in `chart`.
 SOURCES = {
@@ -28,20 +29,20 @@ class Inbox:
 
     def stream(self, source: str) -> DataFrame:
         """The rows of one of `SOURCES` as they arrive."""
-        return stream_files(self.spark, f"{self.folder}/{source}", *SOURCES[source], **self._limit)
+        return self._load(arriving_files(self.spark, self.batch_bytes), source)
 
     def snapshot(self, source: str) -> DataFrame:
         """The rows of one of `SOURCES` that have arrived by now."""
-        schema, file_format = SOURCES[source]
-        return self.spark.read.load(f"{self.folder}/{source}", file_format, schemas.ddl(schema))
+        return self._load(self.spark.read, source)
 
     def chart_lines(self) -> DataFrame:
         """The lines of the chart's CSV files as they arrive."""
-        return csv_files.stream_lines(self.spark, f"{self.folder}/chart", **self._limit)
+        reader = arriving_files(self.spark, self.batch_bytes)
+        return csv_files.read_lines(reader, f"{self.folder}/chart")
 
-    @property
-    def _limit(self) -> dict[str, str]:
-        return {"maxBytesPerTrigger": str(self.batch_bytes)} if self.batch_bytes else {}
+    def _load(self, reader: DataFrameReader | DataStreamReader, source: str) -> DataFrame:
+        schema, file_format = SOURCES[source]
+        return reader.load(f"{self.folder}/{source}", file_format, schemas.ddl(schema))
 
 
 STREAMS = {

@@ -6,9 +6,7 @@ from dataclasses import dataclass
 from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
-
-from playledger.sources import schemas
+from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 # State grows with the number of keys, so it is kept on disk and only its changes are checkpointed.
 # A session's own choice of these settings wins.
@@ -23,15 +21,13 @@ STATE_SETTINGS = {
 _SETTINGS_LOCK = Lock()
 
 
-def stream_files(
-    spark: SparkSession,
-    folder: str,
-    schema: schemas.Schema,
-    file_format: str = "parquet",
-    **options: str,
-) -> DataFrame:
-    """The rows of a folder's files as they arrive. `options` go to Spark's file source."""
-    return spark.readStream.load(folder, file_format, schemas.ddl(schema), **options)
+def arriving_files(spark: SparkSession, batch_bytes: int | None = None) -> DataStreamReader:
+    """A reader that takes every file, and a backlog `batch_bytes` at a time.
+
+    By default Spark would skip a late file whose modification time is over a week old.
+    """
+    reader = spark.readStream.option("maxFileAge", "36500d")
+    return reader.option("maxBytesPerTrigger", batch_bytes) if batch_bytes else reader
 
 
 @dataclass(frozen=True)

@@ -9,7 +9,8 @@ import random
 from datetime import UTC, datetime, timedelta
 
 from playledger.sources import schemas
-from tests.support import CSV_HEADER, write_raw_tables
+from playledger.sources.schemas import CSV_HEADER
+from tests.support import write_raw_tables
 
 NAN, INF = float("nan"), float("inf")
 LAUNCH = datetime(2024, 3, 1, tzinfo=UTC)

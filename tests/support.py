@@ -19,10 +19,6 @@ TABLE_SCHEMAS = {
     "api_pages": schemas.API_PAGES,
 }
 
-CSV_HEADER = (
-    "Rank,Name,Platform,Year,Genre,Publisher,NA_Sales,EU_Sales,JP_Sales,Other_Sales,Global_Sales"
-)
-
 _ARROW_TYPES = {
     "bigint": pa.int64(),
     "boolean": pa.bool_(),

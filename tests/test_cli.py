@@ -3,7 +3,8 @@
 import pytest
 
 from playledger.cli import main
-from tests.support import CSV_HEADER, listing, tuples, write_raw_tables
+from playledger.sources.schemas import CSV_HEADER
+from tests.support import listing, tuples, write_raw_tables
 
 
 def test_jobs_are_listed_with_their_purpose(capsys):
@@ -11,8 +12,13 @@ def test_jobs_are_listed_with_their_purpose(capsys):
     assert "Rank genres by total sales." in capsys.readouterr().out
 
 
-def test_a_refreshed_warehouse_can_be_queried_under_another_name(spark, tmp_path, capsys):
-    raw = write_raw_tables(tmp_path, game_sales=[listing()], game_records=[(1, "Alpha", 0)])
+def test_a_warehouse_is_refreshed_queried_and_corrected(spark, tmp_path, capsys):
+    raw = write_raw_tables(
+        tmp_path,
+        game_sales=[listing()],
+        game_records=[(1, "Alpha", 0)],
+        sales_revisions=[listing(revision_id=1, publisher="Bolt")],
+    )
     warehouse = ["--warehouse", str(tmp_path / "warehouse")]
     main(["refresh", "--tables", raw, *warehouse])
     assert "Alpha" in capsys.readouterr().out
@@ -25,6 +31,11 @@ def test_a_refreshed_warehouse_can_be_queried_under_another_name(spark, tmp_path
     main(["report", "sales_by_genre", *warehouse, "--output", str(tmp_path / "report")])
     assert tuples(spark.read.parquet(str(tmp_path / "report"))) == [("Sports", 2_000_000)]
 
+    main(["merge", "--tables", raw, *warehouse])
+    assert "Bolt" in capsys.readouterr().out
+    main(["obsolete", *warehouse])
+    assert "fact_game_stats/0000000001-" in capsys.readouterr().out
+
 
 def test_a_broken_rule_ends_the_command_with_its_name(spark, tmp_path):
     raw = write_raw_tables(tmp_path, game_sales=[listing()], game_records=[(1, "Alpha", 0, -1.0)])

@@ -13,8 +13,9 @@ from playledger.reports import publishers
 from playledger.reports.stored import star_report
 from playledger.sources import schemas
 from playledger.sources.raw import RawTables
+from playledger.sources.schemas import CSV_HEADER
 from playledger.sources.warehouse import Warehouse
-from tests.support import CSV_HEADER, frame, listing, sorted_tuples, tuples, write_raw_tables
+from tests.support import frame, listing, sorted_tuples, tuples, write_raw_tables
 
 CHART = f"""{CSV_HEADER}
 1,Alpha,Wii,2006,Sports,Acme,5,3,1,1,10

@@ -61,7 +61,7 @@ def test_files_from_a_csv_writer_come_back_exactly_even_when_split(spark, tmp_pa
 
 def test_a_cut_off_line_does_not_swallow_the_next(spark, tmp_path):
     (tmp_path / "chart.csv").write_text('id,name,sold\n1,"Cut\n\n2,Whole,3\n')
-    parsed = csv_files.parse_lines(csv_files.read_lines(spark, str(tmp_path)), SCHEMA)
+    parsed = csv_files.parse_lines(csv_files.read_lines(spark.read, str(tmp_path)), SCHEMA)
     assert tuples(csv_files.accepted_rows(parsed, SCHEMA)) == [(2, "Whole", 3.0)]
     rejected = csv_files.rejected_lines(parsed).drop("reject_reason")
     assert tuples(rejected) == [("chart.csv", '1,"Cut')]

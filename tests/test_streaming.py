@@ -1,5 +1,6 @@
 """Streams end with the batch result, whatever the order of arrival, the batches and the crashes."""
 
+import os
 import random
 from collections import Counter
 from dataclasses import replace
@@ -15,11 +16,12 @@ from playledger.functions.numbers import is_finite
 from playledger.plans import catalog, facts, silver
 from playledger.sources import api_pages
 from playledger.sources.raw import RawTables
+from playledger.sources.schemas import CSV_HEADER
 from playledger.streaming import sales
 from playledger.streaming.inbox import STREAMS, Inbox
 from playledger.streaming.sinks import UpsertTable
 from tests.awkward import write_awkward_tables
-from tests.support import CSV_HEADER, assert_same_table, frame, sorted_tuples
+from tests.support import assert_same_table, frame, sorted_tuples
 
 
 def newest(rows, keys, *order):
@@ -172,7 +174,8 @@ def test_equal_lines_all_stay_and_bad_ones_are_set_aside_once(inbox, tmp_path):
     folder.mkdir(parents=True)
     (folder / "first.csv").write_text("\n".join(lines))
     run_until_crash(STREAMS["silver_sales"](inbox, target))
-    (folder / "second.csv").write_text("\n".join(lines))
+    (folder / "years_late.csv").write_text("\n".join(lines))
+    os.utime(folder / "years_late.csv", (1e9, 1e9))
 
     stored = STREAMS["silver_sales"](inbox, target).catch_up()
     assert sorted_tuples(stored.select("id", "global_sales")) == [(1, 2_009_999)] * 4
