@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playledger.functions.numbers import UNITS_PER_MILLION
+from playledger.functions.statistics import varies
 from playledger.operators.neighbours import nearest_neighbours
 from playledger.runtime import checkpoint, concurrently
 from playledger.sources.schemas import REGIONS
@@ -26,7 +27,8 @@ def taste_clusters(sales: DataFrame, clusters: int = 4, starts: int = 3) -> Data
         .where(f"{total} > 0")
         .selectExpr("name", *[f"{name} / ({total}) AS {share}" for name, share in SHARES.items()])
     )
-    if titles.isEmpty():
+    if not titles.agg(varies(F.struct(*SHARES.values()))).first()[0]:
+        # K-means needs two different points.
         return titles.withColumn("cluster_id", F.lit(1))
     points = titles.withColumn("features", array_to_vector(F.array(*SHARES.values())))
     runs = [

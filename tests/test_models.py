@@ -135,13 +135,14 @@ def test_taste_clusters_are_tight_and_settled(spark, sample_data):
     assert distances.min(axis=1).sum() <= ((shares - shares.mean()) ** 2).to_numpy().sum() / 5
 
 
-def test_four_different_points_fill_four_clusters(spark):
+@pytest.mark.parametrize("points", [1, 2, 4])
+def test_a_few_different_points_get_a_cluster_each(spark, points):
     rows = [listing(name=f"Copy {number}") for number in range(300)]
-    rows += [listing(name=f"Near {number}", jp_sales=0.25 + number / 100) for number in (1, 2, 3)]
+    rows += [listing(name=f"Near {step}", jp_sales=0.25 + step / 100) for step in range(1, points)]
     rows += [listing(name="Nowhere", **dict.fromkeys(schemas.REGIONS, 0.0)), listing(name=None)]
     clustered = regions.taste_clusters(silver.clean_sales(frame(spark, schemas.SALES, rows)))
     sizes = clustered.groupBy("cluster_id").count()
-    assert sorted_tuples(sizes) == [(1, 300), (2, 1), (3, 1), (4, 1)]
+    assert sorted_tuples(sizes) == [(1, 300), (2, 1), (3, 1), (4, 1)][:points]
 
 
 def test_comparable_games_equal_brute_force(raw):
