@@ -41,12 +41,13 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
 
 def _refresh(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    warehouse = Warehouse(spark, options.warehouse, options.name, options.run_id)
+    warehouse = Warehouse(spark, options.warehouse, options.name)
     if options.tables:
-        return refresh.refresh_from_tables(warehouse, RawTables(spark, options.tables))
+        raw = RawTables(spark, options.tables)
+        return refresh.refresh_from_tables(warehouse, raw, options.run_id)
     if options.files:
-        return refresh.refresh_from_files(warehouse, *options.files)
-    return refresh.refresh_from_responses(warehouse, *options.responses)
+        return refresh.refresh_from_files(warehouse, *options.files, options.run_id)
+    return refresh.refresh_from_responses(warehouse, *options.responses, options.run_id)
 
 
 def _merge(spark: SparkSession, options: argparse.Namespace) -> DataFrame:

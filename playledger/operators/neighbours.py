@@ -30,8 +30,8 @@ def nearest_neighbours(
     """For each point, the `count` nearest other points of its group, by Euclidean distance.
 
     Labels are unique within a group, and there are one to five finite coordinates. The result has
-    the group, the label, `place` from 1, `neighbour` and `distance`. Levels of the tree with up to
-    `broadcast_nodes` nodes are broadcast, and larger ones are shuffled.
+    the group, the label, `place` from 1, `neighbour` and `distance`. Inner levels of the tree with
+    up to `broadcast_nodes` boxes are broadcast; Spark joins the others as their size demands.
     """
     points = staged(points.select(group, label, *axes))
     site = [group, *axes]
@@ -52,8 +52,9 @@ def nearest_neighbours(
 
     reached = _with_radius(numbered, group, axes, wanted).withColumn("node", F.expr("0L"))
     for span in _node_spans(total):
-        strategy = "broadcast" if total // span + groups <= broadcast_nodes else "merge"
-        reached = _descend(reached, _nodes(numbered, group, axes, span).hint(strategy), group, axes)
+        nodes = _nodes(numbered, group, axes, span)
+        few_boxes = span > 1 and total // span + groups <= broadcast_nodes
+        reached = _descend(reached, F.broadcast(nodes) if few_boxes else nodes, group, axes)
 
     found = (
         reached.withColumn("squared", F.expr(_squared("low_", axes)))

@@ -168,9 +168,9 @@ def refresh_after_stop(
 ) -> DataFrame:
     """Refresh up to silver, then resume from the stored files alone; returns each table's size."""
     raw, target = RawTables(spark, folder), target or Warehouse.scratch(spark)
-    refresh.refresh_up_to_silver(target, raw)
-    reopened = Warehouse(spark, target.root, target.name, target.run_id)
-    refresh.refresh_from_tables(reopened, raw)
+    run_id = refresh.refresh_up_to_silver(target, raw)
+    reopened = Warehouse(spark, target.root, target.name)
+    refresh.refresh_from_tables(reopened, raw, run_id)
     return refresh.inventory(reopened)
 
 

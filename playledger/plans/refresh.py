@@ -1,12 +1,12 @@
 """Rebuild the whole warehouse, from its inputs to the scorecard view.
 
-A refresh can stop anywhere. Running it again with the same `Warehouse.run_id` skips the steps that
-are already published; a new run id rebuilds everything. Either way the result is the same.
+A refresh can stop anywhere. Running it again with its `run_id`, which it logs, skips the steps that
+are already published; without one, everything is rebuilt. Either way the result is the same.
 """
 
 import logging
 from collections.abc import Callable
-from functools import partial, reduce
+from functools import reduce
 
 from pyspark.sql import DataFrame
 
@@ -22,55 +22,65 @@ from playledger.sources.warehouse import Table, Warehouse
 log = logging.getLogger(__name__)
 
 
-def refresh_from_files(warehouse: Warehouse, sales_folder: str, pages_folder: str) -> DataFrame:
+def refresh_from_files(
+    warehouse: Warehouse, sales_folder: str, pages_folder: str, run_id: str | None = None
+) -> DataFrame:
     """Refresh from the chart's CSV files and landed catalog pages; returns the scorecard.
 
     Unreadable lines and failed pages add nothing, and are listed in bronze tables of their own.
     """
-    spark = warehouse.spark
-    lines = csv_files.read_lines(spark.read, sales_folder)
-    pages = api_pages.read_pages(spark, pages_folder)
-    step = partial(_once, warehouse)
+    run = warehouse.for_run(run_id)
+    lines = csv_files.read_lines(run.spark.read, sales_folder)
+    pages = api_pages.read_pages(run.spark, pages_folder)
     _, *fetched = concurrently(
-        spark,
-        lambda: step(tables.BRONZE_SALES, bronze.load_sales, lines),
-        lambda: step(tables.FETCHED_GAMES, bronze.load_endpoint, pages, "games"),
-        lambda: step(tables.FETCHED_READINGS, bronze.load_endpoint, pages, "popularity"),
-        lambda: step(tables.FETCHED_TYPES, bronze.load_types, pages),
+        run.spark,
+        lambda: _once(run, tables.BRONZE_SALES, bronze.load_sales, lines),
+        lambda: _once(run, tables.FETCHED_GAMES, bronze.load_endpoint, pages, "games"),
+        lambda: _once(run, tables.FETCHED_READINGS, bronze.load_endpoint, pages, "popularity"),
+        lambda: _once(run, tables.FETCHED_TYPES, bronze.load_types, pages),
     )
-    return refresh_from_bronze(warehouse, Catalog(*fetched))
+    return refresh_from_bronze(warehouse, Catalog(*fetched), run.run_id)
 
 
-def refresh_from_responses(warehouse: Warehouse, sales_folder: str, json_folder: str) -> DataFrame:
+def refresh_from_responses(
+    warehouse: Warehouse, sales_folder: str, json_folder: str, run_id: str | None = None
+) -> DataFrame:
     """Refresh from CSV files and bare JSON bodies in the subfolders games, popularity and types."""
+    run = warehouse.for_run(run_id)
 
     def records(endpoint: str) -> DataFrame:
         schema = api_pages.RECORD_SCHEMAS[endpoint]
-        rows = api_pages.read_json_records(warehouse.spark, f"{json_folder}/{endpoint}", schema)
+        rows = api_pages.read_json_records(run.spark, f"{json_folder}/{endpoint}", schema)
         return rows.withColumnRenamed("value", "metric_value")
 
     source = Catalog(records("games"), records("popularity"), records("types").distinct())
-    lines = csv_files.read_lines(warehouse.spark.read, sales_folder)
-    _once(warehouse, tables.BRONZE_SALES, bronze.load_sales, lines)
-    return refresh_from_bronze(warehouse, source)
+    lines = csv_files.read_lines(run.spark.read, sales_folder)
+    _once(run, tables.BRONZE_SALES, bronze.load_sales, lines)
+    return refresh_from_bronze(warehouse, source, run.run_id)
 
 
-def refresh_from_tables(warehouse: Warehouse, raw: RawTables) -> DataFrame:
+def refresh_from_tables(
+    warehouse: Warehouse, raw: RawTables, run_id: str | None = None
+) -> DataFrame:
     """Refresh from typed raw tables; returns the scorecard."""
-    refresh_up_to_silver(warehouse, raw)
-    return _build_gold(warehouse)
+    return _build_gold(warehouse.for_run(refresh_up_to_silver(warehouse, raw, run_id)))
 
 
-def refresh_from_bronze(warehouse: Warehouse, source: Catalog) -> DataFrame:
+def refresh_from_bronze(
+    warehouse: Warehouse, source: Catalog, run_id: str | None = None
+) -> DataFrame:
     """Refresh from bronze sales as stored, such as after a merge; returns the scorecard."""
-    _build_silver(warehouse, source)
-    return _build_gold(warehouse)
+    run = warehouse.for_run(run_id)
+    _build_silver(run, source)
+    return _build_gold(run)
 
 
-def refresh_up_to_silver(warehouse: Warehouse, raw: RawTables) -> None:
-    """Start a refresh from typed raw tables, and stop before gold changes."""
-    _once(warehouse, tables.BRONZE_SALES, bronze.store_sales, raw.sales)
-    _build_silver(warehouse, Catalog.of(raw))
+def refresh_up_to_silver(warehouse: Warehouse, raw: RawTables, run_id: str | None = None) -> str:
+    """Start a refresh from typed raw tables and stop before gold; returns the id to resume by."""
+    run = warehouse.for_run(run_id)
+    _once(run, tables.BRONZE_SALES, bronze.store_sales, raw.sales)
+    _build_silver(run, Catalog.of(raw))
+    return run.run_id
 
 
 def refresh_gold_only(warehouse: Warehouse, raw: RawTables) -> None:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import copy
 import uuid
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
@@ -37,13 +38,11 @@ class Warehouse:
     existing warehouse. Every version is labelled with the `run_id` that wrote it.
     """
 
-    def __init__(
-        self, spark: SparkSession, root: str, name: str = "market", run_id: str | None = None
-    ):
+    def __init__(self, spark: SparkSession, root: str, name: str = "market"):
         self.spark = spark
         self.root = root
         self.name = name
-        self.run_id = run_id or uuid.uuid4().hex[:12]
+        self.run_id = _new_id()
         self._folders = VersionedFolders(spark, root)
         self._registered: dict[Table, Version] = {}
         self._catalog_lock = Lock()
@@ -51,7 +50,13 @@ class Warehouse:
     @classmethod
     def scratch(cls, spark: SparkSession) -> Warehouse:
         """A new, empty warehouse in the cluster's shared folder."""
-        return cls(spark, scratch_folder(spark, "warehouse"), f"scratch_{uuid.uuid4().hex[:12]}")
+        return cls(spark, scratch_folder(spark, "warehouse"), f"scratch_{_new_id()}")
+
+    def for_run(self, run_id: str | None = None) -> Warehouse:
+        """The same warehouse, writing under the given run id or else under a new one."""
+        run = copy.copy(self)
+        run.run_id = run_id or _new_id()
+        return run
 
     def identifier(self, table: Table) -> str:
         """The name under which SQL finds the table."""
@@ -162,5 +167,9 @@ class Warehouse:
             self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {name} LOCATION {sql_string(folder)}")
 
 
+def _new_id() -> str:
+    return uuid.uuid4().hex[:12]
+
+
 def _properties(table: Table) -> str:
     return f"TBLPROPERTIES ('quality' = {sql_string(table.layer)})"

@@ -14,11 +14,18 @@ _BATCH = "_batch_id"
 
 
 class AppendTable:
-    """A table that grows by one folder per micro-batch."""
+    """A table that grows by one folder per micro-batch.
 
-    def __init__(self, spark: SparkSession, root: str, name: str, schema: StructType):
+    Every `compact_every` batches, the folders are folded into one if the newer ones together have
+    outgrown the oldest. That keeps the cost of compaction constant per written row.
+    """
+
+    def __init__(
+        self, spark: SparkSession, root: str, name: str, schema: StructType, compact_every: int = 16
+    ):
         self.spark = spark
         self.name = name
+        self.compact_every = compact_every
         self._schema = StructType([*schema, StructField(_BATCH, LongType())])
         self._folders = VersionedFolders(spark, root)
 
@@ -34,6 +41,24 @@ class AppendTable:
         else:
             # A stateful stream saves its state only when its batch is read to the end.
             consume(rows)
+        if self._needs_compaction():
+            self.compact()
+
+    def compact(self) -> None:
+        """Rewrite the current rows as one folder. Call it only between batches."""
+        latest = self._folders.latest(self.name)
+        if latest is not None:
+            self._commit(self.read(), "compacted", _batch_of(latest))
+
+    def obsolete_folders(self) -> list[str]:
+        """The folders that compaction has replaced, which no new reader will open."""
+        live = self._live_versions()
+        return self._folders.folders_before(self.name, live[-1]) if live else []
+
+    def _needs_compaction(self) -> bool:
+        *changes, oldest = self._live_versions()
+        due = len(changes) > 0 and len(changes) % self.compact_every == 0
+        return due and sum(map(self._folders.size, changes)) >= self._folders.size(oldest)
 
     def _commit(self, rows: DataFrame, kind: str, batch_id: int) -> None:
         with self._folders.transaction(f"{kind}.{batch_id}") as transaction:
@@ -56,8 +81,7 @@ class AppendTable:
 class UpsertTable(AppendTable):
     """A table with one row per key, where a batch's rows replace earlier ones with their keys.
 
-    Readers resolve the replacements. Every `compact_every` batches the folders are folded into one
-    if the changes have outgrown the oldest folder, which keeps the cost per changed row constant.
+    A batch must hold each key once. Readers and compaction resolve the replacements.
     """
 
     def __init__(
@@ -69,9 +93,8 @@ class UpsertTable(AppendTable):
         keys: Sequence[str],
         compact_every: int = 16,
     ):
-        super().__init__(spark, root, name, schema)
+        super().__init__(spark, root, name, schema, compact_every)
         self.keys = list(keys)
-        self.compact_every = compact_every
 
     def read(self) -> DataFrame:
         """The current row of every key."""
@@ -81,14 +104,6 @@ class UpsertTable(AppendTable):
         """The current rows with the keys of `rows`, which must have few rows per key."""
         return self._current(self._scan().join(rows.select(*self.keys), self.keys, "left_semi"))
 
-    def write(self, rows: DataFrame, batch_id: int) -> None:
-        """Insert or replace the rows, one per key."""
-        super().write(rows, batch_id)
-        *changes, oldest = self._live_versions()
-        due = changes and len(changes) % self.compact_every == 0
-        if due and sum(map(self._folders.size, changes)) >= self._folders.size(oldest):
-            self.compact()
-
     def merge(
         self, rows: DataFrame, batch_id: int, combine: Callable[[DataFrame], DataFrame]
     ) -> None:
@@ -96,17 +111,6 @@ class UpsertTable(AppendTable):
         with cached(rows, measured=True):
             self.write(combine(rows.unionByName(self.lookup(rows))), batch_id)
 
-    def compact(self) -> None:
-        """Rewrite the current rows as one folder. Call it only between batches."""
-        latest = self._folders.latest(self.name)
-        if latest is not None:
-            self._commit(self.read(), "compacted", _batch_of(latest))
-
-    def obsolete_folders(self) -> list[str]:
-        """The folders that compaction has replaced, which no new reader will open."""
-        live = self._live_versions()
-        return self._folders.folders_before(self.name, live[-1]) if live else []
-
     def _current(self, versions: DataFrame) -> DataFrame:
         return last_per_key(versions, self.keys, [_BATCH]).drop(_BATCH)
 

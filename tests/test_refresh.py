@@ -187,8 +187,8 @@ def test_a_crash_before_the_fact_keeps_the_old_star_and_a_restart_resumes(
     def crash(*arguments):
         raise KeyboardInterrupt
 
-    def second_run():
-        return Warehouse(spark, warehouse.root, warehouse.name, run_id="second")
+    def reopened():
+        return Warehouse(spark, warehouse.root, warehouse.name)
 
     def sold():
         return sorted_tuples(gold.star_join(warehouse, [tables.DIM_GAME]).select("game_name"))
@@ -198,14 +198,23 @@ def test_a_crash_before_the_fact_keeps_the_old_star_and_a_restart_resumes(
     larger = delivery(listing(name="Edge"), listing(name="Alpha"))
     with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
         patch.setattr(gold, "fact_game_stats", crash)
-        refresh.refresh_from_tables(second_run(), larger)
+        refresh.refresh_from_tables(reopened(), larger, run_id="second")
     assert sold() == [("Edge",)]
 
     monkeypatch.setattr(bronze, "publish_metadata", crash)
-    assert refresh.refresh_from_tables(second_run(), larger).count() == 2
+    assert refresh.refresh_from_tables(reopened(), larger, run_id="second").count() == 2
     assert sold() == [("Alpha",), ("Edge",)]
 
 
+def test_a_second_refresh_of_the_same_warehouse_takes_the_new_input(
+    spark, warehouse, tmp_path_factory
+):
+    for name in ("Alpha", "Edge"):
+        folder = write_raw_tables(tmp_path_factory.mktemp("raw"), game_sales=[listing(name=name)])
+        refresh.refresh_up_to_silver(warehouse, RawTables(spark, folder))
+        assert warehouse.read(tables.SILVER_SALES).first().name == name
+
+
 def test_metadata_without_any_reading_still_has_the_core_scores(spark, warehouse, tmp_path):
     raw = RawTables(spark, write_raw_tables(tmp_path, game_sales=[listing()], game_records=GAMES))
     silver.publish_sales(warehouse, raw.sales)

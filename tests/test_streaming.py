@@ -19,7 +19,7 @@ from playledger.sources.raw import RawTables
 from playledger.sources.schemas import CSV_HEADER
 from playledger.streaming import sales
 from playledger.streaming.inbox import STREAMS, Inbox
-from playledger.streaming.sinks import UpsertTable
+from playledger.streaming.sinks import AppendTable, UpsertTable
 from tests.awkward import write_awkward_tables
 from tests.support import assert_same_table, frame, sorted_tuples
 
@@ -183,6 +183,15 @@ def test_equal_lines_all_stay_and_bad_ones_are_set_aside_once(inbox, tmp_path):
     assert reasons == {"valid_year": 2, "unclosed quote or too many fields": 2}
 
 
+def test_compacting_an_append_table_keeps_repeated_rows(spark, tmp_path):
+    rows = spark.range(2, numPartitions=1)
+    table = AppendTable(spark, str(tmp_path), "numbers", rows.schema, compact_every=2)
+    for batch_id in (0, 1, 2, 2, 3):
+        table.write(rows, batch_id)
+    assert sorted_tuples(table.read()) == [(0,)] * 4 + [(1,)] * 4
+    assert len(table.obsolete_folders()) == 3
+
+
 def test_compaction_keeps_the_rows_and_shortens_the_read(spark, tmp_path):
     def batch(*rows):
         return frame(spark, "key int, value int", rows).coalesce(1)

@@ -83,9 +83,9 @@ def test_a_foreign_table_of_the_same_name_is_left_alone(spark, warehouse):
     assert spark.table(warehouse.identifier(NUMBERS)).count() == 7
 
 
-def test_a_run_id_cannot_escape_its_folder(spark, tmp_path):
+def test_a_run_id_cannot_escape_its_folder(spark, warehouse):
     with pytest.raises(ValueError, match="may hold only"):
-        Warehouse(spark, str(tmp_path), run_id="../up").replace(NUMBERS, spark.range(1))
+        warehouse.for_run("../up").replace(NUMBERS, spark.range(1))
 
 
 def test_results_survive_the_loss_of_all_shuffle_files(wide_spark):
