@@ -23,7 +23,11 @@ RECORD_SCHEMAS = {
 # The columns that say where a record was found, in the order in which records arrived.
 ARRIVAL = ("page_id", "record_no")
 
-_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_JSON_OPTIONS = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "flawed",
+}
 
 
 def read_pages(spark: SparkSession, path: str) -> DataFrame:
@@ -41,18 +45,19 @@ def parse_pages(pages: DataFrame, schema: schemas.Schema) -> DataFrame:
 
     Spark's parser stops after the first JSON value. To have it read to the very end, the body
     becomes the first of two items in an outer array, and the second holds the body's checksum.
+    The parser also skips values that it can't read. That is right for a wrong type but not for
+    bad syntax, so only those pages are put through a strict parser as well.
     """
-    checksum = F.crc32(F.col("body").cast("binary"))
-    ending = F.concat(F.lit(',[{"_end":'), checksum.cast("string"), F.lit("}]]"))
-    framed = F.concat(F.lit("["), "body", ending)
-    layout = f"array<array<struct<{schemas.ddl(schema)}, _end bigint>>>"
-    items = F.from_json(F.when(F.col("http_status") == 200, framed), layout, _STRICT_JSON)
-    parsed = pages.withColumn("_checksum", checksum).withColumn("_items", computed_once(items))
-    return parsed.selectExpr(
-        "* EXCEPT (body, _items, _checksum)",
-        """if(get(get(_items, 1), 0)._end = _checksum
-              AND NOT exists(get(_items, 0), record -> record IS NULL),
-              get(_items, 0), NULL) AS records""",
+    checksum = "crc32(binary(body))"
+    framed = F.expr(f"""'{{"items":[' || body || ',[{{"_end":' || {checksum} || '}}]]}}'""")
+    layout = f"items array<array<struct<{schemas.ddl(schema)}, _end bigint>>>, flawed string"
+    frame = F.from_json(F.when(F.col("http_status") == 200, framed), layout, _JSON_OPTIONS)
+    return pages.withColumn("_frame", computed_once(frame)).selectExpr(
+        "* EXCEPT (body, _frame)",
+        f"""if(get(get(_frame.items, 1), 0)._end = {checksum}
+               AND NOT exists(get(_frame.items, 0), record -> record IS NULL)
+               AND (_frame.flawed IS NULL OR try_parse_json(body) IS NOT NULL),
+               get(_frame.items, 0), NULL) AS records""",
     )
 
 

@@ -74,6 +74,7 @@ BROKEN_BODIES = [
     '[{"id": 1}, null]',
     '[{"id": 1}, 2]',
     "[{'id': 1}]",
+    '[{"id": 1, "name": "never closed\n}]',
 ]
 
 

@@ -59,6 +59,21 @@ def test_files_from_a_csv_writer_come_back_exactly_even_when_split(spark, tmp_pa
     assert sorted_tuples(csv_inference.read_csv(session, str(tmp_path), SCHEMA)) == rows
 
 
+def test_random_lines_are_split_or_refused_as_by_pythons_strict_reader(spark):
+    def by_python(line):
+        try:
+            fields = next(csv.reader([line], strict=True))
+        except csv.Error:
+            return None
+        return tuple(field or None for field in [*fields, "", ""][:3]) if len(fields) <= 3 else None
+
+    chance = random.Random(9)
+    lines = {"".join(chance.choices('a",, \\#', k=chance.randrange(1, 9))) for _ in range(5000)}
+    split = csv_files.split_fields(frame(spark, "line_text string", zip(lines)), 3).collect()
+    found = {row.line_text: row[2:] if row.well_formed else None for row in split}
+    assert found == {line: by_python(line) for line in lines}
+
+
 def test_a_cut_off_line_does_not_swallow_the_next(spark, tmp_path):
     (tmp_path / "chart.csv").write_text('id,name,sold\n1,"Cut\n\n2,Whole,3\n')
     parsed = csv_files.parse_lines(csv_files.read_lines(spark.read, str(tmp_path)), SCHEMA)
@@ -96,6 +111,25 @@ def test_a_failed_page_gives_no_records_and_is_reported(spark):
     assert failures == ["timeout", "http_error", *["invalid_body"] * len(bodies)]
 
 
+def test_every_cut_and_slip_in_a_body_is_judged_as_by_pythons_parser(spark):
+    def is_good(body):
+        try:
+            value = json.loads(body)
+        except ValueError:
+            return False
+        return isinstance(value, list) and all(isinstance(item, dict) for item in value)
+
+    records = [{"id": 1, "total_rating": 1e-7, "tags": [1, {"a": 2}]}, {"name": 'Café "]}'}]
+    whole = json.dumps(records, indent=1)
+    bodies = []
+    for at in range(len(whole) + 1):
+        bodies.append(whole[:at])
+        bodies += [whole[:at] + slip + whole[at + 1 :] for slip in ["", *'"\\[]{},:\n0 x']]
+    parsed = api_pages.endpoint_pages(pages(spark, *[(200, body) for body in bodies]), "games")
+    failed = {bodies[row.page_id] for row in api_pages.failed_pages(parsed).collect()}
+    assert failed == {body for body in bodies if not is_good(body)}
+
+
 def test_a_wrongly_typed_value_does_not_cost_the_page(spark):
     body = '[{"id": "seven", "name": "A"}, {"id": {"x": [1]}, "name": "B"}, {"id": 3}]'
     records = api_pages.page_records(api_pages.endpoint_pages(pages(spark, (200, body)), "games"))
