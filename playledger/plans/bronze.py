@@ -49,6 +49,6 @@ def publish_metadata(warehouse: Warehouse, source: catalog.Catalog) -> DataFrame
     """
     sold = warehouse.read(tables.SILVER_SALES)
     records = staged(catalog.match_by_name(catalog.best_records(source.games), sold))
-    first = catalog.first_scores(catalog.score_readings(source.readings, source.types))
-    scores = staged(catalog.match_by_id(first, records))
+    readings = catalog.match_by_id(source.readings, records)
+    scores = staged(catalog.first_scores(catalog.score_readings(readings, source.types)))
     return warehouse.replace(tables.BRONZE_METADATA, catalog.with_all_scores(records, scores))

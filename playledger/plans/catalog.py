@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from playledger.functions import ColumnOrName
 from playledger.functions.text import score_label
-from playledger.operators.joins import matching_groups
+from playledger.operators.joins import having_match, matching_groups
 from playledger.operators.ranking import first_per_key
 from playledger.operators.reshape import pivot_first, pivot_labels
 from playledger.sources.api_pages import ARRIVAL
@@ -52,9 +52,9 @@ def match_by_name(records: DataFrame, sales: DataFrame) -> DataFrame:
     return matching_groups(records, sales, "name")
 
 
-def match_by_id(scores: DataFrame, records: DataFrame) -> DataFrame:
-    """Of one score per game and type, those that belong to one of the records."""
-    return matching_groups(scores, records.selectExpr("id AS game_id"), "game_id")
+def match_by_id(readings: DataFrame, records: DataFrame) -> DataFrame:
+    """The readings that belong to one of the records."""
+    return having_match(readings, records.selectExpr("id AS game_id"), "game_id")
 
 
 def label_types(rows: DataFrame, types: DataFrame) -> DataFrame:
