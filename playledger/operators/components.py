@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playledger.operators.joins import lookup_join
-from playledger.runtime import staged
+from playledger.runtime import release, staged
 
 
 def connected_components(edges: DataFrame, left: str, right: str) -> DataFrame:
@@ -23,7 +23,8 @@ def connected_components(edges: DataFrame, left: str, right: str) -> DataFrame:
         .distinct()
     )
     while not _only_stars(links):
-        links = staged(_small_star(_large_star(links)).distinct())
+        earlier, links = links, staged(_small_star(_large_star(links)).distinct())
+        release(earlier)
     return links.selectExpr("high AS node", "low AS root")
 
 

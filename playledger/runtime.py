@@ -6,6 +6,7 @@ from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import TypeVar
+from weakref import WeakKeyDictionary
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -13,9 +14,12 @@ from pyspark.sql import DataFrame, SparkSession
 from playledger.sources.files import Files
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 Result = TypeVar("Result")
 
+_staged_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by `spark.checkpoint.dir`.
@@ -48,13 +52,37 @@ def staged(rows: DataFrame) -> DataFrame:
     """Compute `rows` once into Parquet files in the shared folder.
 
     Unlike a checkpoint, the files let readers skip columns and show the planner their true size,
-    so it broadcasts them only if they really are small. The new folder goes when Spark exits.
+    so it broadcasts them only if they really are small. The new folder goes when it is released,
+    or else when Spark exits.
     """
     spark = rows.sparkSession
     path = scratch_folder(spark, "stage")
     rows.write.parquet(path)
     Files(spark, path).delete_on_exit(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    stored = spark.read.schema(rows.schema).parquet(path)
+    _staged_folders[stored] = path
+    return stored
+
+
+def release(*stored: DataFrame) -> None:
+    """Remove the folders behind results of `staged` that nothing will read again."""
+    for rows in stored:
+        path = _staged_folders.pop(rows)
+        Files(rows.sparkSession, path).delete(path)
+
+
+@contextmanager
+def short_lived_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Within a block, have Spark drop each query's shuffle files as soon as the query ends.
+
+    A long chain of staged steps then needs the disk of its largest step, not of all together.
+    """
+    before = spark.conf.get(_SHUFFLE_CLEANUP_SETTING)
+    spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP_SETTING, before)
 
 
 def spread(stored: DataFrame, *keys: str) -> DataFrame:

@@ -31,6 +31,11 @@ class Files:
         """Create an empty file, and fail if it exists."""
         self._system.create(self._path(path), False).close()
 
+    def delete(self, own_folder: str) -> None:
+        """Remove a folder that this run has created."""
+        self._system.cancelDeleteOnExit(self._path(own_folder))
+        self._system.delete(self._path(own_folder), True)
+
     def delete_on_exit(self, own_folder: str) -> None:
         """Have a folder that this run has just created removed when the application ends."""
         self._system.deleteOnExit(self._path(own_folder))
