@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass
-from itertools import pairwise
+from itertools import islice, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -13,6 +13,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 SLICE_BYTES = 1 << 18
+SLICE_ROWS = 512
 SPACE = 0x20
 
 Columns = Mapping[str, object]
@@ -35,7 +36,7 @@ def map_slices(
     A task's memory so follows its longest text, not its partition. Columns of `schema` that the
     step doesn't return are passed on from its input.
     """
-    fields = arrow_schema(schema)
+    fields = _arrow_schema(schema)
 
     def each_slice(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -44,17 +45,36 @@ def map_slices(
             slots = np.cumsum(sizes.fill_null(0).to_numpy(), dtype=np.int64) // SLICE_BYTES
             for start, end in pairwise([*np.flatnonzero(np.diff(slots, prepend=-1)), len(batch)]):
                 part = batch.slice(start, end - start)
-                yield as_batch(dict(zip(part.schema.names, part.columns)) | step(part), fields)
+                yield _as_batch(dict(zip(part.schema.names, part.columns)) | step(part), fields)
 
     return rows.mapInArrow(each_slice, schema)
 
 
-def arrow_schema(schema: str) -> pa.Schema:
+def map_rows(
+    rows: DataFrame, step: Callable[[Iterator[tuple]], Iterator[tuple]], schema: str
+) -> DataFrame:
+    """Stream each partition through a generator of tuples, with few rows as Python objects at once."""
+    fields = _arrow_schema(schema)
+
+    def unpacked(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+        for batch in batches:
+            for start in range(0, len(batch), SLICE_ROWS):
+                yield from zip(*(column.to_pylist() for column in batch.slice(start, SLICE_ROWS)))
+
+    def each_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        results = step(unpacked(batches))
+        while some := list(islice(results, SLICE_ROWS)):
+            yield _as_batch(dict(zip(fields.names, zip(*some))), fields)
+
+    return rows.mapInArrow(each_partition, schema)
+
+
+def _arrow_schema(schema: str) -> pa.Schema:
     """The Arrow form of a schema such as `a int, b string`."""
     return to_arrow_schema(StructType.fromDDL(schema))
 
 
-def as_batch(columns: Columns, fields: pa.Schema) -> pa.RecordBatch:
+def _as_batch(columns: Columns, fields: pa.Schema) -> pa.RecordBatch:
     """Arrow arrays, NumPy arrays or lists as one batch with the given fields."""
 
     def typed(values: object, kind: pa.DataType) -> pa.Array:
