@@ -3,16 +3,63 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playledger.llm import decontamination, pieces, quality, secrets, simhash
+from playledger.llm import (
+    decontamination,
+    languages,
+    licenses,
+    pieces,
+    quality,
+    repeats,
+    secrets,
+    simhash,
+    site_trees,
+    toxicity,
+)
+from playledger.llm.license_templates import NAMES
 from playledger.llm.tables import read_table
 
 
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's toxicity, from models that never saw the labels of a held-out fifth."""
+    docs, held_out = read_table(spark, folder, "documents"), _in_fold(0, of=5)
+    model = toxicity.fit_toxicity(docs, read_table(spark, folder, "labels").where(~held_out))
+    return toxicity.score_toxicity(docs, model).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "score",
+        (F.col("score") >= 0.5).cast("int").alias("predicted"),
+        "log_ratio",
+    )
+
+
+def license_labels(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's licenses, and how often and where it names one of the three main families."""
+    named = F.filter("matches", lambda match: match["template"] < len(NAMES))
+    return licenses.scan_licenses(read_table(spark, folder, "documents")).select(
+        "doc_id",
+        "n_words",
+        _count(named).alias("n_base"),
+        F.array_min(named["start"]).alias("first_word"),
+        F.array_max(named["start"]).alias("last_word"),
+        F.array_join(F.sort_array(F.array_distinct(named["label"])), ",").alias("base_labels"),
+        F.array_join("labels", ",").alias("labels"),
+        "score",
+    )
+
+
 def simhash_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's fingerprint in hex, and the lowest id in its group of near duplicates."""
     groups = simhash.near_duplicates(read_table(spark, folder, "documents"))
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 
+def language_predictions(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's language, from filters that never saw a held-out third."""
+    docs, held_out = read_table(spark, folder, "documents"), _in_fold(1, of=3)
+    predicted = languages.identify_languages(docs, languages.fit_languages(docs.where(~held_out)))
+    return predicted.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
 def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of each document come from the benchmark, and from which items."""
     found = decontamination.find_contamination(
@@ -28,6 +75,17 @@ def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def repeated_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of each document lies in repeated strings of 400 bytes, and a digest of the rest."""
+    return repeats.remove_repeats(read_table(spark, folder, "documents")).select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
+        _count("spans").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
 def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's secrets as `kind:start:end`, with counts and a digest of the known shapes."""
 
@@ -52,6 +110,12 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     return verdicts.withColumn("outliers", F.array_join("outliers", ","))
 
 
+def main_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The article of each web page, without its site's template."""
+    extracted = site_trees.extract_main_text(read_table(spark, folder, "pages"))
+    return extracted.withColumn("n_chars", F.length("text").cast("long"))
+
+
 def piece_ids(spark: SparkSession, folder: str, model_path: str | None = None) -> DataFrame:
     """Each document's piece ids under 10% merge dropout, and whether they decode to its text."""
     docs = read_table(spark, folder, "documents")
@@ -61,3 +125,8 @@ def piece_ids(spark: SparkSession, folder: str, model_path: str | None = None) -
 
 def _count(array: Column | str) -> Column:
     return F.ifnull(F.array_size(array), F.lit(0)).cast("long")
+
+
+def _in_fold(fold: int, of: int) -> Column:
+    """Whether a checksum of the id puts a row in a fold. A null id is in none."""
+    return (F.crc32(F.col("doc_id").cast("string")) % of).eqNullSafe(fold)
