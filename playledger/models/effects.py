@@ -6,22 +6,19 @@ rows' log sales less their other effects.
 """
 
 import numpy as np
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playledger.functions.numbers import is_finite
-from playledger.operators.joins import lookup_join
+from playledger.operators.reshape import pivot_rows
 from playledger.runtime import checkpoint, staged
 
-# No effect is further from its true value than the length of the residual vector.
-_TOLERANCE = 1e-5
 
-
-def title_platform_effects(chart: DataFrame, max_direct_platforms: int = 256) -> DataFrame:
+def title_platform_effects(chart: DataFrame) -> DataFrame:
     """The `multiplier` by which each title and each platform raises or lowers a listing's sales.
 
-    Up to `max_direct_platforms`, the equations are solved exactly in two passes. Beyond that they
-    are solved by iteration, with every vector held as a table.
+    Spark substitutes the title effects away. That leaves one equation per platform, which are
+    solved exactly, and the titles' effects follow from the platforms'.
     """
     cells = staged(
         chart.where("name IS NOT NULL AND platform IS NOT NULL AND global_sales > 0")
@@ -29,19 +26,12 @@ def title_platform_effects(chart: DataFrame, max_direct_platforms: int = 256) ->
         .groupBy("name", "platform")
         .agg(F.count("*").alias("n"), F.sum(F.ln("global_sales")).alias("logs"))
     )
-    platforms = cells.groupBy("platform").agg(F.sum("n").alias("n"), F.sum("logs").alias("logs"))
-    few = platforms.orderBy("platform").take(max_direct_platforms + 1)
-    direct = 0 < len(few) <= max_direct_platforms
-    effects = _solve_directly(cells, few) if direct else _solve_iteratively(cells)
-    return effects.selectExpr("factor", "member", "row_count", "exp(effect) AS multiplier")
-
-
-def _solve_directly(cells: DataFrame, platforms: list[Row]) -> DataFrame:
-    """Substitute the title effects away, which leaves one equation per platform."""
-    names = [row.platform for row in platforms]
-    counts, logs = np.array([[row.n, row.logs] for row in platforms]).T
-    mean = float(logs.sum() / counts.sum())
-    number = F.array_position(F.lit(names), F.col("platform")).cast("int") - 1
+    totals = cells.groupBy("platform").agg(F.sum("n").alias("n"), F.sum("logs").alias("logs"))
+    platforms = pivot_rows(totals, "platform")
+    counts, logs = (np.array([row[name] for row in platforms], float) for name in ("n", "logs"))
+    mean = float(logs.sum() / max(counts.sum(), 1))
+    names = F.lit([row.platform for row in platforms]).cast("array<string>")
+    number = F.array_position(names, F.col("platform")).cast("int") - 1
     titles = checkpoint(
         cells.groupBy("name").agg(
             F.sum("n").alias("row_count"),
@@ -66,9 +56,8 @@ def _solve_directly(cells: DataFrame, platforms: list[Row]) -> DataFrame:
         matrix[one, other] -= weight
         if one == other:
             targets[one] -= explained
-    solution = np.linalg.solve(matrix, targets).tolist()
+    solved = F.lit(np.linalg.solve(matrix, targets).tolist()).cast("array<double>")
 
-    solved = F.lit(solution)
     by_platforms = F.aggregate(
         "line_up", F.lit(0.0), lambda total, cell: total + cell.n * solved[cell.at]
     )
@@ -78,51 +67,5 @@ def _solve_directly(cells: DataFrame, platforms: list[Row]) -> DataFrame:
         "row_count",
         ((F.col("centred") - by_platforms) / (F.col("row_count") + 1)).alias("effect"),
     )
-    platform_effects = (
-        cells.groupBy("platform")
-        .agg(F.sum("n").alias("row_count"))
-        .select(F.lit("platform"), "platform", "row_count", solved[number])
-    )
-    return title_effects.union(platform_effects)
-
-
-def _solve_iteratively(cells: DataFrame) -> DataFrame:
-    """Conjugate gradients over all titles and platforms, preconditioned by their row counts."""
-    mean = cells.agg(F.try_divide(F.sum("logs"), F.sum("n"))).first()[0] or 0.0
-    node = ["factor", "member"]
-    links = cells.selectExpr(
-        """stack(2, 'title', name, 'platform', platform, 'platform', platform, 'title', name)
-           AS (factor, member, other_factor, other_member)""",
-        "n",
-        f"logs - n * {mean}D AS centred",
-    )
-    state = staged(
-        links.groupBy(*node)
-        .agg(F.sum("n").alias("row_count"), F.sum("centred").alias("residual"))
-        .selectExpr("*", "0D AS effect", "0D AS direction")
-    )
-    previous = float("inf")
-    while True:
-        squared, weighted = state.agg(
-            F.expr("sum(residual * residual)"), F.expr("sum(residual * residual / (row_count + 1))")
-        ).first()
-        if not squared or squared < _TOLERANCE**2:
-            return state
-        direction = f"residual / (row_count + 1) + {weighted / previous}D * direction"
-        state = state.withColumn("direction", F.expr(direction))
-        pulls = (
-            lookup_join(links, state.select(*node, "direction"), node)
-            .groupBy(F.expr("other_factor AS factor"), F.expr("other_member AS member"))
-            .agg(F.expr("sum(n * direction) AS pull"))
-        )
-        state = staged(
-            state.join(pulls, node).withColumn("pull", F.expr("pull + (row_count + 1) * direction"))
-        )
-        step = weighted / state.agg(F.expr("sum(direction * pull)")).first()[0]
-        state = state.withColumns(
-            {
-                "effect": F.expr(f"effect + {step}D * direction"),
-                "residual": F.expr(f"residual - {step}D * pull"),
-            }
-        ).drop("pull")
-        previous = weighted
+    effects = title_effects.union(totals.select(F.lit("platform"), "platform", "n", solved[number]))
+    return effects.selectExpr("factor", "member", "row_count", "exp(effect) AS multiplier")

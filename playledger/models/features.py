@@ -4,13 +4,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playledger.functions.numbers import is_finite
+from playledger.operators.reshape import pivot_rows
 
 # Records that no model learns from, so that its accuracy can be measured on them.
 HELD_OUT = "id % 5 = 0"
 
-# The most frequent popularity types get features of their own, and any others share one set.
-OWN_TYPES = 16
-
 # Decades since the year 2000, with a flag for records that have no date.
 RELEASE_FEATURES = (
     "greatest(-10, least(10, nvl(first_release_date / 315576000 - 3, 0)))",
@@ -21,28 +19,20 @@ RELEASE_FEATURES = (
 def with_popularity(records: DataFrame, readings: DataFrame) -> DataFrame:
     """Add the array `popularity` to records with a unique `id`; all zeros without readings.
 
-    Per type it holds how far the game's mean log value is from the type's, whether there is one,
-    and its part in the game's average over types. The last lets a linear model trust each type
-    less when there are many.
+    For every type, however rare, it holds how far the game's mean log value is from the type's,
+    whether there is one, and its part in the game's average over types. The last lets a linear
+    model trust each type less when there are many.
     """
     logs = (
         readings.where("game_id IS NOT NULL AND popularity_type IS NOT NULL AND metric_value > 0")
         .where(is_finite("metric_value"))
         .selectExpr("game_id AS id", "popularity_type", "ln(metric_value) AS level")
     )
-    frequent = (
-        logs.groupBy("popularity_type")
-        .agg(F.avg("level").alias("mean"), F.count("*").alias("n"))
-        .orderBy(F.desc("n"), "popularity_type")
-        .take(OWN_TYPES)
-    )
+    means = logs.groupBy("popularity_type").agg(F.avg("level"))
     levels = [
         f"avg(level) FILTER (WHERE popularity_type = {type_id}) - {mean}D"
-        for type_id, mean, _ in frequent
-    ]
-    is_rare = " AND ".join(["true", *[f"popularity_type <> {row[0]}" for row in frequent]])
-    usual = frequent[-1].mean if frequent else 0.0
-    levels.append(f"avg(level) FILTER (WHERE {is_rare}) - {usual}D")
+        for type_id, mean in pivot_rows(means, "popularity_type")
+    ] or ["avg(level)"]
     games = logs.groupBy("id").agg(F.expr(f"array({', '.join(levels)}) AS levels"))
     features = [
         f"nvl(levels[{at}], 0), int(levels[{at}] IS NOT NULL), nvl(levels[{at}] / (1 + seen), 0)"

@@ -5,7 +5,10 @@ own. So each platform's yearly total gets a damped linear trend, which follows i
 and that total is divided among genres and regions by their recent shares.
 """
 
+import logging
+from collections.abc import Mapping
 from dataclasses import dataclass
+from itertools import groupby
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, Window
@@ -18,8 +21,7 @@ from playledger.sources.schemas import REGIONS
 
 SERIES = ["genre_name", "platform_name", "region"]
 
-# A year with less than this part of the busiest year's listings is taken for stray data.
-_SOLID_YEAR = 0.1
+log = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
@@ -42,22 +44,33 @@ class DampedTrend:
 
 
 def forecast_sales(
-    facts: DataFrame, horizon: int = 3, trend: DampedTrend = DampedTrend()
+    facts: DataFrame,
+    horizon: int = 3,
+    trend: DampedTrend = DampedTrend(),
+    last_year: int | None = None,
 ) -> DataFrame:
-    """`forecast_sales` in units for each of the next chart years, beside those of the last one.
+    """`forecast_sales` in units for each year after `last_year`, beside the sales of that year.
 
-    Series without a listing in the recent years have ended and get no rows.
+    By default it is the end of the chart's longest unbroken run of years. Listings dated later
+    still are logged by year and counted in `stray_listings`. Series without a listing in the recent
+    years have ended and get no rows.
     """
-    yearly, last_year = _yearly_sales(facts)
-    return _project(yearly, last_year, horizon, trend)
+    yearly, last_year, strays = _yearly_sales(facts, last_year)
+    projected = _project(yearly, last_year, horizon, trend)
+    return projected.withColumn("stray_listings", F.lit(strays).cast("bigint"))
 
 
-def backtest(facts: DataFrame, horizon: int = 3, trend: DampedTrend = DampedTrend()) -> DataFrame:
+def backtest(
+    facts: DataFrame,
+    horizon: int = 3,
+    trend: DampedTrend = DampedTrend(),
+    last_year: int | None = None,
+) -> DataFrame:
     """Forecast the last `horizon` years from those before, and compare with repeating the last one.
 
     Each error is the sum of absolute misses over all series, as a percentage of actual sales.
     """
-    yearly, last_year = _yearly_sales(facts)
+    yearly, last_year, _ = _yearly_sales(facts, last_year)
     origin = last_year - horizon
     actual = yearly.where(F.col("year").between(origin + 1, last_year)).selectExpr(
         *SERIES, "year AS forecast_year", "region_sales AS actual"
@@ -81,8 +94,8 @@ def backtest(facts: DataFrame, horizon: int = 3, trend: DampedTrend = DampedTren
     )
 
 
-def _yearly_sales(facts: DataFrame) -> tuple[DataFrame, int]:
-    """Units per series and chart year, and the last year that is solidly covered."""
+def _yearly_sales(facts: DataFrame, last_year: int | None) -> tuple[DataFrame, int, int]:
+    """Units per series and chart year, the last year, and the number of listings after it."""
     cells = staged(
         facts.groupBy("genre_name", "platform_name", F.expr("int(sales_year) AS year")).agg(
             F.count("*").alias("listings"), *[F.sum(name).alias(name) for name in REGIONS]
@@ -90,9 +103,18 @@ def _yearly_sales(facts: DataFrame) -> tuple[DataFrame, int]:
     )
     # Valid years have four digits, which bounds what is collected.
     listings = dict(cells.groupBy("year").sum("listings").collect())
-    needed = _SOLID_YEAR * max(listings.values(), default=0)
-    last_year = max((year for year, count in listings.items() if count >= needed), default=0)
-    return by_region(cells, "genre_name", "platform_name", "year"), last_year
+    last_year = _end_of_main_run(listings) if last_year is None else last_year
+    strays = {year: listings[year] for year in sorted(listings) if year > last_year}
+    if strays:
+        log.warning("Listings per year after %d, which the forecast leaves out: %s", last_year, strays)
+    return by_region(cells, "genre_name", "platform_name", "year"), last_year, sum(strays.values())
+
+
+def _end_of_main_run(listings: Mapping[int, int]) -> int:
+    """The last of the most consecutive years; among equal runs, of the one with more listings."""
+    numbered = groupby(enumerate(sorted(listings)), lambda pair: pair[1] - pair[0])
+    runs = [[year for _, year in run] for _, run in numbered]
+    return max(runs, key=lambda run: (len(run), sum(map(listings.get, run))), default=[0])[-1]
 
 
 def _project(yearly: DataFrame, origin: int, horizon: int, trend: DampedTrend) -> DataFrame:

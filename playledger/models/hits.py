@@ -1,7 +1,8 @@
 """Whether a title will sell a million on some platform, predicted without any sales figure."""
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.feature import CountVectorizer, VectorAssembler
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -10,9 +11,6 @@ from playledger.models.features import HELD_OUT, RELEASE_FEATURES, with_populari
 from playledger.plans import catalog, silver
 from playledger.runtime import checkpoint
 
-# A title's platforms and genres are each hashed into this many yes-or-no features.
-TAG_BITS = {"platform": 60, "genre": 30}
-
 _TITLE_FEATURES = (
     *RELEASE_FEATURES,
     "if(total_rating BETWEEN 0 AND 100, (total_rating - 70) / 10, 0)",
@@ -20,10 +18,6 @@ _TITLE_FEATURES = (
     "ln(1D + greatest(total_rating_count, 0))",
     "ln(listings)",
 )
-_TAG_FEATURES = [
-    f"transform(sequence(0, {bits - 1}), bit -> double(getbit({tag}_bits, bit)))"
-    for tag, bits in TAG_BITS.items()
-]
 
 
 def classify_hits(chart: DataFrame, games: DataFrame, readings: DataFrame) -> DataFrame:
@@ -33,30 +27,37 @@ def classify_hits(chart: DataFrame, games: DataFrame, readings: DataFrame) -> Da
     release date, popularity, platforms and genres.
     """
     titles = catalog.best_records(games).join(_chart_titles(chart), "name")
-    features = ["popularity", f"array({', '.join(_TITLE_FEATURES)})", *_TAG_FEATURES]
-    examples = checkpoint(
+    described = checkpoint(
         with_popularity(titles, readings).selectExpr(
             "name",
             "id AS game_id",
             "is_hit",
             f"{HELD_OUT} AS held_out",
-            f"concat({', '.join(features)}) AS features",
+            "tags",
+            f"popularity || array({', '.join(_TITLE_FEATURES)}) AS measures",
         )
     )
+    parts = with_tag_flags(described).withColumn("measures", array_to_vector(F.col("measures")))
+    assembler = VectorAssembler(inputCols=["measures", "tag_flags"], outputCol="features")
+    examples = assembler.transform(parts) if not described.isEmpty() else described
     probability = _fit(examples.where("NOT held_out")).alias("hit_probability")
     return examples.where("held_out").select("name", "game_id", "is_hit", probability)
 
 
+def with_tag_flags(titles: DataFrame) -> DataFrame:
+    """Add `tag_flags`, a sparse vector in which each of the `tags` has a place of its own."""
+    counter = CountVectorizer(inputCol="tags", outputCol="tag_flags", binary=True, vocabSize=2**30)
+    return counter.fit(titles).transform(titles)
+
+
 def _chart_titles(chart: DataFrame) -> DataFrame:
-    """Per chart name, its outcome, its number of listings and the bits of its tags."""
+    """Per chart name, its outcome, its number of listings, and its platforms and genres as tags."""
     sold = F.col("global_sales")
     sold_a_million = (sold >= silver.MIN_SALES_MILLIONS) & is_finite(sold)
-    tags = [
-        F.expr(f"bit_or(shiftleft(1L, pmod(hash({tag}), {bits}))) AS {tag}_bits")
-        for tag, bits in TAG_BITS.items()
-    ]
     return chart.groupBy("name").agg(
-        (F.count_if(sold_a_million) > 0).alias("is_hit"), F.count("*").alias("listings"), *tags
+        (F.count_if(sold_a_million) > 0).alias("is_hit"),
+        F.count("*").alias("listings"),
+        F.expr("sort_array(collect_set('on ' || platform) || collect_set('of ' || genre)) AS tags"),
     )
 
 
@@ -70,11 +71,10 @@ def _fit(training: DataFrame) -> Column:
     if hits in (0, total):
         # One outcome alone teaches nothing beyond how common it is.
         return F.lit((hits + 1) / (total + 2))
-    labelled = training.select(
-        F.expr("double(is_hit) AS label"), array_to_vector(F.col("features")).alias("features")
-    )
+    labelled = training.selectExpr("double(is_hit) AS label", "features")
     model = LogisticRegression(regParam=0.01, tol=1e-4).fit(labelled)
     weights = ", ".join(f"{weight}D" for weight in model.coefficients.toArray())
-    terms = f"zip_with(features, array({weights}), (feature, weight) -> feature * weight)"
-    margin = f"aggregate({terms}, {model.intercept}D, (total, term) -> total + term)"
-    return F.expr(f"1 / (1 + exp(-{margin}))")
+    features = vector_to_array(F.col("features"))
+    terms = F.zip_with(features, F.expr(f"array({weights})"), lambda value, weight: value * weight)
+    margin = F.aggregate(terms, F.lit(model.intercept), lambda total, term: total + term)
+    return 1 / (1 + F.exp(-margin))

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from playledger.functions.numbers import nan_to_null
@@ -22,11 +22,16 @@ def without_nan(rows: DataFrame) -> DataFrame:
 
 def pivot_labels(rows: DataFrame, column: str) -> list[str]:
     """The distinct values of a column, sorted, provided that a table can have that many columns."""
-    most = int(rows.sparkSession.conf.get("spark.sql.pivotMaxValues"))
-    labels = [row[0] for row in rows.select(column).distinct().orderBy(column).take(most + 1)]
-    if len(labels) > most:
+    return [row[0] for row in pivot_rows(rows.select(column).distinct(), column)]
+
+
+def pivot_rows(per_label: DataFrame, column: str) -> list[Row]:
+    """All of a table with one row per label, sorted, under the same proviso as `pivot_labels`."""
+    most = int(per_label.sparkSession.conf.get("spark.sql.pivotMaxValues"))
+    rows = per_label.orderBy(column).take(most + 1)
+    if len(rows) > most:
         raise ValueError(f"{column} has more than spark.sql.pivotMaxValues = {most} values")
-    return labels
+    return rows
 
 
 def pivot_first(

@@ -17,6 +17,9 @@ from tests.support import frame, listing, sorted_tuples, tuples
 
 NAN, INF = float("nan"), float("inf")
 
+YEARLY_FACTS = {"genre_name": "string", "platform_name": "string", "sales_year": "double"}
+YEARLY_FACTS |= dict.fromkeys(schemas.REGIONS, "bigint")
+
 
 @pytest.fixture(scope="module")
 def raw(spark, sample_data):
@@ -60,13 +63,14 @@ def test_degenerate_regressions(spark):
     }
 
 
-@pytest.mark.parametrize("max_direct_platforms", [256, 2])
-def test_effects_equal_the_ridge_solution(spark, max_direct_platforms):
+@pytest.mark.parametrize("platform_count", [3, 300])
+def test_effects_equal_the_ridge_solution(spark, platform_count):
     chance = random.Random(8)
     names = ["Hot"] * 10 + [f"Title {number}" for number in range(20)] + ["PC"]
+    platforms = ["PC", *(f"P{number}" for number in range(1, platform_count))]
     sold = [
-        (chance.choice(names), chance.choice(["PC", "Wii", "DS"]), chance.lognormvariate(0, 2))
-        for _ in range(80)
+        (chance.choice(names), platform, chance.lognormvariate(0, 2))
+        for platform in platforms + chance.choices(platforms, k=80)
     ]
     unusable = [("Hot", "PC", value) for value in (None, NAN, INF, 0.0, -1.0)]
     unusable += [(None, "PC", 1.0), ("Hot", None, 1.0)]
@@ -78,7 +82,7 @@ def test_effects_equal_the_ridge_solution(spark, max_direct_platforms):
     solution = np.linalg.solve(penalised, design.T @ (logs - logs.mean()))
 
     chart = frame(spark, "name string, platform string, global_sales double", sold + unusable)
-    found = sorted_tuples(effects.title_platform_effects(chart, max_direct_platforms))
+    found = sorted_tuples(effects.title_platform_effects(chart))
     assert [row[:3] for row in found] == [(*member, n) for member, n in zip(members, design.sum(0))]
     assert [row[3] for row in found] == pytest.approx(np.exp(solution), rel=1e-4)
 
@@ -125,6 +129,30 @@ def test_a_small_catalog_is_not_overfitted(spark, small_data):
     assert np.linalg.norm(errors) < 0.92 * np.linalg.norm(plain_errors)
 
 
+def test_the_rarest_of_twenty_types_is_learned_from(spark):
+    """Only type 19 tells the rating. Three other rare types, on far larger scales, are noise."""
+    chance = random.Random(9)
+    games = [(number, f"Game {number}", None, chance.uniform(20, 90)) for number in range(600)]
+    readings = [
+        {"game_id": game[0], "popularity_type": kind, "metric_value": chance.lognormvariate(kind, 3)}
+        for kind in range(19)
+        for game in games
+    ]
+    readings += [
+        {"game_id": number, "popularity_type": 19, "metric_value": math.exp(rating / 10 - 20)}
+        for number, _, _, rating in games[:500]
+    ]
+    inputs = frame(spark, schemas.GAMES, games), frame(spark, schemas.READINGS, readings)
+    tested = ratings.impute_ratings(*inputs).where("usage = 'test' AND id < 500")
+    assert tested.selectExpr("avg(abs(predicted_rating - known_rating))").first()[0] < 3
+
+
+def test_no_two_tags_share_a_feature(spark):
+    titles = spark.range(200).selectExpr("array('on P' || id) AS tags")
+    places = [tuple(row.tag_flags.indices) for row in hits.with_tag_flags(titles).collect()]
+    assert sorted(places) == [(place,) for place in range(200)]
+
+
 def test_taste_clusters_are_tight_and_settled(spark, sample_data):
     rows = jobs.regional_taste_clusters(spark, sample_data).toPandas()
     shares = rows.filter(like="_share")
@@ -197,9 +225,9 @@ def test_the_forecast_follows_each_platforms_trend_and_ignores_a_stray_year(spar
     for age in range(8):
         for platform, units in (("Flat", 100), ("Rising", 100 - 10 * age), ("Ended", 100 * age)):
             rows += [("Action", platform, 2020.0 - age, units, 0, 0, 0)] * 10
-    schema = {"genre_name": "string", "platform_name": "string", "sales_year": "double"}
-    facts = frame(spark, schema | dict.fromkeys(schemas.REGIONS, "bigint"), rows)
+    facts = frame(spark, YEARLY_FACTS, rows)
     found = forecast.forecast_sales(facts, horizon=2).where("region = 'North America'")
+    assert tuples(found.select("stray_listings").distinct()) == [(1,)]
     assert sorted_tuples(found.select("platform_name", "forecast_year", "forecast_sales")) == [
         ("Ended", 2021, 0),
         ("Ended", 2022, 0),
@@ -210,6 +238,19 @@ def test_the_forecast_follows_each_platforms_trend_and_ignores_a_stray_year(spar
     ]
 
 
+def test_thin_recent_years_are_forecast_from(spark):
+    rows = [("Action", "Old", float(year), 1, 0, 0, 0) for year in range(2000, 2011)] * 100
+    rows += [("Action", "New", float(year), 1000, 0, 0, 0) for year in range(2011, 2021)] * 9
+
+    def found(**options):
+        predicted = forecast.forecast_sales(frame(spark, YEARLY_FACTS, rows), **options)
+        columns = ["platform_name", "forecast_year", "forecast_sales", "stray_listings"]
+        return sorted_tuples(predicted.where("region = 'North America'").select(columns))
+
+    assert found() == [("New", year, 9000, 0) for year in (2021, 2022, 2023)]
+    assert found(horizon=1, last_year=2010) == [("Old", 2011, 100, 90)]
+
+
 def test_the_forecast_beats_repeating_the_last_year(spark, sample_data):
     years = jobs.sales_forecast_backtest(spark, sample_data).collect()
     assert len(years) == 3
