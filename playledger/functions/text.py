@@ -1,13 +1,17 @@
 """Labels and comparison keys made from text."""
 
+import sys
 from collections.abc import Mapping, Sequence
+from functools import cache
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from playledger.functions import ColumnOrName, as_column
 
-_ROMAN_NUMERALS = "i ii iii iv v vi vii viii ix x xi xii xiii xiv xv xvi xvii xviii xix xx".split()
+_ROMAN_NUMERAL = "^m{0,3}(?:cm|cd|d?c{0,3})(?:xc|xl|l?x{0,3})(?:ix|iv|v?i{0,3})$"
+_ROMAN_VALUES = {"i": 1, "iv": 4, "v": 5, "ix": 9, "x": 10, "xl": 40, "l": 50, "xc": 90}
+_ROMAN_VALUES |= {"c": 100, "cd": 400, "d": 500, "cm": 900, "m": 1000}
 
 
 def classify(column: ColumnOrName, groups: Mapping[str, Sequence[str]], default: str) -> Column:
@@ -37,13 +41,16 @@ def match_key(title: ColumnOrName) -> Column:
 
 
 def title_words(title: ColumnOrName) -> Column:
-    """A title's words without case or accents, with Roman sequel numbers written as digits."""
+    """A title's words without case or accents, and with sequel numbers in ASCII digits.
+
+    That covers the digits of all scripts, and any Roman numeral but one that opens the title.
+    """
     plain = F.regexp_replace(F.lower(decomposed(title)), r"\p{InCombiningDiacriticalMarks}+", "")
-    numerals = F.lit(_ROMAN_NUMERALS)
+    plain = F.translate(plain, *_decimal_digits())
 
     def as_digits(word: Column, at: Column) -> Column:
-        number = F.array_position(numerals, word)
-        return F.when((at > 0) & (number > 0), number.cast("string")).otherwise(word)
+        is_numeral = (at > 0) & word.rlike(_ROMAN_NUMERAL)
+        return F.when(is_numeral, _roman_value(word).cast("string")).otherwise(word)
 
     return F.transform(F.regexp_extract_all(plain, F.lit(r"[\p{L}\p{M}\p{Nd}]+"), 0), as_digits)
 
@@ -51,3 +58,17 @@ def title_words(title: ColumnOrName) -> Column:
 def franchise_name(title: ColumnOrName) -> Column:
     """The series of a title: what precedes the subtitle, less one Arabic or Roman sequel number."""
     return F.regexp_replace(F.trim(F.substring_index(title, ":", 1)), r" (?:[0-9]+|[IVX]+)\z", "")
+
+
+def _roman_value(numeral: Column) -> Column:
+    values = F.map_from_arrays(F.lit(list(_ROMAN_VALUES)), F.lit(list(_ROMAN_VALUES.values())))
+    longest_first = "|".join(sorted(_ROMAN_VALUES, key=len, reverse=True))
+    signs = F.regexp_extract_all(numeral, F.lit(longest_first), 0)
+    return F.aggregate(signs, F.lit(0), lambda total, sign: total + values[sign])
+
+
+@cache
+def _decimal_digits() -> tuple[str, str]:
+    """The decimal digits of all scripts, and the ASCII digit for each."""
+    digits = "".join(filter(str.isdecimal, map(chr, range(sys.maxunicode))))
+    return digits, "".join(str(int(digit)) for digit in digits)

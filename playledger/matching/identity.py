@@ -2,10 +2,12 @@
 
 1. Spellings that differ only in case, accents, spacing, punctuation or numeral style share a key.
 2. A chart key that the catalog lacks takes over a catalog key that is one typing slip away, has the
-   same numbers and came out in the same year. The numbers keep sequels apart.
+   same numbers and came out in the same year. The numbers keep sequels apart. The keys left over
+   are joined with each other on the same terms.
 3. Catalog records with one key and one release day are one game. Other days mark remakes and
    namesakes.
-4. A key's chart years fall into runs. Each run belongs to the latest game released by its start.
+4. A key's chart years fall into runs. Each run belongs to the latest game released by its start,
+   or else is a game of its own.
 """
 
 from pyspark.sql import DataFrame, Window
@@ -14,6 +16,7 @@ from pyspark.sql import functions as F
 from playledger.functions.dates import epoch_to_date
 from playledger.functions.statistics import label_of_largest
 from playledger.functions.text import title_words
+from playledger.operators.components import connected_components
 from playledger.operators.edit_distance import nearest_text
 from playledger.operators.joins import lookup_join
 from playledger.operators.ranking import first_per_key
@@ -26,16 +29,21 @@ MIN_LENGTH_FOR_TYPOS = 6
 # A listing at most this many years after another of the same key is a port of the same game.
 PORT_YEARS = 2
 
+# A key that returns to the chart more than this many years after its game's release is a remake.
+REISSUE_YEARS = 10
+
 # In the vote on a game's name a listing outweighs a record, as the catalog has more typing errors.
 LISTING_VOTES = 2
 
+_NUMBERS = "trim(regexp_replace(key, '[^0-9]+', ' '))"
+
 
 def resolve_titles(chart: DataFrame, games: DataFrame) -> DataFrame:
     """Every catalog record, and every chart title in each of its years, with its game's identity.
 
-    `identity_id` comes from the game's best record, or from its key if only the chart knows it.
-    `match` says how the row's name relates to that record's: `exact`, `spelling`, `typo` or, with
-    no record, `none`. `canonical_name` is the game's most used spelling.
+    `identity_id` comes from the game's best record, or from its key and first year if only the
+    chart knows it. `match` says how the row's name relates to that record's: `exact`, `spelling`,
+    `typo` or, with no record, `none`. `canonical_name` is the game's most used spelling.
     """
     records, mentions = concurrently(
         chart.sparkSession,
@@ -53,7 +61,8 @@ def resolve_titles(chart: DataFrame, games: DataFrame) -> DataFrame:
         "false AS mistyped",
         "1L AS votes",
     )
-    from_chart = _identify(staged(_correct_typos(mentions, editions)), editions)
+    corrected = staged(_correct_typos(mentions, editions))
+    from_chart = _identify(_join_chart_typos(corrected, editions), editions)
     rows = staged(from_catalog.unionByName(from_chart, allowMissingColumns=True))
     names = (
         rows.groupBy("identity_id", "name")
@@ -74,8 +83,12 @@ def resolve_titles(chart: DataFrame, games: DataFrame) -> DataFrame:
 
 
 def _with_key(rows: DataFrame) -> DataFrame:
-    """Add the spelling-blind `key`. A name without any letter or digit is its own key."""
-    joined = rows.withColumn("key", F.array_join(title_words("name"), ""))
+    """Add the spelling-blind `key`, in which only neighbouring numbers stay apart.
+
+    A name without any letter or digit is its own key.
+    """
+    spaced = F.array_join(title_words("name"), " ")
+    joined = rows.withColumn("key", F.regexp_replace(spaced, "(?<![0-9]) | (?![0-9])", ""))
     return joined.withColumn("key", F.expr("if(key = '', name, key)"))
 
 
@@ -108,7 +121,7 @@ def _editions(records: DataFrame) -> DataFrame:
 
 def _correct_typos(mentions: DataFrame, editions: DataFrame) -> DataFrame:
     """Replace each mistyped key by the catalog's, and flag those rows as `mistyped`."""
-    numbers = "regexp_replace(key, '[^0-9]+', '') AS scope"
+    numbers = f"{_NUMBERS} AS scope"
     known = editions.select("key").distinct()
     unknown = staged(
         mentions.where(F.length("key") >= MIN_LENGTH_FOR_TYPOS)
@@ -135,6 +148,34 @@ def _correct_typos(mentions: DataFrame, editions: DataFrame) -> DataFrame:
     )
 
 
+def _join_chart_typos(mentions: DataFrame, editions: DataFrame) -> DataFrame:
+    """Let keys that the catalog lacks take over a chart key of their year that is one slip away.
+
+    Two keys are one slip apart if they share a pattern: the rest after one letter is replaced,
+    added or moved. Each links to its pattern's first key, so no pairs are formed. Keys of the
+    catalog come first and never change; they take part in the years for which it has no release.
+    """
+    years = editions.groupBy("key").agg(F.collect_set("release_year").alias("years"))
+    open_cases = staged(
+        mentions.where(F.length("key") >= MIN_LENGTH_FOR_TYPOS)
+        .select("key", "year")
+        .distinct()
+        .join(years, "key", "left")
+        .where("exists(years, released -> abs(year - released) <= 1) IS NOT TRUE")
+        .selectExpr("key", "years IS NULL AS unknown", f"xxhash64({_NUMBERS}, year) AS scope")
+    )
+    slips = """flatten(transform(sequence(0, length(key)), at -> array(
+        xxhash64(scope, at, left(key, at) || substr(key, at + 2)),
+        xxhash64(scope, at, key),
+        xxhash64(scope, substr(key, at + 1, 1), left(key, at) || substr(key, at + 2)))))"""
+    patterns = open_cases.selectExpr("struct(unknown, key) AS own", f"explode({slips}) AS pattern")
+    ends = patterns.groupBy("pattern").agg(F.min("own").alias("first"), F.max("own").alias("last"))
+    links = lookup_join(patterns.where("own.unknown"), ends.where("first <> last"), ["pattern"])
+    roots = connected_components(links, "own", "first").where("node.unknown")
+    joined = lookup_join(mentions, roots.selectExpr("node.key", "root.key AS root"), ["key"], "left")
+    return joined.withColumn("key", F.coalesce("root", "key"))
+
+
 def _identify(mentions: DataFrame, editions: DataFrame) -> DataFrame:
     """Give each chart mention its catalog game, or else an identity of the chart's own."""
     dated = mentions.withColumn("slot", F.expr("coalesce(year, 0)"))
@@ -143,7 +184,7 @@ def _identify(mentions: DataFrame, editions: DataFrame) -> DataFrame:
         "'chart' AS source",
         "name",
         "year",
-        "coalesce(game.identity_id, 'chart:' || md5(key)) AS identity_id",
+        "coalesce(game.identity_id, 'chart:' || md5(key || '@' || start)) AS identity_id",
         "game.record_name",
         "mistyped",
         f"listings * {LISTING_VOTES} AS votes",
@@ -153,25 +194,31 @@ def _identify(mentions: DataFrame, editions: DataFrame) -> DataFrame:
 def _choose_editions(slots: DataFrame, editions: DataFrame) -> DataFrame:
     """The catalog `game` for each key and chart year (`slot`, 0 if unknown); null if none fits.
 
-    Both sides are first reduced to one row per key and year, which bounds a key's rows however many
+    `start` is the first year of the slot's run; an unknown year goes with the key's first run. Both
+    sides are first reduced to one row per key and year, which bounds a key's rows however many
     namesakes it has.
     """
     years = Window.partitionBy("key").orderBy("slot")
     continues = F.col("slot") - F.lag("slot").over(years) <= PORT_YEARS
-    runs = slots.withColumn("opens", F.when(continues, None).otherwise(F.col("slot"))).withColumn(
-        "start", F.max("opens").over(years)
-    )
+    first_known = F.min(F.nullif("slot", F.lit(0))).over(Window.partitionBy("key"))
+    start = F.coalesce(F.nullif(F.max("opens").over(years), F.lit(0)), first_known, F.lit(0))
+    opened = slots.withColumn("opens", F.when(continues, None).otherwise(F.col("slot")))
+    runs = opened.withColumns({"start": start, "returns": start > first_known})
     game = F.struct("release_year", "identity_id", "record_name")
     options = (
         first_per_key(editions, ["key", "release_year"], ["preference"])
         .groupBy("key")
         .agg(F.collect_list(game).alias("games"), F.min_by(game, "preference").alias("best"))
     )
-    return runs.join(options, "key", "left").selectExpr(
+    latest = runs.join(options, "key", "left").selectExpr(
         "key",
         "slot",
+        "start",
+        "returns",
         """if(slot = 0, best, coalesce(
                array_max(filter(games, game -> game.release_year <= start)),
                array_max(filter(games, game -> coalesce(game.release_year = start + 1, true)))
            )) AS game""",
     )
+    is_remake = f"returns AND slot > 0 AND start - game.release_year > {REISSUE_YEARS}"
+    return latest.withColumn("game", F.expr(f"if({is_remake}, NULL, game)"))

@@ -1,6 +1,8 @@
 """Which spellings are one game, and which are not. The titles and their typos are made up."""
 
+import random
 from datetime import UTC, datetime
+from itertools import combinations
 
 import pytest
 
@@ -50,17 +52,26 @@ CHART = {
 }
 
 
-@pytest.fixture(scope="module")
-def resolved(spark):
+def resolve(spark, catalog, chart):
     games = [
         (record_id, name, year and int(datetime(year, 1, 1, tzinfo=UTC).timestamp()), rating)
-        for record_id, name, year, rating in CATALOG
+        for record_id, name, year, rating in catalog
     ]
-    chart = [listing(name=name, sales_year=year) for name, year in [*CHART, (None, 2000)]]
-    doubled = frame(spark, schemas.SALES, chart * 2), frame(spark, schemas.GAMES, games * 2)
+    listings = [listing(name=name, sales_year=year) for name, year in [*chart, (None, 2000)]]
+    doubled = frame(spark, schemas.SALES, listings * 2), frame(spark, schemas.GAMES, games * 2)
     return resolve_titles(*doubled).collect()
 
 
+def same_game_pairs(games):
+    """All pairs of mentions that a mapping gives the same game."""
+    return {frozenset(pair) for pair in combinations(games, 2) if games[pair[0]] == games[pair[1]]}
+
+
+@pytest.fixture(scope="module")
+def resolved(spark):
+    return resolve(spark, CATALOG, CHART)
+
+
 def test_chart_titles_find_their_game(resolved):
     def record_of(row):
         source, _, number = row.identity_id.partition(":")
@@ -95,3 +106,55 @@ def test_every_spelling_of_the_sample_gets_an_identity_with_one_name(spark, smal
     assert sorted({(row.name,) for row in rows}) == sorted_tuples(names)
     named = {(row.identity_id, row.canonical_name) for row in rows}
     assert len(named) == len(dict(named)) and all(map(all, named))
+
+
+def test_sequels_and_namesakes_stay_apart_while_slips_are_joined(spark):
+    records = [("Gridiron Bowl XXI", 2001), ("Dragon Saga ２", 2001), ("Star Quest 12", 2001)]
+    games = [
+        [records[0], ("Gridiron Bowl 21", 2001)],
+        [("Gridiron Bowl XXII", 2002)],
+        [("Gridiron Bowl XLIX", 2002), ("Gridiron Bowl 49", 2003)],
+        [records[1], ("Dragon Saga II", 2001)],
+        [("Dragon Saga ３", 2001), ("Dragon Saga ٣", 2001)],
+        [records[2]],
+        [("Star Quest I-II", 2001), ("Star Quest 1 & 2", 2001)],
+        [("Lone Comet", 1985), ("Lone Comet", 1986), ("Lone Comet", None)],
+        [("Lone Comet", 2020)],
+        [("Robot Man X", 1993)],
+        [("Robot Man 10", 2010)],
+        [("Quiet Meadow Farm", 2005), ("Quiet Meadow Fram", 2005), ("Quiet Medow Farm", 2005)],
+        [("Quiet Meadow Firm", 2015)],
+    ]
+    truth = {mention: number for number, mentions in enumerate(games) for mention in mentions}
+    catalog = [(number, *record, None) for number, record in enumerate(records)]
+    found = {(row.name, row.year): row.identity_id for row in resolve(spark, catalog, truth)}
+    assert same_game_pairs(found) == same_game_pairs(truth)
+
+
+def test_pairwise_precision_and_recall_on_generated_series(spark):
+    chance = random.Random(6)
+
+    def word():
+        return "".join(chance.choice("bdfghknprstz") + chance.choice("aeou") for _ in range(3))
+
+    def mistyped(title):
+        at = chance.randrange(5)
+        head, one, two, tail = title[:at], title[at], title[at + 1], title[at + 2 :]
+        return head + chance.choice([two, two + one, "y" + two, one + "y" + two]) + tail
+
+    truth, catalog = {}, []
+    for _ in range(40):
+        series, year = f"{word()} {word()}".title(), chance.randrange(1985, 2000)
+        entries = [("", "", year), (" 2", " II", year + 1), (" 22", " XXII", year + 1)]
+        for arabic, roman, released in [*entries, ("", "", year + 15)]:
+            title = series + arabic
+            spellings = [title, series.upper() + roman, mistyped(title)]
+            truth |= {(spelling, released): (title, released) for spelling in spellings}
+            truth[title, released + 1] = (title, released)
+            if chance.random() < 0.7:
+                catalog.append((len(catalog), title, released, None))
+    rows = resolve(spark, catalog, truth)
+    found = same_game_pairs({(row.name, row.year): row.identity_id for row in rows})
+    expected = same_game_pairs(truth)
+    assert len(found & expected) >= 0.97 * len(found)
+    assert len(found & expected) >= 0.97 * len(expected)
