@@ -163,7 +163,7 @@ class Words:
         places = pc.index_in(binary_array(self.spaced, self.starts), known)
         return places.fill_null(len(vocabulary)).to_numpy()
 
-    def phrases(self, first: np.ndarray, end: np.ndarray) -> list[bytes]:
+    def phrases(self, first: np.ndarray, end: np.ndarray) -> Iterator[bytes]:
         """For each pair of bounds, the words from `first` up to `end`, joined by spaces."""
         spaced, lows, highs = self.spaced, self.starts[first], self.starts[end] - 1
-        return [spaced[low:high] for low, high in zip(lows.tolist(), highs.tolist())]
+        return (spaced[low:high] for low, high in zip(lows.data, highs.data))

@@ -80,8 +80,8 @@ def fit_languages(docs: DataFrame, settings: GramFilters = GramFilters()) -> Lan
     Copies of a text count once.
     """
     labelled = docs.select(F.col("lang").cast("string"), "text").dropna()
-    ranked = labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang")
-    sizes = dict(ranked.take(settings.max_languages + 1))
+    texts = labelled.groupBy("lang").agg(F.approx_count_distinct("text").alias("texts"))
+    sizes = dict(texts.orderBy(F.desc("texts"), "lang").take(settings.max_languages + 1))
     if len(sizes) > settings.max_languages:
         raise ValueError(f"There are over {settings.max_languages} languages; raise max_languages")
     letters, size = _letter_table(), 1 << settings.cell_bits

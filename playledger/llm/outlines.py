@@ -52,6 +52,7 @@ _MARKUP = re.compile(
 _ATTRIBUTE = re.compile(r"""([^\s=]++)(?:\s*+=\s*+("[^"]*"|'[^']*'|\S*))?""")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _STATE_CLASS = re.compile(r"(?<![a-z])(?:has|with|no|tag|category)[-_]\S*")
+_LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 
 
@@ -87,7 +88,8 @@ class Outline:
         self._in_link = False
         self._muted: list[tuple[str, int]] = []
 
-        tokens = _MARKUP.split(html)
+        # Python refuses to parse thousands of digits, and eight already name no character.
+        tokens = _MARKUP.split(_LONG_REFERENCE.sub(r"&#\1", html))
         self._read_text(tokens[0])
         for closing, tag, attributes, text in zip(*(tokens[start::5] for start in range(2, 6))):
             if closing:
@@ -143,6 +145,8 @@ class Outline:
     def _element(self, tag: str, attributes: str) -> Node:
         """The element's node. Plain paragraphs, headings and items count as text of their parent."""
         parent = self._open[-1][1]
+        if tag == "main":
+            self._clear_wrappers(parent)
         names, furniture = _names(attributes, parent.in_article)
         if tag in _TEXT_BLOCKS and not names and not furniture:
             return parent
@@ -155,6 +159,12 @@ class Outline:
         node.in_article |= tag in ("article", "main")
         return node
 
+    def _clear_wrappers(self, node: Node) -> None:
+        """What holds the main element, such as a form around the whole page, is no furniture."""
+        while node.furniture:
+            node.furniture = False
+            node = self.nodes[node.parent]
+
     def _child(self, parent: Node, step: str) -> Node:
         path = xxhash.xxh3_64_intdigest(step.encode(), parent.path) >> 1
         if path not in self._by_path:

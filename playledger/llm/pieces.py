@@ -12,6 +12,7 @@ their own. Those are worked off side by side with array operations.
 import heapq
 import os
 from dataclasses import dataclass
+from functools import cached_property
 from itertools import pairwise
 
 import numpy as np
@@ -106,6 +107,14 @@ class Vocabulary:
             joinable,
         )
 
+    @cached_property
+    def merge_dict(self) -> dict[tuple[int, int], tuple[int, int]]:
+        """`merges` for single lookups: (left, right) gives the rank and id of the merged piece."""
+        used = self.merges.values != _NO_PIECE
+        pairs = (divmod(key, 1 << 32) for key in self.merges.keys[used].tolist())
+        merged = self.merges.values[used]
+        return dict(zip(pairs, zip(self.ranks[merged].tolist(), merged.tolist())))
+
 
 def encode(
     docs: DataFrame, vocabulary: Vocabulary, dropout: float = 0.1, seed: int = 0
@@ -186,10 +195,12 @@ def decode_ids(ids: pa.ListArray, vocabulary: Vocabulary) -> pa.Array:
     return pc.if_else(ids.is_valid(), texts, None)
 
 
-def skipped(salts: np.ndarray, pieces: np.ndarray, dropout: float) -> np.ndarray:
-    """Whether dropout skips each merge, given the hash of its key and position, and its piece."""
-    draws = (salts ^ pieces.astype(np.uint64)) * GOLDEN
-    return draws >> np.uint64(32) < round(dropout * 2**32)
+def skipped(salt: np.ndarray | int, piece: np.ndarray | int, dropout: float) -> np.ndarray | bool:
+    """Whether dropout skips a merge, given the hash of its key and position, and its piece.
+
+    Takes integers, or arrays of unsigned 64-bit ones.
+    """
+    return ((salt ^ piece) * int(GOLDEN) >> 32 & 0xFFFFFFFF) < round(dropout * 2**32)
 
 
 def _pair_keys(left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -242,20 +253,31 @@ class _Agenda:
 
     def _work_off_long(self, start: int, end: int) -> None:
         """Use a heap, where searching the stretch for every merge would take quadratic time."""
+        merges, ids = self.vocabulary.merge_dict, [*self.ids[start:end].tolist(), _NO_PIECE]
+        after, before = list(range(1, len(ids) + 1)), list(range(-1, len(ids) - 1))
+        salts, heap = self.salts[start:end].data, []
 
-        def candidates(positions: np.ndarray) -> list[tuple[int, int]]:
-            ranks = self.entries[positions] >> _PLACE_BITS
-            return [pair for pair in zip(ranks.tolist(), positions.tolist()) if pair[0] < _NO_RANK]
+        def propose(left: int) -> None:
+            merge = merges.get((ids[left], ids[after[left]])) if left >= 0 else None
+            if merge and not skipped(salts[left], merge[1], self.dropout):
+                heapq.heappush(heap, (merge[0], left, merge[1]))
 
-        heap = sorted(candidates(np.arange(start, end)))
+        for left in range(end - start):
+            propose(left)
         while heap:
-            rank, left = heapq.heappop(heap)
-            if self.entries[left] >> _PLACE_BITS == rank:
-                for candidate in candidates(self._merge(np.array([left]))):
-                    heapq.heappush(heap, candidate)
-
-    def _merge(self, left: np.ndarray) -> np.ndarray:
-        """Join symbols with their right neighbours, and return those that have new candidates."""
+            rank, left, piece = heapq.heappop(heap)
+            right = after[left]
+            if merges.get((ids[left], ids[right])) == (rank, piece):
+                ids[left], ids[right] = piece, _NO_PIECE
+                after[left], before[after[right]] = after[right], left
+                propose(before[left])
+                propose(left)
+        self.ids[start:end] = ids[:-1]
+        self.alive[start:end] = self.ids[start:end] != _NO_PIECE
+        self.entries[start:end] = _NO_RANK << _PLACE_BITS
+
+    def _merge(self, left: np.ndarray) -> None:
+        """Join symbols, one per stretch, with their right neighbours."""
         right = self.after[left]
         self.ids[left] = self.waiting_for[left]
         self.alive[right] = False
@@ -263,13 +285,11 @@ class _Agenda:
         self.after[left] = beyond = self.after[right]
         self.before[beyond] = left
         previous = self.before[left]
-        changed = np.concatenate([previous[previous != self.end], left[beyond != self.end]])
-        self._propose(changed)
-        return changed
+        self._propose(np.concatenate([previous[previous != self.end], left[beyond != self.end]]))
 
     def _propose(self, left: np.ndarray) -> None:
         """Put the merges of symbols with their right neighbours on the agenda, unless skipped."""
         pieces = self.vocabulary.merges.get(_pair_keys(self.ids[left], self.ids[self.after[left]]))
-        pieces[skipped(self.salts[left], pieces, self.dropout)] = _NO_PIECE
+        pieces[skipped(self.salts[left], pieces.astype(np.uint64), self.dropout)] = _NO_PIECE
         self.waiting_for[left] = pieces
         self.entries[left] = self.vocabulary.ranks[pieces] << _PLACE_BITS | self.places[left]

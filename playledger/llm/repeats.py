@@ -33,6 +33,9 @@ from playledger.runtime import release, short_lived_shuffles, staged
 
 _GRAM_BYTES = 8
 
+# Longer stretches are cut into overlapping regions, so that no sequence grows with its document.
+_REGION_WINDOWS = 1 << 14
+
 # A stretch is the first and last start of consecutive windows.
 Stretch = tuple[int, int]
 
@@ -124,7 +127,7 @@ def _anchors(texts: pa.Array, window: int, choices: int, named: int) -> tuple[Pi
     grams = np.ndarray(max(0, len(content) - _GRAM_BYTES + 1), "<u8", content, strides=1)
     owner, position, first, last = winnow(grams * GOLDEN, offsets, window, choices)
     ends = np.minimum(position + named, offsets[owner + 1])
-    pieces = (content[start:end] for start, end in zip(position.tolist(), ends.tolist()))
+    pieces = (content[start:end] for start, end in zip(position.data, ends.data))
     hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, pieces), np.uint64, len(position))
     base = offsets[owner]
     positive = np.maximum(hashes >> np.uint64(1), 1).view(np.int64)
@@ -135,23 +138,28 @@ def _candidate_regions(texts: DataFrame, length: int) -> DataFrame:
     """The `key`, `start`, `text` and its digest `region` of all stretches that might repeat.
 
     Half a window from its anchor on must occur twice for the window to. Hash collisions only let
-    more through.
+    more through. Periodic text has many equal anchors in a row, which are sent as one.
     """
 
     def cores(part: pa.RecordBatch) -> Columns:
         picks, hashes = _anchors(part["text"], length, length // 2, length - length // 2 + 1)
-        fields = {"core": hashes, "first": picks.first, "last": picks.last}
-        return {"cores": lists_by_owner(picks.owner, len(part), fields)}
+        heads = np.flatnonzero(np.diff(hashes, prepend=0) | np.diff(picks.owner, prepend=0))
+        times = np.diff(heads, append=len(hashes))
+        first, last = picks.first[heads], picks.last[heads + times - 1]
+        fields = {"core": hashes[heads], "times": times, "first": first, "last": last}
+        return {"cores": lists_by_owner(picks.owner[heads], len(part), fields)}
 
     def regions(rows: Iterator[tuple]) -> Iterator[tuple]:
         for key, text, firsts, lasts in rows:
             for first, last in _joined(zip(firsts, lasts), gap=1):
-                yield key, first, text[first : last + length]
+                for start in range(first, last + 1, _REGION_WINDOWS):
+                    yield key, start, text[start : min(start + _REGION_WINDOWS - 1, last) + length]
 
-    schema = "key binary, cores array<struct<core: bigint, first: int, last: int>>"
+    schema = "key binary, cores array<struct<core: bigint, times: int, first: int, last: int>>"
     stored = staged(map_slices(texts.select("key", "text"), cores, schema))
     every = stored.select("key", F.inline("cores"))
-    shared = staged(every.groupBy("core").count().where("count > 1").select("core"))
+    counted = every.groupBy("core").agg(F.sum("times").alias("times"))
+    shared = staged(counted.where("times > 1").select("core"))
     candidates = staged(_by_document(lookup_join(every, shared, ["core"], "left_semi")))
     release(stored, shared)
     marked = lookup_join(texts, candidates, ["key"])

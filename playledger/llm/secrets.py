@@ -24,6 +24,9 @@ _SHORTEST_ASSIGNED_VALUE = 12
 _ACCESS_KEY = "AKIA[A-Z0-9]{14,}"
 _HEX_RUN = "[0-9a-f]{16,}"
 
+# Long strings are handled in blocks of this many characters, so that no array grows per character.
+_BLOCK = 256
+
 PATTERN_KINDS = ("assign", "access", "hex")
 
 
@@ -184,12 +187,16 @@ def _is_random(
     chars: CharacterClass, narrower: Sequence[CharacterClass], allow_list: Sequence[str]
 ) -> Callable[[Column], Column]:
     """The test for one class. A run that a narrower class covers whole is left to that class."""
+    overlapping = f"(?=(.{{{chars.window},{chars.window + _BLOCK - 1}}})).{{1,{_BLOCK}}}"
+
+    def reaches_limit(block: Column) -> Column:
+        return peak_entropy(block, chars.alphabet, chars.window) >= chars.min_bits
 
     def test(run: Column) -> Column:
         open_case = F.lit(True)
         for pattern in (*allow_list, *(f"^{other.run_pattern}$" for other in narrower)):
             open_case &= ~run.rlike(pattern)
-        return open_case & (peak_entropy(run, chars.alphabet, chars.window) >= chars.min_bits)
+        return open_case & F.exists(F.regexp_extract_all(run, F.lit(overlapping), 1), reaches_limit)
 
     return test
 
@@ -226,17 +233,20 @@ def _locate(text: Column, pattern: str, accept: Callable[[Column], Column], orde
 
 
 def _replace(text: Column, spans: Column, marker: str) -> Column:
-    """Join what lies between the sorted spans with the marker."""
+    """Join what lies between the sorted spans with the marker.
+
+    Pieces are cut from blocks, as `substring` walks the text from its start on every call.
+    """
     reached = F.array_prepend(running(spans["end"], F.greatest), 0)
     next_starts = F.array_append(spans["start"], F.length(text))
 
-    def between(chars: Column) -> Column:
-        return F.zip_with(
-            reached,
-            next_starts,
-            lambda low, high: F.when(
-                high >= low, F.array_join(F.slice(chars, low + 1, high - low), "")
-            ),
-        )
+    def between(blocks: Column) -> Column:
+        def piece(low: Column, high: Column) -> Column:
+            first, last = ((place / _BLOCK).cast("int") for place in (low, high))
+            around = F.array_join(F.slice(blocks, first + 1, last - first + 1), "")
+            return F.when(high >= low, F.substring(around, low % _BLOCK + 1, high - low))
+
+        return F.zip_with(reached, next_starts, piece)
 
-    return F.array_join(with_value(F.split(text, ""), between), marker)
+    in_blocks = F.regexp_extract_all(text, F.lit(f"(?s).{{1,{_BLOCK}}}"), 0)
+    return F.array_join(with_value(in_blocks, between), marker)

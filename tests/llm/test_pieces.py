@@ -49,7 +49,7 @@ def merge_by_merge(text, model, dropout, key=7):
             (-model.get_score(piece), index)
             for index, ((at, left), (_, right)) in enumerate(zip(symbols, symbols[1:]))
             if (piece := model.piece_to_id(left + right))
-            and not pieces.skipped(salts[[at]], np.array([piece]), dropout)[0]
+            and not pieces.skipped(int(salts[at]), piece, dropout)
         ]
         if not agenda:
             return [model.piece_to_id(symbol) for _, symbol in symbols]
@@ -78,11 +78,11 @@ def test_any_text_comes_back_whole(vocabulary, texts, dropout):
 
 def test_the_share_of_skipped_merges_is_the_rate():
     salts = mix(np.arange(100_000, dtype=np.uint64))
-    assert pieces.skipped(salts, np.full(len(salts), 300), 0.1).mean() == pytest.approx(0.1, 0.05)
+    assert pieces.skipped(salts, 300, 0.1).mean() == pytest.approx(0.1, 0.05)
 
 
 def test_odd_rows_come_back_whole(spark, vocabulary):
-    ids, texts = with_odd_rows([*HARD_TEXTS, prose(3, 100_000), "ab" * 40_000])
+    ids, texts = with_odd_rows([*HARD_TEXTS, prose(3, 100_000), "ab" * 200_000])
     found = pieces.encode(with_clashing_columns(documents(spark, texts, ids)), vocabulary)
     assert found.where("NOT round_trip").isEmpty()
     assert_rows(pieces.decode(found, vocabulary), list(zip(ids, texts)))

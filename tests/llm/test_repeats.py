@@ -58,6 +58,8 @@ def test_edges_overlaps_and_odd_rows(spark):
         passage[900:1300],
         "z" * 400,
         "y" * 401,
+        f"start {'w' * 1_000_000} end",
+        f"<{prose(10, 6000)}> and ({prose(10, 6000)[9:]})",
         f"é{prose(5, 80)}ä and è{prose(5, 80)}ö",
         f"{prose(6, 20_000)} {prose(7, 90)} {prose(8, 20_000)} {prose(7, 90)}",
     ]

@@ -66,6 +66,8 @@ def test_the_tree_removes_a_template_that_markup_does_not_declare(wide_spark, tr
             ["T", "a", "b"],
         ),
         ('<div><a href="/">Home</a> <a href="/x">More</a></div><p>See <a href="/">it</a>', ["See it"]),
+        ('<form>search<div class="sidebar-layout"><main>a</main><aside>s</aside></div>', ["a"]),
+        pytest.param(f"&#{'0' * 5000}65; &#{'9' * 5000};", ["A \ufffd"], id="long references"),
         ("<table><tr><td>a<td>b<tr><td>c</table>d<script>never closed", ["a", "b", "c", "d"]),
     ],
 )
