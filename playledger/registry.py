@@ -28,6 +28,8 @@ def expected_sql(job: Job, inputs: str | None = None) -> str | None:
     It lies beside the job, in `sql/<job>.sql`. Tests compare the two; no job runs it.
     """
     package = job.__module__.rpartition(".")[0]
+    if not package:
+        return None
     source = resources.files(package).joinpath("sql", f"{job.__name__}.sql")
     return with_shared_sql(source.read_text("utf-8"), inputs) if source.is_file() else None
 
