@@ -7,6 +7,7 @@ class Files:
     """The Hadoop file system that holds `location`, with the session's settings and credentials."""
 
     def __init__(self, spark: SparkSession, location: str):
+        self._jvm = spark._jvm
         self._path = spark._jvm.org.apache.hadoop.fs.Path
         self._system = self._path(location).getFileSystem(spark._jsc.hadoopConfiguration())
 
@@ -20,8 +21,15 @@ class Files:
 
     def names(self, folder: str) -> list[str]:
         """The names in a folder; none if it doesn't exist."""
-        entries = self._system.listStatus(self._path(folder)) if self.exists(folder) else []
-        return [entry.getPath().getName() for entry in entries]
+        if not self.exists(folder):
+            return []
+        apache = self._jvm.org.apache
+        paths = apache.hadoop.fs.FileUtil.stat2Paths(self._system.listStatus(self._path(folder)))
+        if not paths:
+            return []
+        # All cross from the JVM as one string, "{a,b}", where each would take calls of its own.
+        listing = apache.commons.lang3.ArrayUtils.toString(paths)
+        return f",{listing[1:-1]}".split(f",{paths[0].getParent().toString().rstrip('/')}/")[1:]
 
     def size(self, folder: str) -> int:
         """The bytes of all files under a folder."""

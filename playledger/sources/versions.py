@@ -10,7 +10,7 @@ together. Nothing is ever deleted or renamed. A table takes one writer at a time
 
 import re
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 
@@ -37,11 +37,18 @@ class VersionedFolders:
         self._files = Files(spark, root)
         self.root = self._files.absolute(root)
 
-    def history(self, table: str) -> Iterator[Version]:
-        """A table's committed versions, newest first."""
+    def history(
+        self, table: str, reach: Callable[[Version], int] = lambda version: version.number
+    ) -> Iterator[Version]:
+        """A table's committed versions, newest first.
+
+        A version stands for all back to the number that `reach` gives; those are never looked at.
+        """
+        replaced_from = float("inf")
         for version, token in self._writes(table):
-            if self._files.exists(self._marker(token)):
+            if version.number < replaced_from and self._files.exists(self._marker(token)):
                 yield version
+                replaced_from = reach(version)
 
     def latest(self, table: str) -> Version | None:
         """A table's newest committed version, if it has one."""

@@ -1,7 +1,7 @@
 """Streams of listings and their corrections."""
 
 from collections.abc import Sequence
-from functools import partial
+from functools import cache, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,8 +11,9 @@ from playledger.changes.revisions import STILL_LISTED, winning_revisions
 from playledger.functions.dates import epoch_to_date
 from playledger.functions.numbers import millions_to_units
 from playledger.operators.joins import lookup_join
+from playledger.operators.shards import in_shards_of, sorted_by_shard
 from playledger.plans import catalog, gold, silver
-from playledger.runtime import cached
+from playledger.runtime import cached, staged
 from playledger.sources import csv_files, schemas
 from playledger.streaming.runner import StreamJob
 from playledger.streaming.sinks import AppendTable, UpsertTable
@@ -44,8 +45,8 @@ def set_aside_lines(spark: SparkSession, folder: str) -> DataFrame:
 def sales_by_genre(chart: DataFrame, games: DataFrame, folder: str) -> StreamJob:
     """Keep each genre's count of facts and total units current as listings arrive.
 
-    Each batch is reduced to its titles, and those pick their names out of the catalog. A small
-    batch is broadcast for that, so the catalog is scanned but not shuffled.
+    Each batch is reduced to its titles, and those are looked up in an index of the catalog's names,
+    which is built once per start.
     """
     measures = ["fact_count", "total_sales"]
     listings = gold.listings(silver.clean_sales(chart)).selectExpr(
@@ -54,10 +55,12 @@ def sales_by_genre(chart: DataFrame, games: DataFrame, folder: str) -> StreamJob
     add_up = partial(_sums, keys=["genre_name"], measures=measures)
     schema = add_up(listings).schema
     totals = UpsertTable(chart.sparkSession, folder, "genre_totals", schema, ["genre_name"])
+    index = cache(lambda: staged(sorted_by_shard(games.select("name").distinct(), ["name"])))
 
     def store(batch: DataFrame, batch_id: int) -> None:
         with cached(_sums(batch, ["name", "genre_name"], measures), measured=True) as titles:
-            known = lookup_join(games.select("name"), titles.select("name"), ["name"], "left_semi")
+            names = in_shards_of(index(), titles, ["name"])
+            known = lookup_join(names, titles.select("name"), ["name"], "left_semi")
             totals.merge(add_up(catalog.match_by_name(titles, known)), batch_id, add_up)
 
     return StreamJob(listings, store, totals.read, folder)

@@ -4,9 +4,10 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import IntegerType, LongType, StructField, StructType
 
 from playledger.operators.ranking import last_per_key
+from playledger.operators.shards import SHARD, in_shards_of, sorted_by_shard, with_shard
 from playledger.runtime import cached, consume
 from playledger.sources.versions import Version, VersionedFolders
 
@@ -16,8 +17,8 @@ _BATCH = "_batch_id"
 class AppendTable:
     """A table that grows by one folder per micro-batch.
 
-    Every `compact_every` batches, the folders are folded into one if the newer ones together have
-    outgrown the oldest. That keeps the cost of compaction constant per written row.
+    Once there are more than `compact_every`, the newest are folded into one, back to the first that
+    is larger than all after it. Reads so open few folders, and a large one is rarely rewritten.
     """
 
     def __init__(
@@ -41,47 +42,54 @@ class AppendTable:
         else:
             # A stateful stream saves its state only when its batch is read to the end.
             consume(rows)
-        if self._needs_compaction():
-            self.compact()
+        live = self._live_versions()
+        if len(live) > self.compact_every:
+            self._fold(self._newest_alike(live))
 
     def compact(self) -> None:
         """Rewrite the current rows as one folder. Call it only between batches."""
-        latest = self._folders.latest(self.name)
-        if latest is not None:
-            self._commit(self.read(), "compacted", _batch_of(latest))
+        if live := self._live_versions():
+            self._fold(live)
 
     def obsolete_folders(self) -> list[str]:
         """The folders that compaction has replaced, which no new reader will open."""
         live = self._live_versions()
-        return self._folders.folders_before(self.name, live[-1]) if live else []
+        earlier = self._folders.folders_before(self.name, live[0]) if live else []
+        return sorted({*earlier} - {version.path for version in live})
+
+    def _newest_alike(self, live: list[Version]) -> list[Version]:
+        total = 0
+        for count, size in enumerate(map(self._folders.size, live)):
+            if count >= 2 and size > total:
+                return live[:count]
+            total += size
+        return live
 
-    def _needs_compaction(self) -> bool:
-        *changes, oldest = self._live_versions()
-        due = len(changes) > 0 and len(changes) % self.compact_every == 0
-        return due and sum(map(self._folders.size, changes)) >= self._folders.size(oldest)
+    def _fold(self, versions: list[Version]) -> None:
+        rows = self._folded(self._scan(versions))
+        self._commit(rows, f"folded.{_reach_of(versions[-1])}", _batch_of(versions[0]))
+
+    def _folded(self, stored: DataFrame) -> DataFrame:
+        return stored.hint("rebalance")
 
     def _commit(self, rows: DataFrame, kind: str, batch_id: int) -> None:
         with self._folders.transaction(f"{kind}.{batch_id}") as transaction:
             transaction.write(self.name, rows.withColumn(_BATCH, F.lit(batch_id).cast("bigint")))
 
     def _live_versions(self) -> list[Version]:
-        """The newest versions, back to and including the last compacted one."""
-        live = []
-        for version in self._folders.history(self.name):
-            live.append(version)
-            if version.label.startswith("compacted"):
-                break
-        return live
+        """The versions that no later one has folded in, newest first."""
+        return list(self._folders.history(self.name, _reach_of))
 
-    def _scan(self) -> DataFrame:
-        paths = [version.path for version in self._live_versions()]
+    def _scan(self, versions: list[Version] | None = None) -> DataFrame:
+        paths = [version.path for version in versions or self._live_versions()]
         return self.spark.read.schema(self._schema).parquet(*paths)
 
 
 class UpsertTable(AppendTable):
     """A table with one row per key, where a batch's rows replace earlier ones with their keys.
 
-    A batch must hold each key once. Readers and compaction resolve the replacements.
+    A batch must hold each key once. Readers and compaction resolve the replacements. Folders are
+    sorted by a hash of the key, so a lookup reads only the parts that can hold its keys.
     """
 
     def __init__(
@@ -93,16 +101,22 @@ class UpsertTable(AppendTable):
         keys: Sequence[str],
         compact_every: int = 16,
     ):
-        super().__init__(spark, root, name, schema, compact_every)
+        sharded = StructType([*schema, StructField(SHARD, IntegerType())])
+        super().__init__(spark, root, name, sharded, compact_every)
         self.keys = list(keys)
 
+    def write(self, rows: DataFrame, batch_id: int) -> None:
+        """Store a batch as `AppendTable` does, sorted for lookups."""
+        super().write(with_shard(rows, self.keys).sortWithinPartitions(SHARD), batch_id)
+
     def read(self) -> DataFrame:
         """The current row of every key."""
         return self._current(self._scan())
 
     def lookup(self, rows: DataFrame) -> DataFrame:
         """The current rows with the keys of `rows`, which must have few rows per key."""
-        return self._current(self._scan().join(rows.select(*self.keys), self.keys, "left_semi"))
+        stored = in_shards_of(self._scan(), rows, self.keys)
+        return self._current(stored.join(rows.select(*self.keys), self.keys, "left_semi"))
 
     def merge(
         self, rows: DataFrame, batch_id: int, combine: Callable[[DataFrame], DataFrame]
@@ -112,8 +126,17 @@ class UpsertTable(AppendTable):
             self.write(combine(rows.unionByName(self.lookup(rows))), batch_id)
 
     def _current(self, versions: DataFrame) -> DataFrame:
-        return last_per_key(versions, self.keys, [_BATCH]).drop(_BATCH)
+        return last_per_key(versions, self.keys, [_BATCH]).drop(_BATCH, SHARD)
+
+    def _folded(self, stored: DataFrame) -> DataFrame:
+        return sorted_by_shard(self._current(stored), self.keys)
 
 
 def _batch_of(version: Version) -> int:
     return int(version.label.rpartition(".")[2])
+
+
+def _reach_of(version: Version) -> int:
+    """The number of the oldest version whose rows it holds. One labelled `compacted` holds all."""
+    kind, *numbers = version.label.split(".")
+    return {"batch": version.number, "folded": int(numbers[0]), "compacted": 0}[kind]

@@ -15,6 +15,7 @@ from playledger.functions.dates import epoch_to_date, utc_day
 from playledger.functions.numbers import is_finite
 from playledger.plans import catalog, facts, silver
 from playledger.sources import api_pages
+from playledger.sources.files import Files
 from playledger.sources.raw import RawTables
 from playledger.sources.schemas import CSV_HEADER
 from playledger.streaming import sales
@@ -204,3 +205,38 @@ def test_compaction_keeps_the_rows_and_shortens_the_read(spark, tmp_path):
     table.write(batch((0, -1)), 2)
     table.write(batch((1, None)), 3)
     assert sorted_tuples(table.read()) == [(0, 2), (1, None), (2, 9), (3, 9)]
+
+
+def rows_scanned(rows):
+    """Run a DataFrame without adaptive execution, and count what its Parquet scans read."""
+    rows.collect()
+    leaves = rows._jdf.queryExecution().executedPlan().collectLeaves()
+    scans = [leaves.apply(at) for at in range(leaves.size())]
+    counts = [s.metrics().apply("numOutputRows") for s in scans if "parquet" in s.nodeName()]
+    return sum(count.value() for count in counts)
+
+
+def test_small_batches_after_a_backfill_stay_cheap(spark, tmp_path, monkeypatch):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    session.conf.set("spark.sql.shuffle.partitions", "1")
+    backfill = session.range(500_000, numPartitions=1).selectExpr("id AS key", "0L AS value")
+    table = UpsertTable(session, str(tmp_path), "values", backfill.schema, ["key"])
+    table.write(backfill, 0)
+    base = set(table.read().inputFiles())
+
+    def batch(number):
+        return session.range(number, number + 1, numPartitions=1).selectExpr("id AS key", "id AS value")
+
+    for batch_id in range(1, 200):
+        table.write(batch(batch_id), batch_id)
+    checked, exists = [], Files.exists
+    monkeypatch.setattr(Files, "exists", lambda *call: checked.append(call) or exists(*call))
+    table.write(batch(200), 200)
+    assert len(checked) < 30
+
+    files = set(table.read().inputFiles())
+    assert base < files and len(set(map(os.path.dirname, files))) <= table.compact_every
+    assert table.read().selectExpr("count(*)", "sum(value)").first() == (500_000, sum(range(201)))
+    assert sorted_tuples(table.lookup(batch(7))) == [(7, 7)]
+    assert 0 < rows_scanned(table.lookup(batch(7))) < 50_000
