@@ -6,7 +6,7 @@ hashed into a block, and only the probes and targets of one block are compared.
 
 Titles share long phrases, so some blocks are crowded. Their members differ only in the pieces left
 open, and those are cut into quarters again, until a block is small or only two characters are open.
-No block ever yields more than a fixed number of pairs per member.
+So no join key yields more than a fixed number of pairs, or one per probe.
 
 A member's open pieces are `one` and `other`, which may hold one edit each. If `other` is null,
 `one` may hold both. `one_width` and `other_width` are their lengths in the block's targets.
@@ -25,17 +25,17 @@ _PARTS = 4
 _IDENTITY = ("scope", "text", "label", "is_probe")
 
 
-def nearest_text(probes: DataFrame, targets: DataFrame, crowd: int = 128) -> DataFrame:
+def nearest_text(probes: DataFrame, targets: DataFrame, max_pairs: int = 20_000) -> DataFrame:
     """For each probe, the target of its `scope` with the least edit distance, if that is 2 or less.
 
     Probes have the columns `scope` and `text`, and are distinct. Targets have a `label` as well,
-    and ties go to the lowest. The result has `scope`, `text`, `label` and `distance`. A block with
-    more than `crowd` probes is split further, which affects only speed.
+    and ties go to the lowest. The result has `scope`, `text`, `label` and `distance`. A block that
+    would give more than `max_pairs` pairs is split further, which affects only speed.
     """
     members = _place_two_edits(_whole_texts(probes, targets))
     pairs = []
     while True:
-        crowded = staged(_crowded_blocks(members, crowd))
+        crowded = staged(_crowded_blocks(members, max_pairs))
         steps = {row.step for row in crowded.select("step").distinct().collect()}
         if not steps:
             pairs.append(_pairs(members))
@@ -65,8 +65,8 @@ def _whole_texts(probes: DataFrame, targets: DataFrame) -> DataFrame:
     return spread(staged(both), "text").selectExpr("*", "xxhash64(scope) AS block", "text AS one")
 
 
-def _crowded_blocks(members: DataFrame, crowd: int) -> DataFrame:
-    """The blocks with too many probes, each with the `step` that comes next.
+def _crowded_blocks(members: DataFrame, max_pairs: int) -> DataFrame:
+    """The blocks with too many pairs, each with the `step` that comes next.
 
     Of two open pieces, the more varied is cut, since cutting a shared phrase separates nothing.
     The signs of varied pieces' hashes cancel out, while those of a shared phrase add up.
@@ -76,13 +76,12 @@ def _crowded_blocks(members: DataFrame, crowd: int) -> DataFrame:
                    WHEN other_width > 1 THEN 'other'
                    ELSE 'finish' END"""
     return (
-        members.where("is_probe")
-        .groupBy("block", "one_width", "other_width")
+        members.groupBy("block", "one_width", "other_width")
         .agg(
-            F.count("*").alias("probes"),
+            F.expr("count_if(is_probe) * double(count_if(NOT is_probe)) AS pairs"),
             F.expr("abs(sum(sign(hash(one)))) < abs(sum(sign(hash(other)))) AS one_varies_more"),
         )
-        .where(F.col("probes") > crowd)
+        .where(F.col("pairs") > max_pairs)
         .selectExpr("block", f"{step} AS step")
     )
 

@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 from playledger.functions import quoted
 from playledger.operators.windows import SplitWindow, last_before
 
+# The 64-bit words of a Bloom filter. It has a row per word in use, so it never exceeds this many.
+_FILTER_WORDS = 1 << 22
+
 
 def lookup_join(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
@@ -33,6 +36,21 @@ def having_match(rows: DataFrame, others: DataFrame, *keys: str) -> DataFrame:
     return lookup_join(rows, others.select(*keys).distinct(), keys, "left_semi")
 
 
+def probably_matching(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:
+    """The rows whose key occurs in `others`, and a few more, without shuffling `rows`.
+
+    It goes before an aggregate or sort that an exact join follows. The keys are broadcast as a
+    Bloom filter of bounded size, which lets more rows through the more keys there are.
+    """
+    hashed = f"xxhash64({quoted(key)})"
+    word = F.expr(f"{hashed} & {_FILTER_WORDS - 1}")
+    bits = F.expr(" | ".join(f"shiftleft(1L, int(({hashed} >> {at}) & 63))" for at in (40, 46, 52)))
+    keys = others.select(F.col(key).cast(rows.schema[key].dataType).alias(key))
+    bloom = keys.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    held = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bits) == bits)
+    return rows.join(F.broadcast(bloom), held, "left_semi")
+
+
 def matching_groups(groups: DataFrame, others: DataFrame, key: str) -> DataFrame:
     """As `having_match`, for rows already aggregated to a few per key; it reuses their shuffle.
 

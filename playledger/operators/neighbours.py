@@ -1,8 +1,9 @@
 """Exact nearest neighbours in a few dimensions, by joins down a tree of bounding boxes.
 
 Equal points are merged into sites, and the sites are numbered along a Z-order curve. A site's
-neighbours on the curve give a radius that is sure to hold enough others. Runs of consecutive sites
-form the nodes of a balanced tree, and each site descends only into boxes that its radius reaches.
+neighbours on that curve, and on a shifted one that jumps elsewhere, give a radius that is sure to
+hold enough others. Runs of consecutive sites form the nodes of a balanced tree, and each site
+descends only into boxes that its radius reaches.
 """
 
 from collections.abc import Sequence
@@ -15,7 +16,8 @@ from playledger.operators.ranking import top_per_key
 from playledger.operators.windows import number_rows
 from playledger.runtime import spread, staged
 
-_FAN_OUT = 64
+_FAN_OUT = 16
+_LEAF_SITES = 4
 _CURVE_CHUNK = 1024
 
 
@@ -43,18 +45,23 @@ def nearest_neighbours(
         F.max(F.array_max(F.array(*axes))),
         F.count_distinct(group),
     ).first()
-    curve = _z_order(axes, low or 0.0, high or 0.0)
+    curve, shifted = (_z_order(axes, low or 0.0, high or 0.0, shift) for shift in (0.0, 1 / 3))
     numbered, total = number_rows(
         sites.agg(F.collect_list(label).alias("labels")).withColumns(curve),
         [group, *curve, *axes],
         "number",
     )
+    reordered, _ = number_rows(
+        numbered.select("number", *site).withColumns(shifted), [group, *shifted, *axes], "place"
+    )
+    orders = [numbered.withColumn("place", F.col("number")), reordered]
 
-    reached = _with_radius(numbered, group, axes, wanted).withColumn("node", F.expr("0L"))
+    reached = _with_radius(orders, group, axes, wanted).withColumn("node", F.expr("0L"))
     for span in _node_spans(total):
         nodes = _nodes(numbered, group, axes, span)
         few_boxes = span > 1 and total // span + groups <= broadcast_nodes
-        reached = _descend(reached, F.broadcast(nodes) if few_boxes else nodes, group, axes)
+        reached = _children(reached, F.broadcast(nodes) if few_boxes else nodes, group, axes)
+        reached = reached.where(_within_radius(axes, span))
 
     found = (
         reached.withColumn("squared", F.expr(_squared("low_", axes)))
@@ -76,23 +83,30 @@ def nearest_neighbours(
     )
 
 
-def _descend(reached: DataFrame, nodes: DataFrame, group: str, axes: Sequence[str]) -> DataFrame:
-    """From the nodes that each site has reached to their children within its radius on each axis.
+def _children(reached: DataFrame, nodes: DataFrame, group: str, axes: Sequence[str]) -> DataFrame:
+    """From the nodes that each site has reached to their children."""
+    sites = reached.selectExpr("number", group, *axes, "radius", "node AS parent")
+    return sites.join(nodes, ["parent", group])
+
+
+def _within_radius(axes: Sequence[str], span: int) -> str:
+    """SQL for whether a box is within reach: a leaf by its true distance, others on each axis.
 
-    Spark fuses broadcast levels into one method, which true distances would make too long to JIT.
+    Spark fuses broadcast levels into one method, which more true distances make too long to JIT.
     """
-    near = " AND ".join(f"low_{x} - {x} <= radius AND {x} - high_{x} <= radius" for x in axes)
-    return (
-        reached.selectExpr("number", group, *axes, "radius", "node AS parent")
-        .join(nodes, ["parent", group])
-        .where(near)
-    )
+    if span != _LEAF_SITES:
+        return " AND ".join(f"low_{x} - {x} <= radius AND {x} - high_{x} <= radius" for x in axes)
+    gaps = [f"greatest(low_{x} - {x}, {x} - high_{x}, 0D)" for x in axes]
+    return f"sqrt({' + '.join(f'{gap} * {gap}' for gap in gaps)}) <= radius"
 
 
-def _z_order(axes: Sequence[str], low: float, high: float) -> dict[str, Column]:
-    """The position on the curve as a coarse and a fine number, each interleaving the axes' bits."""
-    cells = 2 ** min(60 // len(axes), 26)
-    scale = (cells * cells - 1) / (high - low or 1.0)
+def _z_order(axes: Sequence[str], low: float, high: float, shift: float) -> dict[str, Column]:
+    """The position on the curve as a coarse and a fine number, each interleaving the axes' bits.
+
+    The curve covers twice the points' extent, and begins `shift` times that extent before them.
+    """
+    cells, extent = 2 ** min(60 // len(axes), 26), high - low or 1.0
+    low, scale = low - shift * extent, cells * cells / (2 * extent)
 
     def interleaved(operator: str) -> Column:
         # Reading binary digits in base 2^d leaves room for the other d - 1 axes between them.
@@ -108,23 +122,29 @@ def _squared(prefix: str, axes: Sequence[str]) -> str:
     return " + ".join(f"({prefix}{x} - {x}) * ({prefix}{x} - {x})" for x in axes)
 
 
-def _with_radius(sites: DataFrame, group: str, axes: Sequence[str], wanted: int) -> DataFrame:
-    """Add a `radius` that holds `wanted` sites, judging by those nearby on the curve."""
+def _with_radius(orders: list[DataFrame], group: str, axes: Sequence[str], wanted: int) -> DataFrame:
+    """Each site with a `radius` that holds `wanted` sites, judging by those near it in two orders."""
     reach = 2 * wanted
-    chunk = Window.partitionBy("chunk", group).orderBy("number").rowsBetween(-reach, reach)
-    distances = f"transform(nearby, other -> {_squared('other.', axes)})"
-    radius = f"coalesce(sqrt(get(sort_array({distances}), {wanted - 1})), double('inf'))"
-    chunks = sites.selectExpr(group, *axes, "number", f"number div {_CURVE_CHUNK} AS chunk")
-    return (
-        spread(chunks, "chunk", group)
-        .withColumn("nearby", F.collect_list(F.struct(*axes)).over(chunk))
-        .withColumn("radius", F.expr(radius))
-    )
+    chunk = Window.partitionBy("chunk", group).orderBy("place").rowsBetween(-reach, reach)
+    measured = f"transform(nearby, other -> ({_squared('other.', axes)} AS squared, other.number))"
+
+    def closest(sites: DataFrame, name: str) -> DataFrame:
+        chunks = sites.selectExpr(group, *axes, "number", "place", f"place div {_CURVE_CHUNK} AS chunk")
+        return (
+            spread(chunks, "chunk", group)
+            .withColumn("nearby", F.collect_list(F.struct("number", *axes)).over(chunk))
+            .selectExpr("number", group, *axes, f"slice(sort_array({measured}), 1, {wanted}) AS {name}")
+        )
+
+    both = closest(orders[0], "one").join(closest(orders[1], "two").select("number", "two"), "number")
+    farthest = f"get(sort_array(array_union(one, two)), {wanted - 1}).squared"
+    radii = both.selectExpr("number", group, *axes, f"coalesce(sqrt({farthest}), double('inf')) AS radius")
+    return spread(staged(radii), "number")
 
 
 def _node_spans(total: int) -> list[int]:
     """How many sites a node covers on each level, from just below the root down to single sites."""
-    spans = [1]
+    spans = [_LEAF_SITES, 1]
     while spans[0] * _FAN_OUT < total:
         spans.insert(0, spans[0] * _FAN_OUT)
     return spans
@@ -140,4 +160,4 @@ def _nodes(sites: DataFrame, group: str, axes: Sequence[str], span: int) -> Data
             *[F.min(x).alias(f"low_{x}") for x in axes],
             *[F.max(x).alias(f"high_{x}") for x in axes],
         )
-    return nodes.withColumn("parent", F.expr(f"node div {_FAN_OUT}"))
+    return nodes.withColumn("parent", F.expr(f"node div {_LEAF_SITES if span == 1 else _FAN_OUT}"))

@@ -6,9 +6,10 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from playledger.operators import edit_distance as blocks
 from playledger.operators.components import connected_components
 from playledger.operators.edit_distance import nearest_text
-from playledger.operators.joins import as_of_join, having_match, lookup_join
+from playledger.operators.joins import as_of_join, having_match, lookup_join, probably_matching
 from playledger.operators.neighbours import nearest_neighbours
 from tests.support import final_plan, frame, sorted_tuples, tuples
 
@@ -35,6 +36,13 @@ def test_matching_neither_multiplies_rows_nor_matches_null(spark):
     assert tuples(having_match(rows, others, "key")) == [("a",), ("a",)]
 
 
+def test_the_bloom_filter_keeps_every_match_and_few_others(spark):
+    wanted = spark.range(0, 300_000, 3).selectExpr("int(id) AS id")
+    kept = probably_matching(spark.range(300_000), wanted, "id")
+    matches, others = kept.selectExpr("count_if(id % 3 = 0)", "count_if(id % 3 <> 0)").first()
+    assert matches == 100_000 and others < 100
+
+
 def test_as_of_join_finds_the_latest_entry(wide_spark):
     chance = random.Random(2)
 
@@ -84,8 +92,8 @@ def edit_distance(one, other):
     return above[-1]
 
 
-@pytest.mark.parametrize("crowd", [0, 2, 1000])
-def test_nearest_text_is_exact_however_far_blocks_are_split(spark, crowd):
+@pytest.mark.parametrize("max_pairs", [0, 4, 10**6])
+def test_nearest_text_is_exact_however_far_blocks_are_split(spark, max_pairs):
     chance = random.Random(4)
     letters = "abc \N{VIDEO GAME}é"
 
@@ -113,11 +121,28 @@ def test_nearest_text_is_exact_however_far_blocks_are_split(spark, crowd):
     found = nearest_text(
         frame(spark, "scope string, text string", probes),
         frame(spark, "scope string, text string, label string", targets),
-        crowd,
+        max_pairs,
     )
     assert sorted_tuples(found) == sorted(expected)
 
 
+def test_a_block_of_few_probes_and_many_targets_is_split(spark, monkeypatch):
+    pair_counts, meet = [], blocks._meet
+
+    def counting(probes, targets):
+        pair_counts.append(meet(probes, targets).count())
+        return meet(probes, targets)
+
+    monkeypatch.setattr(blocks, "_meet", counting)
+    titles = spark.range(80_000).selectExpr(
+        "'' AS scope", "'the long shared start of a title ' || left(md5(string(id)), 8) AS text", "id"
+    )
+    probes = titles.where("id < 120").selectExpr("scope", "left(text, 40) || 'z' AS text")
+    found = nearest_text(probes, titles.selectExpr("scope", "text", "string(id) AS label"))
+    assert tuples(found.groupBy("distance").count()) == [(1, 120)]
+    assert sum(pair_counts) < 120 * 80_000 / 50
+
+
 @pytest.mark.parametrize(("fan_out", "broadcast_nodes"), [(5, 30), (64, 200_000)])
 def test_nearest_neighbours_are_exact(wide_spark, monkeypatch, fan_out, broadcast_nodes):
     monkeypatch.setattr("playledger.operators.neighbours._FAN_OUT", fan_out)
