@@ -15,6 +15,13 @@ def surrogate_keys(rows: DataFrame, member: str, key: str) -> DataFrame:
     return keyed.select(key, member)
 
 
+def few_surrogate_keys(rows: DataFrame, member: str, key: str) -> DataFrame:
+    """The same keys in a single pass, for members that don't grow with the data."""
+    members = rows.select(member).distinct().coalesce(1)
+    ordered = members.sortWithinPartitions(F.asc_nulls_last(member))
+    return ordered.select((F.monotonically_increasing_id() + 1).alias(key), member)
+
+
 def new_members(dimension: DataFrame, rows: DataFrame, member: str, key: str) -> DataFrame:
     """The members in `rows` that the dimension lacks, keyed after its highest key."""
     known = dimension.select(F.col(member).alias("_known"))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from playledger.functions import dates
 from playledger.functions.text import classify
 from playledger.operators.joins import lookup_join
-from playledger.operators.keys import surrogate_keys
+from playledger.operators.keys import few_surrogate_keys, surrogate_keys
 from playledger.operators.reshape import date_spine
 from playledger.plans import tables
 from playledger.plans.silver import MEASURES
@@ -168,4 +168,5 @@ def star_join(warehouse: Warehouse, dimensions: Iterable[Table] = tuple(LINKS))
 
 def _keyed_members(sales: DataFrame, table: Table) -> DataFrame:
     link = LINKS[table]
-    return surrogate_keys(sales.withColumnsRenamed(MEMBER_NAMES), link.member, link.key)
+    keys = few_surrogate_keys if table in (tables.DIM_PLATFORM, tables.DIM_GENRE) else surrogate_keys
+    return keys(sales.withColumnsRenamed(MEMBER_NAMES), link.member, link.key)

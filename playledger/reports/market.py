@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from playledger.functions.numbers import percentage
 from playledger.functions.statistics import share_of_total
 from playledger.operators.ranking import ntile_buckets, ranked_values, top_per_key
+from playledger.runtime import staged
 from playledger.sources.schemas import REGIONS
 
 
@@ -101,6 +102,7 @@ def sales_deciles(facts: DataFrame) -> DataFrame:
 
 def market_concentration(facts: DataFrame) -> DataFrame:
     """Per genre, the Gini coefficient of listings and the Herfindahl index of publishers."""
+    facts = staged(facts.select("genre_name", "publisher_name", "global_sales"))
     inequality = (
         ranked_values(facts, ["genre_name"], "global_sales")
         .withColumn("units", F.expr("double(global_sales) * tied"))

@@ -92,11 +92,12 @@ def test_top_lists_are_cut_before_the_shuffle(skewed):
     assert "row_number(), 3, Partial" in plan
 
 
-def test_keys_do_not_depend_on_partitioning(spark, wide_spark):
+@pytest.mark.parametrize("numbered", [keys.surrogate_keys, keys.few_surrogate_keys])
+def test_keys_do_not_depend_on_partitioning(spark, wide_spark, numbered):
     members = [(name,) for name in ("b", None, "a", "B", "a ", "b")]
     for session, partitions in ((spark, 1), (wide_spark, 4)):
         rows = frame(session, "name string", members).repartition(partitions)
-        keyed = keys.surrogate_keys(rows, "name", "key")
+        keyed = numbered(rows, "name", "key")
         assert sorted_tuples(keyed) == [(1, "B"), (2, "a"), (3, "a "), (4, "b"), (5, None)]
 
 
