@@ -49,9 +49,9 @@ def namesake_choices(games: DataFrame, sales: DataFrame) -> DataFrame:
 
 def stale_scores(source: catalog.Catalog, sales: DataFrame) -> DataFrame:
     """The sold titles' scores whose first reading, which the warehouse uses, isn't the last."""
-    sold = catalog.match_by_name(catalog.best_records(source.games), sales)
+    sold = catalog.sold_records(source.games, sales)
     return (
-        catalog.score_readings(source.readings, source.types)
+        catalog.score_readings(catalog.narrow_to_games(source.readings, sold), source.types)
         .groupBy("game_id", "score_column")
         .agg(
             F.min_by("score", "reading_order").alias("first_value"),

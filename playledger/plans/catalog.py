@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 
 from playledger.functions import ColumnOrName
 from playledger.functions.text import score_label
-from playledger.operators.joins import having_match, matching_groups
+from playledger.operators.joins import having_match, matching_groups, probably_matching
 from playledger.operators.ranking import first_per_key
-from playledger.operators.reshape import pivot_first, pivot_labels
+from playledger.operators.reshape import pivot_first, pivot_labels, pivot_rows
+from playledger.runtime import staged
 from playledger.sources.api_pages import ARRIVAL
 from playledger.sources.raw import RawTables
 
@@ -52,6 +53,16 @@ def match_by_name(records: DataFrame, sales: DataFrame) -> DataFrame:
     return matching_groups(records, sales, "name")
 
 
+def sold_records(games: DataFrame, sales: DataFrame) -> DataFrame:
+    """The best record of every name in `sales`, computed once."""
+    return staged(match_by_name(best_records(games), sales))
+
+
+def narrow_to_games(readings: DataFrame, records: DataFrame) -> DataFrame:
+    """Drop nearly all readings of other games than the records', before anything shuffles them."""
+    return probably_matching(readings, records.selectExpr("id AS game_id"), "game_id")
+
+
 def match_by_id(readings: DataFrame, records: DataFrame) -> DataFrame:
     """The readings that belong to one of the records."""
     return having_match(readings, records.selectExpr("id AS game_id"), "game_id")
@@ -67,19 +78,12 @@ def label_types(rows: DataFrame, types: DataFrame) -> DataFrame:
 
 def readings_of_type(readings: DataFrame, types: DataFrame, *names: str) -> DataFrame:
     """The readings whose type has exactly one of these names, which is added as `type_name`."""
-    named = types.selectExpr("id AS popularity_type", "name AS type_name")
-    return readings.join(named.where(F.col("type_name").isin(*names)), "popularity_type")
+    return _with_labels_in(readings, types.select("id", "name"), names, "type_name")
 
 
 def score_readings(readings: DataFrame, types: DataFrame) -> DataFrame:
     """The usable readings, as `game_id`, `score_column`, `score` and `reading_order`."""
-    usable = readings.where(f"game_id IS NOT NULL AND popularity_type IS NOT NULL AND {HAS_VALUE}")
-    return label_types(usable, types).select(
-        "game_id",
-        "score_column",
-        F.col("metric_value").alias("score"),
-        _id_order(readings).alias("reading_order"),
-    )
+    return _as_scores(label_types(readings.where("popularity_type IS NOT NULL"), types))
 
 
 def first_scores(scores: DataFrame) -> DataFrame:
@@ -115,10 +119,37 @@ def with_all_scores(records: DataFrame, scores: DataFrame) -> DataFrame:
 
 def with_core_scores(records: DataFrame, readings: DataFrame, types: DataFrame) -> DataFrame:
     """Metadata rows with only the core scores, for jobs that don't store the metadata tables."""
-    scores = score_readings(readings, types).where(F.col("score_column").isin(*CORE_SCORES))
+    labels = types.select("id", score_label("name"))
+    scores = _as_scores(_with_labels_in(readings, labels, CORE_SCORES, "score_column"))
     return attach_scores(records, wide_scores(scores, CORE_SCORES))
 
 
+def core_metadata(source: Catalog, sales: DataFrame) -> DataFrame:
+    """`with_core_scores` for the titles of `sales`, from only their readings."""
+    records = sold_records(source.games, sales)
+    return with_core_scores(records, narrow_to_games(source.readings, records), source.types)
+
+
+def _with_labels_in(
+    readings: DataFrame, labels: DataFrame, wanted: Sequence[str], column: str
+) -> DataFrame:
+    """The readings whose type has a wanted label in (id, label). The ids filter the scan itself."""
+    chosen = labels.toDF("id", column).dropna().where(F.col(column).isin(*wanted))
+    by_id = dict(pivot_rows(chosen, column))
+    kind = F.col("popularity_type")
+    label = F.coalesce(*(F.when(kind == key, name) for key, name in by_id.items()), F.lit(""))
+    return readings.where(kind.isin(*by_id)).withColumn(column, label)
+
+
+def _as_scores(labelled: DataFrame) -> DataFrame:
+    return labelled.where(f"game_id IS NOT NULL AND {HAS_VALUE}").select(
+        "game_id",
+        "score_column",
+        F.col("metric_value").alias("score"),
+        _id_order(labelled).alias("reading_order"),
+    )
+
+
 def _id_order(records: DataFrame) -> Column:
     """Ascending id, null last. Fetched records may repeat an id, and then go by arrival."""
     by_id = F.expr(f"coalesce(id, {2**63 - 1})")

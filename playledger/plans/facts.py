@@ -40,8 +40,8 @@ def dated_facts(raw: RawTables) -> DataFrame:
 
 def scored_facts(raw: RawTables) -> DataFrame:
     """`dated_facts` with the rating count and the three popularity scores."""
-    records = catalog.with_core_scores(catalog.best_records(raw.games), raw.readings, raw.types)
-    titles = silver.clean_metadata(records).selectExpr(
+    sales = silver.clean_sales(raw.sales)
+    titles = silver.clean_metadata(catalog.core_metadata(catalog.Catalog.of(raw), sales)).selectExpr(
         "name AS game_name", "release_date", *silver.MEASURES
     )
-    return lookup_join(gold.listings(silver.clean_sales(raw.sales)), titles, ["game_name"])
+    return lookup_join(gold.listings(sales), titles, ["game_name"])

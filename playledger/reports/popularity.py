@@ -87,9 +87,11 @@ def popularity_at_revision(revisions: DataFrame, source: catalog.Catalog) -> Dat
         )
         .distinct()
     )
-    records = catalog.best_records(source.games).selectExpr("name", "id AS game_id")
+    revised = catalog.sold_records(source.games, figures)
+    records = revised.selectExpr("name", "id AS game_id")
+    readings = catalog.narrow_to_games(source.readings, revised)
     plays = (
-        catalog.readings_of_type(source.readings, source.types, PLAY_TYPE)
+        catalog.readings_of_type(readings, source.types, PLAY_TYPE)
         .where(is_finite("metric_value"))
         .selectExpr(
             "game_id",

@@ -4,7 +4,10 @@ import re
 
 import pytest
 
+from playledger.plans import catalog
 from playledger.registry import all_jobs
+from playledger.reports import popularity
+from playledger.sources.raw import RawTables
 from tests.support import explained, final_plan
 
 JOBS = all_jobs()
@@ -26,3 +29,32 @@ def test_text_is_parsed_once_despite_later_filters(spark, small_data, job, parse
 def test_the_scorecard_aggregates_the_fact_once(spark, small_data):
     plan = final_plan(JOBS["game_performance"](spark, small_data))
     assert re.search(r"ReusedExchange \[game_key.*Exchange hashpartitioning", plan)
+
+
+def assert_games_are_dropped_before_any_shuffle(rows):
+    lines = explained(rows, "simple").splitlines()
+    scan = next(at for at, line in enumerate(lines) if re.search("FileScan.*metric_value", line))
+    above = next(line for line in reversed(lines[:scan]) if re.search("Exchange|Join", line))
+    assert re.search("BroadcastHashJoin.*_word.*LeftSemi", above)
+
+
+def test_scores_come_from_only_the_needed_types_and_games(spark, small_data):
+    raw = RawTables(spark, small_data)
+    metadata = catalog.core_metadata(catalog.Catalog.of(raw), raw.sales)
+    for rows in (metadata, JOBS["popularity_sales_correlation"](spark, small_data)):
+        assert re.search(r"PushedFilters.*In\(popularity_type", explained(rows, "formatted"))
+        assert_games_are_dropped_before_any_shuffle(rows)
+    assert_games_are_dropped_before_any_shuffle(JOBS["stale_scores"](spark, small_data))
+
+
+def test_only_the_plays_of_revised_titles_are_sorted(spark, small_data, monkeypatch):
+    histories, join = [], popularity.as_of_join
+
+    def recording(rows, history, *columns):
+        histories.append(history)
+        return join(rows, history, *columns)
+
+    monkeypatch.setattr(popularity, "as_of_join", recording)
+    JOBS["popularity_at_revision"](spark, small_data)
+    assert "EqualTo(popularity_type" in explained(histories[0], "formatted")
+    assert_games_are_dropped_before_any_shuffle(histories[0])
