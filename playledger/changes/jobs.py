@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playledger.changes import game_records, revisions
-from playledger.plans import gold, silver, tables
+from playledger.plans import bronze, gold, silver, tables
 from playledger.sources.raw import RawTables
 from playledger.sources.warehouse import Warehouse
 
@@ -12,7 +12,7 @@ from playledger.sources.warehouse import Warehouse
 def sales_upsert(spark: SparkSession, folder: str, target: Warehouse | None = None) -> DataFrame:
     """Store the chart, then merge corrections, new listings and withdrawals into it."""
     raw, target = RawTables(spark, folder), target or Warehouse.scratch(spark)
-    target.replace(tables.BRONZE_SALES, raw.sales)
+    bronze.store_sales(target, raw.sales)
     return revisions.merge_revisions(target, raw.revisions)
 
 

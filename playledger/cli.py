@@ -8,19 +8,21 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from playledger.audits.star import integrity
-from playledger.changes.revisions import merge_revisions
+from playledger.changes.star import merge_into_star
 from playledger.operators.expectations import RuleViolation
 from playledger.plans import refresh, tables
 from playledger.plans.catalog import Catalog
 from playledger.plans.scorecard import publish_scorecard
+from playledger.plans.silver import MIN_SALES_MILLIONS, Cleaning
 from playledger.registry import all_jobs
 from playledger.reports.stored import STAR_REPORTS, star_report
 from playledger.session import build_session
 from playledger.sources.raw import RawTables
-from playledger.sources.warehouse import Warehouse
+from playledger.sources.warehouse import Warehouse, closing_scratch_warehouses
 from playledger.streaming.inbox import STREAMS, Inbox
 
 
+@closing_scratch_warehouses()
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one command, and show its result or write it to `--output`."""
     options = _parser().parse_args(arguments)
@@ -42,19 +44,20 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
 def _refresh(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     warehouse = Warehouse(spark, options.warehouse, options.name)
+    how = options.run_id, Cleaning(options.min_sales, options.exact_units)
     if options.tables:
         raw = RawTables(spark, options.tables)
-        return refresh.refresh_from_tables(warehouse, raw, options.run_id)
+        return refresh.refresh_from_tables(warehouse, raw, *how)
     if options.files:
-        return refresh.refresh_from_files(warehouse, *options.files, options.run_id)
-    return refresh.refresh_from_responses(warehouse, *options.responses, options.run_id)
+        return refresh.refresh_from_files(warehouse, *options.files, *how)
+    return refresh.refresh_from_responses(warehouse, *options.responses, *how)
 
 
 def _merge(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     warehouse = Warehouse(spark, options.warehouse, options.name)
     raw = RawTables(spark, options.tables)
-    merge_revisions(warehouse, raw.revisions)
-    return refresh.refresh_from_bronze(warehouse, Catalog.of(raw))
+    cleaning = Cleaning(options.min_sales, options.exact_units)
+    return merge_into_star(warehouse, raw.revisions, Catalog.of(raw), cleaning)
 
 
 def _report(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
@@ -110,15 +113,21 @@ def _parser() -> argparse.ArgumentParser:
         command.add_argument("--rows", type=int, default=20, help="rows to show without --output")
         return command
 
+    def add_cleaning(command):
+        command.add_argument("--min-sales", type=float, default=MIN_SALES_MILLIONS, help="millions")
+        command.add_argument("--exact-units", action="store_true", help="don't truncate units")
+
     command = add_command("refresh", _refresh, "rebuild a warehouse and show its scorecard")
     inputs = command.add_mutually_exclusive_group(required=True)
     inputs.add_argument("--tables", help="folder of raw Parquet tables")
     inputs.add_argument("--files", nargs=2, metavar=("CSV", "PAGES"), help="chart and landed pages")
     inputs.add_argument("--responses", nargs=2, metavar=("CSV", "JSON"), help="chart and bodies")
     command.add_argument("--run-id", help="give the id of a stopped run to resume it")
+    add_cleaning(command)
 
-    command = add_command("merge", _merge, "merge sales corrections and rebuild what follows")
+    command = add_command("merge", _merge, "merge sales corrections into the stored star")
     command.add_argument("--tables", required=True, help="folder of corrections and the catalog")
+    add_cleaning(command)
 
     command = add_command("report", _report, "run a report on a warehouse's star")
     command.add_argument("report", choices=STAR_REPORTS)

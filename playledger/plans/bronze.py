@@ -1,11 +1,14 @@
 """Bronze: both sources as typed tables, with no business rule applied."""
 
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame
 
 from playledger.plans import catalog, tables
 from playledger.runtime import cached, staged
 from playledger.sources import api_pages, csv_files, schemas
-from playledger.sources.warehouse import Warehouse
+from playledger.sources.warehouse import Table, Warehouse
 
 _ENDPOINT_TABLES = {
     "games": (tables.FETCHED_GAMES, tables.FAILED_GAME_PAGES),
@@ -15,13 +18,15 @@ _ENDPOINT_TABLES = {
 
 def store_sales(warehouse: Warehouse, chart: DataFrame) -> DataFrame:
     """Replace bronze sales by a chart that is already typed."""
-    return warehouse.replace(tables.BRONZE_SALES, chart)
+    with _reloading(warehouse) as stage:
+        stage(tables.BRONZE_SALES, chart)
+    return warehouse.read(tables.BRONZE_SALES)
 
 
 def load_sales(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
     """Replace bronze sales by the chart's readable CSV lines, and set the others aside."""
     with cached(csv_files.parse_lines(lines, schemas.SALES)) as parsed:
-        with warehouse.publishing() as stage:
+        with _reloading(warehouse) as stage:
             stage(tables.BRONZE_SALES, csv_files.accepted_rows(parsed, schemas.SALES))
             stage(tables.REJECTED_LINES, csv_files.rejected_lines(parsed))
     return warehouse.read(tables.BRONZE_SALES)
@@ -43,12 +48,26 @@ def load_types(warehouse: Warehouse, pages: DataFrame) -> DataFrame:
 
 
 def publish_metadata(warehouse: Warehouse, source: catalog.Catalog) -> DataFrame:
-    """Replace bronze metadata: for each title in silver sales, its best record and its scores.
+    """Replace bronze metadata by that of the titles in silver sales."""
+    sold = warehouse.read(tables.SILVER_SALES)
+    return warehouse.replace(tables.BRONZE_METADATA, title_metadata(sold, source))
+
+
+def title_metadata(sales: DataFrame, source: catalog.Catalog) -> DataFrame:
+    """For each title in `sales`, its best record and its scores.
 
     There is a column for every popularity type that these records have a reading of.
     """
-    sold = warehouse.read(tables.SILVER_SALES)
-    records = staged(catalog.match_by_name(catalog.best_records(source.games), sold))
-    readings = catalog.match_by_id(source.readings, records)
+    records = catalog.sold_records(source.games, sales)
+    readings = catalog.narrow_to_games(source.readings, records)
     scores = staged(catalog.first_scores(catalog.score_readings(readings, source.types)))
-    return warehouse.replace(tables.BRONZE_METADATA, catalog.with_all_scores(records, scores))
+    return catalog.with_all_scores(records, catalog.match_by_id(scores, records))
+
+
+@contextmanager
+def _reloading(warehouse: Warehouse) -> Iterator[Callable[[Table, DataFrame], DataFrame]]:
+    """A publication of a new chart. It also voids the corrections that were made to the old one."""
+    with warehouse.publishing() as stage:
+        yield stage
+        if warehouse.exists(tables.APPLIED_REVISIONS):
+            stage(tables.APPLIED_REVISIONS, warehouse.read(tables.APPLIED_REVISIONS).limit(0))

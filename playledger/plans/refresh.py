@@ -14,6 +14,7 @@ from playledger.operators.expectations import expect_all_or_fail
 from playledger.plans import bronze, catalog, gold, silver, tables
 from playledger.plans.catalog import Catalog
 from playledger.plans.scorecard import publish_scorecard
+from playledger.plans.silver import Cleaning
 from playledger.runtime import concurrently, staged
 from playledger.sources import api_pages, csv_files
 from playledger.sources.raw import RawTables
@@ -23,7 +24,11 @@ log = logging.getLogger(__name__)
 
 
 def refresh_from_files(
-    warehouse: Warehouse, sales_folder: str, pages_folder: str, run_id: str | None = None
+    warehouse: Warehouse,
+    sales_folder: str,
+    pages_folder: str,
+    run_id: str | None = None,
+    cleaning: Cleaning = Cleaning(),
 ) -> DataFrame:
     """Refresh from the chart's CSV files and landed catalog pages; returns the scorecard.
 
@@ -39,11 +44,15 @@ def refresh_from_files(
         lambda: _once(run, tables.FETCHED_READINGS, bronze.load_endpoint, pages, "popularity"),
         lambda: _once(run, tables.FETCHED_TYPES, bronze.load_types, pages),
     )
-    return refresh_from_bronze(warehouse, Catalog(*fetched), run.run_id)
+    return refresh_from_bronze(warehouse, Catalog(*fetched), run.run_id, cleaning)
 
 
 def refresh_from_responses(
-    warehouse: Warehouse, sales_folder: str, json_folder: str, run_id: str | None = None
+    warehouse: Warehouse,
+    sales_folder: str,
+    json_folder: str,
+    run_id: str | None = None,
+    cleaning: Cleaning = Cleaning(),
 ) -> DataFrame:
     """Refresh from CSV files and bare JSON bodies in the subfolders games, popularity and types."""
     run = warehouse.for_run(run_id)
@@ -56,43 +65,47 @@ def refresh_from_responses(
     source = Catalog(records("games"), records("popularity"), records("types").distinct())
     lines = csv_files.read_lines(run.spark.read, sales_folder)
     _once(run, tables.BRONZE_SALES, bronze.load_sales, lines)
-    return refresh_from_bronze(warehouse, source, run.run_id)
+    return refresh_from_bronze(warehouse, source, run.run_id, cleaning)
 
 
 def refresh_from_tables(
-    warehouse: Warehouse, raw: RawTables, run_id: str | None = None
+    warehouse: Warehouse, raw: RawTables, run_id: str | None = None, cleaning: Cleaning = Cleaning()
 ) -> DataFrame:
     """Refresh from typed raw tables; returns the scorecard."""
-    return _build_gold(warehouse.for_run(refresh_up_to_silver(warehouse, raw, run_id)))
+    return _build_gold(warehouse.for_run(refresh_up_to_silver(warehouse, raw, run_id, cleaning)))
 
 
 def refresh_from_bronze(
-    warehouse: Warehouse, source: Catalog, run_id: str | None = None
+    warehouse: Warehouse,
+    source: Catalog,
+    run_id: str | None = None,
+    cleaning: Cleaning = Cleaning(),
 ) -> DataFrame:
     """Refresh from bronze sales as stored, such as after a merge; returns the scorecard."""
     run = warehouse.for_run(run_id)
-    _build_silver(run, source)
+    _build_silver(run, source, cleaning)
     return _build_gold(run)
 
 
-def refresh_up_to_silver(warehouse: Warehouse, raw: RawTables, run_id: str | None = None) -> str:
+def refresh_up_to_silver(
+    warehouse: Warehouse, raw: RawTables, run_id: str | None = None, cleaning: Cleaning = Cleaning()
+) -> str:
     """Start a refresh from typed raw tables and stop before gold; returns the id to resume by."""
     run = warehouse.for_run(run_id)
     _once(run, tables.BRONZE_SALES, bronze.store_sales, raw.sales)
-    _build_silver(run, Catalog.of(raw))
+    _build_silver(run, Catalog.of(raw), cleaning)
     return run.run_id
 
 
 def refresh_gold_only(warehouse: Warehouse, raw: RawTables) -> None:
     """Publish the same star under the same rules, without publishing bronze and silver."""
     sales = silver.clean_sales(raw.sales)
-    records = catalog.match_by_name(catalog.best_records(raw.games), sales)
-    metadata = silver.clean_metadata(catalog.with_core_scores(records, raw.readings, raw.types))
-    inputs = concurrently(
-        warehouse.spark,
-        lambda: staged(sales),
-        lambda: expect_all_or_fail(staged(metadata), silver.METADATA_RULES),
-    )
+
+    def checked_metadata() -> DataFrame:
+        metadata = silver.clean_metadata(catalog.core_metadata(Catalog.of(raw), sales))
+        return expect_all_or_fail(staged(metadata), silver.METADATA_RULES)
+
+    inputs = concurrently(warehouse.spark, lambda: staged(sales), checked_metadata)
     gold.publish_star(warehouse, *inputs)
 
 
@@ -114,9 +127,10 @@ def inventory(warehouse: Warehouse) -> DataFrame:
     return reduce(DataFrame.union, map(summary, (*tables.CORE, tables.SCORECARD)))
 
 
-def _build_silver(warehouse: Warehouse, source: Catalog) -> None:
+def _build_silver(warehouse: Warehouse, source: Catalog, cleaning: Cleaning) -> None:
     """Silver sales come before bronze metadata, because they decide which titles are looked up."""
-    _once(warehouse, tables.SILVER_SALES, silver.publish_sales, warehouse.read(tables.BRONZE_SALES))
+    chart = warehouse.read(tables.BRONZE_SALES)
+    _once(warehouse, tables.SILVER_SALES, silver.publish_sales, chart, cleaning)
     metadata = _once(warehouse, tables.BRONZE_METADATA, bronze.publish_metadata, source)
     _once(warehouse, tables.SILVER_METADATA, silver.publish_metadata, metadata)
 

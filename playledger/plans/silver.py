@@ -1,5 +1,8 @@
 """Silver: cleaned sales and metadata, each guarded by named rules."""
 
+from collections.abc import Callable
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
@@ -11,7 +14,7 @@ from playledger.operators.reshape import lowercase_columns, without_nan
 from playledger.plans import tables
 from playledger.plans.catalog import CORE_SCORES
 from playledger.sources.schemas import SALES, SALES_FIGURES
-from playledger.sources.warehouse import Warehouse
+from playledger.sources.warehouse import Table, Warehouse
 
 MIN_SALES_MILLIONS = 1.0
 
@@ -50,6 +53,13 @@ DROPPED_SCORES = (
 )
 
 
+class Cleaning(NamedTuple):
+    """How many millions a listing must sell to be stored in silver, and if its units are exact."""
+
+    min_sales: float = MIN_SALES_MILLIONS
+    exact_units: bool = False
+
+
 def sales_candidates(
     chart: DataFrame, min_sales: float = MIN_SALES_MILLIONS, exact_units: bool = False
 ) -> DataFrame:
@@ -82,17 +92,27 @@ def quarantined_sales(chart: DataFrame) -> DataFrame:
     return without_nan(judge_sales(chart).where("failed_rules <> ''"))
 
 
-def publish_sales(warehouse: Warehouse, chart: DataFrame) -> DataFrame:
+def publish_sales(
+    warehouse: Warehouse, chart: DataFrame, cleaning: Cleaning = Cleaning()
+) -> DataFrame:
     """Replace silver sales, and record what each rule dropped, in one pass over the chart."""
-    counts = Observation()
-    rows = expectations.expect_all_or_drop(sales_candidates(chart), SALES_RULES, counts)
     with warehouse.publishing() as stage:
-        stage(tables.SILVER_SALES, rows)
-        metrics = expectations.observed_metrics(warehouse.spark, counts, SALES_RULES)
-        stage(tables.SALES_RULE_METRICS, metrics)
+        stage_sales(stage, chart, cleaning)
     return warehouse.read(tables.SILVER_SALES)
 
 
+def stage_sales(
+    stage: Callable[[Table, DataFrame], DataFrame], chart: DataFrame, cleaning: Cleaning
+) -> DataFrame:
+    """`publish_sales` as part of a larger publication; returns the rows as written."""
+    counts = Observation()
+    rows = expectations.expect_all_or_drop(sales_candidates(chart, *cleaning), SALES_RULES, counts)
+    written = stage(tables.SILVER_SALES, rows)
+    metrics = expectations.observed_metrics(chart.sparkSession, counts, SALES_RULES)
+    stage(tables.SALES_RULE_METRICS, metrics)
+    return written
+
+
 def clean_metadata(metadata: DataFrame) -> DataFrame:
     """The rows offered to silver metadata: with a release day, scaled scores and gaps as zeros."""
     renamed = lowercase_columns(metadata).withColumnsRenamed(

@@ -5,7 +5,8 @@ from __future__ import annotations
 import copy
 import uuid
 from collections.abc import Callable, Iterable, Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 from dataclasses import dataclass
 from threading import Lock
 
@@ -14,8 +15,11 @@ from pyspark.sql.types import StructType
 
 from playledger.functions import quoted, sql_string
 from playledger.runtime import scratch_folder
+from playledger.sources.files import Files
 from playledger.sources.versions import Version, VersionedFolders
 
+_scratch_owner: ContextVar[ExitStack | None] = ContextVar("scratch_owner", default=None)
+
 
 @dataclass(frozen=True)
 class Table:
@@ -47,10 +51,10 @@ class Warehouse:
         self._registered: dict[Table, Version] = {}
         self._catalog_lock = Lock()
 
-    @classmethod
-    def scratch(cls, spark: SparkSession) -> Warehouse:
+    @staticmethod
+    def scratch(spark: SparkSession) -> ScratchWarehouse:
         """A new, empty warehouse in the cluster's shared folder."""
-        return cls(spark, scratch_folder(spark, "warehouse"), f"scratch_{_new_id()}")
+        return ScratchWarehouse(spark)
 
     def for_run(self, run_id: str | None = None) -> Warehouse:
         """The same warehouse, writing under the given run id or else under a new one."""
@@ -167,6 +171,32 @@ class Warehouse:
             self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {name} LOCATION {sql_string(folder)}")
 
 
+class ScratchWarehouse(Warehouse):
+    """A warehouse with a new folder and name of its own, which it gives up when it is closed."""
+
+    def __init__(self, spark: SparkSession):
+        self._own_folder = scratch_folder(spark, "warehouse")
+        self._own_name = f"scratch_{_new_id()}"
+        super().__init__(spark, self._own_folder, self._own_name)
+        if (owner := _scratch_owner.get()) is not None:
+            owner.callback(self.close)
+
+    def close(self) -> None:
+        """Drop its databases and files. Its DataFrames can't be read afterwards."""
+        for database in self.spark.catalog.listDatabases(f"{self._own_name}_*"):
+            self.spark.sql(f"DROP DATABASE {quoted(database.name)} CASCADE")
+        Files(self.spark, self._own_folder).delete(self._own_folder)
+        self._registered.clear()
+
+
+@contextmanager
+def closing_scratch_warehouses() -> Iterator[None]:
+    """At the end of a block, close the scratch warehouses that it or its jobs have made."""
+    with ExitStack() as owner:
+        owner.callback(_scratch_owner.reset, _scratch_owner.set(owner))
+        yield
+
+
 def _new_id() -> str:
     return uuid.uuid4().hex[:12]
 

@@ -11,6 +11,13 @@ from playledger.sources.warehouse import Warehouse
 pytest.register_assert_rewrite("tests.support")
 
 
+def data_folder(size):
+    """The folder of the sample tables of one size."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01", pytrace=False)
+    return str(Path(os.environ["TEST_DATA_DIR"]) / size)
+
+
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     """A session far from UTC, so that any dependence on the time zone shows."""
@@ -40,13 +47,13 @@ def wide_spark(spark):
 @pytest.fixture(scope="session")
 def small_data():
     """The folder of the smallest sample tables."""
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
+    return data_folder("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def sample_data():
     """The folder of sample tables that are large enough to judge a model by."""
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return data_folder("sf0.01")
 
 
 @pytest.fixture

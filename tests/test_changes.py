@@ -4,10 +4,12 @@ from datetime import UTC, datetime
 
 import pytest
 
-from playledger.changes import game_records, revisions
-from playledger.plans import gold, silver, tables
-from playledger.sources import schemas
-from tests.support import frame, listing, sorted_tuples
+from playledger.changes import game_records, revisions, star
+from playledger.plans import bronze, gold, refresh, silver, tables
+from playledger.plans.catalog import Catalog
+from playledger.sources import csv_files, schemas
+from playledger.sources.raw import RawTables
+from tests.support import assert_same_table, frame, listing, sorted_tuples
 
 
 def day(number):
@@ -57,6 +59,41 @@ def test_a_merge_that_stops_leaves_no_trace(merge, warehouse, monkeypatch):
     assert not warehouse.exists(tables.APPLIED_REVISIONS)
 
 
+@pytest.mark.parametrize("typed", [True, False])
+def test_a_full_reload_voids_earlier_corrections(spark, merge, warehouse, tmp_path, typed):
+    merge(revision(1, 1, withdrawn=True))
+    if typed:
+        bronze.store_sales(warehouse, frame(spark, schemas.SALES, [listing(name="Fresh")]))
+    else:
+        (tmp_path / "a.csv").write_text(f"{schemas.CSV_HEADER}\n1,Fresh,Wii,2006,Sports,Acme,1,1,0,0,2")
+        bronze.load_sales(warehouse, csv_files.read_lines(spark.read, str(tmp_path)))
+    assert merge() == [(1, "Fresh", None)]
+
+
+def test_merging_into_the_star_keeps_its_keys_and_equals_a_refresh(spark, warehouse, small_data):
+    raw = RawTables(spark, small_data)
+    refresh.refresh_from_tables(warehouse, raw)
+    keyed = [table for table in gold.LINKS if table != tables.DIM_DATE]
+    before = [set(warehouse.read(table).collect()) for table in keyed]
+
+    # The first half reaches only bronze, as if that merge had stopped there.
+    revisions.merge_revisions(warehouse, raw.revisions.where("revision_id % 2 = 0"))
+    rest = raw.revisions.where("revision_id % 2 <> 0")
+    merged = star.merge_into_star(warehouse, rest, Catalog.of(raw)).toArrow()
+    after = [set(warehouse.read(table).collect()) for table in keyed]
+    assert before != after and all(map(set.issubset, before, after))
+
+    def contents():
+        facts = gold.star_join(warehouse).drop(*(gold.LINKS[table].key for table in keyed))
+        stored = [facts, *map(warehouse.read, (tables.DIM_DATE, tables.SILVER_METADATA))]
+        return [rows.toArrow().select(sorted(rows.columns)) for rows in stored]
+
+    incremental = contents()
+    assert_same_table(merged, refresh.refresh_from_bronze(warehouse, Catalog.of(raw)).toArrow())
+    for found, expected in zip(incremental, contents()):
+        assert_same_table(found, expected)
+
+
 def test_extending_the_game_dimension_twice_keeps_every_key(spark, warehouse):
     chart = frame(spark, schemas.SALES, [listing(name="Middle"), listing(name=None)])
     warehouse.replace(tables.DIM_GAME, gold.dim_game(silver.clean_sales(chart)))

@@ -37,6 +37,22 @@ def test_a_warehouse_is_refreshed_queried_and_corrected(spark, tmp_path, capsys)
     assert "fact_game_stats/0000000001-" in capsys.readouterr().out
 
 
+def test_a_warehouse_can_keep_smaller_sellers_in_exact_units(spark, tmp_path, capsys):
+    chart = [listing(global_sales=0.5), listing(global_sales=2.01)]
+    raw = write_raw_tables(tmp_path, game_sales=chart, game_records=[(1, "Alpha", 0)])
+    warehouse = ["--warehouse", str(tmp_path / "warehouse"), "--name", "small"]
+    main(["refresh", "--tables", raw, "--min-sales", "0.5", "--exact-units", *warehouse])
+    main(["report", "sales_by_genre", *warehouse])
+    assert "2510000" in capsys.readouterr().out
+
+
+def test_a_job_without_a_warehouse_leaves_no_database(spark, tmp_path, capsys):
+    databases = spark.catalog.listDatabases()
+    main(["run", "dim_genre", "--tables", write_raw_tables(tmp_path, game_sales=[listing()])])
+    assert "Sports" in capsys.readouterr().out
+    assert spark.catalog.listDatabases() == databases
+
+
 def test_a_broken_rule_ends_the_command_with_its_name(spark, tmp_path):
     raw = write_raw_tables(tmp_path, game_sales=[listing()], game_records=[(1, "Alpha", 0, -1.0)])
     with pytest.raises(SystemExit, match="valid_rating"):
