@@ -8,5 +8,5 @@ import sys
 
 from pyspark import cloudpickle
 
-# Task code travels with the tasks, so executors need NumPy, PyArrow and xxhash but not this package.
+# Task code travels with the tasks, so executors need NumPy, PyArrow and xxhash, not this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

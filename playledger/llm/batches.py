@@ -53,7 +53,7 @@ def map_slices(
 def map_rows(
     rows: DataFrame, step: Callable[[Iterator[tuple]], Iterator[tuple]], schema: str
 ) -> DataFrame:
-    """Stream each partition through a generator of tuples, with few rows as Python objects at once."""
+    """Stream each partition through a generator of tuples, converting few rows at a time."""
     fields = _arrow_schema(schema)
 
     def unpacked(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
@@ -84,7 +84,7 @@ def _as_batch(columns: Columns, fields: pa.Schema) -> pa.RecordBatch:
 
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
-    """Where each of several pieces starts when they are laid end to end, and where the last ends."""
+    """Where each piece starts when all are laid end to end, and where the last one ends."""
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])
 
 

@@ -12,7 +12,7 @@ def text_or_empty(name: str = "text") -> Column:
 
 
 def content_key(content: Column) -> Column:
-    """128 bits of a text's SHA-256. It stands for the text in joins, as ids may be null or repeat."""
+    """128 bits of a text's SHA-256. It stands for the text in joins; ids may be null or repeat."""
     return F.unhex(F.substring(F.sha2(content, 256), 1, 32))
 
 

@@ -90,9 +90,8 @@ def _extend(picks: DataFrame) -> DataFrame:
 
     Matching these by equality, not pair by pair, keeps a stock phrase of many items cheap.
     """
-    windows = F.expr(
-        "transform(sequence(1, size(words) - span + 1), i -> array_join(slice(words, i, span), ' '))"
-    )
+    starts = F.sequence(F.lit(1), F.size("words") - F.col("span") + 1)
+    windows = F.transform(starts, lambda at: F.array_join(F.slice("words", at, F.col("span")), " "))
     return (
         picks.withColumn("words", F.split("passage", " "))
         .select("*", F.posexplode_outer(windows).alias("shift", "window"))
@@ -116,7 +115,8 @@ def _fingerprint_items(benchmark: DataFrame, settings: Winnowing) -> DataFrame:
 
 def _fingerprint_docs(docs: DataFrame, items: DataFrame, settings: Winnowing) -> DataFrame:
     size = settings.filter_bits
-    spans = {settings.window_words, *(row.span for row in items.select("span").distinct().collect())}
+    spans = {row.span for row in items.select("span").distinct().collect()}
+    spans.add(settings.window_words)
     bits = collect_bits(items.select(F.pmod("fingerprint", F.lit(size)).alias("bit")), size)
     known = docs.sparkSession.sparkContext.broadcast(bits)
 
@@ -139,7 +139,7 @@ def _picks(
     settings: Winnowing,
     wanted: Callable[[int, np.ndarray, np.ndarray], np.ndarray],
 ) -> pa.ListArray:
-    """Each text's wanted fingerprints for windows of the given spans, with the words around them."""
+    """Each text's wanted fingerprints for windows of these spans, with the words around them."""
     hashes = words.hashes()
     found, passages = [], []
     for span in spans:

@@ -45,7 +45,7 @@ class GramFilters:
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """The filters of `languages`, most frequent first, in `cells` of one byte per eight languages."""
+    """The filters of `languages`, most frequent first, in `cells` of a byte per eight languages."""
 
     languages: list[str]
     cells: np.ndarray
@@ -86,7 +86,8 @@ def fit_languages(docs: DataFrame, settings: GramFilters = GramFilters()) -> Lan
         raise ValueError(f"There are over {settings.max_languages} languages; raise max_languages")
     letters, size = _letter_table(), 1 << settings.cell_bits
     if not sizes:
-        return LanguageModel([UNDETERMINED], np.zeros((1, 1), np.uint8), np.zeros(1), letters, settings)
+        blank = np.zeros((1, 1), np.uint8)
+        return LanguageModel([UNDETERMINED], blank, np.zeros(1), letters, settings)
 
     language = F.array_position(F.lit(list(sizes)), F.col("lang")).cast("int") - 1
     draw = F.pmod(F.xxhash64("text"), F.lit(list(sizes.values()))[language])
@@ -133,7 +134,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
 
 def _letter_table() -> np.ndarray:
-    """By code point, a letter's lower case and a space for all else. It ends after the last letter."""
+    """By code point up to just past the last letter: a letter's lower case, or else a space."""
     letters = [point for point in range(sys.maxunicode) if chr(point).isalpha()]
     table = np.full(letters[-1] + 2, SPACE, np.uint32)
     table[letters] = [ord(chr(point).lower()[0]) for point in letters]

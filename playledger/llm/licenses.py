@@ -71,7 +71,8 @@ class TemplateAutomaton:
             for template, (length, exact) in sorted(self._accepted(ids[start:end]).items()):
                 if start + length > reached[template]:
                     reached[template], at = start + length, start - first
-                    found[owner].append(Match(template, self.labels[template], at, at + length, exact))
+                    label = self.labels[template]
+                    found[owner].append(Match(template, label, at, at + length, exact))
         return found
 
     def _accepted(self, ids: np.ndarray) -> dict[int, tuple[int, int]]:
@@ -90,7 +91,7 @@ class TemplateAutomaton:
         return accepted
 
     def _compile(self, tokens: Iterator[str], entries: set[int], closing: str | None) -> set[int]:
-        """Add the region up to `closing` after the entry states; return the states it can end in."""
+        """Add the region up to `closing` after the entry states; return the states it ends in."""
         ends, current = set(), entries
         for token in tokens:
             if token == closing:
@@ -137,7 +138,8 @@ def scan_licenses(docs: DataFrame, templates: Sequence[tuple[str, str]] = TEMPLA
 
     texts = docs.select("doc_id", text_or_empty().alias("text"))
     best = F.ifnull(F.array_max("matches.exact_words"), F.lit(0))
-    return map_slices(texts, step, f"doc_id bigint, n_words bigint, matches array<{_MATCH}>").select(
+    scanned = map_slices(texts, step, f"doc_id bigint, n_words bigint, matches array<{_MATCH}>")
+    return scanned.select(
         "*",
         F.sort_array(F.array_distinct("matches.label")).alias("labels"),
         (1 - F.pow(0.5, best / 2)).alias("score"),

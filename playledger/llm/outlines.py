@@ -10,7 +10,8 @@ import xxhash
 # Elements that lay out a page, and elements that only divide its text.
 _CONTAINERS = {
     *("article", "aside", "center", "details", "dialog", "div", "dl", "fieldset", "figure"),
-    *("footer", "form", "header", "main", "menu", "nav", "ol", "section", "table", "td", "tr", "ul"),
+    *("footer", "form", "header", "main", "menu", "nav", "ol", "section", "table", "td", "tr"),
+    "ul",
 }
 _TEXT_BLOCKS = {
     *("address", "blockquote", "caption", "dd", "dt", "figcaption", "h1", "h2", "h3", "h4", "h5"),
@@ -143,7 +144,7 @@ class Outline:
         return tag
 
     def _element(self, tag: str, attributes: str) -> Node:
-        """The element's node. Plain paragraphs, headings and items count as text of their parent."""
+        """The element's node. Plain paragraphs, headings and items are text of their parent."""
         parent = self._open[-1][1]
         if tag == "main":
             self._clear_wrappers(parent)
@@ -182,7 +183,7 @@ class Outline:
         self._pieces, self._link_chars = [], 0
 
     def _mark_surroundings(self) -> None:
-        """Outside a declared article, mark lists of links, and everything if the article is sizable."""
+        """Outside a declared article, mark lists of links, and all if the article is sizable."""
         leaves = [node for node in self.nodes if node.chars and not node.furniture]
         inside = sum(leaf.chars for leaf in leaves if leaf.in_article)
         sizable = 4 * inside >= sum(leaf.chars for leaf in leaves)

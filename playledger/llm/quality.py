@@ -24,7 +24,7 @@ _WORD = r"[^\x20\x09-\x0D]+"
 _SYMBOL = "[#*$%&|<>]"
 _REPEAT_WINDOW = 8
 
-# Each bucket of a sketch is 2% wider than the last, and the first holds all up to the smallest value.
+# Each bucket of a sketch is 2% wider than the last. The first holds all up to the smallest value.
 _BUCKET_GROWTH = 1.02
 _SMALLEST_VALUE = 1e-4
 
@@ -61,7 +61,7 @@ SIGNALS = (
 class QualityRules:
     """What a text must meet.
 
-    Any text needs `min_words` words, of which at most `max_repeat_percent` lie in repeated passages.
+    Any text needs `min_words` words, at most `max_repeat_percent` of them in repeated passages.
     Its signals must lie within `reach` interquartile ranges of its group's quartiles. A group of
     fewer than `min_group` texts takes the limits of its language, or else those of the corpus.
     """

@@ -78,7 +78,7 @@ def remove_repeats(docs: DataFrame, settings: Repeats = Repeats()) -> DataFrame:
 
     Texts are UTF-8 bytes, so a cut may fall inside a character. Matches may overlap and lie in one
     text, but never cross texts, and all are judged on the input. Spans are maximal and ordered. A
-    null text is empty. Every row is an occurrence whatever its id, so repeated rows remove each other.
+    null text is empty. Every row is an occurrence whatever its id, so repeated rows are repeats.
     """
     content = F.coalesce(F.col("text").cast("string"), F.lit("")).cast("binary")
     texts = docs.select("doc_id", content_key(content).alias("key"), content.alias("text"))
@@ -121,7 +121,7 @@ def _by_document(stretches: DataFrame) -> DataFrame:
 
 
 def _anchors(texts: pa.Array, window: int, choices: int, named: int) -> tuple[Picks, np.ndarray]:
-    """The anchors that windows pick, placed within their text, and a hash of `named` bytes at each."""
+    """The anchors that windows pick, placed in their text, and a hash of `named` bytes at each."""
     data, offsets = text_bytes(texts)
     content = data.tobytes()
     grams = np.ndarray(max(0, len(content) - _GRAM_BYTES + 1), "<u8", content, strides=1)
@@ -197,9 +197,11 @@ def _parse(places: DataFrame, length: int) -> DataFrame:
         return {"anchors": lists_by_owner(picks.owner, len(part), fields)}
 
     schema = """region binary, copies bigint, text binary, anchors array<struct<
-        symbol: bigint, prefix_symbols: int, prefix_bytes: int, position: int, first: int, last: int>>"""
+        symbol: bigint, prefix_symbols: int, prefix_bytes: int,
+        position: int, first: int, last: int>>"""
     distinct = places.groupBy("region", "text").agg(F.count("*").alias("copies"))
-    return map_slices(distinct, step, schema).withColumn("sequence", F.monotonically_increasing_id())
+    parsed = map_slices(distinct, step, schema)
+    return parsed.withColumn("sequence", F.monotonically_increasing_id())
 
 
 def _search(regions: DataFrame, settings: Repeats) -> DataFrame:
@@ -249,7 +251,8 @@ def _compare_neighbours(suffixes: Iterator[_Suffix], settings: Repeats) -> Itera
                 yield bucket, prefix, part
 
     edge = [(None, None, [])]
-    for (before, (bucket, prefix, part)), (_, after) in pairwise(pairwise(chain(edge, parts(), edge))):
+    neighbours = pairwise(chain(edge, parts(), edge))
+    for (before, (bucket, prefix, part)), (_, after) in pairwise(neighbours):
         whole = all(other[0] == bucket and other[1] != prefix for other in (before, after))
         if len(part) > 1 or not whole:
             yield from _match_windows(part, whole, settings.min_bytes)
@@ -275,7 +278,8 @@ def _match_windows(part: list[_Suffix], whole: bool, length: int) -> Iterator[tu
     for context, (suffix, *copies) in by_context.items():
         placed = list(enumerate(windows[context], suffix.first))
         if not copies:
-            for stretch in _joined(((at, at) for at, window in placed if counts[window] > 1), gap=1):
+            repeated = ((at, at) for at, window in placed if counts[window] > 1)
+            for stretch in _joined(repeated, gap=1):
                 yield suffix.sequence, *stretch, None
         for at, window in () if whole else placed:
             if window not in reported:

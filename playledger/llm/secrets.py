@@ -19,7 +19,9 @@ from pyspark.sql import functions as F
 
 from playledger.llm.columns import running, text_or_empty, with_value
 
-_ASSIGNMENT = r"""(?i)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
+_ASSIGNMENT = (
+    r"""(?i)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
+)
 _SHORTEST_ASSIGNED_VALUE = 12
 _ACCESS_KEY = "AKIA[A-Z0-9]{14,}"
 _HEX_RUN = "[0-9a-f]{16,}"
@@ -32,7 +34,7 @@ PATTERN_KINDS = ("assign", "access", "hex")
 
 @dataclass(frozen=True)
 class CharacterClass:
-    """A run of `alphabet` is random if `window` characters of it have `min_bits` of entropy each."""
+    """A run of `alphabet` is random if `window` characters of it have `min_bits` entropy each."""
 
     kind: str
     alphabet: str

@@ -29,7 +29,7 @@ SEED = 42
 
 @dataclass(frozen=True)
 class SimHash:
-    """Documents link if the fingerprints of their word shingles differ in `max_distance` bits or fewer.
+    """Documents link if the fingerprints of their shingles differ in at most `max_distance` bits.
 
     `segments` and `crowd`, the most fingerprints in a table entry that are compared one by one,
     change the cost of the search but never its result.
@@ -52,7 +52,8 @@ def near_duplicates(docs: DataFrame, settings: SimHash = SimHash()) -> DataFrame
     and link like any other. Repeated rows are all returned. A null id joins its group, but names
     it only if the group has no other.
     """
-    groups = _groups(docs.select("doc_id", text_or_empty().alias("text")), "doc_id bigint", settings)
+    texts = docs.select("doc_id", text_or_empty().alias("text"))
+    groups = _groups(texts, "doc_id bigint", settings)
     lowest = groups.groupBy("root").agg(F.min("doc_id").alias("component_id"))
     return lookup_join(groups, lowest, ["root"]).select("doc_id", "fingerprint", "component_id")
 
@@ -100,7 +101,7 @@ def fingerprints(texts: pa.Array, shingle_words: int) -> np.ndarray:
 
 
 def hamming_links(distinct: DataFrame, settings: SimHash) -> DataFrame:
-    """Verified links (`fingerprint`, `partner`) that connect all that any chain of links connects."""
+    """Verified links (`fingerprint`, `partner`), enough to give the groups that all links give."""
     segments = _segments(settings)
     entries = _union([_probes(distinct, bits, 0) for bits, _ in segments]).drop("spent")
     probes = _union([_probes(distinct, bits, radius) for bits, radius in segments])

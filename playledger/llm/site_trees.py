@@ -11,6 +11,7 @@ The tree is a table built by aggregation, so no host is ever gathered in one tas
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from statistics import fmean
 
 import xxhash
 from pyspark.sql import Column, DataFrame
@@ -74,13 +75,17 @@ def extract_main_text(pages: DataFrame, settings: SiteStyle = SiteStyle()) -> Da
     )
 
 
+def _hash(content: bytes) -> int:
+    return xxhash.xxh3_64_intdigest(content) >> 1
+
+
 def _layout(outline: Outline) -> bytes:
     """A digest that is equal for pages with the same nodes, which all get the same verdict."""
     return xxhash.xxh3_128_digest(repr([(n.path, n.furniture) for n in outline.nodes]).encode())
 
 
 def _outlines(pages: DataFrame) -> DataFrame:
-    """Each page's nodes, their styles, and the features of its leaves: their texts without digits."""
+    """Each page's nodes, their styles, and the features of its leaves: texts without digits."""
 
     def describe(rows: Iterator[tuple]) -> Iterator[tuple]:
         for host, html in rows:
@@ -93,8 +98,8 @@ def _outlines(pages: DataFrame) -> DataFrame:
                 bool(host),
                 _layout(outline),
                 [(n.path, n.parent, n.chars > 0, n.furniture) for n in outline.nodes],
-                [(n.path, xxhash.xxh32_intdigest("/".join(n.style).encode())) for n in outline.nodes],
-                list({(path, xxhash.xxh3_64_intdigest(text) >> 1, len(text)) for path, text in texts}),
+                [(node.path, _hash("/".join(node.style).encode())) for node in outline.nodes],
+                list({(path, _hash(text), len(text)) for path, text in texts}),
             )
 
     schema = """hosted boolean, layout binary,
@@ -107,8 +112,8 @@ def _outlines(pages: DataFrame) -> DataFrame:
 def _style_tree(outlines: DataFrame) -> DataFrame:
     """Per `path`: its `pages`, number of `styles`, and `presentation` and `content` importance.
 
-    Both are 1 - log(n) / log(pages) on average, where n pages share a style or a feature. For styles
-    that is their entropy, and for features one minus the entropy of their spread over the pages.
+    Both are 1 - log(n) / log(pages) on average, where n pages share a style or a feature. That is
+    the entropy of the styles, and one minus the entropy of a feature's spread over the pages.
     """
 
     def mean_log_count(weight: str) -> Column:
@@ -176,7 +181,7 @@ def _kept_nodes(nodes: list[dict], settings: SiteStyle) -> list[bool]:
         importance = node["content"] if node["leaf"] else 0.0
         if below := children[index]:
             inherited = settings.attenuation ** node["styles"]
-            importance = (1 - inherited) * node["presentation"] + inherited * sum(below) / len(below)
+            importance = (1 - inherited) * node["presentation"] + inherited * fmean(below)
         importance = round(importance, 9) * kept[index]
         peaks[index] = max(peaks[index], importance)
         if index:
@@ -184,7 +189,7 @@ def _kept_nodes(nodes: list[dict], settings: SiteStyle) -> list[bool]:
             peaks[parent] = max(peaks[parent], peaks[index])
     for node in nodes[1:]:
         index, parent = node["index"], node["parent"]
-        usual = node["pages"] >= max(settings.min_pages, settings.min_share * nodes[parent]["pages"])
-        template = usual and peaks[index] < settings.threshold * peaks[parent]
+        needed = max(settings.min_pages, settings.min_share * nodes[parent]["pages"])
+        template = node["pages"] >= needed and peaks[index] < settings.threshold * peaks[parent]
         kept[index] &= kept[parent] and not template
     return kept

@@ -114,7 +114,9 @@ def _examples(docs: DataFrame, labels: DataFrame, limit: int) -> tuple[DataFrame
     labelled = lookup_join(texts.drop("text"), verdicts, ["doc_id"])
     distinct = staged(labelled.groupBy("key").agg(F.max("toxic").alias("toxic")))
     available = distinct.selectExpr("count_if(NOT toxic)", "count_if(toxic)").first()
-    toxic, ordinary = (distinct.where(c).orderBy("key").limit(limit) for c in ("toxic", "NOT toxic"))
+    toxic, ordinary = (
+        distinct.where(label).orderBy("key").limit(limit) for label in ("toxic", "NOT toxic")
+    )
     chosen = texts.join(F.broadcast(toxic.union(ordinary)), "key").select("toxic", "text")
     return staged(chosen.distinct()), np.array(available)
 
@@ -183,7 +185,8 @@ def _lift(lower: dict[str, Column]) -> Column:
 
 def _log_ratios(pairs: DataFrame, settings: KneserNey) -> ToxicityModel:
     """Both models as one table of their differences."""
-    words = staged(pairs.groupBy("word").agg(*(F.count_if(F.col(c) > 0).alias(c) for c in _CLASSES)))
+    contexts_per_class = (F.count_if(F.col(name) > 0).alias(name) for name in _CLASSES)
+    words = staged(pairs.groupBy("word").agg(*contexts_per_class))
     totals = _totals(words)
     telling_words = _telling(words, totals, settings)
     own = _totals(telling_words, "own_")
@@ -267,8 +270,9 @@ def _sum_by_join(texts: DataFrame, weights: DataFrame, carried: str) -> DataFram
     keyed = texts.withColumn("key", content_key(F.col("text")))
     schema = "key binary, n_words bigint, lookups array<struct<context: bigint, word: bigint>>"
     lookups = map_slices(keyed.select("key", "text").distinct(), step, schema)
+    every = lookups.select("key", "n_words", F.inline("lookups"))
     sums = (
-        lookup_join(lookups.select("key", "n_words", F.inline("lookups")), weights, ["context", "word"])
+        lookup_join(every, weights, ["context", "word"])
         .groupBy("key", "n_words")
         .agg(F.sum("weight").alias("total"))
     )

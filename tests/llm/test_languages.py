@@ -3,6 +3,8 @@
 import itertools
 import re
 from collections import Counter
+from functools import reduce
+from operator import or_
 
 import numpy as np
 import pyarrow as pa
@@ -38,12 +40,10 @@ def test_votes_equal_those_of_exact_sets(spark):
         counts = Counter(gram for text, own in rows if own == lang for gram in grams(text))
         rates[lang] = Counter({gram: count / counts.total() for gram, count in counts.items()})
     texts = [prose(9, 40, syllables).title() + " 42!" for syllables in SYLLABLES.values()]
+    best = reduce(or_, rates.values())
     expected = [
-        [
-            sum(0 < rates[lang][gram] >= max(r[gram] for r in rates.values()) / 2 for gram in grams(text))
-            for lang in model.languages
-        ]
-        for text in texts
+        [sum(0 < rates[lang][gram] >= best[gram] / 2 for gram in own) for lang in model.languages]
+        for own in map(grams, texts)
     ]
     assert model.votes(pa.array(texts))[0] == pytest.approx(np.array(expected), abs=0.01)
 
@@ -60,7 +60,8 @@ def test_the_correction_keeps_a_full_filter_from_winning(spark):
 
 def test_odd_rows_and_whole_texts(wide_spark):
     rows = [*training_rows(lambda _: 100), (None, "l1"), ("stray", None), ("", "l3"), ("1", "l3")]
-    model = fit_languages(with_clashing_columns(frame(wide_spark, "text string, lang string", rows)))
+    labelled = frame(wide_spark, "text string, lang string", rows)
+    model = fit_languages(with_clashing_columns(labelled))
     mostly = f"{prose(1, 5000, SYLLABLES['l0'])} {prose(2, 60_000, SYLLABLES['l9'])}"
     ids, texts = with_odd_rows([mostly, prose(7, 20, SYLLABLES["l4"]), "😀 ½ 7"])
     docs = with_clashing_columns(documents(wide_spark, texts, ids, lang="l2"))

@@ -22,9 +22,9 @@ from tests.llm.support import (
 
 PHRASES = {"mit": "mit license", "apache": "apache license", "gpl": "general public license"}
 
-GRANT = """Permission is hereby granted, free of charge, to any person obtaining a copy of {}, to deal
-in the Software {} restriction, including without limitation the rights to use, copy, modify, merge,
-publish, distribute, sublicense, and/or sell copies of the Software"""
+GRANT = """Permission is hereby granted, free of charge, to any person obtaining a copy of {}, to
+deal in the Software {} restriction, including without limitation the rights to use, copy, modify,
+merge, publish, distribute, sublicense, and/or sell copies of the Software"""
 
 
 def matches(templates, *texts):
@@ -54,7 +54,7 @@ def named(text):
     ],
 )
 def test_the_automaton_accepts_what_the_pattern_does(markup, pattern):
-    texts = ["".join(chars) for size in range(1, 6) for chars in itertools.product("abcz", repeat=size)]
+    texts = ["".join(chars) for n in range(1, 6) for chars in itertools.product("abcz", repeat=n)]
     for text, found in zip(texts, matches([("t", markup)], *map(" ".join, texts))):
         spans = itertools.combinations(range(len(text) + 1), 2)
         fits = [(a, b) for a, b in spans if re.fullmatch(pattern, text[a:b])]
@@ -96,7 +96,8 @@ def test_the_job_counts_every_named_place(spark, small_data, tmp_path):
     texts += [f"{prose(1, 9)} general Public license " * 5000]
     texts += [row.text for row in read_table(spark, small_data, "documents").collect()]
     ids, texts = with_odd_rows(texts)
-    with_clashing_columns(documents(spark, texts, ids)).write.parquet(f"{tmp_path}/documents.parquet")
+    docs = with_clashing_columns(documents(spark, texts, ids))
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
     found = jobs.license_labels(spark, str(tmp_path))
     assert_rows(found.drop("labels", "score"), [(i, *named(text)) for i, text in zip(ids, texts)])
     for row in found.collect():

@@ -54,7 +54,8 @@ def merge_by_merge(text, model, dropout, key=7):
         if not agenda:
             return [model.piece_to_id(symbol) for _, symbol in symbols]
         _, index = min(agenda)
-        symbols[index : index + 2] = [(symbols[index][0], symbols[index][1] + symbols[index + 1][1])]
+        (at, left), (_, right) = symbols[index : index + 2]
+        symbols[index : index + 2] = [(at, left + right)]
 
 
 def test_without_dropout_the_ids_are_sentencepieces(spark, small_data, vocabulary, model):

@@ -81,7 +81,8 @@ def test_one_text_is_usual_in_one_group_and_an_outlier_in_others(wide_spark):
     assert kept.dtypes == docs.dtypes
     gone = Counter(docs.collect()) - Counter(kept.collect())
     strict = [("de", "copies"), ("en", "news"), ("en", "tiny"), ("xx", "tiny")]
-    assert sorted((r.lang, r.source, r.text) for r in gone.elements()) == [(*g, odd) for g in strict]
+    assert sorted((row.lang, row.source) for row in gone.elements()) == strict
+    assert {row.text for row in gone} == {odd}
 
 
 def test_merged_sketches_give_the_quartiles_of_all_texts(spark):
@@ -106,7 +107,8 @@ def test_the_job_counts_exactly_and_agrees_with_the_labels(spark, sample_data):
     found = jobs.quality_verdicts(spark, sample_data)
     expected = [(row.doc_id, *counts(row.text)) for row in docs]
     assert_rows(found.select("doc_id", *COUNTS, "base_failed"), expected)
-    labelled = found.where("NOT base_failed").join(read_table(spark, sample_data, "labels"), "doc_id")
+    labels = read_table(spark, sample_data, "labels")
+    labelled = found.where("NOT base_failed").join(labels, "doc_id")
     kept = dict(labelled.groupBy("quality").agg(F.avg(F.col("kept").cast("int"))).collect())
     assert kept[1] >= 0.98
     assert kept[0] <= 0.1

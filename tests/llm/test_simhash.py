@@ -107,6 +107,7 @@ def test_an_empty_table_has_no_groups(spark):
 
 
 def test_the_job_equals_a_comparison_of_all_pairs(spark, sample_data):
-    ids, texts = zip(*read_table(spark, sample_data, "documents").select("doc_id", "text").collect())
+    docs = read_table(spark, sample_data, "documents")
+    ids, texts = zip(*docs.select("doc_id", "text").collect())
     expected = [(i, f"{value:016x}", lowest) for i, value, lowest in expected_rows(ids, texts)]
     assert_rows(jobs.simhash_groups(spark, sample_data), expected)

@@ -55,17 +55,24 @@ def test_the_tree_removes_a_template_that_markup_does_not_declare(wide_spark, tr
 @pytest.mark.parametrize(
     ("markup", "blocks"),
     [
-        ("<p>a <b>b</b>c<br>d\n\t e&nbsp;&amp;lt; &#233;<p> <p>1 < 2", ["a bc d e &lt; é", "1 < 2"]),
+        (
+            "<p>a <b>b</b>c<br>d\n\t e&nbsp;&amp;lt; &#233;<p> <p>1 < 2",
+            ["a bc d e &lt; é", "1 < 2"],
+        ),
         ('<title>t</title><script>"</p><p>x"</script><STYLE>p{}</STYLE><!-- <p>c -->a', ["a"]),
         ('<p title="a>b">a<img alt=\'<p>\'><svg/>b<svg><text>x</text></svg></p></div>', ["ab"]),
         ("<nav>n</nav><header>h</header>a<aside>s</aside><form>f</form><footer>f</footer>", ["a"]),
         ('<div id="cookieBar">c</div><div class="has-sidebar shadow">a</div><p hidden>h', ["a"]),
         ('<p>a<span class="ad">x<span>y</span>z</span>b<button>go<p>c', ["ab", "c"]),
         (
-            '<div>ad</div><article><header><h1>T</h1></header><p>a<div class="comments"><p>c</div>b',
+            "<div>ad</div><article><header><h1>T</h1></header>"
+            '<p>a<div class="comments"><p>c</div>b',
             ["T", "a", "b"],
         ),
-        ('<div><a href="/">Home</a> <a href="/x">More</a></div><p>See <a href="/">it</a>', ["See it"]),
+        (
+            '<div><a href="/">Home</a> <a href="/x">More</a></div><p>See <a href="/">it</a>',
+            ["See it"],
+        ),
         ('<form>search<div class="sidebar-layout"><main>a</main><aside>s</aside></div>', ["a"]),
         pytest.param(f"&#{'0' * 5000}65; &#{'9' * 5000};", ["A \ufffd"], id="long references"),
         ("<table><tr><td>a<td>b<tr><td>c</table>d<script>never closed", ["a", "b", "c", "d"]),

@@ -54,7 +54,8 @@ def written_out(discount=0.75):
 
     def probability(label, context, word):
         spare = words[label].total() - own_words[label].total()
-        lower = (own_words[label][word] + spare * shared[word] / shared.total()) / words[label].total()
+        by_backoff = spare * shared[word] / shared.total()
+        lower = (own_words[label][word] + by_backoff) / words[label].total()
         total = seen[label][context] or 1
         kept = sum(count for (first, _), count in own_pairs[label].items() if first == context)
         return (own_pairs[label][context, word] + (total - kept) * lower) / total
@@ -70,7 +71,8 @@ def training(spark):
     texts = [text for text, _ in EXAMPLES]
     docs = documents(spark, [*texts, *texts[:1] * 50, None, "zzz"], [*range(251), None])
     labels = [(i, label) for i, (_, label) in enumerate(EXAMPLES)]
-    labels += [*((i, 1) for i in range(200, 250)), (0, 0), (250, 0), (70, None), (None, 1), (999, 1)]
+    labels += [(i, 1) for i in range(200, 250)]
+    labels += [(0, 0), (250, 0), (70, None), (None, 1), (999, 1)]
     return with_clashing_columns(docs), frame(spark, LABELS, labels)
 
 
@@ -103,14 +105,16 @@ def test_odd_rows_and_whole_texts(spark, model, max_shipped):
 def test_a_bounded_sample_still_learns(spark, training):
     model = fit_toxicity(*training, KneserNey(max_examples=40))
     docs = documents(spark, [chatter(500), chatter(501, "grobnik")])
-    assert [row.score >= 0.5 for row in sorted(score_toxicity(docs, model).collect())] == [False, True]
+    ordinary, toxic = sorted(score_toxicity(docs, model).collect())
+    assert ordinary.score < 0.5 <= toxic.score
 
 
 @pytest.mark.parametrize(("labels", "share"), [([], 1 / 3), ([(0, 0), (1, 0)], 1 / 5)])
 def test_without_both_classes_all_texts_get_the_smoothed_share(spark, labels, share):
     docs = documents(spark, ["a b", "c"])
     model = fit_toxicity(docs, frame(spark, LABELS, labels))
-    assert [row.score for row in score_toxicity(docs, model).collect()] == pytest.approx([share] * 2)
+    scores = [row.score for row in score_toxicity(docs, model).collect()]
+    assert scores == pytest.approx([share] * 2)
     assert score_toxicity(documents(spark, []), model).isEmpty()
 
 
