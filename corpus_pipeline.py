@@ -1,7 +1,8 @@
 """From raw documents to token ids, in five stages.
 
-Every stage takes (spark, docs, sf_dir), where `sf_dir` is the folder of the corpus's tables. All but
-the last return the columns that they were given, further ones included. An empty table stays empty.
+Every stage takes (spark, docs, sf_dir), where `sf_dir` is the folder of the corpus's tables. All
+but the last return the columns that they were given, further ones included. An empty table stays
+empty.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,7 +19,7 @@ def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row, that of the lowest id, of each group of repeated rows, copies and near copies."""
+    """Keep one row, that of the lowest id, per group of repeated rows, copies and near copies."""
     return simhash.drop_near_duplicates(docs, simhash.SimHash(shingle_words=3, max_distance=2))
 
 
