@@ -172,7 +172,8 @@ def _join_chart_typos(mentions: DataFrame, editions: DataFrame) -> DataFrame:
     ends = patterns.groupBy("pattern").agg(F.min("own").alias("first"), F.max("own").alias("last"))
     links = lookup_join(patterns.where("own.unknown"), ends.where("first <> last"), ["pattern"])
     roots = connected_components(links, "own", "first").where("node.unknown")
-    joined = lookup_join(mentions, roots.selectExpr("node.key", "root.key AS root"), ["key"], "left")
+    roots = roots.selectExpr("node.key", "root.key AS root")
+    joined = lookup_join(mentions, roots, ["key"], "left")
     return joined.withColumn("key", F.coalesce("root", "key"))
 
 

@@ -106,7 +106,7 @@ def _yearly_sales(facts: DataFrame, last_year: int | None) -> tuple[DataFrame, i
     last_year = _end_of_main_run(listings) if last_year is None else last_year
     strays = {year: listings[year] for year in sorted(listings) if year > last_year}
     if strays:
-        log.warning("Listings per year after %d, which the forecast leaves out: %s", last_year, strays)
+        log.warning("The forecast leaves out these listings per year: %s", strays)
     return by_region(cells, "genre_name", "platform_name", "year"), last_year, sum(strays.values())
 
 

@@ -122,23 +122,27 @@ def _squared(prefix: str, axes: Sequence[str]) -> str:
     return " + ".join(f"({prefix}{x} - {x}) * ({prefix}{x} - {x})" for x in axes)
 
 
-def _with_radius(orders: list[DataFrame], group: str, axes: Sequence[str], wanted: int) -> DataFrame:
-    """Each site with a `radius` that holds `wanted` sites, judging by those near it in two orders."""
+def _with_radius(
+    orders: list[DataFrame], group: str, axes: Sequence[str], wanted: int
+) -> DataFrame:
+    """Each site with a `radius` that holds `wanted` sites, judging by those near in two orders."""
+    site = ["number", group, *axes]
     reach = 2 * wanted
     chunk = Window.partitionBy("chunk", group).orderBy("place").rowsBetween(-reach, reach)
     measured = f"transform(nearby, other -> ({_squared('other.', axes)} AS squared, other.number))"
 
     def closest(sites: DataFrame, name: str) -> DataFrame:
-        chunks = sites.selectExpr(group, *axes, "number", "place", f"place div {_CURVE_CHUNK} AS chunk")
+        chunks = sites.selectExpr(*site, "place", f"place div {_CURVE_CHUNK} AS chunk")
         return (
             spread(chunks, "chunk", group)
             .withColumn("nearby", F.collect_list(F.struct("number", *axes)).over(chunk))
-            .selectExpr("number", group, *axes, f"slice(sort_array({measured}), 1, {wanted}) AS {name}")
+            .selectExpr(*site, f"slice(sort_array({measured}), 1, {wanted}) AS {name}")
         )
 
-    both = closest(orders[0], "one").join(closest(orders[1], "two").select("number", "two"), "number")
+    one, two = map(closest, orders, ("one", "two"))
+    both = one.join(two.select("number", "two"), "number")
     farthest = f"get(sort_array(array_union(one, two)), {wanted - 1}).squared"
-    radii = both.selectExpr("number", group, *axes, f"coalesce(sqrt({farthest}), double('inf')) AS radius")
+    radii = both.selectExpr(*site, f"coalesce(sqrt({farthest}), double('inf')) AS radius")
     return spread(staged(radii), "number")
 
 

@@ -41,7 +41,8 @@ def dated_facts(raw: RawTables) -> DataFrame:
 def scored_facts(raw: RawTables) -> DataFrame:
     """`dated_facts` with the rating count and the three popularity scores."""
     sales = silver.clean_sales(raw.sales)
-    titles = silver.clean_metadata(catalog.core_metadata(catalog.Catalog.of(raw), sales)).selectExpr(
+    records = catalog.core_metadata(catalog.Catalog.of(raw), sales)
+    titles = silver.clean_metadata(records).selectExpr(
         "name AS game_name", "release_date", *silver.MEASURES
     )
     return lookup_join(gold.listings(sales), titles, ["game_name"])

@@ -168,5 +168,6 @@ def star_join(warehouse: Warehouse, dimensions: Iterable[Table] = tuple(LINKS))
 
 def _keyed_members(sales: DataFrame, table: Table) -> DataFrame:
     link = LINKS[table]
-    keys = few_surrogate_keys if table in (tables.DIM_PLATFORM, tables.DIM_GENRE) else surrogate_keys
+    are_few = table in (tables.DIM_PLATFORM, tables.DIM_GENRE)
+    keys = few_surrogate_keys if are_few else surrogate_keys
     return keys(sales.withColumnsRenamed(MEMBER_NAMES), link.member, link.key)

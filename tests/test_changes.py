@@ -65,7 +65,8 @@ def test_a_full_reload_voids_earlier_corrections(spark, merge, warehouse, tmp_pa
     if typed:
         bronze.store_sales(warehouse, frame(spark, schemas.SALES, [listing(name="Fresh")]))
     else:
-        (tmp_path / "a.csv").write_text(f"{schemas.CSV_HEADER}\n1,Fresh,Wii,2006,Sports,Acme,1,1,0,0,2")
+        line = "1,Fresh,Wii,2006,Sports,Acme,1,1,0,0,2"
+        (tmp_path / "chart.csv").write_text(f"{schemas.CSV_HEADER}\n{line}")
         bronze.load_sales(warehouse, csv_files.read_lines(spark.read, str(tmp_path)))
     assert merge() == [(1, "Fresh", None)]
 

@@ -134,9 +134,8 @@ def test_a_block_of_few_probes_and_many_targets_is_split(spark, monkeypatch):
         return meet(probes, targets)
 
     monkeypatch.setattr(blocks, "_meet", counting)
-    titles = spark.range(80_000).selectExpr(
-        "'' AS scope", "'the long shared start of a title ' || left(md5(string(id)), 8) AS text", "id"
-    )
+    title = "'the long shared start of a title ' || left(md5(string(id)), 8)"
+    titles = spark.range(80_000).selectExpr("'' AS scope", f"{title} AS text", "id")
     probes = titles.where("id < 120").selectExpr("scope", "left(text, 40) || 'z' AS text")
     found = nearest_text(probes, titles.selectExpr("scope", "text", "string(id) AS label"))
     assert tuples(found.groupBy("distance").count()) == [(1, 120)]

@@ -130,13 +130,13 @@ def test_a_small_catalog_is_not_overfitted(spark, small_data):
 
 
 def test_the_rarest_of_twenty_types_is_learned_from(spark):
-    """Only type 19 tells the rating. Three other rare types, on far larger scales, are noise."""
+    """Only type 19 tells the rating. The more frequent types, on far larger scales, are noise."""
     chance = random.Random(9)
     games = [(number, f"Game {number}", None, chance.uniform(20, 90)) for number in range(600)]
     readings = [
-        {"game_id": game[0], "popularity_type": kind, "metric_value": chance.lognormvariate(kind, 3)}
+        {"game_id": game, "popularity_type": kind, "metric_value": chance.lognormvariate(kind, 3)}
         for kind in range(19)
-        for game in games
+        for game in range(600)
     ]
     readings += [
         {"game_id": number, "popularity_type": 19, "metric_value": math.exp(rating / 10 - 20)}

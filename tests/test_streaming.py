@@ -226,7 +226,7 @@ def test_small_batches_after_a_backfill_stay_cheap(spark, tmp_path, monkeypatch)
     base = set(table.read().inputFiles())
 
     def batch(number):
-        return session.range(number, number + 1, numPartitions=1).selectExpr("id AS key", "id AS value")
+        return session.range(number, number + 1, 1, 1).selectExpr("id AS key", "id AS value")
 
     for batch_id in range(1, 200):
         table.write(batch(batch_id), batch_id)

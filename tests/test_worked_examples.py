@@ -2,6 +2,7 @@
 
 import json
 from datetime import UTC, datetime, timedelta
+from statistics import correlation
 
 import pytest
 
@@ -86,9 +87,7 @@ REQUESTS = [
 
 
 def pearson_with_units(*scores):
-    units = (1_699_999, 1_700_000, 5 * M, 5_000_001, 6_600_000)
-    xs, ys = [score - sum(scores) / 5 for score in scores], [count - 4 * M for count in units]
-    return sum(x * y for x, y in zip(xs, ys)) / (sum(x * x for x in xs) * sum(y * y for y in ys)) ** 0.5
+    return correlation(scores, (1_699_999, 1_700_000, 5 * M, 5_000_001, 6_600_000))
 
 
 def up_to_rounding(value):
@@ -100,7 +99,11 @@ EXAMPLES = {
     "sales_tiers": (
         "tier, title_count, total_sales, sales_share",
         "true",
-        [("high", 2, 11_600_001, 58.000005), ("low", 1, 1_699_999, 8.499995), ("mid", 2, 6.7 * M, 33.5)],
+        [
+            ("high", 2, 11_600_001, 58.000005),
+            ("low", 1, 1_699_999, 8.499995),
+            ("mid", 2, 6_700_000, 33.5),
+        ],
     ),
     "genre_region_share": (
         "genre_name, region, region_sales, region_share, market_index",
