@@ -17,6 +17,7 @@ _TEXT_BLOCKS = {
     *("address", "blockquote", "caption", "dd", "dt", "figcaption", "h1", "h2", "h3", "h4", "h5"),
     *("h6", "legend", "li", "p", "pre", "summary", "th"),
 }
+_PANELS = {"div", "section", "td"}
 _UNREAD = {
     *("audio", "button", "canvas", "iframe", "noscript", "object", "select", "svg", "template"),
     "video",
@@ -59,13 +60,18 @@ _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 
 @dataclass(slots=True)
 class Node:
-    """A layout element, or the leaf for the text directly in one. `path` is equal across a site."""
+    """A layout element, or the leaf for the text directly in one. `path` is equal across a site.
+
+    `panel` is the tag and names of a generic box outside any declared article, and otherwise empty.
+    """
 
     index: int
     parent: int
     path: int
     furniture: bool = False
     in_article: bool = False
+    panel: str = ""
+    titled: bool = False
     style: list[str] = field(default_factory=list)
     seen: dict[str, int] = field(default_factory=dict)
     chars: int = 0
@@ -148,6 +154,7 @@ class Outline:
         parent = self._open[-1][1]
         if tag == "main":
             self._clear_wrappers(parent)
+        parent.titled |= tag == "h1"
         names, furniture = _names(attributes, parent.in_article)
         if tag in _TEXT_BLOCKS and not names and not furniture:
             return parent
@@ -158,6 +165,7 @@ class Outline:
         node = self._child(parent, f"{label} {ordinal}")
         node.furniture |= furniture
         node.in_article |= tag in ("article", "main")
+        node.panel = label if tag in _PANELS and not node.in_article else ""
         return node
 
     def _clear_wrappers(self, node: Node) -> None:

@@ -3,8 +3,8 @@
 The pages of a host are merged into one tree, whose nodes are the paths of their layout elements. An
 inner node is important if the arrangement of its children varies between pages, and a leaf if its
 text does; both are measured by entropy. Each page then loses the branches that are unimportant
-throughout, which is the site's template. Adverts and comments vary like articles do, so a branch
-that the markup itself declares as furniture has no importance either.
+throughout, which is the site's template. Adverts and comments vary like articles do. They go if the
+markup declares them, or if across the site a neighbouring panel holds most of the important text.
 
 The tree is a table built by aggregation, so no host is ever gathered in one task.
 """
@@ -32,14 +32,19 @@ class SiteStyle:
 
     Its importance must be under `threshold` times that of its parent's best part. It must stand on
     `min_pages` pages, and on `min_share` of those with its parent, so that a group of copies isn't
-    taken for the template. `attenuation` is the share of its importance that a node takes from its
-    children, per style. Without `trust_markup`, the tree alone decides.
+    taken for the template. A text on `stock_pages` pages has no importance, however large the site.
+    `attenuation` is the share of its importance that a node takes from its children, per style.
+
+    A panel with `main_share` of its parent's important text displaces the panels of other kinds
+    beside it, but not one with the main heading. Without `trust_markup`, the tree alone decides.
     """
 
     threshold: float = 0.5
     min_pages: int = 4
     min_share: float = 0.4
+    stock_pages: int = 16
     attenuation: float = 0.9
+    main_share: float = 0.6
     trust_markup: bool = True
 
 
@@ -54,7 +59,7 @@ def extract_main_text(pages: DataFrame, settings: SiteStyle = SiteStyle()) -> Da
     host = F.lower(F.regexp_extract(text_or_empty("url"), _HOST, 1)).alias("host")
     html = text_or_empty("html").alias("html")
     outlines = staged(_outlines(pages.select(host, html)))
-    tree = staged(_style_tree(outlines.where("hosted")))
+    tree = staged(_style_tree(outlines.where("hosted"), settings))
     verdicts = staged(_verdicts(outlines, tree, settings))
     release(outlines, tree)
 
@@ -79,9 +84,13 @@ def _hash(content: bytes) -> int:
     return xxhash.xxh3_64_intdigest(content) >> 1
 
 
+def _shape(outline: Outline) -> list[tuple]:
+    return [(n.path, n.parent, n.chars > 0, n.furniture, n.panel, n.titled) for n in outline.nodes]
+
+
 def _layout(outline: Outline) -> bytes:
     """A digest that is equal for pages with the same nodes, which all get the same verdict."""
-    return xxhash.xxh3_128_digest(repr([(n.path, n.furniture) for n in outline.nodes]).encode())
+    return xxhash.xxh3_128_digest(repr(_shape(outline)).encode())
 
 
 def _outlines(pages: DataFrame) -> DataFrame:
@@ -97,30 +106,34 @@ def _outlines(pages: DataFrame) -> DataFrame:
             yield (
                 bool(host),
                 _layout(outline),
-                [(n.path, n.parent, n.chars > 0, n.furniture) for n in outline.nodes],
+                _shape(outline),
                 [(node.path, _hash("/".join(node.style).encode())) for node in outline.nodes],
                 list({(path, _hash(text), len(text)) for path, text in texts}),
             )
 
     schema = """hosted boolean, layout binary,
-        nodes array<struct<path: bigint, parent: int, leaf: boolean, furniture: boolean>>,
+        nodes array<struct<path: bigint, parent: int, leaf: boolean, furniture: boolean,
+            panel: string, titled: boolean>>,
         styles array<struct<path: bigint, style: bigint>>,
         features array<struct<path: bigint, feature: bigint, length: int>>"""
     return map_rows(pages, describe, schema)
 
 
-def _style_tree(outlines: DataFrame) -> DataFrame:
-    """Per `path`: its `pages`, number of `styles`, and `presentation` and `content` importance.
+def _style_tree(outlines: DataFrame, settings: SiteStyle) -> DataFrame:
+    """Per `path`: `pages`, `styles`, distinct `text` per page, and two kinds of importance.
 
     Both are 1 - log(n) / log(pages) on average, where n pages share a style or a feature. That is
     the entropy of the styles, and one minus the entropy of a feature's spread over the pages.
     """
 
-    def mean_log_count(weight: str) -> Column:
-        return F.try_divide(F.sum(F.col(weight) * F.log("count")), F.sum(weight))
+    def mean_log(count: Column, weight: str) -> Column:
+        return F.try_divide(F.sum(F.col(weight) * F.log(count)), F.sum(weight))
 
-    def importance(mean: str) -> Column:
-        return 1 - F.ifnull(F.try_divide(mean, F.log("pages")), F.lit(0.0))
+    def importance(mean: str, pages: Column) -> Column:
+        return 1 - F.ifnull(F.try_divide(mean, F.log(pages)), F.lit(0.0))
+
+    def saturated(count: str) -> Column:
+        return F.least(count, F.lit(settings.stock_pages))
 
     styles = (
         outlines.select(F.inline("styles"))
@@ -130,7 +143,7 @@ def _style_tree(outlines: DataFrame) -> DataFrame:
         .agg(
             F.sum("count").alias("pages"),
             F.count("*").alias("styles"),
-            mean_log_count("count").alias("of_styles"),
+            mean_log(F.col("count"), "count").alias("of_styles"),
         )
     )
     features = (
@@ -138,14 +151,18 @@ def _style_tree(outlines: DataFrame) -> DataFrame:
         .groupBy("path", "feature", "length")
         .count()
         .groupBy("path")
-        .agg(mean_log_count("length").alias("of_features"))
+        .agg(
+            mean_log(saturated("count"), "length").alias("of_features"),
+            F.sum("length").alias("length"),
+        )
     )
     return styles.join(features, "path", "left").select(
         "path",
         "pages",
         "styles",
-        importance("of_styles").alias("presentation"),
-        importance("of_features").alias("content"),
+        (F.col("length") / F.col("pages")).alias("text"),
+        importance("of_styles", F.col("pages")).alias("presentation"),
+        importance("of_features", saturated("pages")).alias("content"),
     )
 
 
@@ -156,8 +173,8 @@ def _verdicts(outlines: DataFrame, tree: DataFrame, settings: SiteStyle) -> Data
         .select("layout", "index", "node.*")
         .distinct()
     )
-    unseen = {"pages": 1, "styles": 1, "presentation": 1.0, "content": 1.0}
-    described = F.struct("index", "parent", "leaf", "furniture", *unseen)
+    unseen = {"pages": 1, "styles": 1, "text": 0.0, "presentation": 1.0, "content": 1.0}
+    described = F.struct("index", "parent", "leaf", "furniture", "panel", "titled", *unseen)
     layouts = (
         lookup_join(nodes, tree, ["path"], "left")
         .fillna(unseen)
@@ -173,23 +190,43 @@ def _verdicts(outlines: DataFrame, tree: DataFrame, settings: SiteStyle) -> Data
 
 def _kept_nodes(nodes: list[dict], settings: SiteStyle) -> list[bool]:
     """Combine importances from the leaves up, then cut branches from the root down."""
-    children: list[list[float]] = [[] for _ in nodes]
-    peaks = [0.0] * len(nodes)
-    kept = [not (settings.trust_markup and node["furniture"]) for node in nodes]
+    children: list[list[dict]] = [[] for _ in nodes]
     for node in reversed(nodes):
-        index, parent = node["index"], node["parent"]
-        importance = node["content"] if node["leaf"] else 0.0
-        if below := children[index]:
-            inherited = settings.attenuation ** node["styles"]
-            importance = (1 - inherited) * node["presentation"] + inherited * fmean(below)
-        importance = round(importance, 9) * kept[index]
-        peaks[index] = max(peaks[index], importance)
-        if index:
-            children[parent].append(importance)
-            peaks[parent] = max(peaks[parent], peaks[index])
-    for node in nodes[1:]:
-        index, parent = node["index"], node["parent"]
-        needed = max(settings.min_pages, settings.min_share * nodes[parent]["pages"])
-        template = node["pages"] >= needed and peaks[index] < settings.threshold * peaks[parent]
-        kept[index] &= kept[parent] and not template
-    return kept
+        node["kept"] = not (settings.trust_markup and node["furniture"])
+        node |= _combined(node, children[node["index"]], settings)
+        if node["index"]:
+            children[node["parent"]].append(node)
+    for parent, branches in zip(nodes, children):
+        needed = max(settings.min_pages, settings.min_share * parent["pages"])
+        main = _main_panel(parent, branches, settings)
+        for node in branches:
+            stock = node["pages"] >= needed and node["peak"] < settings.threshold * parent["peak"]
+            displaced = main and node["panel"] not in ("", main) and not node["titled"]
+            node["kept"] &= parent["kept"] and not stock and not displaced
+    return [node["kept"] for node in nodes]
+
+
+def _combined(node: dict, children: list[dict], settings: SiteStyle) -> dict:
+    """A branch's composite `importance`, the `peak` of that within it, and its important `text`."""
+    if not node["kept"] or not children:
+        importance = round(node["content"], 9) if node["kept"] and node["leaf"] else 0.0
+        text = importance * node["text"]
+        return {"importance": importance, "peak": importance, "text": text, "titled": False}
+    inherited = settings.attenuation ** node["styles"]
+    below = fmean(child["importance"] for child in children)
+    importance = round((1 - inherited) * node["presentation"] + inherited * below, 9)
+    return {
+        "importance": importance,
+        "peak": max(importance, *(child["peak"] for child in children)),
+        "text": sum(child["text"] for child in children),
+        "titled": node["titled"] or any(child["titled"] for child in children),
+    }
+
+
+def _main_panel(parent: dict, children: list[dict], settings: SiteStyle) -> str:
+    """The kind of panel that holds most of a node's important text, if enough pages show one."""
+    for child in children:
+        dominant = child["text"] > settings.main_share * parent["text"]
+        if dominant and child["pages"] >= settings.min_pages:
+            return child["panel"]
+    return ""

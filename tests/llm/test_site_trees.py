@@ -52,6 +52,18 @@ def test_the_tree_removes_a_template_that_markup_does_not_declare(wide_spark, tr
     assert_rows(extract_main_text(pages, SiteStyle(trust_markup=trust_markup)), expected)
 
 
+def test_unnamed_panels_that_vary_go_beside_the_main_one(spark):
+    rows, expected = [], []
+    for seed in range(40):
+        title, *paragraphs = article(seed) if seed else ["Title", "Shorter than its comments."]
+        markup = f"""<div class="a"><h1>{title}</h1></div>
+            <div class="b"><p>{"<p>".join(paragraphs)}<p class="e">{prose(seed % 4, 9)}</div>
+            <div class="c"><div>{prose(seed + 2000, 8)}</div><div>{prose(seed + 3000, 8)}"""
+        rows.append((seed, "https://a.example", markup))
+        expected.append((seed, "https://a.example", "\n\n".join([title, *paragraphs])))
+    assert_rows(extract_main_text(frame(spark, PAGES, rows)), expected)
+
+
 @pytest.mark.parametrize(
     ("markup", "blocks"),
     [
