@@ -226,7 +226,8 @@ def _search(regions: DataFrame, settings: Repeats) -> DataFrame:
         suffixes,
         "rank bigint, sequence bigint, first int, lead int, prefix_bytes int, context binary",
     )
-    buckets = suffix_array.repartition(F.shiftright("rank", BUCKET_SHIFT))
+    bucket = F.shiftright("rank", BUCKET_SHIFT).cast("int")
+    buckets = suffix_array.repartitionById((ranks.agg(F.max(bucket)).first()[0] or 0) + 1, bucket)
     found = staged(
         map_rows(
             buckets.sortWithinPartitions("rank"),

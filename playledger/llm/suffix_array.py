@@ -25,6 +25,7 @@ _POSITION, _SYMBOL_0, _SYMBOL_1, _RANK_0, _RANK_1, _RANK_2, _LOT = range(len(_RE
 # By the residues of two positions, the fewest steps that take both to sampled positions.
 _STEPS_TO_SAMPLES = np.array([[1, 1, 2], [1, 0, 0], [2, 0, 0]])
 _OVERSAMPLING = 32
+_SMALLEST_BUCKET = 5_000
 
 
 def suffix_ranks(sequences: DataFrame, depth: int, bucket_rows: int = 50_000) -> DataFrame:
@@ -33,7 +34,7 @@ def suffix_ranks(sequences: DataFrame, depth: int, bucket_rows: int = 50_000) ->
     `sequences` has a distinct, non-negative id `sequence` and an array of positive `symbols`.
     The order is right for at least the first `depth` symbols, a shorter suffix first; suffixes that
     agree so far come in any order. The bits of a rank from `BUCKET_SHIFT` up number its bucket, a
-    stretch of about `bucket_rows` neighbours, however many suffixes are alike.
+    stretch of at most about `bucket_rows` neighbours, however many suffixes are alike.
     """
     samples = _positions(sequences).where("position % 3 != 0")
     ordered = samples.select(_TRIPLE).distinct().orderBy(_TRIPLE)
@@ -81,7 +82,9 @@ def _positions(sequences: DataFrame) -> DataFrame:
 
 
 def _merge(records: DataFrame, bucket_rows: int) -> DataFrame:
-    """Deal the suffixes into buckets between sampled splitters, and rank them within each."""
+    """Deal the suffixes into buckets between sampled splitters, and rank each in its own task."""
+    per_core = records.count() // records.sparkSession.sparkContext.defaultParallelism
+    bucket_rows = min(bucket_rows, max(per_core, _SMALLEST_BUCKET))
     stride = max(1, bucket_rows // _OVERSAMPLING)
     sample = _matrix(records.where(F.col("lot") % stride == 0).toArrow())
     per_bucket = bucket_rows // stride
@@ -89,7 +92,8 @@ def _merge(records: DataFrame, bucket_rows: int) -> DataFrame:
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield batch.append_column("bucket", pa.array(_count_before(splitters, _matrix(batch))))
+            buckets = _count_before(splitters, _matrix(batch))
+            yield batch.append_column("bucket", pa.array(buckets, pa.int32()))
 
     def rank(bucket: pa.Table) -> pa.Table:
         first = (bucket["bucket"][0].as_py() << BUCKET_SHIFT) + 1
@@ -97,7 +101,8 @@ def _merge(records: DataFrame, bucket_rows: int) -> DataFrame:
         return ordered.append_column("rank", pa.array(first + np.arange(len(bucket))))
 
     return (
-        records.mapInArrow(deal, f"{records.schema.toDDL()}, bucket bigint")
+        records.mapInArrow(deal, f"{records.schema.toDDL()}, bucket int")
+        .repartitionById(len(splitters) + 1, "bucket")
         .groupBy("bucket")
         .applyInArrow(rank, "sequence bigint, position int, rank bigint")
     )
