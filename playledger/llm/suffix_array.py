@@ -10,7 +10,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playledger.operators.joins import lookup_join
@@ -67,18 +67,14 @@ def _in_order(ranks: DataFrame, name: str) -> DataFrame:
 
 def _positions(sequences: DataFrame) -> DataFrame:
     """A row per position with the next three symbols, and the next three sample ranks if known."""
-
-    def sample_rank(at: Column) -> Column:
-        return F.when(at % 3 != 0, F.get("ranks", at - (at / 3).cast("int") - 1))
-
-    def ahead(_: Column, at: Column) -> Column:
-        values = {f"symbol_{step}": F.get("symbols", at + step) for step in range(3)}
-        if "ranks" in sequences.columns:
-            values |= {f"rank_{step}": sample_rank(at + step) for step in range(3)}
-        padded = (F.ifnull(value, F.lit(0)).alias(name) for name, value in values.items())
-        return F.struct(at.alias("position"), *padded)
-
-    return sequences.select("sequence", F.inline(F.transform("symbols", ahead)))
+    ahead = [f"nvl(get(symbols, position + {step}), 0) AS symbol_{step}" for step in range(3)]
+    if "ranks" in sequences.columns:
+        for step in range(3):
+            at = f"(position + {step})"
+            sample_rank = f"nvl(get(ranks, int({at} - {at} DIV 3) - 1), 0)"
+            ahead.append(f"if({at} % 3 = 0, 0, {sample_rank}) AS rank_{step}")
+    numbered = sequences.selectExpr("*", "posexplode(symbols) AS (position, symbol)")
+    return numbered.selectExpr("sequence", "position", *ahead)
 
 
 def _merge(records: DataFrame, bucket_rows: int) -> DataFrame:
