@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from playledger.operators.joins import lookup_join
 from playledger.operators.ranking import last_per_key
 from playledger.plans import tables
 from playledger.sources import api_pages
@@ -18,6 +19,28 @@ def newest_fetched(pages: DataFrame) -> DataFrame:
     return last_per_key(records.where("id IS NOT NULL"), ["id"], _VERSION)
 
 
+def records_in_force(warehouse: Warehouse, pages: DataFrame | None = None) -> DataFrame:
+    """The newest version of every record fetched since the last refresh, after storing `pages`.
+
+    They are kept beside the catalog, which is not rewritten. Late or repeated pages change nothing.
+    """
+    if warehouse.exists(tables.APPLIED_RECORDS):
+        known = warehouse.read(tables.APPLIED_RECORDS)
+    else:
+        columns = [F.lit(None).cast(kind).alias(name) for name, kind in GAMES.items()]
+        known = warehouse.spark.range(0).select(*columns).limit(0)
+    if pages is None:
+        return known
+    both = newest_fetched(pages).unionByName(known, allowMissingColumns=True)
+    return warehouse.replace(tables.APPLIED_RECORDS, last_per_key(both, ["id"], _VERSION))
+
+
+def apply_records(games: DataFrame, fetched: DataFrame) -> DataFrame:
+    """The catalog with each fetched record in place of all rows of its id, or added."""
+    kept = lookup_join(games, fetched.select("id"), ["id"], "left_anti")
+    return kept.unionByName(fetched.select(*GAMES), allowMissingColumns=True)
+
+
 def merge_pages(warehouse: Warehouse, pages: DataFrame) -> DataFrame:
     """Replace stored records, whole, by their newest fetched version, and insert unknown ones.
 

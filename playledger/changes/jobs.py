@@ -3,8 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playledger.changes import game_records, revisions
-from playledger.plans import bronze, gold, silver, tables
+from playledger.changes import game_records, revisions, star
+from playledger.operators.joins import lookup_join
+from playledger.plans import bronze, gold, refresh, silver, tables
+from playledger.plans.catalog import Catalog
 from playledger.sources.raw import RawTables
 from playledger.sources.warehouse import Warehouse
 
@@ -52,3 +54,24 @@ def game_records_upsert(
     raw, target = RawTables(spark, folder), target or Warehouse.scratch(spark)
     target.replace(tables.GAME_RECORDS, raw.games.distinct())
     return game_records.merge_pages(target, raw.api_pages).drop("version")
+
+
+def refresh_incremental(
+    spark: SparkSession, folder: str, target: Warehouse | None = None
+) -> DataFrame:
+    """Store the warehouse, then carry corrections and fetched records through to its scorecard.
+
+    Each row also shows its game and publisher keys, and as `first_*` those that it had before the
+    update: the same, or null for a member that the update added.
+    """
+    raw, target = RawTables(spark, folder), target or Warehouse.scratch(spark)
+    refresh.refresh_from_tables(target, raw)
+    first = {table: target.read(table) for table in (tables.DIM_GAME, tables.DIM_PUBLISHER)}
+    rows = star.merge_into_star(target, raw.revisions, Catalog.of(raw), pages=raw.api_pages)
+    columns = rows.columns
+    for prefix, read in (("", target.read), ("first_", first.get)):
+        for table in first:
+            _, key, member = gold.LINKS[table]
+            keys = read(table).selectExpr(member, f"{key} AS {prefix}{key}")
+            rows, columns = lookup_join(rows, keys, [member], "left"), [*columns, prefix + key]
+    return rows.select(*columns).orderBy(F.desc_nulls_last("quality_gap"))

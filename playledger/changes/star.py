@@ -1,17 +1,19 @@
-"""Carrying sales corrections through to the stored star, without rebuilding it."""
+"""Carrying sales corrections and fetched records to the stored star, without rebuilding it."""
 
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from playledger.changes.game_records import apply_records, records_in_force
 from playledger.changes.revisions import merge_revisions
 from playledger.operators.expectations import expect_all_or_fail
-from playledger.operators.joins import having_match, lookup_join
+from playledger.operators.joins import having_match, lookup_join, probably_matching
 from playledger.operators.keys import new_members
 from playledger.plans import bronze, gold, silver, tables
-from playledger.plans.catalog import Catalog
+from playledger.plans.catalog import Catalog, as_metadata, sold_records
 from playledger.plans.scorecard import publish_scorecard
-from playledger.runtime import concurrently, staged
+from playledger.runtime import concurrently, release, staged
 from playledger.sources.warehouse import Table, Warehouse
 
 
@@ -20,48 +22,87 @@ def merge_into_star(
     revisions: DataFrame,
     source: Catalog,
     cleaning: silver.Cleaning = silver.Cleaning(),
+    pages: DataFrame | None = None,
 ) -> DataFrame:
-    """Merge corrections into a refreshed warehouse, given its `cleaning`; returns the scorecard.
+    """Merge corrections and fetched catalog pages into a warehouse; returns the scorecard.
 
-    Only titles whose listings change are looked up in the catalog and get new facts. Dimension
-    members keep their keys, also when their last listing goes. Changes are taken against stored
-    silver, which switches together with gold, so a merge that stopped is completed by the next.
+    `source` and `cleaning` are those of its last refresh. Only titles whose listings or best record
+    change get new metadata and facts. Dimensions only grow, and members keep their keys, also when
+    their last fact goes. Changes are taken against stored silver and metadata, which switch
+    together with gold, so a merge that stopped or was refused is completed by the next.
     """
     chart = merge_revisions(warehouse, revisions)
+    fetched = records_in_force(warehouse, pages)
     with warehouse.publishing() as stage:
         sales = silver.stage_sales(stage, chart, cleaning)
-        titles = staged(_changed_titles(warehouse, sales))
+        titles, records = _changed_titles(warehouse, sales, source.games, fetched)
         changed_sales = staged(having_match(sales, titles, "name"))
+        metadata = staged(bronze.title_metadata(changed_sales, source._replace(games=records)))
+        cleaned = expect_all_or_fail(silver.clean_metadata(metadata), silver.METADATA_RULES)
 
-        def with_titles_replaced(table: Table, rows: DataFrame) -> DataFrame:
+        def replace_titles(table: Table, rows: DataFrame) -> tuple[Table, DataFrame]:
             others = lookup_join(warehouse.read(table), titles, ["name"], "left_anti")
-            return stage(table, rows.unionByName(others, allowMissingColumns=True))
+            return table, stage(table, rows.unionByName(others, allowMissingColumns=True))
 
         def extend(table: Table) -> tuple[Table, DataFrame]:
-            link, stored = gold.LINKS[table], warehouse.read(table)
-            offered = changed_sales.withColumnsRenamed(gold.MEMBER_NAMES)
-            added = new_members(stored, offered, link.member, link.key)
-            added = gold.with_hardware(added) if table == tables.DIM_PLATFORM else added
-            return table, stage(table, stored.unionByName(added))
-
-        fetched = staged(bronze.title_metadata(changed_sales, source))
-        cleaned = expect_all_or_fail(silver.clean_metadata(fetched), silver.METADATA_RULES)
-        with_titles_replaced(tables.BRONZE_METADATA, fetched)
-        stage(tables.DIM_DATE, gold.dim_date(with_titles_replaced(tables.SILVER_METADATA, cleaned)))
-
-        keyed = [partial(extend, table) for table in gold.LINKS if table != tables.DIM_DATE]
-        dimensions = dict(concurrently(warehouse.spark, *keyed))
-        games = having_match(dimensions[tables.DIM_GAME], titles.toDF("game_name"), "game_name")
+            return table, stage(table, _extended(warehouse, table, changed_sales, cleaned))
+
+        written = dict(
+            concurrently(
+                warehouse.spark,
+                partial(replace_titles, tables.BRONZE_METADATA, metadata),
+                partial(replace_titles, tables.SILVER_METADATA, cleaned),
+                *(partial(extend, table) for table in gold.LINKS),
+            )
+        )
+        games = having_match(written[tables.DIM_GAME], titles.toDF("game_name"), "game_name")
         untouched = lookup_join(warehouse.read(tables.FACT), games, ["game_key"], "left_anti")
-        renewed = gold.fact_game_stats(changed_sales, cleaned, dimensions)
+        renewed = gold.fact_game_stats(changed_sales, cleaned, written)
         stage(tables.FACT, renewed.unionByName(untouched))
+    release(titles, records, changed_sales, metadata)
     return publish_scorecard(warehouse)
 
 
-def _changed_titles(warehouse: Warehouse, sales: DataFrame) -> DataFrame:
-    """The names of corrected listings whose rows differ between stored and new silver sales."""
+def _changed_titles(
+    warehouse: Warehouse, sales: DataFrame, games: DataFrame, fetched: DataFrame
+) -> tuple[DataFrame, DataFrame]:
+    """The titles whose listings or best record differ from those stored, and their best records.
+
+    A fetched record matters to the title that it names, and to the one whose best record it was.
+    Only the records of such titles and of corrected ones are shuffled.
+    """
     corrected = warehouse.read(tables.APPLIED_REVISIONS).selectExpr("sales_rank AS id")
-    before = warehouse.read(tables.SILVER_SALES).selectExpr(*silver.SALES_COLUMNS, "-1 AS sign")
-    both = before.union(sales.selectExpr(*silver.SALES_COLUMNS, "1 AS sign"))
-    balance = having_match(both, corrected, "id").groupBy(*silver.SALES_COLUMNS).sum("sign")
-    return balance.where("`sum(sign)` <> 0").select("name").distinct()
+    before, after = (
+        having_match(rows.select(*silver.SALES_COLUMNS), corrected, "id")
+        for rows in (warehouse.read(tables.SILVER_SALES), sales)
+    )
+    relisted = staged(_names_that_differ(before, after))
+
+    stored = warehouse.read(tables.BRONZE_METADATA)
+    refetched = having_match(stored, fetched, "id").select("name").union(fetched.select("name"))
+    suspects = staged(having_match(sales.select("name"), relisted.union(refetched), "name"))
+    namesakes = probably_matching(games, suspects, "name")
+    records = sold_records(apply_records(namesakes, fetched), suspects)
+    rematched = _names_that_differ(having_match(stored, suspects, "name"), as_metadata(records))
+    titles = staged(relisted.union(rematched).distinct())
+    release(relisted, suspects)
+    return titles, records
+
+
+def _names_that_differ(before: DataFrame, after: DataFrame) -> DataFrame:
+    """The names of rows that one side has more often than the other, by the columns of `after`."""
+    columns = after.columns
+    signed = after.withColumn("sign", F.lit(1)).union(before.select(*columns, F.lit(-1)))
+    balances = signed.groupBy(*columns).agg(F.sum("sign").alias("balance"))
+    return balances.where("balance <> 0").select("name").distinct()
+
+
+def _extended(
+    warehouse: Warehouse, table: Table, sales: DataFrame, metadata: DataFrame
+) -> DataFrame:
+    """A stored dimension with the members that it lacks for these sales and their metadata."""
+    link, stored = gold.LINKS[table], warehouse.read(table)
+    if table == tables.DIM_DATE:
+        return gold.dim_date(metadata.select("release_date").union(stored.select(link.member)))
+    added = new_members(stored, sales.withColumnsRenamed(gold.MEMBER_NAMES), link.member, link.key)
+    return stored.unionByName(gold.with_hardware(added) if table == tables.DIM_PLATFORM else added)

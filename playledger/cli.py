@@ -17,6 +17,7 @@ from playledger.plans.silver import MIN_SALES_MILLIONS, Cleaning
 from playledger.registry import all_jobs
 from playledger.reports.stored import STAR_REPORTS, star_report
 from playledger.session import build_session
+from playledger.sources.api_pages import read_pages
 from playledger.sources.raw import RawTables
 from playledger.sources.warehouse import Warehouse, closing_scratch_warehouses
 from playledger.streaming.inbox import STREAMS, Inbox
@@ -57,7 +58,8 @@ def _merge(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     warehouse = Warehouse(spark, options.warehouse, options.name)
     raw = RawTables(spark, options.tables)
     cleaning = Cleaning(options.min_sales, options.exact_units)
-    return merge_into_star(warehouse, raw.revisions, Catalog.of(raw), cleaning)
+    pages = read_pages(spark, options.pages) if options.pages else None
+    return merge_into_star(warehouse, raw.revisions, Catalog.of(raw), cleaning, pages)
 
 
 def _report(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
@@ -125,8 +127,9 @@ def _parser() -> argparse.ArgumentParser:
     command.add_argument("--run-id", help="give the id of a stopped run to resume it")
     add_cleaning(command)
 
-    command = add_command("merge", _merge, "merge sales corrections into the stored star")
+    command = add_command("merge", _merge, "merge corrections and pages into the stored star")
     command.add_argument("--tables", required=True, help="folder of corrections and the catalog")
+    command.add_argument("--pages", help="folder of newly landed catalog pages")
     add_cleaning(command)
 
     command = add_command("report", _report, "run a report on a warehouse's star")

@@ -48,9 +48,14 @@ def load_types(warehouse: Warehouse, pages: DataFrame) -> DataFrame:
 
 
 def publish_metadata(warehouse: Warehouse, source: catalog.Catalog) -> DataFrame:
-    """Replace bronze metadata by that of the titles in silver sales."""
-    sold = warehouse.read(tables.SILVER_SALES)
-    return warehouse.replace(tables.BRONZE_METADATA, title_metadata(sold, source))
+    """Replace bronze metadata by that of the titles in silver sales.
+
+    `source` is taken as the whole catalog, so records that were merged into the old one are voided.
+    """
+    with warehouse.publishing() as stage:
+        stage(tables.BRONZE_METADATA, title_metadata(warehouse.read(tables.SILVER_SALES), source))
+        _void(warehouse, stage, tables.APPLIED_RECORDS)
+    return warehouse.read(tables.BRONZE_METADATA)
 
 
 def title_metadata(sales: DataFrame, source: catalog.Catalog) -> DataFrame:
@@ -69,5 +74,9 @@ def _reloading(warehouse: Warehouse) -> Iterator[Callable[[Table, DataFrame], Da
     """A publication of a new chart. It also voids the corrections that were made to the old one."""
     with warehouse.publishing() as stage:
         yield stage
-        if warehouse.exists(tables.APPLIED_REVISIONS):
-            stage(tables.APPLIED_REVISIONS, warehouse.read(tables.APPLIED_REVISIONS).limit(0))
+        _void(warehouse, stage, tables.APPLIED_REVISIONS)
+
+
+def _void(warehouse: Warehouse, stage: Callable, changes: Table) -> None:
+    if warehouse.exists(changes):
+        stage(changes, warehouse.read(changes).limit(0))

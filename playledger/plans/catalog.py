@@ -100,15 +100,20 @@ def wide_scores(scores: DataFrame, columns: Sequence[str] | None = None) -> Data
     return pivot_first(scores, "game_id", "score_column", "score", "reading_order", columns)
 
 
-def attach_scores(records: DataFrame, wide: DataFrame) -> DataFrame:
-    """Metadata rows: each record with its scores. Without any, they and `game_id` are null."""
+def as_metadata(records: DataFrame) -> DataFrame:
+    """The columns that a record gives to its metadata row."""
     return records.selectExpr(
         "id",
         "name",
         "first_release_date",
         "nanvl(total_rating, NULL) AS rating",
         "total_rating_count AS rating_count",
-    ).join(wide, F.expr("id = game_id"), "left")
+    )
+
+
+def attach_scores(records: DataFrame, wide: DataFrame) -> DataFrame:
+    """Metadata rows: each record with its scores. Without any, they and `game_id` are null."""
+    return as_metadata(records).join(wide, F.expr("id = game_id"), "left")
 
 
 def with_all_scores(records: DataFrame, scores: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ from playledger.sources.warehouse import Table
 BRONZE_SALES = Table("bronze", "sales", "The sales chart as delivered, in millions of units")
 REJECTED_LINES = Table("bronze", "rejected_lines", "Lines of the chart that could not be read")
 APPLIED_REVISIONS = Table("bronze", "applied_revisions", "The correction in force for each listing")
+APPLIED_RECORDS = Table("bronze", "applied_records", "Records fetched since the last refresh")
 FETCHED_GAMES = Table("bronze", "fetched_games", "Game records of all good catalog responses")
 FAILED_GAME_PAGES = Table("bronze", "failed_game_pages", "Game requests that gave no records")
 FETCHED_READINGS = Table("bronze", "fetched_readings", "Readings of all good popularity responses")

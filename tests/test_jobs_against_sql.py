@@ -24,6 +24,7 @@ ORDERS = {
     "platform_averages": ("avg_sales_per_game", True),
     "popularity_type_usage": ("popularity_type", False),
     "publisher_averages": ("avg_sales_per_title", True),
+    "refresh_incremental": ("quality_gap", True),
     "region_share": ("region_sales", True),
     "sales_by_genre": ("total_sales", True),
     "silver_sales": ("id", False),
