@@ -23,6 +23,7 @@ from playledger.operators.joins import having_match, lookup_join
 from playledger.runtime import staged
 
 _PICKS = "picks array<struct<fingerprint: bigint, span: int, first: bigint, passage: string>>"
+_WINDOW = ("fingerprint", "window")
 
 
 @dataclass(frozen=True)
@@ -51,7 +52,8 @@ def find_contamination(
     Item ids are distinct and sorted as strings; an item without an id hits words but isn't listed.
     Repeated rows and null or repeated document ids are answered row by row.
     """
-    scanned, hits = _search(docs, benchmark, settings)
+    scanned, windows, item_windows = _search(docs, benchmark, settings)
+    hits = lookup_join(windows, item_windows.select(*_WINDOW, "item_id").distinct(), _WINDOW)
     per_text = hits.groupBy("key").agg(
         F.collect_set(F.struct("start", "span")).alias("windows"),
         F.sort_array(F.collect_set("item_id")).alias("item_ids"),
@@ -68,21 +70,24 @@ def find_contamination(
 def drop_contaminated(
     docs: DataFrame, benchmark: DataFrame, settings: Winnowing = Winnowing()
 ) -> DataFrame:
-    """The rows without any hit, unchanged. Null texts, empty texts and repeated rows stay."""
-    contaminated = staged(_search(docs, benchmark, settings)[1].select("key").distinct())
+    """The rows without any hit, unchanged. Null texts, empty texts and repeated rows stay.
+
+    Hits aren't paired with their items, so wording that many items share costs no more than other.
+    """
+    _, windows, item_windows = _search(docs, benchmark, settings)
+    contaminated = staged(having_match(windows, item_windows, *_WINDOW).select("key").distinct())
     rows = docs.select(content_key(text_or_empty()).alias("key"), F.struct("*").alias("row"))
     return lookup_join(rows, contaminated, ["key"], "left_anti").select("row.*")
 
 
 def _search(
     docs: DataFrame, benchmark: DataFrame, settings: Winnowing
-) -> tuple[DataFrame, DataFrame]:
-    """A row per document, and a row per window that a text shares with an item."""
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """A row per document, its windows that have an item's fingerprint, and the items' windows."""
     items = _fingerprint_items(benchmark, settings)
     scanned = _fingerprint_docs(docs, items, settings)
     shared = having_match(scanned.select("key", F.inline("picks")), items, "fingerprint")
-    item_windows = _extend(items).select("fingerprint", "window", "item_id").distinct()
-    return scanned, lookup_join(_extend(shared), item_windows, ["fingerprint", "window"])
+    return scanned, _extend(shared), _extend(items)
 
 
 def _extend(picks: DataFrame) -> DataFrame:

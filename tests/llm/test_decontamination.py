@@ -75,6 +75,14 @@ def test_only_contaminated_rows_are_dropped(spark, corpus):
     assert_rows(kept, [tuple(row) for row in docs.collect() if not search(row.text, items)[1]])
 
 
+def test_wording_shared_by_many_items_and_documents_forms_no_pairs(wide_spark):
+    stock = prose(11, 12)
+    numbered = wide_spark.range(30_000)
+    items = numbered.selectExpr("id AS item_id", f"'{stock} item' || id AS text")
+    docs = numbered.selectExpr("id AS doc_id", f"if(id < 3, 'clean', '{stock} ') || id AS text")
+    assert_rows(drop_contaminated(docs, items), [(i, f"clean{i}") for i in range(3)])
+
+
 def test_empty_tables(spark):
     nothing = frame(spark, ITEMS, [])
     assert_rows(find_contamination(documents(spark, ["a b"]), nothing), [(0, 2, [], [])])
