@@ -44,8 +44,8 @@ Stretch = tuple[int, int]
 class Repeats:
     """A string of `min_bytes` that starts at two places or more is removed from all of them.
 
-    A task sorts about `bucket_rows` suffixes and matches at most `run_rows` at a time. These two
-    bound its memory and never change the result.
+    A task sorts about `bucket_rows` suffixes, as `suffix_ranks` describes, and matches at most
+    `run_rows` at a time. These two set its memory and never change the result.
     """
 
     min_bytes: int = 400

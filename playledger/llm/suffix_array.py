@@ -27,6 +27,9 @@ _STEPS_TO_SAMPLES = np.array([[1, 1, 2], [1, 0, 0], [2, 0, 0]])
 _OVERSAMPLING = 32
 _SMALLEST_BUCKET = 5_000
 
+# Whatever the input, a sort so collects under about 128 MB of samples and ships 2 MB of splitters.
+_MOST_BUCKETS = 1 << 15
+
 
 def suffix_ranks(sequences: DataFrame, depth: int, bucket_rows: int = 50_000) -> DataFrame:
     """A distinct `rank` for every `sequence` and `position`, in the order of their suffixes.
@@ -34,7 +37,8 @@ def suffix_ranks(sequences: DataFrame, depth: int, bucket_rows: int = 50_000) ->
     `sequences` has a distinct, non-negative id `sequence` and an array of positive `symbols`.
     The order is right for at least the first `depth` symbols, a shorter suffix first; suffixes that
     agree so far come in any order. The bits of a rank from `BUCKET_SHIFT` up number its bucket, a
-    stretch of at most about `bucket_rows` neighbours, however many suffixes are alike.
+    stretch of at most about `bucket_rows` neighbours, however many suffixes are alike. Where that
+    would take more than `_MOST_BUCKETS`, the buckets grow instead; the order is the same.
     """
     samples = _positions(sequences).where("position % 3 != 0")
     ordered = samples.select(_TRIPLE).distinct().orderBy(_TRIPLE)
@@ -79,8 +83,9 @@ def _positions(sequences: DataFrame) -> DataFrame:
 
 def _merge(records: DataFrame, bucket_rows: int) -> DataFrame:
     """Deal the suffixes into buckets between sampled splitters, and rank each in its own task."""
-    per_core = records.count() // records.sparkSession.sparkContext.defaultParallelism
-    bucket_rows = min(bucket_rows, max(per_core, _SMALLEST_BUCKET))
+    count = records.count()
+    per_core = count // records.sparkSession.sparkContext.defaultParallelism
+    bucket_rows = max(min(bucket_rows, max(per_core, _SMALLEST_BUCKET)), count // _MOST_BUCKETS)
     stride = max(1, bucket_rows // _OVERSAMPLING)
     sample = _matrix(records.where(F.col("lot") % stride == 0).toArrow())
     per_bucket = bucket_rows // stride

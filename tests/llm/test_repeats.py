@@ -7,7 +7,7 @@ from collections import Counter
 
 import pytest
 
-from playledger.llm import jobs
+from playledger.llm import jobs, suffix_array
 from playledger.llm.repeats import Repeats, remove_repeats
 from playledger.llm.suffix_array import BUCKET_SHIFT, suffix_ranks
 from playledger.llm.tables import read_table
@@ -45,6 +45,16 @@ def test_suffixes_are_sorted_to_the_depth_and_equal_ones_spread(spark, depth):
     assert max(Counter(row.rank >> BUCKET_SHIFT for row in rows).values()) < 3 * 64
 
 
+def test_buckets_grow_once_their_number_is_reached(spark, monkeypatch):
+    monkeypatch.setattr(suffix_array, "_MOST_BUCKETS", 4)
+    sequences = [random.Random(seed).choices([1, 2, 3], k=50) for seed in range(40)]
+    table = spark.createDataFrame(enumerate(sequences), "sequence bigint, symbols array<bigint>")
+    rows = suffix_ranks(table, 3, bucket_rows=10).orderBy("rank").collect()
+    ordered = [sequences[row.sequence][row.position :][:3] for row in rows]
+    assert ordered == sorted(s[at : at + 3] for s in sequences for at in range(len(s)))
+    assert 2 <= len({row.rank >> BUCKET_SHIFT for row in rows}) <= 6
+
+
 def test_edges_overlaps_and_odd_rows(spark):
     passage = prose(1, 200)
     texts = [
