@@ -1,5 +1,7 @@
 """The command line, from a refresh to queries on what it stored."""
 
+import json
+
 import pytest
 
 from playledger.cli import main
@@ -31,8 +33,12 @@ def test_a_warehouse_is_refreshed_queried_and_corrected(spark, tmp_path, capsys)
     main(["report", "sales_by_genre", *warehouse, "--output", str(tmp_path / "report")])
     assert tuples(spark.read.parquet(str(tmp_path / "report"))) == [("Sports", 2_000_000)]
 
-    main(["merge", "--tables", raw, *warehouse])
-    assert "Bolt" in capsys.readouterr().out
+    body = json.dumps([{"id": 1, "name": "Alpha", "first_release_date": 10**9}])
+    page = {"page_id": 1, "endpoint": "games", "http_status": 200, "body": body}
+    (tmp_path / "pages.json").write_text(json.dumps(page))
+    main(["merge", "--tables", raw, "--pages", str(tmp_path / "pages.json"), *warehouse])
+    shown = capsys.readouterr().out
+    assert "Bolt" in shown and "2001" in shown
     main(["obsolete", *warehouse])
     assert "fact_game_stats/0000000001-" in capsys.readouterr().out
 
