@@ -59,7 +59,7 @@ def map_rows(
     def unpacked(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         for batch in batches:
             for start in range(0, len(batch), SLICE_ROWS):
-                yield from zip(*(column.to_pylist() for column in batch.slice(start, SLICE_ROWS)))
+                yield from zip(*map(python_values, batch.slice(start, SLICE_ROWS).columns))
 
     def each_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         results = step(unpacked(batches))
@@ -69,6 +69,18 @@ def map_rows(
     return rows.mapInArrow(each_partition, schema)
 
 
+def python_values(column: pa.Array) -> list:
+    """As `to_pylist`, but through NumPy where that gives the same values many times faster."""
+    if column.null_count == 0:
+        if pa.types.is_integer(column.type) or pa.types.is_binary(column.type):
+            return column.to_numpy(zero_copy_only=False).tolist()
+        if pa.types.is_list(column.type):
+            flat = python_values(column.flatten())
+            bounds = offsets_of(pc.list_value_length(column).to_numpy()).tolist()
+            return [flat[start:end] for start, end in pairwise(bounds)]
+    return column.to_pylist()
+
+
 def _arrow_schema(schema: str) -> pa.Schema:
     """The Arrow form of a schema such as `a int, b string`."""
     return to_arrow_schema(StructType.fromDDL(schema))
