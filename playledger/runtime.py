@@ -5,6 +5,7 @@ import uuid
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import TypeVar
 from weakref import WeakKeyDictionary
 
@@ -19,6 +20,7 @@ _SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enab
 Result = TypeVar("Result")
 
 _staged_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+_staged_in_step: ContextVar[list[DataFrame]] = ContextVar("staged_in_step")
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -61,9 +63,27 @@ def staged(rows: DataFrame) -> DataFrame:
     Files(spark, path).delete_on_exit(path)
     stored = spark.read.schema(rows.schema).parquet(path)
     _staged_folders[stored] = path
+    _staged_in_step.get([]).append(stored)
     return stored
 
 
+def staged_step(step: Callable[..., DataFrame], *arguments: object) -> DataFrame:
+    """Stage the result of a step, and release all else that it staged, also if it fails.
+
+    A chain of steps then holds the scratch files of one at a time.
+    """
+    interim: list[DataFrame] = []
+    outer = _staged_in_step.set(interim)
+    try:
+        result = staged(step(*arguments))
+        interim.remove(result)
+    finally:
+        _staged_in_step.reset(outer)
+        release(*(rows for rows in interim if rows in _staged_folders))
+    _staged_in_step.get([]).append(result)
+    return result
+
+
 def release(*stored: DataFrame) -> None:
     """Remove the folders behind results of `staged` that nothing will read again."""
     for rows in stored:

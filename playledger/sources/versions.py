@@ -6,6 +6,9 @@ together. Nothing is ever deleted or renamed. A table takes one writer at a time
 
     <root>/<table>/<number>-<label>-<token>/    one version of a table
     <root>/commits/<token>                      commits the versions with that token
+
+From the hundredth on, versions lie on nested shelves, folders named for the lowest number that they
+can hold. A reader passes over replaced shelves, so its listings stay short however long the history.
 """
 
 import re
@@ -19,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from playledger.sources.files import Files
 
 _FOLDER_NAME = re.compile(r"(?P<number>\d{10})-(?P<label>[\w.-]+)-(?P<token>[0-9a-f]{32})")
+_SHELF_SIZES = (100**4, 100**3, 100**2, 100)
 
 
 @dataclass(frozen=True)
@@ -45,8 +49,8 @@ class VersionedFolders:
         A version stands for all back to the number that `reach` gives; those are never looked at.
         """
         replaced_from = float("inf")
-        for version, token in self._writes(table):
-            if version.number < replaced_from and self._files.exists(self._marker(token)):
+        for version, token in self._writes(table, lambda number: number < replaced_from):
+            if self._files.exists(self._marker(token)):
                 yield version
                 replaced_from = reach(version)
 
@@ -56,8 +60,8 @@ class VersionedFolders:
 
     def folders_before(self, table: str, kept: Version) -> list[str]:
         """The folders, committed or not, that were started before a version was committed."""
-        writes = (version for version, _ in self._writes(table) if version != kept)
-        return [version.path for version in writes if version.number <= kept.number]
+        writes = self._writes(table, lambda number: number <= kept.number)
+        return [version.path for version, _ in writes if version != kept]
 
     def size(self, version: Version) -> int:
         """The bytes that a version takes."""
@@ -70,11 +74,15 @@ class VersionedFolders:
         yield Transaction(self, label, token)
         self._files.create_empty(self._marker(token))
 
-    def _writes(self, table: str) -> Iterator[tuple[Version, str]]:
-        """Every folder of a table with its token, newest first."""
-        folder = f"{self.root}/{table}"
-        for name in sorted(self._files.names(folder), reverse=True):
-            if parts := _FOLDER_NAME.fullmatch(name):
+    def _writes(self, place: str, wanted: Callable[[int], bool]) -> Iterator[tuple[Version, str]]:
+        """The folders of a table or shelf that are old enough to be wanted, newest first."""
+        folder = f"{self.root}/{place}"
+        names = sorted(self._files.names(folder), reverse=True)
+        for shelf in filter(str.isdecimal, names):
+            if wanted(int(shelf)):
+                yield from self._writes(f"{place}/{shelf}", wanted)
+        for name in names:
+            if (parts := _FOLDER_NAME.fullmatch(name)) and wanted(int(parts["number"])):
                 number, label, token = parts.groups()
                 yield Version(int(number), label, f"{folder}/{name}"), token
 
@@ -97,6 +105,7 @@ class Transaction:
         name = f"{number:010d}-{self.label}-{self.token}"
         if not _FOLDER_NAME.fullmatch(name):
             raise ValueError(f"{self.label!r} may hold only letters, digits, '_', '.' and '-'")
-        version = Version(number, self.label, f"{self.folders.root}/{table}/{name}")
+        shelves = (f"{number - number % size:010d}" for size in _SHELF_SIZES if number >= size)
+        version = Version(number, self.label, "/".join([self.folders.root, table, *shelves, name]))
         rows.write.parquet(version.path)
         return version
