@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from playledger.llm import decontamination, pieces, quality, secrets, simhash
 from playledger.llm.tables import read_table
-from playledger.runtime import release, staged
+from playledger.runtime import release, staged_step
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -49,10 +49,13 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the table `documents`, handing on Parquet files in the shared folder."""
+    """Apply the stages to the table `documents`, handing on Parquet files in the shared folder.
+
+    Once a stage's result is written, its scratch files and the result before it are removed.
+    """
     (_, first), *middle, (_, last) = STAGES
-    docs = staged(first(spark, read_table(spark, sf_dir, "documents"), sf_dir))
+    docs = staged_step(first, spark, read_table(spark, sf_dir, "documents"), sf_dir)
     for _, stage in middle:
-        earlier, docs = docs, staged(stage(spark, docs, sf_dir))
+        earlier, docs = docs, staged_step(stage, spark, docs, sf_dir)
         release(earlier)
     return last(spark, docs, sf_dir)
