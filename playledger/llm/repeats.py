@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from playledger.llm.batches import Columns, lists_by_owner, map_rows, map_slices, text_bytes
 from playledger.llm.columns import content_key
 from playledger.llm.hashing import GOLDEN, Picks, winnow
-from playledger.llm.suffix_array import BUCKET_SHIFT, suffix_ranks
+from playledger.llm.suffix_array import BUCKET_SHIFT, suffix_ranks, tasks_for
 from playledger.operators.joins import lookup_join
 from playledger.runtime import release, short_lived_shuffles, staged
 
@@ -227,7 +227,8 @@ def _search(regions: DataFrame, settings: Repeats) -> DataFrame:
         "rank bigint, sequence bigint, first int, lead int, prefix_bytes int, context binary",
     )
     bucket = F.shiftright("rank", BUCKET_SHIFT).cast("int")
-    buckets = suffix_array.repartitionById((ranks.agg(F.max(bucket)).first()[0] or 0) + 1, bucket)
+    last_bucket = ranks.agg(F.max(bucket)).first()[0] or 0
+    buckets = suffix_array.repartitionById(tasks_for(last_bucket + 1), bucket)
     found = staged(
         map_rows(
             buckets.sortWithinPartitions("rank"),

@@ -27,8 +27,15 @@ _STEPS_TO_SAMPLES = np.array([[1, 1, 2], [1, 0, 0], [2, 0, 0]])
 _OVERSAMPLING = 32
 _SMALLEST_BUCKET = 5_000
 
-# Whatever the input, a sort so collects under about 128 MB of samples and ships 2 MB of splitters.
-_MOST_BUCKETS = 1 << 15
+# Whatever the input, a sort so collects under about 128 MB of samples and ships 6 MB of splitters.
+# It is a prime, so that evenly spaced bucket numbers reach all tasks.
+_MOST_TASKS = 32_749
+
+# In place of a sequence id, this marks the copy of a suffix that serves as a sample.
+_SAMPLE = -1
+
+# For each residue of a suffix, the splitters of each residue in the order that it compares them in.
+_Splitters = list[list[np.ndarray]]
 
 
 def suffix_ranks(sequences: DataFrame, depth: int, bucket_rows: int = 50_000) -> DataFrame:
@@ -37,8 +44,7 @@ def suffix_ranks(sequences: DataFrame, depth: int, bucket_rows: int = 50_000) ->
     `sequences` has a distinct, non-negative id `sequence` and an array of positive `symbols`.
     The order is right for at least the first `depth` symbols, a shorter suffix first; suffixes that
     agree so far come in any order. The bits of a rank from `BUCKET_SHIFT` up number its bucket, a
-    stretch of at most about `bucket_rows` neighbours, however many suffixes are alike. Where that
-    would take more than `_MOST_BUCKETS`, the buckets grow instead; the order is the same.
+    stretch of at most about `bucket_rows` neighbours, however numerous or alike the suffixes are.
     """
     samples = _positions(sequences).where("position % 3 != 0")
     ordered = samples.select(_TRIPLE).distinct().orderBy(_TRIPLE)
@@ -63,6 +69,11 @@ def suffix_ranks(sequences: DataFrame, depth: int, bucket_rows: int = 50_000) ->
     return merged
 
 
+def tasks_for(buckets: int) -> int:
+    """How many tasks should share so many buckets. With two each, their sizes even out."""
+    return min(buckets // 2 + 1, _MOST_TASKS)
+
+
 def _in_order(ranks: DataFrame, name: str) -> DataFrame:
     """Each sequence's ranks as an array, by position."""
     ordered = F.sort_array(F.collect_list(F.struct("position", "rank")))
@@ -82,54 +93,130 @@ def _positions(sequences: DataFrame) -> DataFrame:
 
 
 def _merge(records: DataFrame, bucket_rows: int) -> DataFrame:
-    """Deal the suffixes into buckets between sampled splitters, and rank each in its own task."""
+    """Deal the suffixes into buckets between sampled splitters, and rank one bucket at a time.
+
+    More buckets than `_MOST_TASKS` are reached in two passes: into ranges, and each range in parts.
+    """
     count = records.count()
     per_core = count // records.sparkSession.sparkContext.defaultParallelism
-    bucket_rows = max(min(bucket_rows, max(per_core, _SMALLEST_BUCKET)), count // _MOST_BUCKETS)
-    stride = max(1, bucket_rows // _OVERSAMPLING)
-    sample = _matrix(records.where(F.col("lot") % stride == 0).toArrow())
-    per_bucket = bucket_rows // stride
-    splitters = sample[_order(sample)][per_bucket::per_bucket]
-
-    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            buckets = _count_before(splitters, _matrix(batch))
-            yield batch.append_column("bucket", pa.array(buckets, pa.int32()))
+    spacing = -(-min(bucket_rows, max(per_core, _SMALLEST_BUCKET)) // 2)
+    parts = count // (spacing * _MOST_TASKS) + 1
+    sample, step = _sample(records, spacing * parts)
+    splitters = _splitters(_matrix(sample.toArrow()), step)
+    buckets = sum(map(len, splitters[0])) + 1
 
     def rank(bucket: pa.Table) -> pa.Table:
         first = (bucket["bucket"][0].as_py() << BUCKET_SHIFT) + 1
         ordered = bucket.select(["sequence", "position"]).take(_order(_matrix(bucket)))
         return ordered.append_column("rank", pa.array(first + np.arange(len(bucket))))
 
+    if parts == 1:
+        dealt = _deal(records, splitters)
+    else:
+        # A range can be three times the average, and a little more by chance.
+        most_parts = 4 * parts
+        sample, step = _sample(records, spacing)
+        ranges = _deal(records.union(sample.withColumn("sequence", F.lit(_SAMPLE))), splitters)
+        dealt = _subdivide(ranges.repartitionById(buckets, "bucket"), step, most_parts)
+        buckets *= most_parts
     return (
-        records.mapInArrow(deal, f"{records.schema.toDDL()}, bucket int")
-        .repartitionById(len(splitters) + 1, "bucket")
+        dealt.repartitionById(tasks_for(buckets), "bucket")
         .groupBy("bucket")
         .applyInArrow(rank, "sequence bigint, position int, rank bigint")
     )
 
 
+def _sample(records: DataFrame, spacing: int) -> tuple[DataFrame, int]:
+    """Enough suffixes to set splitters so far apart, and how far apart those are among them."""
+    stride = max(1, spacing // _OVERSAMPLING)
+    return records.where(F.col("lot") % stride == 0), spacing // stride
+
+
+def _splitters(sample: np.ndarray, step: int) -> _Splitters:
+    """Every `step`-th suffix of each residue.
+
+    Where suffixes agree beyond the depth, comparisons across residues contradict each other. One
+    list of splitters would then send many of them to one bucket; each of these has a single key.
+    """
+    chosen = []
+    for residue, steps in enumerate(_STEPS_TO_SAMPLES.diagonal()):
+        own = sample[sample[:, _POSITION] % 3 == residue]
+        chosen.append(own[_order_after(own, steps)][step::step])
+    return [
+        [own[_order_after(own, steps)] for own, steps in zip(chosen, to_each)]
+        for to_each in _STEPS_TO_SAMPLES
+    ]
+
+
+def _buckets(splitters: _Splitters, batch: pa.RecordBatch) -> np.ndarray:
+    """The number of splitters before each suffix."""
+    records, buckets = _matrix(batch), np.zeros(len(batch), np.int32)
+    for residue, lists in enumerate(splitters):
+        own = records[:, _POSITION] % 3 == residue
+        suffixes = records[own]
+        buckets[own] = sum(_count_before(ordered, suffixes) for ordered in lists)
+    return buckets
+
+
+def _deal(records: DataFrame, splitters: _Splitters) -> DataFrame:
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.append_column("bucket", pa.array(_buckets(splitters, batch)))
+
+    return records.mapInArrow(deal, f"{records.schema.toDDL()}, bucket int")
+
+
+def _subdivide(ranges: DataFrame, step: int, most_parts: int) -> DataFrame:
+    """Cut each partition's range into buckets. A task holds its samples, and streams the rest."""
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        samples, splitters = [], None
+        for batch in batches:
+            if splitters is None:
+                leading = np.count_nonzero(batch["sequence"].to_numpy() == _SAMPLE)
+                samples.append(_matrix(batch[:leading]))
+                if not len(batch := batch[leading:]):
+                    continue
+                sample = np.concatenate(samples)
+                splitters = _splitters(sample, max(step, len(sample) // most_parts + 1))
+            finer = batch["bucket"].to_numpy() * most_parts + _buckets(splitters, batch)
+            yield batch.drop_columns("bucket").append_column("bucket", pa.array(finer))
+
+    samples_first = ranges.sortWithinPartitions(F.col("sequence") != _SAMPLE)
+    return samples_first.mapInArrow(deal, ranges.schema)
+
+
 def _matrix(records: pa.Table | pa.RecordBatch) -> np.ndarray:
     return np.column_stack([records[name].to_numpy() for name in _RECORD])
 
 
+def _order_after(records: np.ndarray, steps: int) -> np.ndarray:
+    """The permutation that sorts by so many symbols, then by the sample rank there, then by lot."""
+    key = [*range(_SYMBOL_0, _SYMBOL_0 + steps), _RANK_0 + steps, _LOT]
+    return np.lexsort(records[:, key[::-1]].T)
+
+
 def _order(records: np.ndarray) -> np.ndarray:
     """The permutation that sorts suffixes: samples and others apart, and then the two merged."""
     sampled = records[:, _POSITION] % 3 != 0
     samples, others = np.flatnonzero(sampled), np.flatnonzero(~sampled)
-    samples = samples[np.lexsort(records[samples][:, [_LOT, _RANK_0]].T)]
-    others = others[np.lexsort(records[others][:, [_LOT, _RANK_1, _SYMBOL_0]].T)]
+    samples = samples[_order_after(records[samples], 0)]
+    others = others[_order_after(records[others], 1)]
     places = np.maximum.accumulate(_count_before(records[samples], records[others]))
     return np.insert(samples, places, others)
 
 
 def _count_before(ordered: np.ndarray, records: np.ndarray) -> np.ndarray:
     """For each record, how many of the ordered suffixes precede it, by binary search."""
-    count = np.zeros(len(records), np.int64)
-    for bit in reversed(range(len(ordered).bit_length())):
-        tried = np.minimum(count + (1 << bit), len(ordered))
-        count = np.where(_precedes(ordered[tried - 1], records), tried, count)
-    return count
+    firsts = np.ascontiguousarray(ordered[:, _SYMBOL_0])
+    low, high = (firsts.searchsorted(records[:, _SYMBOL_0], side) for side in ("left", "right"))
+    waiting = np.flatnonzero(low < high)
+    while len(waiting):
+        middle = (low[waiting] + high[waiting]) // 2
+        before = _precedes(ordered[middle], records[waiting])
+        low[waiting[before]], high[waiting[~before]] = middle[before] + 1, middle[~before]
+        waiting = waiting[low[waiting] < high[waiting]]
+    return low
 
 
 def _precedes(left: np.ndarray, right: np.ndarray) -> np.ndarray:

@@ -45,14 +45,19 @@ def test_suffixes_are_sorted_to_the_depth_and_equal_ones_spread(spark, depth):
     assert max(Counter(row.rank >> BUCKET_SHIFT for row in rows).values()) < 3 * 64
 
 
-def test_buckets_grow_once_their_number_is_reached(spark, monkeypatch):
-    monkeypatch.setattr(suffix_array, "_MOST_BUCKETS", 4)
+@pytest.mark.parametrize("tasks", [5, 1000])
+def test_buckets_stay_small_when_a_third_of_the_suffixes_are_alike(spark, tasks, monkeypatch):
+    monkeypatch.setattr(suffix_array, "_MOST_TASKS", tasks)
+    session = spark.newSession()
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "100")
     sequences = [random.Random(seed).choices([1, 2, 3], k=50) for seed in range(40)]
-    table = spark.createDataFrame(enumerate(sequences), "sequence bigint, symbols array<bigint>")
-    rows = suffix_ranks(table, 3, bucket_rows=10).orderBy("rank").collect()
-    ordered = [sequences[row.sequence][row.position :][:3] for row in rows]
-    assert ordered == sorted(s[at : at + 3] for s in sequences for at in range(len(s)))
-    assert 2 <= len({row.rank >> BUCKET_SHIFT for row in rows}) <= 6
+    sequences += [[2] * 50] * 20
+    table = session.createDataFrame(enumerate(sequences), "sequence bigint, symbols array<bigint>")
+    rows = suffix_ranks(table, 7, bucket_rows=64).orderBy("rank").collect()
+    ordered = [sequences[row.sequence][row.position :][:7] for row in rows]
+    assert ordered == sorted(s[at : at + 7] for s in sequences for at in range(len(s)))
+    assert len({row.rank for row in rows}) == len(rows)
+    assert max(Counter(row.rank >> BUCKET_SHIFT for row in rows).values()) < 3 * 64
 
 
 def test_edges_overlaps_and_odd_rows(spark):
@@ -76,8 +81,12 @@ def test_edges_overlaps_and_odd_rows(spark):
     assert_exact(spark, *with_odd_rows(texts), Repeats())
 
 
-@pytest.mark.parametrize("settings", [Repeats(24, 100, 2), Repeats(17, 50_000, 1000)])
-def test_runs_split_over_buckets_and_parts_lose_nothing(wide_spark, settings):
+@pytest.mark.parametrize(
+    ("settings", "tasks"),
+    [(Repeats(24, 100, 2), 1000), (Repeats(24, 100, 2), 3), (Repeats(17, 50_000, 1000), 1000)],
+)
+def test_runs_split_over_buckets_and_parts_lose_nothing(wide_spark, settings, tasks, monkeypatch):
+    monkeypatch.setattr(suffix_array, "_MOST_TASKS", tasks)
     generator = random.Random(1)
     stock = ["".join(generator.choices("ab", k=generator.randint(5, 30))) for _ in range(12)]
     texts = [
