@@ -1,5 +1,7 @@
 """The few file operations that DataFrames don't offer, on any file system that Spark can use."""
 
+from functools import cached_property
+
 from pyspark.sql import SparkSession
 
 
@@ -23,12 +25,12 @@ class Files:
         """The names in a folder; none if it doesn't exist."""
         if not self.exists(folder):
             return []
-        apache = self._jvm.org.apache
-        paths = apache.hadoop.fs.FileUtil.stat2Paths(self._system.listStatus(self._path(folder)))
+        paths_of, joined = self._listing_methods
+        paths = paths_of(self._system.listStatus(self._path(folder)))
         if not paths:
             return []
         # All cross from the JVM as one string, "{a,b}", where each would take calls of its own.
-        listing = apache.commons.lang3.ArrayUtils.toString(paths)
+        listing = joined(paths)
         return f",{listing[1:-1]}".split(f",{paths[0].getParent().toString().rstrip('/')}/")[1:]
 
     def size(self, folder: str) -> int:
@@ -47,3 +49,9 @@ class Files:
     def delete_on_exit(self, own_folder: str) -> None:
         """Have a folder that this run has just created removed when the application ends."""
         self._system.deleteOnExit(self._path(own_folder))
+
+    @cached_property
+    def _listing_methods(self) -> tuple:
+        """Looked up once, as every part of their names takes a call to the JVM."""
+        apache = self._jvm.org.apache
+        return apache.hadoop.fs.FileUtil.stat2Paths, apache.commons.lang3.ArrayUtils.toString
