@@ -8,7 +8,7 @@ together. Nothing is ever deleted or renamed. A table takes one writer at a time
     <root>/commits/<token>                      commits the versions with that token
 
 From the hundredth on, versions lie on nested shelves, folders named for the lowest number that they
-can hold. A reader passes over replaced shelves, so its listings stay short however long the history.
+can hold. A reader skips replaced shelves, so its listings stay short however long the history.
 """
 
 import re
