@@ -1,6 +1,6 @@
 """The main text of web pages, by site style trees (Yi, Liu and Li, 2003).
 
-The pages of a host are merged into one tree, whose nodes are the paths of their layout elements. An
+A host's distinct pages are merged into one tree, whose nodes are the paths of layout elements. An
 inner node is important if the arrangement of its children varies between pages, and a leaf if its
 text does; both are measured by entropy. Each page then loses the branches that are unimportant
 throughout, which is the site's template. Adverts and comments vary like articles do. They go if the
@@ -31,8 +31,8 @@ class SiteStyle:
     """When a branch counts as template.
 
     Its importance must be under `threshold` times that of its parent's best part. It must stand on
-    `min_pages` pages, and on `min_share` of those with its parent, so that a group of copies isn't
-    taken for the template. A text on `stock_pages` pages has no importance, however large the site.
+    `min_pages` pages, and on `min_share` of those with its parent. Copies count as one page, also
+    if their digits or their declared furniture differ, so they aren't taken for the template.
     `attenuation` is the share of its importance that a node takes from its children, per style.
 
     A panel with `main_share` of its parent's important text displaces the panels of other kinds
@@ -42,7 +42,6 @@ class SiteStyle:
     threshold: float = 0.5
     min_pages: int = 4
     min_share: float = 0.4
-    stock_pages: int = 16
     attenuation: float = 0.9
     main_share: float = 0.6
     trust_markup: bool = True
@@ -58,8 +57,8 @@ def extract_main_text(pages: DataFrame, settings: SiteStyle = SiteStyle()) -> Da
     """
     host = F.lower(F.regexp_extract(text_or_empty("url"), _HOST, 1)).alias("host")
     html = text_or_empty("html").alias("html")
-    outlines = staged(_outlines(pages.select(host, html)))
-    tree = staged(_style_tree(outlines.where("hosted"), settings))
+    outlines = staged(_outlines(pages.select(host, html), settings))
+    tree = staged(_style_tree(_distinct_pages(outlines.where("hosted"))))
     verdicts = staged(_verdicts(outlines, tree, settings))
     release(outlines, tree)
 
@@ -93,8 +92,11 @@ def _layout(outline: Outline) -> bytes:
     return xxhash.xxh3_128_digest(repr(_shape(outline)).encode())
 
 
-def _outlines(pages: DataFrame) -> DataFrame:
-    """Each page's nodes, their styles, and the features of its leaves: texts without digits."""
+def _outlines(pages: DataFrame, settings: SiteStyle) -> DataFrame:
+    """Each page's nodes, their styles, and the features of its leaves: texts without digits.
+
+    Copies share a `digest` of their features. Paths start from the host, so two hosts never do.
+    """
 
     def describe(rows: Iterator[tuple]) -> Iterator[tuple]:
         for host, html in rows:
@@ -103,15 +105,19 @@ def _outlines(pages: DataFrame) -> DataFrame:
                 (outline.nodes[leaf].path, text.encode().translate(None, b"0123456789"))
                 for leaf, text in outline.blocks
             )
+            features = sorted({(path, _hash(text), len(text)) for path, text in texts})
+            ignored = {n.path for n in outline.nodes if n.furniture and settings.trust_markup}
+            own = [feature for feature in features if feature[0] not in ignored]
             yield (
                 bool(host),
+                xxhash.xxh3_128_digest(repr(own).encode()),
                 _layout(outline),
                 _shape(outline),
                 [(node.path, _hash("/".join(node.style).encode())) for node in outline.nodes],
-                list({(path, _hash(text), len(text)) for path, text in texts}),
+                features,
             )
 
-    schema = """hosted boolean, layout binary,
+    schema = """hosted boolean, digest binary, layout binary,
         nodes array<struct<path: bigint, parent: int, leaf: boolean, furniture: boolean,
             panel: string, titled: boolean>>,
         styles array<struct<path: bigint, style: bigint>>,
@@ -119,7 +125,13 @@ def _outlines(pages: DataFrame) -> DataFrame:
     return map_rows(pages, describe, schema)
 
 
-def _style_tree(outlines: DataFrame, settings: SiteStyle) -> DataFrame:
+def _distinct_pages(outlines: DataFrame) -> DataFrame:
+    """The `styles` and `features` of one page per group of copies, the same one in every run."""
+    page = F.min(F.struct("styles", "features")).alias("page")
+    return outlines.groupBy("digest").agg(page).select("page.*")
+
+
+def _style_tree(outlines: DataFrame) -> DataFrame:
     """Per `path`: `pages`, `styles`, distinct `text` per page, and two kinds of importance.
 
     Both are 1 - log(n) / log(pages) on average, where n pages share a style or a feature. That is
@@ -132,9 +144,6 @@ def _style_tree(outlines: DataFrame, settings: SiteStyle) -> DataFrame:
     def importance(mean: str, pages: Column) -> Column:
         return 1 - F.ifnull(F.try_divide(mean, F.log(pages)), F.lit(0.0))
 
-    def saturated(count: str) -> Column:
-        return F.least(count, F.lit(settings.stock_pages))
-
     styles = (
         outlines.select(F.inline("styles"))
         .groupBy("path", "style")
@@ -152,7 +161,7 @@ def _style_tree(outlines: DataFrame, settings: SiteStyle) -> DataFrame:
         .count()
         .groupBy("path")
         .agg(
-            mean_log(saturated("count"), "length").alias("of_features"),
+            mean_log(F.col("count"), "length").alias("of_features"),
             F.sum("length").alias("length"),
         )
     )
@@ -162,7 +171,7 @@ def _style_tree(outlines: DataFrame, settings: SiteStyle) -> DataFrame:
         "styles",
         (F.col("length") / F.col("pages")).alias("text"),
         importance("of_styles", F.col("pages")).alias("presentation"),
-        importance("of_features", saturated("pages")).alias("content"),
+        importance("of_features", F.col("pages")).alias("content"),
     )
 
 

@@ -29,6 +29,14 @@ def unmarked_page(seed, extra=""):
         <div><div>{prose(1000, 400)}</div><ul><li>Imprint<li>Terms</ul></div>"""
 
 
+def assert_site(spark, pages, url="https://a.example", settings=SiteStyle()):
+    """Pages given as (markup, blocks of the main text) come out as those blocks."""
+    rows = frame(spark, PAGES, [(i, url, markup) for i, (markup, _) in enumerate(pages)])
+    found = extract_main_text(rows, settings).orderBy("page_id").collect()
+    wrong = sum(row.text != "\n\n".join(page[1]) for row, page in zip(found, pages, strict=True))
+    assert not wrong, f"{wrong} of {len(pages)} texts are wrong"
+
+
 def visible(markup):
     outline = Outline("host", markup)
     return [text for leaf, text in outline.blocks if not outline.nodes[leaf].furniture]
@@ -64,6 +72,29 @@ def test_unnamed_panels_that_vary_go_beside_the_main_one(spark):
     assert_rows(extract_main_text(frame(spark, PAGES, rows)), expected)
 
 
+@pytest.mark.parametrize("trust_markup", [True, False])
+def test_a_host_that_stores_each_page_many_times_keeps_its_articles(spark, trust_markup):
+    pages = []
+    for seed in range(1000):
+        blocks = [prose(seed, 30), *[prose(seed + 1000, 5)] * (seed % 2)]
+        pages += [(f"<div>Welcome</div><article><p>{'<ul><li>'.join(blocks)}", blocks)] * 16
+    assert_site(spark, pages, settings=SiteStyle(trust_markup=trust_markup))
+
+
+def test_copies_that_fill_most_of_a_host_are_not_its_template(wide_spark):
+    pages = []
+    for seed in range(50):
+        blocks = [prose(seed, 30)] if seed < 20 else [prose(99, 30), "Step"]
+        around = f'<div>Visitor number {seed}</div><div class="ad">{prose(seed + 100, 5)}</div>'
+        pages.append((f"{around}<article><p>{'<ol><li>'.join(blocks)}", blocks))
+    assert_site(wide_spark, pages)
+
+
+def test_a_text_on_a_small_share_of_many_distinct_pages_stays(spark):
+    texts = [[prose(seed, 6), prose(1000 + seed // 16, 30)] for seed in range(800)]
+    assert_site(spark, [(f'<h1 class="k">{a}</h1><div>{b}</div>', [a, b]) for a, b in texts])
+
+
 @pytest.mark.parametrize(
     ("markup", "blocks"),
     [
