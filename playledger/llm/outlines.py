@@ -63,6 +63,8 @@ class Node:
     """A layout element, or the leaf for the text directly in one. `path` is equal across a site.
 
     `panel` is the tag and names of a generic box outside any declared article, and otherwise empty.
+    The leaves of declared articles are `sizable` if together they hold a quarter of the page's
+    unmarked text, and `leading` if they hold most of it.
     """
 
     index: int
@@ -72,6 +74,8 @@ class Node:
     in_article: bool = False
     panel: str = ""
     titled: bool = False
+    sizable: bool = False
+    leading: bool = False
     style: list[str] = field(default_factory=list)
     seen: dict[str, int] = field(default_factory=dict)
     chars: int = 0
@@ -191,12 +195,14 @@ class Outline:
         self._pieces, self._link_chars = [], 0
 
     def _mark_surroundings(self) -> None:
-        """Outside a declared article, mark lists of links, and all if the article is sizable."""
+        """Mark lists of links outside the declared articles, and weigh those against the rest."""
         leaves = [node for node in self.nodes if node.chars and not node.furniture]
         inside = sum(leaf.chars for leaf in leaves if leaf.in_article)
-        sizable = 4 * inside >= sum(leaf.chars for leaf in leaves)
+        total = sum(leaf.chars for leaf in leaves)
         for leaf in leaves:
-            leaf.furniture = not leaf.in_article and (sizable or leaf.link_chars > 0.6 * leaf.chars)
+            leaf.furniture = not leaf.in_article and leaf.link_chars > 0.6 * leaf.chars
+            leaf.sizable = leaf.in_article and 4 * inside >= total
+            leaf.leading = leaf.in_article and 2 * inside > total
 
 
 def _names(attributes: str, in_article: bool) -> tuple[str, bool]:

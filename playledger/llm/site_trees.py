@@ -11,6 +11,7 @@ The tree is a table built by aggregation, so no host is ever gathered in one tas
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from operator import attrgetter
 from statistics import fmean
 
 import xxhash
@@ -25,6 +26,9 @@ from playledger.runtime import release, staged
 
 _HOST = r"^\s*(?:[^:/?#]+:)?//(?:[^/?#@]*@)?([^/?#:]*)"
 
+# What the markup says about a node.
+_MARKS = ("furniture", "panel", "titled", "sizable", "leading")
+
 
 @dataclass(frozen=True)
 class SiteStyle:
@@ -36,7 +40,9 @@ class SiteStyle:
     `attenuation` is the share of its importance that a node takes from its children, per style.
 
     A panel with `main_share` of its parent's important text displaces the panels of other kinds
-    beside it, but not one with the main heading. Without `trust_markup`, the tree alone decides.
+    beside it, but not one with the main heading or a sizable declared article. An article with
+    most of its page's text displaces like a panel, and its importance is compared only with that
+    of declared articles. Without `trust_markup`, the tree alone decides.
     """
 
     threshold: float = 0.5
@@ -84,7 +90,8 @@ def _hash(content: bytes) -> int:
 
 
 def _shape(outline: Outline) -> list[tuple]:
-    return [(n.path, n.parent, n.chars > 0, n.furniture, n.panel, n.titled) for n in outline.nodes]
+    marks = attrgetter(*_MARKS)
+    return [(node.path, node.parent, node.chars > 0, *marks(node)) for node in outline.nodes]
 
 
 def _layout(outline: Outline) -> bytes:
@@ -119,7 +126,7 @@ def _outlines(pages: DataFrame, settings: SiteStyle) -> DataFrame:
 
     schema = """hosted boolean, digest binary, layout binary,
         nodes array<struct<path: bigint, parent: int, leaf: boolean, furniture: boolean,
-            panel: string, titled: boolean>>,
+            panel: string, titled: boolean, sizable: boolean, leading: boolean>>,
         styles array<struct<path: bigint, style: bigint>>,
         features array<struct<path: bigint, feature: bigint, length: int>>"""
     return map_rows(pages, describe, schema)
@@ -183,7 +190,7 @@ def _verdicts(outlines: DataFrame, tree: DataFrame, settings: SiteStyle) -> Data
         .distinct()
     )
     unseen = {"pages": 1, "styles": 1, "text": 0.0, "presentation": 1.0, "content": 1.0}
-    described = F.struct("index", "parent", "leaf", "furniture", "panel", "titled", *unseen)
+    described = F.struct("index", "parent", "leaf", *_MARKS, *unseen)
     layouts = (
         lookup_join(nodes, tree, ["path"], "left")
         .fillna(unseen)
@@ -202,6 +209,8 @@ def _kept_nodes(nodes: list[dict], settings: SiteStyle) -> list[bool]:
     children: list[list[dict]] = [[] for _ in nodes]
     for node in reversed(nodes):
         node["kept"] = not (settings.trust_markup and node["furniture"])
+        node["sizable"] &= settings.trust_markup
+        node["leading"] &= settings.trust_markup
         node |= _combined(node, children[node["index"]], settings)
         if node["index"]:
             children[node["parent"]].append(node)
@@ -209,26 +218,39 @@ def _kept_nodes(nodes: list[dict], settings: SiteStyle) -> list[bool]:
         needed = max(settings.min_pages, settings.min_share * parent["pages"])
         main = _main_panel(parent, branches, settings)
         for node in branches:
-            stock = node["pages"] >= needed and node["peak"] < settings.threshold * parent["peak"]
-            displaced = main and node["panel"] not in ("", main) and not node["titled"]
+            best = parent["article_peak" if node["leading"] else "peak"]
+            stock = node["pages"] >= needed and node["peak"] < settings.threshold * best
+            anchored = node["titled"] or node["sizable"]
+            displaced = main and node["panel"] not in ("", main) and not anchored
             node["kept"] &= parent["kept"] and not stock and not displaced
     return [node["kept"] for node in nodes]
 
 
 def _combined(node: dict, children: list[dict], settings: SiteStyle) -> dict:
-    """A branch's composite `importance`, the `peak` of that within it, and its important `text`."""
+    """A branch's composite `importance`, the `peak` of that within it, and its important `text`.
+
+    `article_peak` is the peak among the leaves of a leading article.
+    """
     if not node["kept"] or not children:
         importance = round(node["content"], 9) if node["kept"] and node["leaf"] else 0.0
-        text = importance * node["text"]
-        return {"importance": importance, "peak": importance, "text": text, "titled": False}
+        return {
+            "importance": importance,
+            "peak": importance,
+            "article_peak": importance * node["leading"],
+            "text": importance * node["text"],
+            "titled": False,
+        }
     inherited = settings.attenuation ** node["styles"]
     below = fmean(child["importance"] for child in children)
     importance = round((1 - inherited) * node["presentation"] + inherited * below, 9)
     return {
         "importance": importance,
         "peak": max(importance, *(child["peak"] for child in children)),
+        "article_peak": max(child["article_peak"] for child in children),
         "text": sum(child["text"] for child in children),
         "titled": node["titled"] or any(child["titled"] for child in children),
+        "sizable": any(child["sizable"] for child in children),
+        "leading": any(child["leading"] for child in children),
     }
 
 
@@ -237,5 +259,5 @@ def _main_panel(parent: dict, children: list[dict], settings: SiteStyle) -> str:
     for child in children:
         dominant = child["text"] > settings.main_share * parent["text"]
         if dominant and child["pages"] >= settings.min_pages:
-            return child["panel"]
+            return child["panel"] or ("article" if child["leading"] else "")
     return ""

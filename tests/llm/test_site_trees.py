@@ -95,6 +95,30 @@ def test_a_text_on_a_small_share_of_many_distinct_pages_stays(spark):
     assert_site(spark, [(f'<h1 class="k">{a}</h1><div>{b}</div>', [a, b]) for a, b in texts])
 
 
+@pytest.mark.parametrize("url", ["https://a.example", None])
+def test_a_story_stays_beside_teasers_that_are_declared_as_articles(spark, url):
+    teasers = [prose(seed, 60) for seed in range(100, 103)]
+    beside = "".join(f"<article>{teaser}</article>" for teaser in teasers)
+    stories = [prose(seed, 430) for seed in range(20)]
+    unjudged = [] if url else teasers
+    assert_site(spark, [(f"<div>{text}</div>{beside}", [text, *unjudged]) for text in stories], url)
+
+
+def test_the_tree_judges_what_surrounds_a_declared_article(spark):
+    rows = []
+    for seed in range(12):
+        long, short, same = prose(seed, 100), prose(seed + 100, 50), prose(200, 100)
+        sites = {
+            "stock": (f"<div>ad</div>Welcome<article>{long}", [long]),
+            "displaced": (f"<div>{prose(seed + 300, 9)}</div><article>{long}", [long]),
+            "wrapped": (f'<div class="a">{long}</div><div><article>{short}', [long, short]),
+            "reprinted": (f"<div>{short}</div><article>{same}", [short, same]),
+        }
+        rows += [(seed, f"//{site}", page, "\n\n".join(b)) for site, (page, b) in sites.items()]
+    found = extract_main_text(frame(spark, f"{PAGES}, text string", rows))
+    assert_rows(found, [(i, url, text) for i, url, _, text in rows])
+
+
 @pytest.mark.parametrize(
     ("markup", "blocks"),
     [
@@ -110,7 +134,7 @@ def test_a_text_on_a_small_share_of_many_distinct_pages_stays(spark):
         (
             "<div>ad</div><article><header><h1>T</h1></header>"
             '<p>a<div class="comments"><p>c</div>b',
-            ["T", "a", "b"],
+            ["ad", "T", "a", "b"],
         ),
         (
             '<div><a href="/">Home</a> <a href="/x">More</a></div><p>See <a href="/">it</a>',
