@@ -28,12 +28,16 @@ _REPEAT_WINDOW = 8
 _BUCKET_GROWTH = 1.02
 _SMALLEST_VALUE = 1e-4
 
+# A group's spread leaves out this share of its texts at either end.
+_TAIL = 0.05
+
 
 @dataclass(frozen=True)
 class Signal:
-    """A ratio of two counts. Its limits lie at least `tolerance` beyond the group's quartiles.
+    """A ratio of two counts. Where a group's quartiles agree, its limits lie `tolerance` beyond.
 
-    The tolerance matters where most texts of a group agree exactly, such as among many copies.
+    That happens for rare events and among many copies. Elsewhere the tolerance only bounds how far
+    a group's tails may widen its limits, since the tails can be junk themselves.
     """
 
     name: str
@@ -47,6 +51,11 @@ class Signal:
         """The ratio in a measured row; 0 where there is nothing to divide by."""
         return F.ifnull(F.try_divide(self.part, self.whole), F.lit(0.0))
 
+    @property
+    def error(self) -> Column:
+        """The ratio's counting error, which is large in a short text."""
+        return F.ifnull(F.try_divide(F.sqrt(self.part), self.whole), F.lit(0.0))
+
 
 SIGNALS = (
     Signal("word_length", "word_chars", "n_words", 3.0, two_sided=True),
@@ -62,8 +71,9 @@ class QualityRules:
     """What a text must meet.
 
     Any text needs `min_words` words, at most `max_repeat_percent` of them in repeated passages.
-    Its signals must lie within `reach` interquartile ranges of its group's quartiles. A group of
-    fewer than `min_group` texts takes the limits of its language, or else those of the corpus.
+    Its signals may lie beyond its group's quartiles by `reach` times the sum of the group's spread
+    and their own error, and always by `reach` interquartile ranges. A group of fewer than
+    `min_group` texts takes the limits of its language, or else those of the corpus.
     """
 
     signals: Sequence[Signal] = SIGNALS
@@ -129,12 +139,18 @@ def sketch(measured: DataFrame, rules: QualityRules) -> DataFrame:
 
 
 def quartiles(sketches: DataFrame, rules: QualityRules) -> DataFrame:
-    """Each `group` with its `quartiles`: (`signal`, `low`, `high`) in the order of the signals."""
+    """Each `group` with its `quartiles`: (`signal`, `low`, `high`) in the order of the signals.
+
+    `spreads` has the distances from the 5th to the 95th percentile, in the same order.
+    """
+
+    def quantile(share: float) -> Column:
+        return F.min(F.when(F.col("share") >= share, F.pow(_BUCKET_GROWTH, "bucket")))
 
     def merged(scope: Column, least: int, name: str) -> DataFrame:
         whole = Window.partitionBy("scope", "signal")
         share = F.sum("count").over(whole.orderBy("bucket")) / F.sum("count").over(whole)
-        value = F.pow(_BUCKET_GROWTH, "bucket")
+        described = F.struct("signal", "low", "high", "spread")
         return (
             sketches.groupBy(scope.alias("scope"), "signal", "bucket")
             .agg(F.sum("count").alias("count"))
@@ -142,13 +158,14 @@ def quartiles(sketches: DataFrame, rules: QualityRules) -> DataFrame:
             .withColumn("share", share)
             .groupBy("scope", "signal")
             .agg(
-                F.min(F.when(F.col("share") >= 0.25, value)).alias("low"),
-                F.min(F.when(F.col("share") >= 0.75, value)).alias("high"),
+                quantile(0.25).alias("low"),
+                quantile(0.75).alias("high"),
+                (quantile(1 - _TAIL) - quantile(_TAIL)).alias("spread"),
                 F.sum("count").alias("texts"),
             )
             .where(F.col("texts") >= least)
             .groupBy("scope")
-            .agg(F.sort_array(F.collect_list(F.struct("signal", "low", "high"))).alias(name))
+            .agg(F.sort_array(F.collect_list(described)).alias(name))
         )
 
     scopes = {
@@ -160,7 +177,11 @@ def quartiles(sketches: DataFrame, rules: QualityRules) -> DataFrame:
         scoped = groups.withColumn("scope", scope)
         groups = lookup_join(scoped, merged(scope, least, name), ["scope"], "left")
     of_corpus = merged(F.lit("corpus"), 1, "of_corpus").agg(F.first("of_corpus")).scalar()
-    return groups.select("group", F.coalesce(*scopes, of_corpus).alias("quartiles"))
+    return groups.select("group", F.coalesce(*scopes, of_corpus).alias("signals")).select(
+        "group",
+        F.transform("signals", lambda signal: signal.dropFields("spread")).alias("quartiles"),
+        F.col("signals.spread").alias("spreads"),
+    )
 
 
 def _judge(docs: DataFrame, carried: Column, rules: QualityRules) -> DataFrame:
@@ -169,7 +190,8 @@ def _judge(docs: DataFrame, carried: Column, rules: QualityRules) -> DataFrame:
 
     def outlier(index: int, signal: Signal) -> Column:
         low, high = (F.col("quartiles")[index][side] for side in ("low", "high"))
-        slack = F.greatest(rules.reach * (high - low), F.lit(signal.tolerance))
+        usual = F.when(high > low, rules.reach * (F.col("spreads")[index] + signal.error))
+        slack = F.greatest(rules.reach * (high - low), F.least(usual, F.lit(signal.tolerance)))
         too_low = F.lit(signal.two_sided) & (signal.value < low - slack)
         return F.when(too_low | (signal.value > high + slack), signal.name)
 

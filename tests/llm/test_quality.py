@@ -85,6 +85,24 @@ def test_one_text_is_usual_in_one_group_and_an_outlier_in_others(wide_spark):
     assert {row.text for row in gone} == {odd}
 
 
+def test_limits_follow_the_spread_of_a_group_and_allow_for_short_texts(spark):
+    def with_capitals(seed, share, words=400):
+        text = prose(seed, words)
+        cut = round(share * len(text))
+        return text[:cut].upper() + text[cut:]
+
+    # Both groups have the same quartiles, and differ only in their tails.
+    middle = [0.02 + step / 10_000 for step in range(60)]
+    groups = {"even": [0.019, 0.027] * 10, "varied": [0.0, 0.06] * 10}
+    docs = documents(spark, [])
+    for source, tails in groups.items():
+        texts = [with_capitals(100, 0.15), with_capitals(101, 0.1, words=20)]
+        texts += [with_capitals(seed, share) for seed, share in enumerate(middle + tails)]
+        docs = docs.union(documents(spark, texts, source=source))
+    gone = Counter(docs.collect()) - Counter(keep_good_quality(docs).collect())
+    assert [(row.source, row.doc_id) for row in gone.elements()] == [("even", 0)]
+
+
 def test_merged_sketches_give_the_quartiles_of_all_texts(spark):
     rules = QualityRules()
     texts = [prose(seed, 40, ["abcdefg"[: 1 + seed % 7], "x", "yz"]) for seed in range(200)]
