@@ -49,7 +49,8 @@ class CharacterClass:
 
 # From narrow to wide. Nearly all random strings of a window's length reach their class's limit.
 CHARACTER_CLASSES = (
-    CharacterClass("entropy_hex", string.hexdigits, 24, 3.0),
+    CharacterClass("entropy_hex", string.hexdigits, 16, 2.5),
+    CharacterClass("entropy_lower", string.ascii_lowercase + string.digits, 20, 3.3),
     CharacterClass("entropy_upper", string.ascii_uppercase + string.digits, 20, 3.5),
     CharacterClass("entropy_mixed", string.ascii_letters + string.digits + "+/_-", 20, 3.7),
 )
