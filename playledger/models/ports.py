@@ -1,13 +1,12 @@
 """Which platforms to bring a title to next, learned from where similar titles came out."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from playledger.functions.statistics import share_of_total
 from playledger.operators.joins import lookup_join
-from playledger.operators.ranking import top_per_key
 from playledger.plans.silver import VALID_YEAR_OR_NULL
-from playledger.runtime import checkpoint, staged
+from playledger.runtime import checkpoint, spread, staged
 
 # What a year's titles do in general counts as much as this many titles of the platform in question.
 PRIOR_TITLES = 10
@@ -26,26 +25,28 @@ def recommend_platforms(released: DataFrame, count: int = 3) -> DataFrame:
     """For every title, the best `count` platforms that others are on and it is not, by `place`.
 
     Titles with the same first year and platforms get the same advice, so the work is done once per
-    such line-up.
+    such line-up. Its offers are scored and ranked within its own row, so no task piles them up.
     """
     line_up = ["year", "platforms"]
-    titles = checkpoint(
+    titles = staged(
         released.groupBy("name").agg(
             F.expr("coalesce(min(year), 0) AS year"),
             F.sort_array(F.collect_set("platform")).alias("platforms"),
         )
     )
     line_ups = staged(titles.groupBy(*line_up).agg(F.count("*").alias("titles")))
-    offers = (
-        _by_similar_titles(line_ups)
-        .unionByName(_by_library_size(line_ups, count), allowMissingColumns=True)
-        .where("NOT array_contains(platforms, platform)")
-        .groupBy(*line_up, "platform")
-        .agg(F.sum("score").alias("score"), F.min("size_rank").alias("size_rank"))
+    advice = staged(
+        spread(line_ups, *line_up)
+        .join(F.broadcast(_affinities(line_ups)), "year", "left")
+        .withColumn("largest", _largest_first(line_ups).scalar())
+        .withColumn("largest", F.slice(F.array_except("largest", "platforms"), 1, count))
+        .select(*line_up, F.slice(_ranked_offers(), 1, count).alias("offers"))
+    )
+    return (
+        lookup_join(titles, advice, line_up)
+        .select("name", F.posexplode("offers").alias("at", "platform"))
+        .selectExpr("name", "at + 1 AS place", "platform")
     )
-    order = [F.round("score", 12).desc(), F.asc_nulls_last("size_rank"), "platform"]
-    advice = top_per_key(offers, line_up, order, count)
-    return lookup_join(titles, advice, line_up).select("name", "place", "platform")
 
 
 def recommend_hidden_ports(chart: DataFrame, count: int = 3) -> DataFrame:
@@ -61,15 +62,15 @@ def recommend_hidden_ports(chart: DataFrame, count: int = 3) -> DataFrame:
     )
 
 
-def _by_similar_titles(line_ups: DataFrame) -> DataFrame:
-    """Score the platforms of a line-up's year once for each platform that it already has.
+def _affinities(line_ups: DataFrame) -> DataFrame:
+    """One row per year, where `affinity[platform][own]` scores a platform for the titles on `own`.
 
     The score is how often that year's titles pair the two, smoothed towards the platform's share of
-    the year.
+    the year. The size of the result depends on the years and platforms, not on the titles.
     """
-    members = line_ups.withColumn("own", F.explode("platforms"))
-    pairs = (
-        members.withColumn("platform", F.explode("platforms"))
+    pairs = staged(
+        line_ups.withColumn("own", F.explode("platforms"))
+        .withColumn("platform", F.explode("platforms"))
         .groupBy("year", "own", "platform")
         .agg(F.sum("titles").alias("together"))
     )
@@ -77,24 +78,38 @@ def _by_similar_titles(line_ups: DataFrame) -> DataFrame:
         "year", "platform", (share_of_total("together", "year") / 100).alias("year_share")
     )
     weight = F.expr(f"nvl(together, 0) + {PRIOR_TITLES} * year_share")
-    score = share_of_total(weight, "year", "platforms", "own").alias("score")
     return (
-        members.join(year_shares, "year")
+        year_shares.selectExpr("year", "platform AS own")
+        .join(year_shares, "year")
         .where("own <> platform")
         .join(pairs, ["year", "own", "platform"], "left")
-        .select("year", "platforms", "platform", score)
+        .withColumn("score", share_of_total(weight, "year", "own"))
+        .groupBy("year", "platform")
+        .agg(F.expr("map_from_entries(collect_list(struct(own, score))) AS scores"))
+        .groupBy("year")
+        .agg(F.expr("map_from_entries(collect_list(struct(platform, scores))) AS affinity"))
     )
 
 
-def _by_library_size(line_ups: DataFrame, count: int) -> DataFrame:
-    """The largest other platforms, which fill the list for a year with little to go by."""
-    largest_first = (
+def _largest_first(line_ups: DataFrame) -> DataFrame:
+    """A single list of all platforms, by falling number of titles."""
+    return (
         line_ups.select(F.explode("platforms").alias("platform"), "titles")
         .groupBy("platform")
         .agg(F.sum("titles").alias("library"))
         .selectExpr("sort_array(collect_list(struct(-library, platform))).platform")
     )
-    others = F.slice(F.array_except("largest", "platforms"), 1, count)
-    return line_ups.withColumn("largest", largest_first.scalar()).select(
-        "year", "platforms", F.posexplode(others).alias("size_rank", "platform")
-    )
+
+
+def _ranked_offers() -> Column:
+    """The platforms that a line-up lacks, by their summed `affinity` to those it has.
+
+    The `largest` other platforms win ties, and fill the list for a year with little to go by.
+    """
+    offered = "array_except(array_union(nvl(map_keys(affinity), array()), largest), platforms)"
+    score = "aggregate(platforms, 0D, (total, own) -> total + affinity[platform][own])"
+    offers = f"""transform({offered}, platform -> struct(
+        coalesce(-round({score}, 12), double('inf')) AS score_rank,
+        array_position(array_append(largest, platform), platform) AS size_rank,
+        platform AS platform))"""
+    return F.sort_array(F.expr(offers))["platform"]
