@@ -18,8 +18,7 @@ from playledger.functions.statistics import label_of_largest
 from playledger.functions.text import title_words
 from playledger.operators.components import connected_components
 from playledger.operators.edit_distance import nearest_text
-from playledger.operators.joins import lookup_join
-from playledger.operators.ranking import first_per_key
+from playledger.operators.joins import lookup_join, probably_matching, split_by_match
 from playledger.plans import catalog, silver
 from playledger.runtime import concurrently, staged
 
@@ -51,26 +50,17 @@ def resolve_titles(chart: DataFrame, games: DataFrame) -> DataFrame:
         lambda: staged(_chart_mentions(chart)),
     )
     editions = staged(_editions(records))
-    from_catalog = lookup_join(records, editions, ["key", "edition"]).selectExpr(
-        "'catalog' AS source",
-        "name",
-        "id AS record_id",
-        "year",
-        "identity_id",
-        "record_name",
-        "false AS mistyped",
-        "1L AS votes",
+    known = staged(
+        editions.groupBy("key").agg(
+            F.collect_set("release_year").alias("years"),
+            F.expr("bool_or(release_year IS NULL) AS undated"),
+        )
     )
-    corrected = staged(_correct_typos(mentions, editions))
-    from_chart = _identify(_join_chart_typos(corrected, editions), editions)
+    corrected = staged(_correct_typos(mentions, known))
+    from_chart = _identify(_join_chart_typos(corrected, known), editions)
+    from_catalog = _identify_records(records, editions)
     rows = staged(from_catalog.unionByName(from_chart, allowMissingColumns=True))
-    names = (
-        rows.groupBy("identity_id", "name")
-        .agg(F.sum("votes").alias("votes"))
-        .groupBy("identity_id")
-        .agg(label_of_largest("name", "votes").alias("canonical_name"))
-    )
-    return lookup_join(rows, names, ["identity_id"]).selectExpr(
+    return _with_canonical_name(rows).selectExpr(
         "source",
         "name",
         "record_id",
@@ -107,27 +97,64 @@ def _chart_mentions(chart: DataFrame) -> DataFrame:
 
 
 def _editions(records: DataFrame) -> DataFrame:
-    """One row per game of the catalog, with its best record's `preference` among namesakes."""
-    ranked = records.withColumn("preference", F.struct(*catalog.record_preference(records)))
-    return first_per_key(ranked, ["key", "edition"], ["preference"]).selectExpr(
-        "key",
-        "edition",
-        "preference",
-        "year AS release_year",
+    """One row per game of the catalog: its best record, and how many `records` it has.
+
+    The best record's `preference` also ranks the game among its namesakes.
+    """
+    preference = F.struct(*catalog.record_preference(records)).alias("preference")
+    best = F.struct(preference, "id", F.expr("year AS release_year"), F.expr("name AS record_name"))
+    return (
+        records.groupBy("key", "edition")
+        .agg(F.min(best).alias("best"), F.count("*").alias("records"))
+        .select("key", "edition", "best.*", "records")
+    )
+
+
+def _identify_records(records: DataFrame, editions: DataFrame) -> DataFrame:
+    """Give each catalog record its game. A game's only record is its best, and needs no join."""
+    alone = editions.where("records = 1").selectExpr(
+        "record_name AS name", "id AS record_id", "release_year", "id", "record_name"
+    )
+    shared = editions.where("records > 1")
+    sharing = probably_matching(records, shared, "key").withColumnRenamed("id", "record_id")
+    joined = lookup_join(sharing, shared.hint("merge"), ["key", "edition"])
+    return alone.unionByName(joined.select(alone.columns)).selectExpr(
+        "'catalog' AS source",
+        "name",
+        "record_id",
+        "release_year AS year",
         "'catalog:' || id AS identity_id",
-        "name AS record_name",
+        "record_name",
+        "false AS mistyped",
+        "1L AS votes",
+    )
+
+
+def _with_canonical_name(rows: DataFrame) -> DataFrame:
+    """Add each game's most used spelling. No vote is held if all rows agree with its record."""
+    dissenting = rows.where("name IS DISTINCT FROM record_name")
+    contested, agreed = split_by_match(rows, dissenting, "identity_id")
+    names = (
+        contested.groupBy("identity_id", "name")
+        .agg(F.sum("votes").alias("votes"))
+        .groupBy("identity_id")
+        .agg(label_of_largest("name", "votes").alias("canonical_name"))
+    )
+    return lookup_join(contested, names, ["identity_id"]).unionByName(
+        agreed.withColumn("canonical_name", F.col("name"))
     )
 
 
-def _correct_typos(mentions: DataFrame, editions: DataFrame) -> DataFrame:
+def _correct_typos(mentions: DataFrame, known: DataFrame) -> DataFrame:
     """Replace each mistyped key by the catalog's, and flag those rows as `mistyped`."""
     numbers = f"{_NUMBERS} AS scope"
-    known = editions.select("key").distinct()
+    # The catalog's keys compress too well for their file size to decide on a broadcast.
+    releases = known.hint("merge")
     unknown = staged(
         mentions.where(F.length("key") >= MIN_LENGTH_FOR_TYPOS)
         .groupBy("key")
         .agg(F.min("year").alias("first_year"))
-        .join(known, "key", "left_anti")
+        .join(releases, "key", "left_anti")
     )
     nearest = nearest_text(
         unknown.selectExpr(numbers, "key AS text"),
@@ -136,39 +163,43 @@ def _correct_typos(mentions: DataFrame, editions: DataFrame) -> DataFrame:
     # Two edits are one slip only if they merely move a letter.
     same_letters = "sort_array(split(text, '')) = sort_array(split(label, ''))"
     slips = nearest.where(f"distance = 1 OR {same_letters}")
-    release_years = editions.selectExpr("key AS label", "release_year").distinct()
-    corrections = (
-        lookup_join(unknown.join(slips, F.expr("key = text")), release_years, ["label"])
-        .where("coalesce(abs(first_year - release_year) <= 1, true)")
+    # A game without a release year may have come out in any.
+    in_time = "undated OR first_year IS NULL OR exists(years, year -> abs(first_year - year) <= 1)"
+    labels = releases.withColumnRenamed("key", "label")
+    corrections = staged(
+        lookup_join(unknown.join(slips, F.expr("key = text")), labels, ["label"])
+        .where(in_time)
         .select("key", "label")
-        .distinct()
     )
     return lookup_join(mentions, corrections, ["key"], "left").selectExpr(
         "name", "year", "listings", "coalesce(label, key) AS key", "label IS NOT NULL AS mistyped"
     )
 
 
-def _join_chart_typos(mentions: DataFrame, editions: DataFrame) -> DataFrame:
+def _join_chart_typos(mentions: DataFrame, known: DataFrame) -> DataFrame:
     """Let keys that the catalog lacks take over a chart key of their year that is one slip away.
 
     Two keys are one slip apart if they share a pattern: the rest after one letter is replaced,
     added or moved. Each links to its pattern's first key, so no pairs are formed. Keys of the
     catalog come first and never change; they take part in the years for which it has no release.
     """
-    years = editions.groupBy("key").agg(F.collect_set("release_year").alias("years"))
     open_cases = staged(
         mentions.where(F.length("key") >= MIN_LENGTH_FOR_TYPOS)
         .select("key", "year")
+        .repartition("key")
         .distinct()
-        .join(years, "key", "left")
+        .join(known.hint("merge"), "key", "left")
         .where("exists(years, released -> abs(year - released) <= 1) IS NOT TRUE")
         .selectExpr("key", "years IS NULL AS unknown", f"xxhash64({_NUMBERS}, year) AS scope")
     )
-    slips = """flatten(transform(sequence(0, length(key)), at -> array(
+    slips = """array_distinct(flatten(transform(sequence(0, length(key)), at -> array(
         xxhash64(scope, at, left(key, at) || substr(key, at + 2)),
         xxhash64(scope, at, key),
-        xxhash64(scope, substr(key, at + 1, 1), left(key, at) || substr(key, at + 2)))))"""
+        xxhash64(scope, substr(key, at + 1, 1), left(key, at) || substr(key, at + 2))))))"""
     patterns = open_cases.selectExpr("struct(unknown, key) AS own", f"explode({slips}) AS pattern")
+    # Few patterns occur twice, so they are first counted without the keys that they come from.
+    repeated = patterns.groupBy("pattern").count().where("count > 1")
+    patterns = staged(probably_matching(patterns, repeated, "pattern"))
     ends = patterns.groupBy("pattern").agg(F.min("own").alias("first"), F.max("own").alias("last"))
     links = lookup_join(patterns.where("own.unknown"), ends.where("first <> last"), ["pattern"])
     roots = connected_components(links, "own", "first").where("node.unknown")
@@ -180,43 +211,41 @@ def _join_chart_typos(mentions: DataFrame, editions: DataFrame) -> DataFrame:
 def _identify(mentions: DataFrame, editions: DataFrame) -> DataFrame:
     """Give each chart mention its catalog game, or else an identity of the chart's own."""
     dated = mentions.withColumn("slot", F.expr("coalesce(year, 0)"))
-    choices = _choose_editions(dated.select("key", "slot").distinct(), editions)
-    return lookup_join(dated, choices, ["key", "slot"]).selectExpr(
+    return _choose_editions(dated, editions).selectExpr(
         "'chart' AS source",
         "name",
         "year",
-        "coalesce(game.identity_id, 'chart:' || md5(key || '@' || start)) AS identity_id",
+        "coalesce('catalog:' || game.id, 'chart:' || md5(key || '@' || start)) AS identity_id",
         "game.record_name",
         "mistyped",
         f"listings * {LISTING_VOTES} AS votes",
     )
 
 
-def _choose_editions(slots: DataFrame, editions: DataFrame) -> DataFrame:
-    """The catalog `game` for each key and chart year (`slot`, 0 if unknown); null if none fits.
+def _choose_editions(mentions: DataFrame, editions: DataFrame) -> DataFrame:
+    """Add the catalog `game` for each key and chart year (`slot`, 0 if unknown); null if none fits.
 
-    `start` is the first year of the slot's run; an unknown year goes with the key's first run. Both
-    sides are first reduced to one row per key and year, which bounds a key's rows however many
-    namesakes it has.
+    `start` is the first year of the slot's run; an unknown year goes with the key's first run. The
+    chart has one row per spelling and year, and the catalog is reduced to one per key and year,
+    which bounds a key's rows however many listings and namesakes it has.
     """
     years = Window.partitionBy("key").orderBy("slot")
     continues = F.col("slot") - F.lag("slot").over(years) <= PORT_YEARS
     first_known = F.min(F.nullif("slot", F.lit(0))).over(Window.partitionBy("key"))
     start = F.coalesce(F.nullif(F.max("opens").over(years), F.lit(0)), first_known, F.lit(0))
-    opened = slots.withColumn("opens", F.when(continues, None).otherwise(F.col("slot")))
+    opened = mentions.withColumn("opens", F.when(continues, None).otherwise(F.col("slot")))
     runs = opened.withColumns({"start": start, "returns": start > first_known})
-    game = F.struct("release_year", "identity_id", "record_name")
+    game = F.struct("release_year", "preference", "id", "record_name")
     options = (
-        first_per_key(editions, ["key", "release_year"], ["preference"])
+        editions.groupBy("key", "release_year")
+        .agg(F.min(game).alias("game"))
         .groupBy("key")
-        .agg(F.collect_list(game).alias("games"), F.min_by(game, "preference").alias("best"))
+        .agg(F.collect_list("game").alias("games"))
     )
+    best = "array_min(transform(games, game -> struct(game.preference, game AS game))).game"
     latest = runs.join(options, "key", "left").selectExpr(
-        "key",
-        "slot",
-        "start",
-        "returns",
-        """if(slot = 0, best, coalesce(
+        *runs.columns,
+        f"""if(slot = 0, {best}, coalesce(
                array_max(filter(games, game -> game.release_year <= start)),
                array_max(filter(games, game -> coalesce(game.release_year = start + 1, true)))
            )) AS game""",

@@ -2,7 +2,8 @@
 
 Cut a target into quarters. Two edits damage at most two of them, so a probe within reach agrees
 with the target on everything outside some pair of quarters. For each pair, that agreeing text is
-hashed into a block, and only the probes and targets of one block are compared.
+hashed into a block, and only the probes and targets of one block are compared. Most blocks lack
+one of the two sides, and their texts are dropped before the shuffle.
 
 Titles share long phrases, so some blocks are crowded. Their members differ only in the pieces left
 open, and those are cut into quarters again, until a block is small or only two characters are open.
@@ -18,6 +19,7 @@ from itertools import combinations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from playledger.operators.joins import probably_matching
 from playledger.operators.ranking import first_per_key
 from playledger.runtime import spread, staged
 
@@ -35,7 +37,9 @@ def nearest_text(probes: DataFrame, targets: DataFrame, max_pairs: int = 20_000)
     members = _place_two_edits(_whole_texts(probes, targets))
     pairs = []
     while True:
-        crowded = staged(_crowded_blocks(members, max_pairs))
+        paired = staged(_paired_blocks(members, max_pairs))
+        members = probably_matching(members, paired, "block")
+        crowded = staged(paired.where("step IS NOT NULL"))
         steps = {row.step for row in crowded.select("step").distinct().collect()}
         if not steps:
             pairs.append(_pairs(members))
@@ -65,8 +69,8 @@ def _whole_texts(probes: DataFrame, targets: DataFrame) -> DataFrame:
     return spread(staged(both), "text").selectExpr("*", "xxhash64(scope) AS block", "text AS one")
 
 
-def _crowded_blocks(members: DataFrame, max_pairs: int) -> DataFrame:
-    """The blocks with too many pairs, each with the `step` that comes next.
+def _paired_blocks(members: DataFrame, max_pairs: int) -> DataFrame:
+    """The blocks that give any pair. Those with too many have the `step` that comes next.
 
     Of two open pieces, the more varied is cut, since cutting a shared phrase separates nothing.
     The signs of varied pieces' hashes cancel out, while those of a shared phrase add up.
@@ -81,8 +85,8 @@ def _crowded_blocks(members: DataFrame, max_pairs: int) -> DataFrame:
             F.expr("count_if(is_probe) * double(count_if(NOT is_probe)) AS pairs"),
             F.expr("abs(sum(sign(hash(one)))) < abs(sum(sign(hash(other)))) AS one_varies_more"),
         )
-        .where(F.col("pairs") > max_pairs)
-        .selectExpr("block", f"{step} AS step")
+        .where("pairs > 0")
+        .select("block", F.when(F.col("pairs") > max_pairs, F.expr(step)).alias("step"))
     )
 
 
