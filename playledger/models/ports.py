@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from playledger.functions.statistics import share_of_total
 from playledger.operators.joins import lookup_join
 from playledger.plans.silver import VALID_YEAR_OR_NULL
-from playledger.runtime import checkpoint, spread, staged
+from playledger.runtime import spread, staged
 
 # What a year's titles do in general counts as much as this many titles of the platform in question.
 PRIOR_TITLES = 10
@@ -54,7 +54,7 @@ def recommend_hidden_ports(chart: DataFrame, count: int = 3) -> DataFrame:
     title = Window.partitionBy("name")
     worst_first = title.orderBy(F.desc_nulls_last("sales_rank"), "platform")
     hidden = (F.row_number().over(worst_first) == 1) & (F.count("*").over(title) > 1)
-    marked = checkpoint(releases(chart).withColumn("is_hidden", hidden).drop("sales_rank"))
+    marked = staged(releases(chart).withColumn("is_hidden", hidden).drop("sales_rank"))
     return (
         recommend_platforms(marked.where("NOT is_hidden"), count)
         .join(marked.where("is_hidden"), ["name", "platform"], "left")

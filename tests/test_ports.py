@@ -8,7 +8,8 @@ from fractions import Fraction
 import pytest
 
 from playledger.models import ports
-from tests.support import explained, frame, sorted_tuples
+from playledger.sources import schemas
+from tests.support import explained, frame, listing, sorted_tuples
 
 PLATFORMS = ["DS", "GB", "PC", "PS2", "PS3", "Wii", "XB"]
 
@@ -65,3 +66,13 @@ def test_offers_follow_the_formula_and_are_ranked_in_place(wide_spark, staged_pl
     advice = ports.recommend_platforms(released)
     assert_offers_are_never_gathered([*staged_plans, explained(advice, "simple")])
     assert sorted_tuples(advice) == sorted(by_formula(titles))
+
+
+def test_hidden_ports_are_ranked_in_place_and_joined_at_their_stored_size(spark, staged_plans):
+    listed = [("A", "PC"), ("A", "Wii"), ("B", "PC"), ("B", "Wii"), ("B", "DS")]
+    rows = [listing(sales_rank=at, name=name, platform=on) for at, (name, on) in enumerate(listed)]
+    advice = ports.recommend_hidden_ports(frame(spark, schemas.SALES, rows * 2))
+    plan = explained(advice, "simple")
+    assert_offers_are_never_gathered([*staged_plans, plan])
+    assert "ExistingRDD" not in plan
+    assert sorted_tuples(advice) == [("A", 1, "Wii", True)]
