@@ -4,6 +4,9 @@ Equal points are merged into sites, and the sites are numbered along a Z-order c
 neighbours on that curve, and on a shifted one that jumps elsewhere, give a radius that is sure to
 hold enough others. Runs of consecutive sites form the nodes of a balanced tree, and each site
 descends only into boxes that its radius reaches.
+
+The lowest levels, where a site meets most of its boxes, are nested into one row per subtree. A site
+is shuffled once to each subtree that it reaches, and descends the rest of the way in place.
 """
 
 from collections.abc import Sequence
@@ -19,6 +22,8 @@ from playledger.runtime import spread, staged
 _FAN_OUT = 16
 _LEAF_SITES = 4
 _CURVE_CHUNK = 1024
+_NESTED_LEVELS = 3
+_SITES_PER_TASK = 25_000
 
 
 def nearest_neighbours(
@@ -32,7 +37,7 @@ def nearest_neighbours(
     """For each point, the `count` nearest other points of its group, by Euclidean distance.
 
     Labels are unique within a group, and there are one to five finite coordinates. The result has
-    the group, the label, `place` from 1, `neighbour` and `distance`. Inner levels of the tree with
+    the group, the label, `place` from 1, `neighbour` and `distance`. Upper levels of the tree with
     up to `broadcast_nodes` boxes are broadcast; Spark joins the others as their size demands.
     """
     points = staged(points.select(group, label, *axes))
@@ -54,14 +59,27 @@ def nearest_neighbours(
     reordered, _ = number_rows(
         numbered.select("number", *site).withColumns(shifted), [group, *shifted, *axes], "place"
     )
-    orders = [numbered.withColumn("place", F.col("number")), reordered]
+    tasks = max(points.sparkSession.sparkContext.defaultParallelism, total // _SITES_PER_TASK)
 
-    reached = _with_radius(orders, group, axes, wanted).withColumn("node", F.expr("0L"))
-    for span in _node_spans(total):
+    reached = _with_radius(reordered, group, axes, wanted, tasks).withColumn("node", F.expr("0L"))
+    spans = _node_spans(total)
+    upper, lower = spans[:-_NESTED_LEVELS], spans[-_NESTED_LEVELS:]
+    for span in upper:
         nodes = _nodes(numbered, group, axes, span)
-        few_boxes = span > 1 and total // span + groups <= broadcast_nodes
+        few_boxes = total // span + groups <= broadcast_nodes
         reached = _children(reached, F.broadcast(nodes) if few_boxes else nodes, group, axes)
-        reached = reached.where(_within_radius(axes, span))
+        reached = reached.where(_within_radius(axes, exactly=span == upper[-1]))
+
+    reached = (
+        reached.select("number", *site, "radius", "node")
+        .repartition(tasks, "node", group)
+        .join(_subtrees(numbered, group, axes, lower, tasks).hint("shuffle_hash"), ["node", group])
+    )
+    for span in lower:
+        reached = reached.select("number", *axes, "radius", F.explode("children").alias("child"))
+        reached = reached.select("number", *axes, "radius", "child.*")
+        if span > 1:
+            reached = reached.where(_within_radius(axes, exactly=span == _LEAF_SITES))
 
     found = (
         reached.withColumn("squared", F.expr(_squared("low_", axes)))
@@ -72,12 +90,17 @@ def nearest_neighbours(
         top_per_key(found, ["number"], ["squared", "neighbour"], wanted)
         .groupBy("number")
         .agg(F.sort_array(F.collect_list(F.struct("squared", "neighbour"))).alias("nearest"))
-        .join(numbered.select("number", *site), "number")
     )
-    others = f"slice(filter(nearest, other -> other.neighbour <> {label}), 1, {count})"
-    listed = lookup_join(points, nearest, site).selectExpr(
-        group, label, f"posexplode({others}) AS (at, other)"
+    # A site with few points holds all their labels. Those of a full site need look no further.
+    sparse = numbered.where(F.size("labels") < wanted).select("number", group, "labels")
+    searched = nearest.join(sparse, "number").withColumn(label, F.explode("labels"))
+    own = "transform(sort_array(labels), other -> (0D AS squared, other AS neighbour)) AS nearest"
+    full = staged(numbered.where(F.size("labels") == wanted).selectExpr(*site, own))
+    answers = searched.select(group, label, "nearest").unionByName(
+        lookup_join(points, full, site).select(group, label, "nearest")
     )
+    others = f"slice(filter(nearest, other -> other.neighbour <> {label}), 1, {count})"
+    listed = answers.selectExpr(group, label, f"posexplode({others}) AS (at, other)")
     return listed.selectExpr(
         group, label, "at + 1 AS place", "other.neighbour", "sqrt(other.squared) AS distance"
     )
@@ -89,12 +112,12 @@ def _children(reached: DataFrame, nodes: DataFrame, group: str, axes: Sequence[s
     return sites.join(nodes, ["parent", group])
 
 
-def _within_radius(axes: Sequence[str], span: int) -> str:
-    """SQL for whether a box is within reach: a leaf by its true distance, others on each axis.
+def _within_radius(axes: Sequence[str], exactly: bool) -> str:
+    """SQL for whether a box is within reach: `exactly` by its true distance, or else on each axis.
 
-    Spark fuses broadcast levels into one method, which more true distances make too long to JIT.
+    Spark fuses successive levels into one method, which many true distances make too long to JIT.
     """
-    if span != _LEAF_SITES:
+    if not exactly:
         return " AND ".join(f"low_{x} - {x} <= radius AND {x} - high_{x} <= radius" for x in axes)
     gaps = [f"greatest(low_{x} - {x}, {x} - high_{x}, 0D)" for x in axes]
     return f"sqrt({' + '.join(f'{gap} * {gap}' for gap in gaps)}) <= radius"
@@ -123,24 +146,23 @@ def _squared(prefix: str, axes: Sequence[str]) -> str:
 
 
 def _with_radius(
-    orders: list[DataFrame], group: str, axes: Sequence[str], wanted: int
+    sites: DataFrame, group: str, axes: Sequence[str], wanted: int, tasks: int
 ) -> DataFrame:
-    """Each site with a `radius` that holds `wanted` sites, judging by those near in two orders."""
+    """Each site with a `radius` that holds `wanted` sites, by those near in `place` or `number`."""
     site = ["number", group, *axes]
     reach = 2 * wanted
-    chunk = Window.partitionBy("chunk", group).orderBy("place").rowsBetween(-reach, reach)
     measured = f"transform(nearby, other -> ({_squared('other.', axes)} AS squared, other.number))"
 
-    def closest(sites: DataFrame, name: str) -> DataFrame:
-        chunks = sites.selectExpr(*site, "place", f"place div {_CURVE_CHUNK} AS chunk")
+    def closest(rows: DataFrame, order: str, name: str) -> DataFrame:
+        chunks = rows.withColumn("chunk", F.expr(f"{order} div {_CURVE_CHUNK}"))
+        chunk = Window.partitionBy("chunk", group).orderBy(order).rowsBetween(-reach, reach)
         return (
-            spread(chunks, "chunk", group)
+            chunks.repartition(tasks, "chunk", group)
             .withColumn("nearby", F.collect_list(F.struct("number", *axes)).over(chunk))
-            .selectExpr(*site, f"slice(sort_array({measured}), 1, {wanted}) AS {name}")
+            .selectExpr(*rows.columns, f"slice(sort_array({measured}), 1, {wanted}) AS {name}")
         )
 
-    one, two = map(closest, orders, ("one", "two"))
-    both = one.join(two.select("number", "two"), "number")
+    both = closest(closest(sites, "place", "two"), "number", "one")
     farthest = f"get(sort_array(array_union(one, two)), {wanted - 1}).squared"
     radii = both.selectExpr(*site, f"coalesce(sqrt({farthest}), double('inf')) AS radius")
     return spread(staged(radii), "number")
@@ -156,12 +178,30 @@ def _node_spans(total: int) -> list[int]:
 
 def _nodes(sites: DataFrame, group: str, axes: Sequence[str], span: int) -> DataFrame:
     """One level of the tree: each `node` with its `parent` and its bounds on every axis."""
-    if span == 1:
-        corners = [f"{x} AS {side}_{x}" for x in axes for side in ("low", "high")]
-        nodes = sites.selectExpr(group, "number - 1 AS node", "labels", *corners)
-    else:
-        nodes = sites.groupBy(group, F.expr(f"(number - 1) div {span} AS node")).agg(
-            *[F.min(x).alias(f"low_{x}") for x in axes],
-            *[F.max(x).alias(f"high_{x}") for x in axes],
+    nodes = sites.groupBy(group, F.expr(f"(number - 1) div {span} AS node")).agg(
+        *[F.min(x).alias(f"low_{x}") for x in axes],
+        *[F.max(x).alias(f"high_{x}") for x in axes],
+    )
+    return nodes.withColumn("parent", F.expr(f"node div {_FAN_OUT}"))
+
+
+def _subtrees(
+    sites: DataFrame, group: str, axes: Sequence[str], spans: list[int], tasks: int
+) -> DataFrame:
+    """Each `node` just above the given levels, with all that lies below it nested in `children`."""
+    lows, highs = [f"low_{x}" for x in axes], [f"high_{x}" for x in axes]
+    nested = (
+        sites.withColumn("node", F.expr(f"(number - 1) div {spans[0] * _FAN_OUT}"))
+        .select("node", "number", group, *axes, "labels")
+        .repartition(tasks, "node", group)
+        .withColumns({f"{side}_{x}": F.col(x) for x in axes for side in ("low", "high")})
+        .withColumn("child", F.struct(*lows, "labels"))
+    )
+    for span in reversed(spans[:-1]):
+        nested = nested.groupBy("node", group, F.expr(f"(number - 1) div {span}")).agg(
+            *[F.min(name).alias(name) for name in ("number", *lows)],
+            *[F.max(name).alias(name) for name in highs],
+            F.collect_list("child").alias("children"),
         )
-    return nodes.withColumn("parent", F.expr(f"node div {_LEAF_SITES if span == 1 else _FAN_OUT}"))
+        nested = nested.withColumn("child", F.struct(*lows, *highs, "children"))
+    return nested.groupBy("node", group).agg(F.collect_list("child").alias("children"))
